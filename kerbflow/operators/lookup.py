@@ -1,0 +1,19 @@
+"""Looking rows up in a smaller table where adaptive execution cannot help, as in stateful streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 64 << 20
+SALTS = 128
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Inner join with a static `table`: broadcast if its measured size allows, else salted against hot keys."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return rows.join(F.broadcast(table), key)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(replicated, [key, "_salt"]).drop("_salt")
