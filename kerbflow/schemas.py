@@ -186,3 +186,14 @@ AIRPORT_CATALOGUE = Table(
     "airport_catalogue",
     {"icao": "string", "airport_name": "string", "latitude": "double", "longitude": "double", "time_zone": "string"},
 )
+
+INPUT_TABLES = (
+    *STORED_TABLES,
+    CITY_PAGES,
+    FORECAST_RESPONSES,
+    AIRPORT_RESPONSES,
+    ARRIVAL_RESPONSES,
+    CITY_LIST,
+    CITY_REMOVALS,
+    AIRPORT_CATALOGUE,
+)
