@@ -48,9 +48,7 @@ def nearest_airport_any_distance(spark: SparkSession, data_dir: str) -> DataFram
     """Find each city's nearest airport that really receives flights, however far away it is."""
     city, flight = read_tables(spark, data_dir, CITY, FLIGHT)
     receiving = flight.select(F.col("arrival_icao").alias("icao")).distinct()
-    candidates = located_airports(spark, data_dir).join(receiving, "icao")
-    one_per_position = candidates.groupBy("latitude", "longitude").agg(F.min("icao").alias("icao"))
-    found = nearest(located_cities(spark, data_dir), materialize(one_per_position))
+    found = nearest(located_cities(spark, data_dir), located_airports(spark, data_dir).join(receiving, "icao"))
     return city.select("city_id").join(found, "city_id", "left").select("city_id", "icao", "distance_km")
 
 

@@ -78,6 +78,12 @@ def distinct_responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFr
     return landed_responses(spark, data_dir, feed).dropDuplicates(["response_id"])
 
 
+def responses_of(landing: DataFrame, feed: Feed) -> DataFrame:
+    """One feed's part of the landing table that holds all three, in the shape of the feed's own table."""
+    key = F.col("request_key").cast(feed.table.columns[feed.key])
+    return landing.where(F.col("feed") == feed.name).withColumn(feed.key, key).select(*feed.table.columns)
+
+
 def with_document(responses: DataFrame) -> DataFrame:
     """Add the parsed `document`, and `readable`: status 200 with one well-formed JSON object as the body."""
     # JSON allows a key to repeat. Without this Spark calls such a body malformed; with it the last value counts.

@@ -78,7 +78,9 @@ def nearest(probes: DataFrame, points: DataFrame, by: Sequence[str] = ()) -> Dat
 
     # Eight cubes that meet at the centre of the Earth hold the whole globe.
     diameter = 2 + MARGIN
-    pairs, _ = _search(probes, points, by, 2 * diameter, diameter, {}, tighten, first_split=SPLIT * SPLIT)
+    lowest = F.min(F.struct(*_payload(points, by))).alias("_lowest")
+    sites = materialize(points.groupBy(*by, *_POSITION).agg(lowest).select(*by, *_POSITION, "_lowest.*"))
+    pairs, _ = _search(probes, sites, by, 2 * diameter, diameter, {}, tighten, first_split=SPLIT * SPLIT)
     best = F.min(F.struct("distance_km", *_payload(points, by)))
     return pairs.groupBy(*probes.columns).agg(best.alias("_best")).select(*probes.columns, "_best.*")
 
@@ -120,8 +122,7 @@ def _search(
     pairs, groups = [], []
     split = first_split
     while side > MARGIN:
-        sizes = placed.groupBy(*cell).agg(F.count("*").alias("_points"))
-        crowded, found = measure(sizes.where(F.col("_points") > CELL_CAPACITY).select(*cell), cells=F.count("*"))
+        crowded, found = measure(_crowded(placed, cell, already_judged=bool(groups)), cells=F.count("*"))
         if not found["cells"]:
             break
         pairs.append(_in_reach(asking, placed.join(crowded, cell, "left_anti"), cell).select(*pair))
@@ -135,6 +136,13 @@ def _search(
     return union_all(pairs), groups
 
 
+def _crowded(placed: DataFrame, cell: list[str], already_judged: bool) -> DataFrame:
+    """The cubes to split. Once the box of many points at one spot has been judged, splitting tells no more."""
+    extent = sum(F.max(f"_point_{axis}") - F.min(f"_point_{axis}") for axis in _AXES)
+    split = (F.count("*") > CELL_CAPACITY) & (F.lit(not already_judged) | (extent > MARGIN))
+    return placed.groupBy(*cell).agg(split.alias("_split")).where("_split").select(*cell)
+
+
 def _payload(points: DataFrame, by: Sequence[str]) -> list[str]:
     return [name for name in points.columns if name not in (*_POSITION, *by)]
 

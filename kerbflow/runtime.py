@@ -40,13 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and take small aggregates of them in the same pass."""
     observed, observation = observe(rows, **metrics)
     return materialize(observed), observation.get
 
 
-def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+def observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach named aggregates that the next action on the returned frame fills in."""
     observation = Observation()
     return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation

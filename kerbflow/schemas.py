@@ -56,6 +56,10 @@ class Table:
     layout: ByDay | ByHash | None = None
     tracks_source: bool = False
 
+    @property
+    def folder(self) -> str:
+        return f"{self.name}.parquet"
+
     @property
     def ddl(self) -> str:
         return to_ddl(self.columns)

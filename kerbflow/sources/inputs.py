@@ -9,7 +9,7 @@ from kerbflow.schemas import CITY, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
+    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.folder}").select(*table.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

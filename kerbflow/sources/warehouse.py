@@ -1,6 +1,6 @@
 """The folder of Parquet tables that the loads maintain.
 
-    <root>/<table>/[<partition>=<value>/]   plain Parquet, readable without this library
+    <root>/<table>.parquet/                 plain Parquet, so the root also serves as an input folder
     <root>/_journal/tables/<table>.json     the highest id given out, and any replacement under way
     <root>/_journal/steps/<step>.json       the receipt of each finished step
     <root>/_staging/<random>/               the new rows of a replacement under way
@@ -61,11 +61,11 @@ class Warehouse:
         return warehouse
 
     def has(self, table: Table) -> bool:
-        return self.folder.exists(table.name) and not self._state(table.name).get("filling")
+        return self.folder.exists(table.folder) and not self._state(table.name).get("filling")
 
     def partitions(self, table: Table) -> list[str]:
         prefix = f"{table.layout.name}="
-        return [name.removeprefix(prefix) for name in self.folder.children(table.name) if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in self.folder.children(table.folder) if name.startswith(prefix)]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The declared columns. A missing table is empty. With `partitions`, no other folder is even listed."""
@@ -76,27 +76,27 @@ class Warehouse:
         state = self._state(table.name)
         if state.get("pending") or state.get("filling"):
             raise UnfinishedChange(f"{table.name} is incomplete until the job that writes it has finished")
-        folders = [table.name] if partitions is None else [self._partition(table, value) for value in partitions]
+        folders = [table.folder] if partitions is None else [self._partition(table, value) for value in partitions]
         paths = [self.folder.path(name) for name in folders if self.folder.exists(name)]
         columns = _columns_on_disk(table)
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
-        return self.spark.read.schema(to_ddl(columns)).option("basePath", self.folder.path(table.name)).parquet(*paths)
+        return self.spark.read.schema(to_ddl(columns)).option("basePath", self.folder.path(table.folder)).parquet(*paths)
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Write a table that does not exist yet. Only an interrupted `create` may be written over."""
         if self.has(table):
-            raise FileExistsError(self.folder.path(table.name))
+            raise FileExistsError(self.folder.path(table.folder))
         self._save_state(table.name, {"filling": True})
         observed, observation = observe(_arrange(table, rows), last_id=_highest_id(table))
-        _writer(observed, _layout_name(table), "static").parquet(self.folder.path(table.name))
+        _writer(observed, _layout_name(table), "static").parquet(self.folder.path(table.folder))
         self._save_state(table.name, {"last_id": observation.get["last_id"]})
 
     def append(self, table: Table, rows: DataFrame, last_id: int | None = None) -> None:
         """Add files without touching others. Without `last_id`, the next id is found by a scan when needed."""
         if table.generated_ids:
             self._save_state(table.name, {**self._state(table.name), "last_id": last_id})
-        _writer(_arrange(table, rows), _layout_name(table), None).parquet(self.folder.path(table.name))
+        _writer(_arrange(table, rows), _layout_name(table), None).parquet(self.folder.path(table.folder))
 
     def replace(
         self,
@@ -129,6 +129,7 @@ class Warehouse:
         unfilled = (self._partition(table, value) for value in partitions or () if value not in measured["_filled"])
         pending = {
             "staging": staging.name,
+            "target": table.folder,
             "schema": to_ddl(_columns_on_disk(table)),
             "layout": _layout_name(table),
             "overwrite": "static" if partitions is None else "dynamic",
@@ -178,16 +179,19 @@ class Warehouse:
         pending = state.pop("pending", None)
         if pending is None:
             return None
-        staged = self.spark.read.schema(pending["schema"]).parquet(self.folder.path(pending["staging"]))
-        _writer(staged, pending["layout"], pending["overwrite"]).parquet(self.folder.path(name))
-        # A dynamic overwrite skips partitions that get no rows.
-        for emptied in pending["emptied"]:
-            _writer(staged.drop(pending["layout"]).limit(0), None, "static").parquet(self.folder.path(emptied))
+        self._overwrite(pending)
         if pending["step"]:
             self.record(pending["step"], pending["receipt"])
         self._save_state(name, state)
         return pending["staging"]
 
+    def _overwrite(self, pending: dict[str, Any]) -> None:
+        staged = self.spark.read.schema(pending["schema"]).parquet(self.folder.path(pending["staging"]))
+        _writer(staged, pending["layout"], pending["overwrite"]).parquet(self.folder.path(pending["target"]))
+        # A dynamic overwrite skips partitions that get no rows.
+        for emptied in pending["emptied"]:
+            _writer(staged.drop(pending["layout"]).limit(0), None, "static").parquet(self.folder.path(emptied))
+
     def _state(self, name: str) -> dict[str, Any]:
         return self.folder.read_note(f"_journal/tables/{name}.json") or {}
 
@@ -196,7 +200,7 @@ class Warehouse:
 
     @staticmethod
     def _partition(table: Table, value: str) -> str:
-        return f"{table.name}/{table.layout.name}={value}"
+        return f"{table.folder}/{table.layout.name}={value}"
 
 
 def _layout_name(table: Table) -> str | None:

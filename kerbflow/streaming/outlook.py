@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,9 @@ from kerbflow.extract.forecasts import forecast_blocks
 from kerbflow.functions.weather import is_wet
 from kerbflow.operators.groups import latest_per_key
 from kerbflow.operators.lookup import lookup
-from kerbflow.runtime import measure
+from kerbflow.runtime import materialize, measure
 from kerbflow.schemas import AIRPORTS, ARRIVAL_RESPONSES, FLIGHT, FORECAST_RESPONSES, RECENCY, SOURCE, WEATHER, ByDay, Table
 from kerbflow.sources.changes import merge
-from kerbflow.sources.inputs import read_table
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming.runner import Streams, replay
 
@@ -57,22 +55,22 @@ RAIN_TURNS = Table(
 )
 
 
-def follow_arrival_weather(streams: Streams, airports: DataFrame) -> StreamingQuery:
+def follow_arrival_weather(streams: Streams) -> StreamingQuery:
     """Keep `arrival_board`: every listed flight with the newest version of its closest forecast.
 
     A stream-to-stream join cannot revise a row that it has emitted. So both streams feed one sink, which stores
     the forecasts and then matches the days that either stream has touched afresh.
     """
-    flights = _city_flights(streams, airports)
+    flights = _city_flights(streams)
     blocks = forecast_blocks(streams.read(FORECAST_RESPONSES)).select(*_FORECAST, F.struct(*RECENCY).alias(SOURCE))
     news = flights.unionByName(blocks, allowMissingColumns=True)
     return streams.start(ARRIVAL_BOARD.name, news, lambda batch, _: _update_board(streams.warehouse, batch))
 
 
-def follow_arrival_windows(streams: Streams, airports: DataFrame) -> StreamingQuery:
+def follow_arrival_windows(streams: Streams) -> StreamingQuery:
     """Keep `arrival_windows`: distinct flights per city in three-hour windows that start every hour."""
     windows = (
-        _city_flights(streams, airports)
+        _city_flights(streams)
         .dropDuplicates(list(FLIGHT.natural_key))
         .groupBy("city_id", F.window("arrival_time", "3 hours", "1 hour"))
         .count()
@@ -103,14 +101,12 @@ def rain_alerts(warehouse: Warehouse) -> DataFrame:
 
 def stream_arrival_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed arrivals and forecasts, and return the board of flights with their newest forecast."""
-    job = partial(follow_arrival_weather, airports=read_table(spark, data_dir, AIRPORTS))
-    return replay(spark, data_dir, [ARRIVAL_RESPONSES, FORECAST_RESPONSES], job).read(ARRIVAL_BOARD)
+    return replay(spark, data_dir, [ARRIVAL_RESPONSES, FORECAST_RESPONSES], follow_arrival_weather).read(ARRIVAL_BOARD)
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed arrivals, and return each city's counts in sliding three-hour windows."""
-    job = partial(follow_arrival_windows, airports=read_table(spark, data_dir, AIRPORTS))
-    return replay(spark, data_dir, [ARRIVAL_RESPONSES], job).read(ARRIVAL_WINDOWS)
+    return replay(spark, data_dir, [ARRIVAL_RESPONSES], follow_arrival_windows).read(ARRIVAL_WINDOWS)
 
 
 def stream_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +114,10 @@ def stream_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain_alerts(replay(spark, data_dir, [FORECAST_RESPONSES], follow_rain_alerts))
 
 
-def _city_flights(streams: Streams, airports: DataFrame) -> DataFrame:
+def _city_flights(streams: Streams) -> DataFrame:
+    """The listed flights that have a whole key and a city, by the airports as they are when the job starts."""
     identified = listings(streams.read(ARRIVAL_RESPONSES)).select(*FLIGHT.natural_key).dropna()
-    return lookup(identified, served(airports), "arrival_icao")
+    return lookup(identified, materialize(served(streams.stored(AIRPORTS))), "arrival_icao")
 
 
 def _update_board(warehouse: Warehouse, batch: DataFrame) -> None:

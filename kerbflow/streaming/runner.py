@@ -24,19 +24,25 @@ class Streams:
     """Where stream jobs read and write, and how often.
 
     Fetches land as Parquet files in `<landing_dir>/<table>.parquet/`. Without an `interval`, such as
-    '5 minutes', a job takes what has landed and stops; its next start resumes from its checkpoint.
+    '5 minutes', a job takes what has landed and stops; its next start resumes from its checkpoint. Cities and
+    airports are looked up in `lookup_dir`, or else in the warehouse.
     """
 
     landing_dir: str
     warehouse: Warehouse
     interval: str | None = None
     max_files_per_batch: int | None = None
+    lookup_dir: str | None = None
+
+    def stored(self, table: Table) -> DataFrame:
+        """A stored table as it is at this moment."""
+        return read_table(self.warehouse.spark, self.lookup_dir, table) if self.lookup_dir else self.warehouse.read(table)
 
     def read(self, table: Table) -> DataFrame:
         reader = self.warehouse.spark.readStream.schema(table.ddl)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(f"{self.landing_dir}/{table.name}.parquet")
+        return reader.parquet(f"{self.landing_dir}/{table.folder}")
 
     def start(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, int], object], mode: str = "append") -> StreamingQuery:
         """Hand each batch to `sink`, which must tolerate getting the last batch again after a stop."""
@@ -67,7 +73,7 @@ def replay(
     The fetches are delivered again in a few parts, in the order of their ids, which is the order in which they
     first landed. The job is started for each part and resumes from its checkpoint, as under a scheduler.
     """
-    streams = Streams(new_workspace(spark, "landing"), Warehouse.copy_of(spark, data_dir, stored))
+    streams = Streams(new_workspace(spark, "landing"), Warehouse.copy_of(spark, data_dir, stored), lookup_dir=data_dir)
     parts = {table: _in_landing_order(read_table(spark, data_dir, table), table.primary_key) for table in landed}
     for delivery in range(REPLAY_DELIVERIES):
         concurrently(spark, (partial(_deliver, parts[table][delivery], table, streams.landing_dir) for table in landed))
@@ -84,4 +90,4 @@ def _in_landing_order(fetches: DataFrame, id_column: str) -> list[DataFrame]:
 
 
 def _deliver(fetches: DataFrame, table: Table, landing_dir: str) -> None:
-    spread(fetches, table.primary_key).write.mode("append").parquet(f"{landing_dir}/{table.name}.parquet")
+    spread(fetches, table.primary_key).write.mode("append").parquet(f"{landing_dir}/{table.folder}")

@@ -6,8 +6,6 @@ so the table itself tells a late or replayed item from a newer one.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +13,6 @@ from kerbflow.extract.pages import latest_facts
 from kerbflow.loads.flights import merge_arrivals
 from kerbflow.loads.weather import merge_forecasts
 from kerbflow.schemas import AIRPORTS, ARRIVAL_RESPONSES, CITY, CITY_PAGES, FLIGHT, FORECAST_RESPONSES, WEATHER, ByHash, Table
-from kerbflow.sources.inputs import read_table, read_tables
 from kerbflow.streaming.runner import Streams, replay
 
 CITY_FACTS = Table(
@@ -35,17 +32,20 @@ CITY_FACTS = Table(
 )
 
 
-def follow_forecasts(streams: Streams, city: DataFrame) -> StreamingQuery:
+def follow_forecasts(streams: Streams) -> StreamingQuery:
     """Merge forecast responses into the weather table as they land."""
-    responses = streams.read(FORECAST_RESPONSES)
-    return streams.start(WEATHER.name, responses, lambda batch, _: merge_forecasts(streams.warehouse, batch, city))
+
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        merge_forecasts(streams.warehouse, batch, streams.stored(CITY))
+
+    return streams.start(WEATHER.name, streams.read(FORECAST_RESPONSES), merge_batch)
 
 
-def follow_arrivals(streams: Streams, airports: DataFrame, city: DataFrame) -> StreamingQuery:
+def follow_arrivals(streams: Streams) -> StreamingQuery:
     """Merge arrival responses into the flight table as they land. Flights without a number are quarantined."""
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        merge_arrivals(streams.warehouse, batch, airports, city, numbered_only=True)
+        merge_arrivals(streams.warehouse, batch, streams.stored(AIRPORTS), streams.stored(CITY), numbered_only=True)
 
     return streams.start(FLIGHT.name, streams.read(ARRIVAL_RESPONSES), merge_batch)
 
@@ -57,15 +57,12 @@ def follow_pages(streams: Streams) -> StreamingQuery:
 
 def stream_weather_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed forecasts into the weather table, and return the table."""
-    job = partial(follow_forecasts, city=read_table(spark, data_dir, CITY))
-    return replay(spark, data_dir, [FORECAST_RESPONSES], job, stored=[WEATHER]).read(WEATHER)
+    return replay(spark, data_dir, [FORECAST_RESPONSES], follow_forecasts, stored=[WEATHER]).read(WEATHER)
 
 
 def stream_flight_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed arrivals into the flight table, and return the table."""
-    airports, city = read_tables(spark, data_dir, AIRPORTS, CITY)
-    job = partial(follow_arrivals, airports=airports, city=city)
-    return replay(spark, data_dir, [ARRIVAL_RESPONSES], job, stored=[FLIGHT]).read(FLIGHT)
+    return replay(spark, data_dir, [ARRIVAL_RESPONSES], follow_arrivals, stored=[FLIGHT]).read(FLIGHT)
 
 
 def stream_city_facts(spark: SparkSession, data_dir: str) -> DataFrame:

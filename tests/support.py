@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,10 @@ from pyspark.sql.types import StructType
 from kerbflow.schemas import INPUT_TABLES, Table
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
@@ -79,6 +86,28 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def distances(starts: Sequence[Sequence[float]], ends: Sequence[Sequence[float]]) -> np.ndarray:
+    """Kilometres between all pairs of positions, from the angles between their vectors."""
+
+    def vectors(positions):
+        lat, lon = np.radians(np.array(positions, dtype=float)).T
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+
+    a, b = vectors(starts)[:, None], vectors(ends)[None]
+    return 6371.0088 * np.arctan2(np.linalg.norm(np.cross(a, b), axis=2), (a * b).sum(axis=2))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files below a folder with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
 def _sort_key(value):
     return (value is not None, round(value, 6) if isinstance(value, float) else value)
 
