@@ -30,7 +30,11 @@ def is_airport_code(column: str) -> Column:
 def count_per_city(flight: DataFrame, airports: DataFrame, **groups: Column) -> DataFrame:
     """The `arrivals` of each city in each of the named groups."""
     per_airport = flight.groupBy("arrival_icao", *(value.alias(name) for name, value in groups.items())).count()
-    return per_airport.join(served(airports), "arrival_icao").groupBy("city_id", *groups).agg(F.sum("count").alias("arrivals"))
+    return (
+        per_airport.join(served(airports), "arrival_icao")
+        .groupBy("city_id", *groups)
+        .agg(F.sum("count").alias("arrivals"))
+    )
 
 
 def count_timed_per_city(spark: SparkSession, data_dir: str, **groups: Column) -> DataFrame:
@@ -47,7 +51,11 @@ def daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare cities by arrivals per active day and million inhabitants."""
     city, population = read_tables(spark, data_dir, CITY, POPULATION)
-    totals = daily_arrivals(spark, data_dir).groupBy("city_id").agg(F.sum("arrivals").alias("total"), F.count("*").alias("days"))
+    totals = (
+        daily_arrivals(spark, data_dir)
+        .groupBy("city_id")
+        .agg(F.sum("arrivals").alias("total"), F.count("*").alias("days"))
+    )
     joined = city.join(totals, "city_id", "left").join(newest_figures(population), "city_id", "left")
     return joined.select(
         "city_id",
@@ -62,7 +70,9 @@ def arrivals_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when in the week visitors land in each city, by weekday (Monday is 1) and local hour."""
-    hours = count_timed_per_city(spark, data_dir, day_of_week=F.weekday("arrival_time") + 1, hour_of_day=F.hour("arrival_time"))
+    hours = count_timed_per_city(
+        spark, data_dir, day_of_week=F.weekday("arrival_time") + 1, hour_of_day=F.hour("arrival_time")
+    )
     week, day = Window.partitionBy("city_id"), Window.partitionBy("city_id", "day_of_week")
     total = F.sum("arrivals")
     return hours.withColumns(
@@ -85,7 +95,9 @@ def peak_arrival_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Two running totals cost one pass, where a sliding frame would be summed again for every row.
     day = Window.partitionBy("arrival_icao", "arrival_date").orderBy("microsecond")
-    until_end, before = (F.sum("count").over(day.rangeBetween(Window.unboundedPreceding, last)) for last in (HOUR // TICK - 1, -1))
+    until_end, before = (
+        F.sum("count").over(day.rangeBetween(Window.unboundedPreceding, last)) for last in (HOUR // TICK - 1, -1)
+    )
     windows = spread.withColumn("in_window", until_end - F.zeroifnull(before))
     fullest = F.min(F.struct((-F.col("in_window")).alias("negated"), time))
     return (
@@ -99,10 +111,31 @@ def peak_arrival_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def aircraft_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the aircraft behind each airport's daily flight rows, since a codeshare is stored once per number.
+
+    Rows with one known origin and time are one aircraft. Without a known origin, each number counts by itself.
+    """
+    timed = read_table(spark, data_dir, FLIGHT).where(
+        F.col("arrival_icao").isNotNull() & F.col("arrival_time").isNotNull()
+    )
+    origin = F.when(is_airport_code("departure_icao"), F.col("departure_icao"))
+    aircraft = timed.groupBy(
+        "arrival_icao", "arrival_time", origin, F.when(origin.isNull(), F.col("flight_num"))
+    ).count()
+    return aircraft.groupBy("arrival_icao", F.col("arrival_time").cast("date").alias("arrival_date")).agg(
+        F.sum("count").alias("flight_rows"),
+        F.count("*").alias("aircraft"),
+        F.count_if(F.col("count") > 1).alias("listed_repeatedly"),
+    )
+
+
 def top_origins_per_city(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """List the airports that send each city the most flights, with their share of all its known origins."""
     flight, airports = read_tables(spark, data_dir, FLIGHT, AIRPORTS)
-    origins = count_per_city(flight.where(is_airport_code("departure_icao")), airports, departure_icao=F.col("departure_icao"))
+    origins = count_per_city(
+        flight.where(is_airport_code("departure_icao")), airports, departure_icao=F.col("departure_icao")
+    )
     totals = origins.groupBy("city_id").agg(F.sum("arrivals").alias("total"))
     top = top_per_key(origins, ["city_id"], [F.desc("arrivals"), "departure_icao"], k, "origin_rank")
     share = (F.col("arrivals") / F.col("total")).alias("share")
@@ -113,12 +146,18 @@ def city_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the one-sided weekly flow of flights between pairs of served cities, from -1 to 1."""
     flight, airports = read_tables(spark, data_dir, FLIGHT, AIRPORTS)
     time, origin, destination = F.col("arrival_time"), F.col("origin"), F.col("city_id")
-    routes = flight.where(time.isNotNull()).groupBy("departure_icao", "arrival_icao", week_start(time).alias("week_start")).count()
+    routes = (
+        flight.where(time.isNotNull())
+        .groupBy("departure_icao", "arrival_icao", week_start(time).alias("week_start"))
+        .count()
+    )
     flows = (
         routes.join(airports, "arrival_icao")
         .join(airports.toDF("departure_icao", "origin"), "departure_icao")
         .where(origin != destination)
-        .groupBy(F.least(origin, destination).alias("city_a"), F.greatest(origin, destination).alias("city_b"), "week_start")
+        .groupBy(
+            F.least(origin, destination).alias("city_a"), F.greatest(origin, destination).alias("city_b"), "week_start"
+        )
         .agg(
             F.sum(F.when(origin < destination, F.col("count")).otherwise(0)).alias("a_to_b"),
             F.sum(F.when(origin > destination, F.col("count")).otherwise(0)).alias("b_to_a"),
@@ -145,4 +184,8 @@ def unusual_arrival_days(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(arrivals <= SLUMP_FACTOR * baseline, "slump")
         .otherwise("usual")
     )
-    return calendar.withColumn("baseline", earlier / BASELINE_WEEKS).where(baseline.isNotNull()).withColumn("verdict", verdict)
+    return (
+        calendar.withColumn("baseline", earlier / BASELINE_WEEKS)
+        .where(baseline.isNotNull())
+        .withColumn("verdict", verdict)
+    )

@@ -10,6 +10,7 @@ from kerbflow.analytics.population import yearly_figures
 from kerbflow.functions.geo import distance_km, has_valid_position
 from kerbflow.functions.weather import is_wet
 from kerbflow.operators.groups import top_per_key
+from kerbflow.operators.joins import skew_join
 from kerbflow.operators.spatial import cover_radius
 from kerbflow.runtime import materialize
 from kerbflow.schemas import CITY, POPULATION, WEATHER
@@ -29,10 +30,10 @@ def city_block_demand(spark: SparkSession, data_dir: str, output_dir: str | None
         .agg(F.count("*").alias("arrivals"), F.count_distinct("arrival_icao").alias("active_airports"))
     )
     next_year = F.lead("year").over(Window.partitionBy("city_id").orderBy("year"))
-    figures = yearly_figures(population).withColumn("next_year", next_year).withColumnRenamed("city_id", "counted_city")
+    figures = yearly_figures(population).withColumn("next_year", next_year)
     year = F.year("forecast_time")
     in_force = (F.col("year") <= year) & (F.col("next_year").isNull() | (year < F.col("next_year")))
-    blocks = weather.join(figures, [F.col("city_id") == F.col("counted_city"), in_force], "left")
+    blocks = skew_join(weather, figures, ["city_id"], "left", in_force)
     demand = blocks.join(landings, "weather_id", "left").select(
         "city_id",
         "forecast_time",
@@ -100,7 +101,9 @@ def relocation_candidates(spark: SparkSession, data_dir: str, range_km: float =
         .distinct()
         .join(dry, ["city_id", "plan_date"], "left")
         .join(city.where(has_valid_position()), "city_id")
-        .select("city_id", "plan_date", "city_name", "latitude", "longitude", F.zeroifnull("count").alias("dry_arrivals"))
+        .select(
+            "city_id", "plan_date", "city_name", "latitude", "longitude", F.zeroifnull("count").alias("dry_arrivals")
+        )
     )
     return best_targets(materialize(city_days), range_km)
 

@@ -15,6 +15,7 @@ from kerbflow.extract.responses import FORECASTS, landed_responses
 from kerbflow.functions.times import nearest_grid_time, seconds_between
 from kerbflow.functions.weather import BLOCK
 from kerbflow.functions.zones import is_zone_name, to_utc
+from kerbflow.operators.joins import skew_join
 from kerbflow.operators.temporal import as_of_join, band_join, bracket_join, nearest_join
 from kerbflow.runtime import concurrently, materialize
 from kerbflow.schemas import AIRPORT_CATALOGUE, AIRPORTS, FLIGHT, WEATHER
@@ -45,7 +46,9 @@ def city_arrival_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_view(flight: DataFrame, airports: DataFrame, weather: DataFrame, name: str = VIEW) -> None:
     """Register the pairs of a flight and a forecast within reach as a view of the session."""
-    pairs = band_join(flight.join(airports, "arrival_icao"), weather, ["city_id"], "arrival_time", "forecast_time", REACH)
+    pairs = band_join(
+        flight.join(airports, "arrival_icao"), weather, ["city_id"], "arrival_time", "forecast_time", REACH
+    )
     keys = ["flight_id", "weather_id", "city_id", "flight_num", "arrival_icao", "arrival_time", "forecast_time"]
     pairs.select(*keys, _gap_seconds(), *WEATHER.value_columns).createOrReplaceTempView(name)
 
@@ -73,7 +76,7 @@ def nearest_weather_zoned(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("time_zone").alias("time_zone"))
     )
     local = F.col("arrival_time")
-    arrivals = flight.join(airports, "arrival_icao", "left").join(zones, "arrival_icao", "left")
+    arrivals = skew_join(flight.join(airports, "arrival_icao", "left"), zones, ["arrival_icao"], "left")
     arrivals = arrivals.withColumn("arrival_utc", F.coalesce(to_utc(local, F.col("time_zone")), local))
     matched = with_nearest_forecast(arrivals, weather, "arrival_utc")
     return matched.select("flight_id", "time_zone", "arrival_utc", "weather_id", "forecast_time", "rain_prob")
@@ -85,17 +88,17 @@ def interpolated_arrival_weather(spark: SparkSession, data_dir: str) -> DataFram
     measures = ["temperature", "rain_prob"]
     readings = weather.select("city_id", "forecast_time", "weather_id", *measures).dropna(subset=measures)
     arrivals = flight.join(airports, "arrival_icao")
-    bracketed = bracket_join(arrivals, readings, ["city_id"], "arrival_time", "forecast_time", BLOCK, [F.asc("weather_id")])
+    bracketed = bracket_join(
+        arrivals, readings, ["city_id"], "arrival_time", "forecast_time", BLOCK, [F.asc("weather_id")]
+    )
 
     start, end = F.col("before.forecast_time"), F.col("after.forecast_time")
-    elapsed, span = ((time - start).cast("decimal(18,6)").cast("double") for time in (F.col("arrival_time"), end))
-    weight = F.when(span > 0, elapsed / span).otherwise(0.0)
 
     def interpolated(name: str) -> Column:
         first, second = (F.col(side)[name].cast("double") for side in ("before", "after"))
-        return (first + (second - first) * F.col("weight")).alias(name)
+        return (first + (second - first) * F.col("progress")).alias(name)
 
-    return bracketed.withColumn("weight", weight).select(
+    return bracketed.select(
         "flight_id", "city_id", start.alias("time_before"), end.alias("time_after"), *map(interpolated, measures)
     )
 

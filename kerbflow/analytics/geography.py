@@ -56,7 +56,9 @@ def airport_search_audit(spark: SparkSession, data_dir: str, radius_km: float =
     """Reconcile what the remote airport search returned with what the catalogue puts within the radius."""
     pair = ["city_id", "icao"]
     searched = materialize(ever_found(spark, data_dir, "city_id", "arrival_icao").toDF(*pair))
-    measured = nearest(searched.join(located_cities(spark, data_dir), "city_id"), located_airports(spark, data_dir), by=["icao"])
+    measured = nearest(
+        searched.join(located_cities(spark, data_dir), "city_id"), located_airports(spark, data_dir), by=["icao"]
+    )
     evidence = (
         searched.withColumn("searched", F.lit(True))
         .unionByName(measured.select(*pair, "distance_km"), allowMissingColumns=True)

@@ -20,7 +20,9 @@ def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max_by("arrival_time", "position").alias("new_time"))
     )
     old, new = F.col("old_time"), F.col("new_time")
-    compared = look_around(materialize(per_fetch), DAILY_FLIGHT, ["fetched_at", "response_id"], MINUTE, {"old_time": new})
+    compared = look_around(
+        materialize(per_fetch), DAILY_FLIGHT, ["fetched_at", "response_id"], MINUTE, {"old_time": new}
+    )
     shift = seconds_between(old, new).alias("shift_seconds")
     return compared.where(old != new).select(*DAILY_FLIGHT, "response_id", "fetched_at", old, new, shift)
 
@@ -34,5 +36,11 @@ def passenger_landings(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("is_codeshare"), "codeshare")
         .otherwise("passenger")
     )
-    counts = (F.count_if(F.col("kind") == name).alias(name) for name in ("cancelled", "cargo", "codeshare", "passenger"))
-    return flights.withColumn("kind", kind).groupBy("arrival_icao", "arrival_date").agg(F.count("*").alias("flights"), *counts)
+    counts = (
+        F.count_if(F.col("kind") == name).alias(name) for name in ("cancelled", "cargo", "codeshare", "passenger")
+    )
+    return (
+        flights.withColumn("kind", kind)
+        .groupBy("arrival_icao", "arrival_date")
+        .agg(F.count("*").alias("flights"), *counts)
+    )

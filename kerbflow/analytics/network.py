@@ -10,6 +10,7 @@ from kerbflow.analytics.geography import located_airports
 from kerbflow.extract.airports import ever_found
 from kerbflow.functions.geo import distance_km
 from kerbflow.operators.graph import connected_components, page_rank, shortest_paths
+from kerbflow.operators.groups import with_group_values
 from kerbflow.runtime import materialize
 from kerbflow.schemas import CITY, FLIGHT
 from kerbflow.sources.inputs import read_table
@@ -27,20 +28,17 @@ def shared_airport_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     The cities of an airport are linked to the lowest of them, which connects them without listing their pairs.
     """
     found = materialize(ever_found(spark, data_dir, "city_id", "arrival_icao"))
-    anchors = found.groupBy("arrival_icao").agg(F.min("city_id").alias("anchor"))
-    links = found.join(anchors, "arrival_icao").select(F.col("city_id").alias("a"), F.col("anchor").alias("b"))
-    anchored = anchors.groupBy(F.col("anchor").alias("city_id")).count()
+    anchored = with_group_values(found, ["arrival_icao"], anchor=F.min("city_id"))
+    components = connected_components(anchored.select(F.col("city_id").alias("a"), F.col("anchor").alias("b")))
+    own_airports = found.groupBy("arrival_icao").agg(F.min("city_id").alias("city_id")).groupBy("city_id").count()
     members = (
         read_table(spark, data_dir, CITY)
-        .join(connected_components(links).withColumnRenamed("node", "city_id"), "city_id", "left")
-        .select("city_id", F.coalesce("component", "city_id").alias("region_id"))
+        .join(components.withColumnRenamed("node", "city_id"), "city_id", "left")
+        .join(own_airports, "city_id", "left")
+        .select("city_id", F.coalesce("component", "city_id").alias("region_id"), F.zeroifnull("count").alias("codes"))
     )
-    regions = (
-        members.join(anchored, "city_id", "left")
-        .groupBy("region_id")
-        .agg(F.count("*").alias("region_cities"), F.zeroifnull(F.sum("count")).alias("region_airports"))
-    )
-    return members.join(regions, "region_id").select("city_id", "region_id", "region_cities", "region_airports")
+    regions = with_group_values(members, ["region_id"], region_cities=F.count("*"), region_airports=F.sum("codes"))
+    return regions.drop("codes")
 
 
 def shortest_routes_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:

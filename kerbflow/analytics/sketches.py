@@ -44,9 +44,15 @@ def merge_flight_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct flight numbers per city and week, per city and in total, from the daily sketches alone."""
     merged = F.sum("arrivals").alias("arrivals"), F.hll_union_agg("sketch").alias("sketch")
     weekly = sketches.groupBy("city_id", week_start(F.col("arrival_date")).alias("week_start")).agg(*merged)
-    grain = F.when(F.grouping("city_id") == 1, "total").when(F.grouping("week_start") == 1, "city").otherwise("city_week")
+    grain = (
+        F.when(F.grouping("city_id") == 1, "total")
+        .when(F.grouping("week_start") == 1, "city")
+        .otherwise("city_week")
+    )
     rolled = weekly.rollup("city_id", "week_start").agg(grain.alias("grain"), *merged)
-    return rolled.select("grain", "city_id", "week_start", "arrivals", F.hll_sketch_estimate("sketch").alias("flight_numbers"))
+    return rolled.select(
+        "grain", "city_id", "week_start", "arrivals", F.hll_sketch_estimate("sketch").alias("flight_numbers")
+    )
 
 
 def approx_distinct_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +74,9 @@ def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     per_country = weather.join(city, "city_id").groupBy("country").agg(F.array(*summaries).alias("summaries"))
     measured = per_country.select("country", F.inline("summaries")).where(F.col("n") > 0)
-    return measured.select("country", "measure", "n", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES)))
+    return measured.select(
+        "country", "measure", "n", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES))
+    )
 
 
 def approx_frequent_origins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +87,8 @@ def approx_frequent_origins(spark: SparkSession, data_dir: str) -> DataFrame:
         return origins.withColumn("flights", F.lit(0).cast("bigint"))
     # Task sketches are merged in two steps, so that no task has to take one from every input split.
     partial = origins.groupBy((F.spark_partition_id() % SKETCH_MERGERS).alias("merger")).agg(
-        F.count("*").alias("flights"), F.expr(f"approx_top_k_accumulate(departure_icao, {FREQUENT_COUNTERS})").alias("sketch")
+        F.count("*").alias("flights"),
+        F.expr(f"approx_top_k_accumulate(departure_icao, {FREQUENT_COUNTERS})").alias("sketch"),
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {FREQUENT_COUNTERS}), {FREQUENT_CANDIDATES})")
     candidates = partial.agg(F.sum("flights").alias("total"), top.alias("top")).select("total", F.inline("top"))

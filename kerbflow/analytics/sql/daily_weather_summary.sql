@@ -5,7 +5,8 @@ WITH days AS (
     GROUP BY city_id, forecast_date, plain_outlook
     QUALIFY row_number() OVER (PARTITION BY city_id, forecast_date ORDER BY count(*) DESC, plain_outlook) = 1
 )
-SELECT city_id, forecast_date, count(*) AS blocks, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+SELECT city_id, forecast_date, count(*) AS blocks, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature,
        avg(temperature::DOUBLE) AS mean_temperature, max(wind_speed) AS max_wind_speed, max(rain_prob) AS max_rain_prob,
        main_outlook
 FROM days LEFT JOIN outlooks USING (city_id, forecast_date)

@@ -5,7 +5,8 @@ WITH readings AS (
     FROM weather WHERE temperature IS NOT NULL AND rain_prob IS NOT NULL ORDER BY weather_id
 ), bracketed AS (
     SELECT flight_id, f.city_id, b, a,
-           coalesce(epoch_us(arrival_time - b.forecast_time) / nullif(epoch_us(a.forecast_time - b.forecast_time), 0), 0) AS weight
+           coalesce(epoch_us(arrival_time - b.forecast_time)
+                    / nullif(epoch_us(a.forecast_time - b.forecast_time), 0), 0) AS weight
     FROM city_flights f
     ASOF JOIN readings b ON f.city_id = b.city_id AND arrival_time >= b.forecast_time
     ASOF JOIN readings a ON f.city_id = a.city_id AND arrival_time <= a.forecast_time

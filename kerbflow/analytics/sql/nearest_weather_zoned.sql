@@ -17,6 +17,8 @@ WITH zones AS (
     SELECT flight_id, weather_id, forecast_time, rain_prob FROM arrivals JOIN weather USING (city_id)
     WHERE forecast_time BETWEEN arrival_utc - INTERVAL 90 MINUTE AND arrival_utc + INTERVAL 90 MINUTE
     QUALIFY row_number() OVER (
-        PARTITION BY flight_id ORDER BY abs(epoch_us(arrival_utc) - epoch_us(forecast_time)), forecast_time, weather_id) = 1
+        PARTITION BY flight_id
+            ORDER BY abs(epoch_us(arrival_utc) - epoch_us(forecast_time)), forecast_time, weather_id) = 1
 )
-SELECT flight_id, time_zone, arrival_utc, weather_id, forecast_time, rain_prob FROM arrivals LEFT JOIN matches USING (flight_id)
+SELECT flight_id, time_zone, arrival_utc, weather_id, forecast_time, rain_prob
+FROM arrivals LEFT JOIN matches USING (flight_id)

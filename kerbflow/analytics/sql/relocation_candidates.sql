@@ -1,9 +1,11 @@
 -- uses: nearest_weather, city_distances
 WITH dry AS (
-    SELECT city_id, arrival_time::DATE AS plan_date, count(*) AS n FROM nearest_weather WHERE rain_prob < 0.5 GROUP BY ALL
+    SELECT city_id, arrival_time::DATE AS plan_date, count(*) AS n
+    FROM nearest_weather WHERE rain_prob < 0.5 GROUP BY ALL
 ), city_days AS (
     SELECT city_id, plan_date, coalesce(n, 0) AS dry_arrivals
-    FROM (SELECT DISTINCT city_id, forecast_time::DATE AS plan_date FROM weather) LEFT JOIN dry USING (city_id, plan_date)
+    FROM (SELECT DISTINCT city_id, forecast_time::DATE AS plan_date FROM weather)
+    LEFT JOIN dry USING (city_id, plan_date)
 )
 SELECT own.city_id, own.plan_date, own.dry_arrivals,
        other.city_id AS target_city_id, other.dry_arrivals AS target_dry_arrivals, distance_km

@@ -5,6 +5,7 @@ WITH listed AS (
     FROM flatten_arrivals WHERE flight_num IS NOT NULL AND arrival_time IS NOT NULL GROUP BY ALL
 )
 SELECT * EXCLUDE (new_time),
-       lag(new_time) OVER (PARTITION BY flight_num, arrival_icao, arrival_date ORDER BY fetched_at, response_id) AS old_time,
+       lag(new_time) OVER (PARTITION BY flight_num, arrival_icao, arrival_date
+           ORDER BY fetched_at, response_id) AS old_time,
        new_time, date_sub('second', old_time, new_time) AS shift_seconds
 FROM listed QUALIFY old_time <> new_time

@@ -1,6 +1,7 @@
 WITH grid AS (
     SELECT city_id, min(forecast_time) AS first_time,
-           unnest(generate_series(min(forecast_time)::DATE::TIMESTAMP, max(forecast_time), INTERVAL 3 HOUR)) AS missing_time
+           unnest(generate_series(min(forecast_time)::DATE::TIMESTAMP, max(forecast_time), INTERVAL 3 HOUR))
+               AS missing_time
     FROM weather GROUP BY city_id
 ), missing AS (
     SELECT * FROM grid g ANTI JOIN weather w ON w.city_id = g.city_id AND forecast_time = missing_time

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.extract.forecasts import flatten_forecasts
 from kerbflow.functions.times import DAY, TICK, days_between, slot, slot_start
 from kerbflow.functions.weather import BLOCK, is_wet
+from kerbflow.operators.groups import with_group_values
 from kerbflow.operators.sequences import look_around, runs
 from kerbflow.runtime import materialize
 from kerbflow.schemas import RECENCY, WEATHER
@@ -19,8 +20,7 @@ SLICE = 7 * DAY
 
 def with_final_forecast(blocks: DataFrame, *values: str) -> DataFrame:
     """Add to each forecast block, as the struct `final`, the newest one for its city and time."""
-    key = list(WEATHER.natural_key)
-    return blocks.join(blocks.groupBy(*key).agg(F.max(F.struct(*RECENCY, *values)).alias("final")), key)
+    return with_group_values(blocks, WEATHER.natural_key, final=F.max(F.struct(*RECENCY, *values)))
 
 
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,9 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "last_temperature": F.col("temperature"),
         "last_rain_prob": F.col("rain_prob"),
     }
-    rows = look_around(read_table(spark, data_dir, WEATHER), ["city_id"], ["forecast_time", "weather_id"], SLICE, earlier)
+    rows = look_around(
+        read_table(spark, data_dir, WEATHER), ["city_id"], ["forecast_time", "weather_id"], SLICE, earlier
+    )
     first, last = slot(F.col("previous_time"), BLOCK) + 1, slot(F.col("forecast_time") - F.lit(TICK), BLOCK)
     missing = rows.where(first <= last).withColumn("block", F.explode(F.sequence(first, last)))
     return missing.select(

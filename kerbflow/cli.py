@@ -21,7 +21,7 @@ from kerbflow.schemas import AIRPORTS, FLIGHT, INPUT_TABLES, STORED_TABLES, WEAT
 from kerbflow.session import build_session
 from kerbflow.sources.folders import Folder
 from kerbflow.sources.inputs import read_table, read_tables
-from kerbflow.sources.jdbc import Database, publish
+from kerbflow.sources.jdbc import Database, publish, upsert_rows
 from kerbflow.sources.landing import ingest_response_folders
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming import monitoring, outlook, tables
@@ -40,7 +40,15 @@ STREAMS = {
     "failure_bursts": monitoring.follow_failure_bursts,
 }
 
-_OPTION_READERS = {str: str, str | None: str, int: int, float: float, bool: json.loads, date: date.fromisoformat}
+_OPTION_READERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    float: float,
+    bool: json.loads,
+    Sequence[str]: json.loads,
+    date: date.fromisoformat,
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -108,14 +116,19 @@ def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
     database = Database(given.url, given.user, os.environ.get(PASSWORD_VARIABLE), given.connections)
-    publish(spark, database, {table: read_table(spark, given.data, table) for table in STORED_TABLES})
+    contents = {table: read_table(spark, given.data, table) for table in STORED_TABLES}
+    if given.since is None:
+        return publish(spark, database, contents)
+    for table, rows in contents.items():
+        recent = rows.where(table.layout.value() >= given.since) if table.layout else rows
+        upsert_rows(spark, database, table, recent)
 
 
 def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
     if given.save:
         result.write.format(given.format).option("header", True).save(given.save)
     else:
-        result.show(given.rows)
+        result.show(given.rows, truncate=80)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,5 +171,6 @@ def _parser() -> argparse.ArgumentParser:
     export = command("publish", _publish, f"copy the five tables to a database; reads ${PASSWORD_VARIABLE}")
     export.add_argument("--url", required=True, help="a JDBC URL without credentials")
     export.add_argument("--user")
+    export.add_argument("--since", type=date.fromisoformat, help="keep the tables and upsert from this date on")
     export.add_argument("--connections", type=int, default=8)
     return parser

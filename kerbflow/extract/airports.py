@@ -16,6 +16,7 @@ from kerbflow.extract.responses import (
 )
 from kerbflow.functions.variants import string_value
 from kerbflow.operators.constraints import misfit
+from kerbflow.operators.joins import skew_join
 from kerbflow.schemas import AIRPORTS, CITY
 from kerbflow.sources.inputs import read_table
 
@@ -23,7 +24,7 @@ from kerbflow.sources.inputs import read_table
 def found_airports(responses: DataFrame, city: DataFrame) -> DataFrame:
     """One row per code that a usable search lists for a stored city. Codes are taken as they are written."""
     found = _with_code(feed_items(responses, AIRPORT_SEARCHES)).where(F.col("arrival_icao").isNotNull())
-    named = found.join(city.select("city_id", "city_name"), "city_id")
+    named = skew_join(found, city.select("city_id", "city_name"), ["city_id"])
     return named.select("response_id", "position", "city_id", "city_name", "fetched_at", "arrival_icao")
 
 

@@ -51,7 +51,9 @@ def audited_listings(responses: DataFrame, numbered_only: bool = False) -> DataF
         .when(F.lit(numbered_only) & F.col("flight_num").isNull(), "no_number")
         .otherwise(misfit(FLIGHT, FLIGHT_COLUMNS))
     )
-    return with_reason(_with_flight(audited_items(responses, ARRIVALS)), fault).select(*LISTING_COLUMNS, "reason", "raw")
+    return with_reason(_with_flight(audited_items(responses, ARRIVALS)), fault).select(
+        *LISTING_COLUMNS, "reason", "raw"
+    )
 
 
 def flatten_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

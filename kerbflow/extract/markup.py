@@ -6,10 +6,11 @@ on nothing else in the package and travels with its tasks, so executors need no
 
 from __future__ import annotations
 
+import re
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,6 +25,19 @@ PAGE_TEXTS = (
     "box_rows array<struct<header: string, label: string, cell: string>>"
 )
 
+# A text and the piece of markup after it. Whatever is cut off runs to the end of the page.
+TOKEN = re.compile(
+    r"""((?:[^<]+|<(?![a-z/!?]))*+)
+    (?: <!--.*?(?:-->|\Z)
+      | <(script|style)(?=[\s/>]).*?(?:</\2\s*>|\Z)
+      | <(/?)([a-z][^\s/>]*)((?:[^=>]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
+      | <[^>]*>?
+      | \Z
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+
 # The HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -34,60 +48,43 @@ ROW_PARTS = {"header": ("th", "infobox-header"), "label": ("th", "infobox-label"
 class Element:
     """An element whose text is the page's text nodes from `start` up to `end`."""
 
-    __slots__ = ("tag", "classes", "parent", "row", "in_box", "start", "end", "parts")
+    __slots__ = ("tag", "attributes", "parent", "row", "in_box", "start", "end")
 
-    def __init__(self, tag: str, classes: list[str], parent: Element | None, start: int):
-        self.tag, self.classes, self.parent, self.start, self.end = tag, classes, parent, start, sys.maxsize
+    def __init__(self, tag: str, attributes: str, parent: Element | None, start: int):
+        self.tag, self.attributes, self.parent, self.start, self.end = tag, attributes, parent, start, sys.maxsize
         self.row = parent and (parent if parent.tag == "tr" else parent.row)
         self.in_box = bool(parent and parent.in_box) or self.is_a("table", "infobox")
-        self.parts: dict[str, Element] = {}
 
     def is_a(self, tag: str, css_class: str) -> bool:
-        return self.tag == tag and css_class in self.classes
+        if self.tag != tag or css_class not in self.attributes:
+            return False
+        values = (value for name, value in ATTRIBUTE.findall(self.attributes) if name.lower() == "class")
+        return css_class in next(values, "").strip("\"'").split()
 
 
-class Page(HTMLParser):
+class Page:
     """The elements and text nodes of a page in document order. An end tag closes all that is open inside it."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.texts: list[str] = []
         self.elements: list[Element] = []
-        self._current: Element | None = None
-        self._open_tags: Counter[str] = Counter()
-        self._in_text = False
-        self.feed(html)
-        self.close()
-
-    def handle_starttag(self, tag, attrs):
-        self._in_text = False
-        if tag not in VOID_TAGS:
-            self._current = Element(tag, (dict(attrs).get("class") or "").split(), self._current, len(self.texts))
-            self.elements.append(self._current)
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag):
-        self._in_text = False
-        while self._open_tags[tag]:
-            closed, self._current = self._current, self._current.parent
-            closed.end = len(self.texts)
-            self._open_tags[closed.tag] -= 1
-            if closed.tag == tag:
-                break
-
-    def handle_data(self, data):
-        if self._in_text:
-            self.texts[-1] += data
-        elif not (self._current and self._current.tag in ("script", "style")):
-            self.texts.append(data)
-            self._in_text = True
-
-    def handle_comment(self, data):
-        self._in_text = False
-
-    def parse_marked_section(self, i, report=1):
-        """Read `<![...>` as a comment, as browsers do. The base class raises on sections it does not know."""
-        return self.parse_bogus_comment(i, report)
+        current: Element | None = None
+        open_tags: defaultdict[str, int] = defaultdict(int)
+        for text, _, slash, name, attributes in TOKEN.findall(html):
+            if text:
+                self.texts.append(unescape(text))
+            tag = name.lower()
+            if slash:
+                while open_tags[tag]:
+                    closed, current = current, current.parent
+                    closed.end = len(self.texts)
+                    open_tags[closed.tag] -= 1
+                    if closed.tag == tag:
+                        break
+            elif tag and tag not in VOID_TAGS:
+                current = Element(tag, attributes, current, len(self.texts))
+                self.elements.append(current)
+                open_tags[tag] += 1
 
     def text(self, element: Element | None) -> str | None:
         return element and "".join(self.texts[element.start : element.end])
@@ -105,11 +102,12 @@ def page_texts(html: str) -> dict:
 
     word = page.texts.index("Population") if "Population" in page.texts else sys.maxsize
 
-    for cell in cells:
-        for part, kind in ROW_PARTS.items():
+    parts = {row: dict.fromkeys(ROW_PARTS) for row in rows if row.in_box}
+    for part, kind in ROW_PARTS.items():
+        for cell in cells:
             row = cell.row if cell.is_a(*kind) else None
-            while row and part not in row.parts:
-                row.parts[part] = cell
+            while row in parts and parts[row][part] is None:
+                parts[row][part] = page.text(cell)
                 row = row.row
 
     return {
@@ -117,7 +115,7 @@ def page_texts(html: str) -> dict:
         "geo_text": page.text(next((element for element in page.elements if element.is_a("span", "geo")), None)),
         "population_cell": page.text(next((cell for cell in cells if cell.tag == "td" and cell.start > word), None)),
         "population_row": page.text(next((row for row in reversed(rows) if row.start <= word < row.end), None)),
-        "box_rows": [{part: page.text(row.parts.get(part)) for part in ROW_PARTS} for row in rows if row.in_box],
+        "box_rows": list(parts.values()),
     }
 
 

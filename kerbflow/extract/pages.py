@@ -134,7 +134,12 @@ def city_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
         changes, ["city_name"], PAGE_RECENCY, MINUTE, following={"valid_to": F.col("fetched_at")}, position="version"
     )
     return versions.select(
-        "city_name", F.col("version").cast("int"), "page_id", F.col("fetched_at").alias("valid_from"), "valid_to", *FACTS
+        "city_name",
+        F.col("version").cast("int"),
+        "page_id",
+        F.col("fetched_at").alias("valid_from"),
+        "valid_to",
+        *FACTS,
     )
 
 

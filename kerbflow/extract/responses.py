@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.variants import is_whole_object, parse_sealed
 from kerbflow.operators.groups import union_all
+from kerbflow.operators.joins import skew_join
 from kerbflow.schemas import AIRPORT_RESPONSES, ARRIVAL_RESPONSES, FORECAST_RESPONSES, Table
 from kerbflow.sources.inputs import read_fetches
 from kerbflow.sources.outputs import write_output
@@ -74,8 +75,8 @@ def landed_responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFram
 
 
 def distinct_responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The feed's landing table with each response once."""
-    return landed_responses(spark, data_dir, feed).dropDuplicates(["response_id"])
+    """The feed's responses with status 200, each once."""
+    return landed_responses(spark, data_dir, feed).where(F.col("status") == HTTP_OK).dropDuplicates(["response_id"])
 
 
 def responses_of(landing: DataFrame, feed: Feed) -> DataFrame:
@@ -122,7 +123,9 @@ def audited_items(responses: DataFrame, feed: Feed) -> DataFrame:
 
     A response without elements, failed or just empty, gives one row with a null position.
     """
-    judged = with_verdict(responses, feed, "variant").withColumn("body", F.when(F.col("verdict") != "ok", F.col("body")))
+    judged = with_verdict(responses, feed, "variant").withColumn(
+        "body", F.when(F.col("verdict") != "ok", F.col("body"))
+    )
     outline = ["response_id", feed.key, "fetched_at", "readable", "verdict", "body"]
     elements = judged.select(*outline, F.posexplode_outer("items").alias("position", "element"))
     return elements.withColumn("item", F.try_variant_get("element", "$", feed.item_shape))
@@ -137,7 +140,7 @@ def with_reason(audited: DataFrame, item_fault: Column) -> DataFrame:
 
 def with_city_check(items: DataFrame, city: DataFrame) -> DataFrame:
     """Add `known_city`: whether the response was asked for a city that is stored."""
-    marked = items.join(city.select("city_id", F.lit(True).alias("known_city")), "city_id", "left")
+    marked = skew_join(items, city.select("city_id", F.lit(True).alias("known_city")), ["city_id"], "left")
     return marked.withColumn("known_city", F.col("known_city").isNotNull())
 
 
@@ -146,8 +149,10 @@ def route_responses(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The responses are written with their bodies to `route=usable` and `route=rejected` in one pass.
     """
-    routed = union_all(
-        with_verdict(distinct_responses(spark, data_dir, feed), feed, UNREAD_ITEM).select(
+
+    def routed(feed: Feed) -> DataFrame:
+        responses = landed_responses(spark, data_dir, feed).dropDuplicates(["response_id"])
+        return with_verdict(responses, feed, UNREAD_ITEM).select(
             F.lit(feed.name).alias("feed"),
             "response_id",
             F.col(feed.key).cast("string").alias("request_key"),
@@ -158,6 +163,6 @@ def route_responses(spark: SparkSession, data_dir: str, output_dir: str | None =
             "body",
             F.when(F.col("verdict") == "ok", "usable").otherwise("rejected").alias("route"),
         )
-        for feed in FEEDS
-    )
-    return write_output(routed, output_dir, "routed_responses", partition_by="route").drop("body", "route")
+
+    written = write_output(union_all(map(routed, FEEDS)), output_dir, "routed_responses", partition_by="route")
+    return written.drop("body", "route")

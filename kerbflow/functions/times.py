@@ -26,6 +26,11 @@ def parse_wall_clock(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")
 
 
+def epoch_micros(time: Column) -> Column:
+    """The wall clock as microseconds since 1970. Integer arithmetic on it is many times faster than on times."""
+    return ((time - _epoch()).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end`."""
     return (end - start).cast("bigint")
@@ -36,14 +41,16 @@ def days_between(start: Column, end: Column) -> Column:
     return seconds_between(start, end) / DAY.total_seconds()
 
 
-def slot(time: Column, width: timedelta, offset: timedelta = timedelta(0)) -> Column:
-    """The number of the slot that holds `time`, on a grid that starts `offset` after midnight."""
-    return F.floor(seconds_between(_origin() + F.lit(offset), time) / width.total_seconds())
+def slot(time: Column, width: timedelta) -> Column:
+    """The number of the slot that holds `time`, on a grid of whole seconds that starts at midnight."""
+    # unix_timestamp costs nothing, but before 1970 it cuts fractions upwards.
+    whole = F.unix_timestamp(time)
+    seconds = F.when(whole > 0, whole).otherwise(F.floor((time - _epoch()).cast("decimal(18,6)")).cast("bigint"))
+    return F.floor(seconds / width.total_seconds())
 
 
 def slot_start(number: Column, width: timedelta) -> Column:
-    """When a slot of the midnight-aligned grid begins."""
-    return _origin() + F.lit(width) * number
+    return _epoch() + F.lit(width) * number
 
 
 def nearest_grid_time(time: Column, width: timedelta) -> Column:
@@ -68,5 +75,5 @@ def next_day_window(run_date: Column) -> tuple[Column, Column]:
     return midnight + F.lit(WINDOW_OPENS), midnight + F.lit(WINDOW_CLOSES)
 
 
-def _origin() -> Column:
-    return F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

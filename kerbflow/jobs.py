@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 
 from kerbflow.analytics import arrivals, demand, flight_weather, geography, listings, network, population, sketches
 from kerbflow.analytics import weather as weather_reports
+from kerbflow.extract import pages, responses
 from kerbflow.extract import airports as airport_feed
 from kerbflow.extract import arrivals as arrival_feed
 from kerbflow.extract import forecasts as forecast_feed
-from kerbflow.extract import pages, responses
 from kerbflow.loads import airports, backfill, cities, daily, flights, weather
-from kerbflow.models import arrivals as arrival_model
 from kerbflow.models import cancellations, feels_like, forecasts, profiles
+from kerbflow.models import arrivals as arrival_model
 from kerbflow.plans import relocation, requests
-from kerbflow.quality import checks, repairs
+from kerbflow.quality import audits, checks, repairs
 from kerbflow.sources import archive, catalog, inputs, jdbc
 from kerbflow.streaming import monitoring, outlook, tables
 
@@ -65,6 +65,11 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         checks.check_foreign_keys,
         checks.quarantine_feed_items,
         pages.population_footnote_audit,
+        audits.check_column_values,
+        audits.city_name_variants,
+        audits.implausible_population,
+        audits.superseded_flights,
+        audits.stale_flight_cities,
         repairs.cascade_delete_cities,
         repairs.merge_duplicate_cities,
         repairs.dedupe_unnumbered_flights,
@@ -87,6 +92,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         arrivals.arrivals_per_capita,
         arrivals.arrival_week_profile,
         arrivals.peak_arrival_hour,
+        arrivals.aircraft_landings,
         arrivals.top_origins_per_city,
         arrivals.city_flow_imbalance,
         arrivals.unusual_arrival_days,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.extract.airports import audited_airports
 from kerbflow.extract.responses import AIRPORT_SEARCHES, landed_responses
 from kerbflow.loads.quarantine import is_rejected, reject_dates, set_aside
-from kerbflow.operators.groups import latest_per_key
+from kerbflow.operators.groups import latest_per_key, with_group_values
 from kerbflow.runtime import concurrently, materialize, measure
 from kerbflow.schemas import AIRPORTS, CITY, FLIGHT
 from kerbflow.sources.inputs import read_table, read_tables
@@ -24,15 +24,16 @@ def current_airports(audited: DataFrame, city: DataFrame) -> DataFrame:
     searches = audited.where("readable").select("city_id", "fetched_at", "response_id")
     newest = latest_per_key(searches, ["city_id"], ["fetched_at", "response_id"]).select("response_id")
     codes = audited.where(~is_rejected() & F.col("arrival_icao").isNotNull()).join(newest, "response_id", "left_semi")
-    first_of_name = city.groupBy("city_name").agg(F.min("city_id").alias("first_id"))
-    owners = city.join(first_of_name, "city_name").select("city_id", "first_id")
+    owners = with_group_values(city, ["city_name"], first_id=F.min("city_id"))
     return codes.join(owners, "city_id").groupBy("arrival_icao").agg(F.min("first_id").alias("city_id"))
 
 
 def replace_airports(warehouse: Warehouse, responses: DataFrame, city: DataFrame) -> Receipt:
     """Replace the rows of the airports table, and quarantine failed searches and unusable codes."""
     warehouse.recover()
-    audited, found = measure(audited_airports(responses, city), rejected=F.count("reason"), dates=reject_dates(AIRPORTS))
+    audited, found = measure(
+        audited_airports(responses, city), rejected=F.count("reason"), dates=reject_dates(AIRPORTS)
+    )
     receipt, _ = concurrently(
         warehouse.spark,
         [

@@ -34,7 +34,9 @@ def backfill_weather(spark: SparkSession, data_dir: str, output_dir: str | None
     """Replay landed forecasts into the weather table day by day, and return the ledger."""
     warehouse = Warehouse.copy_of(spark, data_dir, [WEATHER], output_dir)
     city = read_table(spark, data_dir, CITY)
-    days = _replay(warehouse, data_dir, FORECASTS, WEATHER, lambda day, step: merge_forecasts(warehouse, day, city, step=step))
+    days = _replay(
+        warehouse, data_dir, FORECASTS, WEATHER, lambda day, step: merge_forecasts(warehouse, day, city, step=step)
+    )
     return _write_ledger(warehouse, WEATHER_LEDGER, days)
 
 
@@ -42,7 +44,9 @@ def backfill_flights(spark: SparkSession, data_dir: str, output_dir: str | None
     """Replay landed arrivals into the flight table day by day, and return the ledger."""
     warehouse = Warehouse.copy_of(spark, data_dir, [FLIGHT], output_dir)
     airports, city = read_tables(spark, data_dir, AIRPORTS, CITY)
-    days = _replay(warehouse, data_dir, ARRIVALS, FLIGHT, lambda day, step: merge_arrivals(warehouse, day, airports, city, step))
+    days = _replay(
+        warehouse, data_dir, ARRIVALS, FLIGHT, lambda day, step: merge_arrivals(warehouse, day, airports, city, step)
+    )
     entries = [
         {
             **day,

@@ -44,7 +44,9 @@ def run_stages(
         "population": lambda: add_population(warehouse, facts()),
         "weather": lambda: merge_forecasts(warehouse, landed(FORECASTS), city, step=steps["weather"]),
         "airports": lambda: replace_airports(warehouse, landed(AIRPORT_SEARCHES), city),
-        "flights": lambda: merge_arrivals(warehouse, landed(ARRIVALS), warehouse.read(AIRPORTS), city, steps["flights"]),
+        "flights": lambda: merge_arrivals(
+            warehouse, landed(ARRIVALS), warehouse.read(AIRPORTS), city, steps["flights"]
+        ),
     }
     return {stage: warehouse.once(step, actions[stage]) for stage, step in steps.items()}
 
@@ -52,10 +54,16 @@ def run_stages(
 def table_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row that counts a table's rows in two states, and the primary keys that came and went."""
     sides = (
-        rows.select(table.primary_key, F.lit(int(side == "before")).alias("before"), F.lit(int(side == "after")).alias("after"))
+        rows.select(
+            table.primary_key, F.lit(int(side == "before")).alias("before"), F.lit(int(side == "after")).alias("after")
+        )
         for side, rows in (("before", before), ("after", after))
     )
-    per_key = union_all(sides).groupBy(table.primary_key).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    per_key = (
+        union_all(sides)
+        .groupBy(table.primary_key)
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    )
     return per_key.agg(
         F.lit(table.name).alias("table_name"),
         F.zeroifnull(F.sum("before")).alias("rows_before"),
@@ -71,4 +79,6 @@ def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None,
     run_stages(spark, data_dir, output_dir, run_id, stop_after="weather")
     run_stages(spark, data_dir, output_dir, run_id)
     warehouse = Warehouse(spark, output_dir)
-    return union_all(table_changes(table, read_table(spark, data_dir, table), warehouse.read(table)) for table in STORED_TABLES)
+    return union_all(
+        table_changes(table, read_table(spark, data_dir, table), warehouse.read(table)) for table in STORED_TABLES
+    )

@@ -33,7 +33,11 @@ def fit_arrival_model(days: DataFrame, until: date) -> DataFrame:
     """
     day, arrivals = F.col("arrival_date"), F.col("arrivals")
     history = days.where(day <= F.lit(until))
-    calendar = history.groupBy("city_id").agg(F.min(day).alias("first_day")).select("city_id", _dates(F.col("first_day"), until))
+    calendar = (
+        history.groupBy("city_id")
+        .agg(F.min(day).alias("first_day"))
+        .select("city_id", _dates(F.col("first_day"), until))
+    )
     filled = calendar.join(history, ["city_id", "arrival_date"], "left").withColumns(
         {"arrivals": F.zeroifnull(arrivals), "weekday": F.weekday(day)}
     )
@@ -42,7 +46,11 @@ def fit_arrival_model(days: DataFrame, until: date) -> DataFrame:
     cities = (
         filled.join(pattern, ["city_id", "weekday"])
         .groupBy("city_id")
-        .agg(F.median(recent_ratio).alias("level"), F.avg(arrivals).alias("baseline"), F.count("*").alias("training_days"))
+        .agg(
+            F.median(recent_ratio).alias("level"),
+            F.avg(arrivals).alias("baseline"),
+            F.count("*").alias("training_days"),
+        )
     )
     expected = (F.col("typical") * F.coalesce("level", F.lit(1.0))).alias("expected")
     return pattern.join(cities, "city_id").select("city_id", "weekday", expected, "baseline", "training_days")

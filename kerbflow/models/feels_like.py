@@ -48,7 +48,9 @@ def fill_feels_like(spark: SparkSession, data_dir: str, output_dir: str | None =
     weather = read_table(spark, data_dir, WEATHER)
     coefficients = write_output(fit_feels_like(weather), output_dir, "feels_like_coefficients")
     gaps = weather.where(F.col("feels_like").isNull()).dropna(subset=["temperature", "wind_speed"])
-    predicted = F.col("intercept") + F.col("per_degree") * F.col("temperature") + F.col("per_wind") * F.col("wind_speed")
+    predicted = (
+        F.col("intercept") + F.col("per_degree") * F.col("temperature") + F.col("per_wind") * F.col("wind_speed")
+    )
     return gaps.join(coefficients, "city_id", "left").select(
         "weather_id", "city_id", F.zeroifnull("training_rows").alias("training_rows"), predicted.alias("predicted")
     )

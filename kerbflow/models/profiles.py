@@ -22,7 +22,8 @@ def hourly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city with enough `arrivals`, and as its `profile` their shares in the 24 hours of the day."""
     hours = count_timed_per_city(spark, data_dir, hour=F.hour("arrival_time"))
     cities = hours.groupBy("city_id").agg(
-        F.sum("arrivals").alias("arrivals"), F.map_from_entries(F.collect_list(F.struct("hour", "arrivals"))).alias("by_hour")
+        F.sum("arrivals").alias("arrivals"),
+        F.map_from_entries(F.collect_list(F.struct("hour", "arrivals"))).alias("by_hour"),
     )
     profile = F.transform(F.lit(list(HOURS)), lambda hour: F.zeroifnull(F.col("by_hour")[hour]) / F.col("arrivals"))
     return cities.where(F.col("arrivals") >= MIN_ARRIVALS).select("city_id", "arrivals", profile.alias("profile"))
@@ -38,7 +39,9 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    laid_out = profiles.repartition(seen["size"] // PROFILES_PER_PARTITION + 1, "city_id").sortWithinPartitions("city_id")
+    laid_out = profiles.repartition(
+        seen["size"] // PROFILES_PER_PARTITION + 1, "city_id"
+    ).sortWithinPartitions("city_id")
     points = materialize(laid_out).withColumn("features", array_to_vector("profile"))
     for seed in itertools.count():
         model = KMeans(k=clusters, seed=seed, maxIter=500, tol=1e-6, predictionCol="cluster_id").fit(points)
@@ -46,7 +49,9 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
             return model.transform(points).drop("features")
 
 
-def cluster_city_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4) -> DataFrame:
+def cluster_city_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Group cities by their hourly arrival profile, and write each cluster's mean profile."""
     assigned = assign_clusters(hourly_profiles(spark, data_dir), clusters)
     centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS))

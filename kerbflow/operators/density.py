@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.graph import connected_components
+from kerbflow.operators.groups import with_group_values
+from kerbflow.operators.joins import skew_join
 from kerbflow.operators.spatial import cover_radius, grid_cell
 from kerbflow.runtime import materialize
 
@@ -34,7 +36,7 @@ def density_clusters(places: DataFrame, id_column: str, radius_km: float, min_ne
     )
     kind = F.when(is_core, "core").when(F.col("cluster").isNotNull(), "border").otherwise("remote")
     labelled = counted.join(cores.unionByName(borders), _SITE, "left")
-    return places.join(labelled, _SITE).select(id_column, "neighbours", kind.alias("kind"), "cluster")
+    return skew_join(places, labelled, _SITE).select(id_column, "neighbours", kind.alias("kind"), "cluster")
 
 
 def _label_cores(cores: DataFrame, radius_km: float) -> DataFrame:
@@ -53,5 +55,4 @@ def _label_cores(cores: DataFrame, radius_km: float) -> DataFrame:
     )
     components = connected_components(links).withColumnRenamed("node", "cube")
     grouped = cores.join(components, "cube", "left").withColumn("component", F.coalesce("component", "cube"))
-    names = grouped.groupBy("component").agg(F.min("lowest_id").alias("cluster"))
-    return grouped.join(names, "component").select(*_SITE, "cluster")
+    return with_group_values(grouped, ["component"], cluster=F.min("lowest_id")).select(*_SITE, "cluster")

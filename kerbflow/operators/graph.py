@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.groups import with_group_values
+from kerbflow.operators.joins import skew_join
 from kerbflow.runtime import materialize, measure
 
 
@@ -20,15 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), so a chain takes a logarithmic number of passes and the edge list never grows.
     """
-    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")
+    )
     links, progress = measure(links.distinct(), moved=F.count("*"))
     while progress["moved"]:
         lowest = links.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("lowest"))
-        lifted = links.join(lowest, "lower", "left").select(
+        lifted = skew_join(links, lowest, ["lower"], "left").select(
             "node", F.coalesce("lowest", "lower").alias("lower"), F.col("lowest").isNotNull().alias("moved")
         )
         handed_over = F.col("lower") != F.col("lowest")
-        gathered = lifted.join(lifted.groupBy("node").agg(F.min("lower").alias("lowest")), "node").select(
+        gathered = with_group_values(lifted, ["node"], lowest=F.min("lower")).select(
             F.when(handed_over, F.col("lower")).otherwise(F.col("node")).alias("node"),
             F.col("lowest").alias("lower"),
             (F.col("moved") | handed_over).alias("moved"),
@@ -75,9 +79,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     about half that share of what random jumps bring to a node: the scores solve a linear system with a
     non-negative inverse, so a residual that is small against the jumps gives an error small against the scores.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     steps = materialize(
-        edges.join(outgoing, "source").select("source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
+        with_group_values(edges, ["source"], outgoing=F.sum("weight")).select("source", "target", share)
     )
     ends = steps.select(F.col("source").alias("node"), F.lit(True).alias("departs")).unionByName(
         steps.select(F.col("target").alias("node"), F.lit(False).alias("departs"))
@@ -97,7 +101,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             .groupBy("node")
             .agg(F.max("departs").alias("departs"), F.max("before").alias("before"), F.sum("score").alias("score"))
         )
-        scores, progress = measure(stepped, travelling=travelling, change=F.max(F.abs(F.col("score") - F.col("before"))))
+        scores, progress = measure(
+            stepped, travelling=travelling, change=F.max(F.abs(F.col("score") - F.col("before")))
+        )
         if progress["change"] <= jumps * tolerance / (2 + tolerance):
             break
     return scores.select("node", (F.col("score") / max(size, 1)).alias("score"))

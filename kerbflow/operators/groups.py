@@ -1,4 +1,4 @@
-"""Picking rows per key. Every task reduces its own share first, so a hot key never meets in one place."""
+"""Rows and values per key. Every task reduces its own share first, so a hot key never meets in one place."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.operators.joins import skew_join
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest in `order`, for each key. Works on streams too."""
@@ -22,5 +24,14 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add to each row the named aggregates of its group, without gathering the group as a window would.
+
+    Rows with a null key are left out. `rows` is read twice.
+    """
+    groups = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return skew_join(rows, groups, keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

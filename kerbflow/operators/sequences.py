@@ -69,7 +69,11 @@ def runs(
     """
     if max_gap > slice_width:
         raise ValueError("a gap may not be longer than a slice")
-    combined = [F.min(start).alias(start), F.max(end).alias(end), *(fold(name).alias(name) for name, fold in totals.items())]
+    combined = [
+        F.min(start).alias(start),
+        F.max(end).alias(end),
+        *(fold(name).alias(name) for name, fold in totals.items()),
+    ]
 
     def number_runs(frame: DataFrame, timeline: WindowSpec, may_join: Column) -> DataFrame:
         joins = may_join & (F.col(start) - F.lag(end).over(timeline) <= F.lit(max_gap))

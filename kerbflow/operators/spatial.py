@@ -3,50 +3,53 @@
 `probes` ask and `points` are found. Both have valid `latitude` and `longitude` columns; apart from those and
 the `by` columns, which must be equal for two rows to meet, their column names differ.
 
-Positions become unit vectors in a grid of cubes, and a probe is joined to the eight cubes around it. A cube
-with more than `CELL_CAPACITY` points is never compared point by point: it is split, and its parts are
-dropped, answered as a whole or split again according to their bounding boxes. Evenly spread data takes one
-join, and a metropolis that holds a third of all points does not turn into all pairs.
+Positions become unit vectors in a grid of cubes, and a probe is joined to the at most eight cubes that its reach
+touches. A crowded cube is never compared point by point: it is split, and its parts are dropped, answered as a
+whole or split again according to their bounding boxes. Evenly spread data takes one join, and a metropolis that
+holds a third of all points does not turn into all pairs.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import chord, distance_km, unit_vector
 from kerbflow.operators.groups import union_all
+from kerbflow.operators.joins import skew_join
 from kerbflow.runtime import materialize, measure
 
-CELL_CAPACITY = 64
+# A cube with more points than this is split into this many parts along each axis.
+CELL_CAPACITY = 128
 SPLIT = 4
 
-# Rounding allowance on the unit sphere, a fraction of a millimetre. Cubes are not split below this size.
+# Rounding allowance on the unit sphere, a fraction of a millimetre.
 MARGIN = 1e-11
 
+Folds = Mapping[str, Callable[[str], Column]]
+
 _AXES = ("x", "y", "z")
-_CELL = [f"_cell_{axis}" for axis in _AXES]
 _POSITION = ("latitude", "longitude")
 
 
 def within_radius(probes: DataFrame, points: DataFrame, radius_km: float, by: Sequence[str] = ()) -> DataFrame:
     """One row per probe and point at most `radius_km` apart, with the columns of both and `distance_km`."""
-    reach = chord(radius_km) + MARGIN
-    pairs, _ = _search(probes, points, by, 2 * reach, reach, {}, lambda cells: cells.withColumn("_whole", F.lit(False)))
-    return pairs.where(F.col("distance_km") <= radius_km)
+    search = _Search.within(probes, points, by, radius_km)
+    while search.split_crowded():
+        search.descend(materialize(search.parts_in_reach()))
+    return search.pairs().where(F.col("distance_km") <= radius_km)
 
 
 def cover_radius(
     probes: DataFrame,
     points: DataFrame,
     radius_km: float,
-    summaries: Mapping[str, Callable[[str], Column]],
+    summaries: Folds,
     by: Sequence[str] = (),
-    wanted: Column | None = None,
-    conclusive: Column | None = None,
+    wanted: Column | bool = True,
+    conclusive: Column | bool = True,
 ) -> DataFrame:
     """Account for the points within `radius_km` of each probe without listing them all.
 
@@ -55,34 +58,36 @@ def cover_radius(
     folding the rows again gives the exact aggregate. Two optional conditions see such a row: what is not
     `wanted` is skipped, and a group that is not `conclusive` is looked into instead of being taken whole.
     """
-    reach = chord(radius_km) + MARGIN
-    wanted = F.lit(True) if wanted is None else wanted
-    whole = (F.col("_far") <= reach - 2 * MARGIN) & (F.lit(True) if conclusive is None else conclusive)
-    pairs, groups = _search(
-        probes, points, by, 2 * reach, reach, summaries, lambda cells: cells.where(wanted).withColumn("_whole", whole)
-    )
-    parts = [pairs.where(wanted & (F.col("distance_km") <= radius_km)), *groups]
-    return union_all(part.select(*probes.columns, *summaries) for part in parts)
+    whole = (F.col("_far") <= chord(radius_km) - MARGIN) & conclusive
+    search, found = _Search.within(probes, points, by, radius_km), []
+    while search.split_crowded():
+        parts = materialize(search.parts_in_reach(summaries).where(F.lit(wanted)))
+        found.append(parts.where(whole))
+        search.descend(parts.where(~whole))
+    found.append(search.pairs().where(F.lit(wanted) & (F.col("distance_km") <= radius_km)))
+    return union_all(rows.select(*probes.columns, *summaries) for rows in found)
 
 
 def nearest(probes: DataFrame, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct probe row with its nearest point at any distance and `distance_km`, if there is a point.
 
-    Equal distances go to the point that is lowest in its other columns.
+    Equal distances go to the point that is lowest in its other columns. Probe rows may hold no null.
     """
-
-    def tighten(cells: DataFrame) -> DataFrame:
-        certain = F.min("_far").over(Window.partitionBy(*probes.columns)) + MARGIN
-        bounded = cells.withColumns({"_reach": F.least("_reach", certain), "_whole": F.lit(False)})
-        return bounded.where(F.col("_near") <= F.col("_reach"))
-
-    # Eight cubes that meet at the centre of the Earth hold the whole globe.
-    diameter = 2 + MARGIN
-    lowest = F.min(F.struct(*_payload(points, by))).alias("_lowest")
+    payload = _payload(points, by)
+    lowest = F.min(F.struct(*payload)).alias("_lowest")
     sites = materialize(points.groupBy(*by, *_POSITION).agg(lowest).select(*by, *_POSITION, "_lowest.*"))
-    pairs, _ = _search(probes, sites, by, 2 * diameter, diameter, {}, tighten, first_split=SPLIT * SPLIT)
-    best = F.min(F.struct("distance_km", *_payload(points, by)))
-    return pairs.groupBy(*probes.columns).agg(best.alias("_best")).select(*probes.columns, "_best.*")
+
+    # Eight cubes that meet at the centre of the Earth hold the whole globe. Every probe reaches all their points,
+    # so they are split unless they are nearly empty.
+    search, capacity = _Search(probes, sites, by, reach=2 + MARGIN, side=1 + MARGIN), SPLIT
+    while search.split_crowded(capacity):
+        capacity = CELL_CAPACITY
+        # Every box holds a point, so nothing beyond the closest far corner can be the nearest.
+        certain = search.parts_in_reach().groupBy(*probes.columns).agg((F.min("_far") + MARGIN).alias("_certain"))
+        search.shorten_reach(certain)
+        search.descend(materialize(search.parts_in_reach()))
+    best = F.min(F.struct("distance_km", *payload)).alias("_best")
+    return search.pairs().groupBy(*probes.columns).agg(best).select(*probes.columns, "_best.*")
 
 
 def grid_cell(side_km: float) -> Column:
@@ -95,52 +100,87 @@ def grid_cell(side_km: float) -> Column:
     return (x * cubes + y) * cubes + z
 
 
-def _search(
-    probes: DataFrame,
-    points: DataFrame,
-    by: Sequence[str],
-    side: float,
-    reach: float,
-    summaries: Mapping[str, Callable[[str], Column]],
-    judge: Callable[[DataFrame], DataFrame],
-    first_split: int = SPLIT,
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Walk down from cubes of `side`; return candidate probe-point pairs and the probe-group rows taken whole.
-
-    `judge` gets each probe's sub-cubes in reach, with the distances `_near` and `_far` to their bounding boxes.
-    It may drop rows and lower `_reach`, and it marks in `_whole` those that need no closer look.
-    """
-    cell = [*by, *_CELL]
-    pair = [*probes.columns, *_payload(points, by), distance_km(*_POSITION, "_point_lat", "_point_lon").alias("distance_km")]
-    asking = _around(_with_vector(probes, "_probe"), side).withColumn("_reach", F.lit(reach))
-    placed = (
-        _with_vector(points, "_point")
-        .withColumnsRenamed({"latitude": "_point_lat", "longitude": "_point_lon"})
-        .withColumns(_cube(side, "_cell"))
-    )
-    descend = {f"_cell_{axis}": F.col(f"_part_{axis}") for axis in _AXES}
-    pairs, groups = [], []
-    split = first_split
-    while side > MARGIN:
-        crowded, found = measure(_crowded(placed, cell, already_judged=bool(groups)), cells=F.count("*"))
-        if not found["cells"]:
-            break
-        pairs.append(_in_reach(asking, placed.join(crowded, cell, "left_anti"), cell).select(*pair))
-        side, split = side / split, SPLIT
-        placed = materialize(placed.join(crowded, cell, "left_semi").withColumns(_cube(side, "_part")))
-        judged = materialize(judge(_parts_in_reach(asking, placed, cell, summaries)))
-        groups.append(judged.where("_whole"))
-        asking = judged.where(~F.col("_whole")).withColumns(descend).select(*asking.columns)
-        placed = placed.withColumns(descend).join(asking.select(*cell).distinct(), cell, "left_semi")
-    pairs.append(_in_reach(asking, placed, cell).select(*pair))
-    return union_all(pairs), groups
-
-
-def _crowded(placed: DataFrame, cell: list[str], already_judged: bool) -> DataFrame:
-    """The cubes to split. Once the box of many points at one spot has been judged, splitting tells no more."""
-    extent = sum(F.max(f"_point_{axis}") - F.min(f"_point_{axis}") for axis in _AXES)
-    split = (F.count("*") > CELL_CAPACITY) & (F.lit(not already_judged) | (extent > MARGIN))
-    return placed.groupBy(*cell).agg(split.alias("_split")).where("_split").select(*cell)
+class _Search:
+    """A walk down the grid. At each level it holds the open points and who still asks about their cubes."""
+
+    def __init__(self, probes: DataFrame, points: DataFrame, by: Sequence[str], reach: float, side: float):
+        self._probe, self._payload = probes.columns, _payload(points, by)
+        self._cell = [*by, *(f"_cell_{axis}" for axis in _AXES)]
+        self._side = side
+        self._compared: list[DataFrame] = []
+        self._placed = (
+            _with_vector(points, "_point")
+            .withColumnsRenamed({"latitude": "_point_latitude", "longitude": "_point_longitude"})
+            .withColumns(self._cube("_cell"))
+        )
+        self._asking = _with_vector(probes, "_probe").withColumn("_reach", F.lit(reach))
+        for axis in _AXES:
+            centre = F.col(f"_probe_{axis}")
+            low, high = F.greatest(centre - reach, F.lit(-1.0)), F.least(centre + reach, F.lit(1.0))
+            touched = F.sequence(F.floor(low / side), F.floor(high / side))
+            self._asking = self._asking.withColumn(f"_cell_{axis}", F.explode(touched))
+
+    @classmethod
+    def within(cls, probes: DataFrame, points: DataFrame, by: Sequence[str], radius_km: float) -> _Search:
+        """Cubes of twice the diameter: comparing a few more points costs less than shuffling a probe more often."""
+        reach = chord(radius_km) + MARGIN
+        return cls(probes, points, by, reach, side=4 * reach)
+
+    def split_crowded(self, capacity: int = CELL_CAPACITY) -> bool:
+        """Settle the sparse cubes point by point and split the others. Tells whether there were any to split."""
+        crowded = F.count("*") > capacity
+        if self._compared:
+            # The box of many points at one spot was judged on the level above; splitting it tells nothing new.
+            crowded &= sum(F.max(f"_point_{axis}") - F.min(f"_point_{axis}") for axis in _AXES) > MARGIN
+        cubes = self._placed.groupBy(*self._cell).agg(crowded.alias("_crowded")).where("_crowded").drop("_crowded")
+        cubes, found = measure(cubes, cubes=F.count("*"))
+        if not found["cubes"]:
+            return False
+        self._compared.append(self._compare(self._placed.join(cubes, self._cell, "left_anti")))
+        self._side /= SPLIT
+        self._placed = materialize(self._placed.join(cubes, self._cell, "left_semi").withColumns(self._cube("_part")))
+        return True
+
+    def parts_in_reach(self, summaries: Folds | None = None) -> DataFrame:
+        """Each probe with the parts that it reaches, their summaries, and the distance to their `_far` corner."""
+        parts = self._placed.groupBy(*self._cell, *(f"_part_{axis}" for axis in _AXES)).agg(
+            *(F.min(f"_point_{axis}").alias(f"_low_{axis}") for axis in _AXES),
+            *(F.max(f"_point_{axis}").alias(f"_high_{axis}") for axis in _AXES),
+            *(fold(name).alias(name) for name, fold in (summaries or {}).items()),
+        )
+        sides = [
+            (F.col(f"_low_{axis}") - F.col(f"_probe_{axis}"), F.col(f"_probe_{axis}") - F.col(f"_high_{axis}"))
+            for axis in _AXES
+        ]
+        near = _length([F.greatest(below, above, F.lit(0.0)) for below, above in sides])
+        far = _length([F.least(below, above) for below, above in sides])
+        box = [f"_{end}_{axis}" for end in ("low", "high") for axis in _AXES]
+        return self._asking.join(parts, self._cell).where(near <= F.col("_reach")).withColumn("_far", far).drop(*box)
+
+    def shorten_reach(self, certain: DataFrame) -> None:
+        """Let each probe look no further than its distance `_certain`."""
+        limited = self._asking.join(certain, self._probe)
+        self._asking = limited.withColumn("_reach", F.least("_reach", "_certain")).drop("_certain")
+
+    def descend(self, open_parts: DataFrame) -> None:
+        """Go one level down, into those rows of `parts_in_reach` that need a closer look."""
+        one_down = {f"_cell_{axis}": F.col(f"_part_{axis}") for axis in _AXES}
+        self._asking = open_parts.withColumns(one_down).select(*self._asking.columns)
+        asked_about = self._asking.select(*self._cell).distinct()
+        self._placed = skew_join(self._placed.withColumns(one_down), asked_about, self._cell, "left_semi")
+
+    def pairs(self) -> DataFrame:
+        """The probes with the single points that they reach, from all levels."""
+        return union_all([*self._compared, self._compare(self._placed)])
+
+    def _compare(self, placed: DataFrame) -> DataFrame:
+        apart = _length([F.col(f"_probe_{axis}") - F.col(f"_point_{axis}") for axis in _AXES])
+        distance = distance_km(*_POSITION, "_point_latitude", "_point_longitude").alias("distance_km")
+        reached = skew_join(self._asking, placed, self._cell).where(apart <= F.col("_reach"))
+        return reached.select(*self._probe, *self._payload, distance)
+
+    def _cube(self, prefix: str) -> dict[str, Column]:
+        return {f"{prefix}_{axis}": F.floor(F.col(f"_point_{axis}") / self._side) for axis in _AXES}
 
 
 def _payload(points: DataFrame, by: Sequence[str]) -> list[str]:
@@ -151,42 +191,5 @@ def _with_vector(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.withColumns({f"{prefix}_{axis}": value for axis, value in zip(_AXES, unit_vector(*_POSITION))})
 
 
-def _cube(side: float, prefix: str) -> dict[str, Column]:
-    return {f"{prefix}_{axis}": F.floor(F.col(f"_point_{axis}") / side) for axis in _AXES}
-
-
-def _around(probes: DataFrame, side: float) -> DataFrame:
-    """A row for each of the eight cubes that together hold everything within half a side of the probe."""
-    corner = [F.floor(F.col(f"_probe_{axis}") / side - 0.5) for axis in _AXES]
-    cubes = [
-        F.struct(*((low + step).alias(name) for low, step, name in zip(corner, steps, _CELL)))
-        for steps in itertools.product((0, 1), repeat=3)
-    ]
-    return probes.select("*", F.inline(F.array(*cubes)))
-
-
 def _length(sides: Sequence[Column]) -> Column:
     return F.sqrt(sum(side * side for side in sides))
-
-
-def _in_reach(asking: DataFrame, placed: DataFrame, cell: list[str]) -> DataFrame:
-    apart = _length([F.col(f"_probe_{axis}") - F.col(f"_point_{axis}") for axis in _AXES])
-    return asking.join(placed, cell).where(apart <= F.col("_reach"))
-
-
-def _parts_in_reach(
-    asking: DataFrame, placed: DataFrame, cell: list[str], summaries: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    parts = placed.groupBy(*cell, *(f"_part_{axis}" for axis in _AXES)).agg(
-        *(F.min(f"_point_{axis}").alias(f"_low_{axis}") for axis in _AXES),
-        *(F.max(f"_point_{axis}").alias(f"_high_{axis}") for axis in _AXES),
-        *(fold(name).alias(name) for name, fold in summaries.items()),
-    )
-    below = [F.col(f"_low_{axis}") - F.col(f"_probe_{axis}") for axis in _AXES]
-    above = [F.col(f"_probe_{axis}") - F.col(f"_high_{axis}") for axis in _AXES]
-    distances = {
-        "_near": _length([F.greatest(low, high, F.lit(0.0)) for low, high in zip(below, above)]),
-        "_far": _length([F.least(low, high) for low, high in zip(below, above)]),
-    }
-    box = [f"_{end}_{axis}" for end in ("low", "high") for axis in _AXES]
-    return asking.join(parts, cell).withColumns(distances).where(F.col("_near") <= F.col("_reach")).drop(*box)

@@ -10,23 +10,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import DAY, MINUTE, TICK, slot, slot_start
+from kerbflow.functions.times import DAY, MINUTE, TICK, epoch_micros
+from kerbflow.operators.joins import join_on
 from kerbflow.operators.sequences import look_around
 
-# Readings find their neighbours within stretches of this length, not within the key's whole history.
-STRETCH = 2 * DAY
+# Readings find their neighbours within stretches of this many microseconds, not within the key's whole history.
+_STRETCH = 2 * DAY // TICK
+
+# Moments count from long before the year 1, so that they are positive and 0 can stand for a missing time.
+_BEFORE_1970 = 800_000 * DAY // TICK
 
 
 def band_join(
     events: DataFrame, readings: DataFrame, keys: Sequence[str], event_time: str, reading_time: str, reach: timedelta
 ) -> DataFrame:
     """Pair each event with every reading of its key at most `reach` away, both ends included."""
-    at = F.col(reading_time)
-    periods = readings.withColumns({"_from": at - F.lit(reach), "_to": at + F.lit(reach)})
-    return _period_join(events, periods, keys, event_time, 2 * reach, reach + TICK, "inner")
+    span, at = reach // TICK, F.col("_read")
+    periods = _timed(readings, reading_time).withColumns({"_from": at - span, "_to": at + span})
+    # Bands touch, so they cannot line up with slots. Wider slots keep most of them in one.
+    return _period_join(events, periods, keys, event_time, 8 * span, span, "inner").drop("_read", "_at")
 
 
 def nearest_join(
@@ -42,11 +47,12 @@ def nearest_join(
 
     Of several readings at one time, the first in the order `prefer` counts.
     """
-    in_stretch, timeline = _stretches(readings, keys, reading_time, reach, prefer)
-    at = F.col(reading_time)
-    start = F.greatest(at - F.lit(reach), _halfway(F.lag(at).over(timeline), at) + F.lit(TICK))
-    end = F.least(at + F.lit(reach), _halfway(at, F.lead(at).over(timeline)))
-    return _period_join(events, _clip(in_stretch, start, end), keys, event_time, 2 * reach, reach + TICK, "left")
+    span, at = reach // TICK, F.col("_read")
+    in_stretch, timeline = _stretches(_timed(readings, reading_time), keys, span, prefer)
+    start = F.greatest(at - span, _divide(F.lag(at).over(timeline) + at, 2) + 1)
+    end = F.least(at + span, _divide(at + F.lead(at).over(timeline), 2))
+    periods = _clip(in_stretch, start, end).drop("_read")
+    return _period_join(events, periods, keys, event_time, 2 * span, span + 1, "left").drop("_at")
 
 
 def bracket_join(
@@ -58,19 +64,23 @@ def bracket_join(
     reach: timedelta,
     prefer: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add the readings `before` and `after` each event, as structs, where both are within `reach`.
+    """Add the readings `before` and `after` each event, as structs, and the `progress` from one to the other.
 
-    An event exactly on a reading has it on both sides. Events that are not bracketed are left out.
+    An event exactly on a reading has it on both sides. Events without both within `reach` are left out.
     """
-    in_stretch, timeline = _stretches(readings, keys, reading_time, reach, prefer)
-    reading = F.struct(*(name for name in readings.columns if name not in keys))
-    pairs = in_stretch.select(*keys, "_stretch", reading.alias("before"), F.lead(reading).over(timeline).alias("after"))
-    at, start, end = F.col(event_time), F.col("before")[reading_time], F.col("after")[reading_time]
-    periods = _clip(pairs, start, F.least(start + F.lit(reach), end - F.lit(TICK)))
-    return (
-        _period_join(events, periods, keys, event_time, reach, timedelta(0), "inner")
-        .withColumn("after", F.when(at == start, F.col("before")).otherwise(F.col("after")))
-        .where(end - at <= F.lit(reach))
+    span, at, start, end = reach // TICK, F.col("_at"), F.col("_read"), F.col("_next")
+    in_stretch, timeline = _stretches(_timed(readings, reading_time), keys, span, prefer)
+    carried = [name for name in readings.columns if name not in keys]
+    following = {f"_next_{name}": F.lead(name).over(timeline) for name in carried}
+    pairs = in_stretch.withColumns({"_next": F.lead(start).over(timeline), **following})
+    periods = _clip(pairs, start, F.least(start + span, end - 1))
+    joined = _period_join(events, periods, keys, event_time, span, 0, "inner").where((at == start) | (end - at <= span))
+    after = (F.when(at == start, F.col(name)).otherwise(F.col(f"_next_{name}")).alias(name) for name in carried)
+    return joined.select(
+        *events.columns,
+        F.struct(*carried).alias("before"),
+        F.struct(*after).alias("after"),
+        F.when(at == start, 0.0).otherwise((at - start) / (end - start)).alias("progress"),
     )
 
 
@@ -90,26 +100,27 @@ def as_of_join(
     return events.join(answers.where("_asks").select(*keys, time, into), [*keys, time], "left")
 
 
-def _period_join(
-    events: DataFrame, periods: DataFrame, keys: Sequence[str], time: str, width: timedelta, offset: timedelta, how: str
-) -> DataFrame:
-    """Join events to the periods `_from` to `_to` that hold them. Slots should line up with typical periods."""
-    touched = F.sequence(slot(F.col("_from"), width, offset), slot(F.col("_to"), width, offset))
-    renamed = {name: f"_period_{name}" for name in (*keys, "_slot")}
-    right = periods.withColumn("_slot", F.explode(touched)).withColumnsRenamed(renamed)
-    left = events.withColumn("_slot", slot(F.col(time), width, offset))
-    same_slot = [F.col(name) == F.col(other) for name, other in renamed.items()]
-    joined = left.join(right, [*same_slot, F.col(time).between(F.col("_from"), F.col("_to"))], how)
-    return joined.drop("_slot", "_from", "_to", *renamed.values())
-
-
-def _stretches(readings: DataFrame, keys: Sequence[str], time: str, reach: timedelta, prefer: Sequence[Column]):
-    """One reading per key and time in every stretch that it reaches into, and the window that orders them."""
-    at = F.col(time)
-    reached = F.sequence(slot(at - F.lit(reach), STRETCH), slot(at + F.lit(reach), STRETCH))
+def _moment(time: str) -> Column:
+    """Never null, which also keeps Spark from computing it a second time for a null check."""
+    return F.coalesce(epoch_micros(F.col(time)) + _BEFORE_1970, F.lit(0))
+
+
+def _divide(moment: Column, divisor: int) -> Column:
+    return F.call_function("div", moment, F.lit(divisor))
+
+
+def _timed(readings: DataFrame, time: str) -> DataFrame:
+    return readings.where(F.col(time).isNotNull()).withColumn("_read", _moment(time))
+
+
+def _stretches(
+    timed: DataFrame, keys: Sequence[str], span: int, prefer: Sequence[Column]
+) -> tuple[DataFrame, WindowSpec]:
+    """One reading per key and moment in every stretch that it reaches into, and the window that orders them."""
+    at = F.col("_read")
     timeline = Window.partitionBy(*keys, "_stretch").orderBy(at, *prefer)
     distinct = (
-        readings.withColumn("_stretch", F.explode(reached))
+        timed.withColumn("_stretch", F.explode(F.sequence(_divide(at - span, _STRETCH), _divide(at + span, _STRETCH))))
         .withColumn("_repeat", F.lag(at).over(timeline).eqNullSafe(at))
         .where(~F.col("_repeat"))
         .drop("_repeat")
@@ -119,11 +130,20 @@ def _stretches(readings: DataFrame, keys: Sequence[str], time: str, reach: timed
 
 def _clip(in_stretch: DataFrame, start: Column, end: Column) -> DataFrame:
     """Cut periods to their stretch, so that the copies of a reading in two stretches never overlap."""
-    first = slot_start(F.col("_stretch"), STRETCH)
-    periods = in_stretch.withColumns({"_from": F.greatest(start, first), "_to": F.least(end, first + F.lit(STRETCH - TICK))})
+    first = F.col("_stretch") * _STRETCH
+    periods = in_stretch.withColumns({"_from": F.greatest(start, first), "_to": F.least(end, first + _STRETCH - 1)})
     return periods.where(F.col("_from") <= F.col("_to")).drop("_stretch")
 
 
-def _halfway(earlier: Column, later: Column) -> Column:
-    """The last moment that is at least as close to `earlier` as to `later`."""
-    return earlier + (later - earlier - F.lit(TICK)) / 2
+def _period_join(
+    events: DataFrame, periods: DataFrame, keys: Sequence[str], time: str, width: int, offset: int, how: str
+) -> DataFrame:
+    """Join events to the periods `_from` to `_to` that hold their moment `_at`.
+
+    Slots of `width` start `offset` after midnight, and should line up with typical periods.
+    """
+    first, last, own = (_divide(F.col(name) - offset, width) for name in ("_from", "_to", "_at"))
+    left = events.withColumn("_at", _moment(time)).withColumn("_slot", own)
+    right = periods.withColumn("_slot", F.explode(F.sequence(first, last)))
+    held = F.col("_at").between(F.col("_from"), F.col("_to"))
+    return join_on(left, right, [*keys, "_slot"], held, how).drop("_slot", "_from", "_to")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbflow.analytics.population import newest_figures
 from kerbflow.functions.geo import distance_km, has_valid_position
 from kerbflow.models.arrivals import apply_arrival_model, arrival_history, fit_arrival_model
+from kerbflow.operators.groups import with_group_values
 from kerbflow.operators.numbering import running_totals
 from kerbflow.operators.spatial import grid_cell
 from kerbflow.runtime import materialize
@@ -64,12 +65,15 @@ def expected_demand(
 
     A city that was stored several times is one place with one fleet, under its lowest id.
     """
-    located = city.where(has_valid_position())
-    first_of_name = located.groupBy("city_name").agg(F.min("city_id").alias("place"))
-    places = materialize(city.join(first_of_name, "city_name").select("city_id", "place"))
+    namesakes = with_group_values(city, ["city_name"], place=F.min(F.when(has_valid_position(), F.col("city_id"))))
+    places = materialize(namesakes.where(F.col("place").isNotNull()))
 
     def by_place(rows: DataFrame) -> DataFrame:
-        return rows.join(places, "city_id").drop("city_id").withColumnRenamed("place", "city_id")
+        return (
+            rows.join(places.select("city_id", "place"), "city_id")
+            .drop("city_id")
+            .withColumnRenamed("place", "city_id")
+        )
 
     first, last = last_day + timedelta(1), last_day + timedelta(policy.days_ahead)
     arrivals = (
@@ -85,9 +89,11 @@ def expected_demand(
     millions = F.zeroifnull(F.col("population_size").cast("double"))
     dry_share = F.greatest(1 - F.coalesce("rain_prob", F.lit(policy.assumed_rain_prob)), F.lit(0.0))
     riders = millions * policy.daily_rides_per_million + F.zeroifnull("flights") * policy.rides_per_flight
-    home_fleet = F.greatest(F.round(millions * policy.vehicles_per_million).cast("bigint"), F.lit(policy.smallest_fleet))
+    home_fleet = F.greatest(
+        F.round(millions * policy.vehicles_per_million).cast("bigint"), F.lit(policy.smallest_fleet)
+    )
     return (
-        located.join(places.where(F.col("city_id") == F.col("place")), "city_id")
+        places.where(F.col("city_id") == F.col("place"))
         .join(newest_figures(by_place(population)), "city_id", "left")
         .withColumn("plan_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .join(arrivals, ["city_id", "plan_date"], "left")
@@ -108,16 +114,14 @@ def allocate(demand: DataFrame, policy: FleetPolicy) -> DataFrame:
     cities = demand.withColumns({"area": area, "pooled": pooled, "claim": F.col("expected_rides") + 1})
     lined_up = running_totals(cities, _LINE, {"claims_so_far": F.col("claim")})
     claims_before = F.col("claims_so_far") - F.col("claim")
-    areas = lined_up.groupBy(*_AREA_DAY).agg(
-        F.sum("pooled").alias("pool"), F.sum("claim").alias("claims"), F.min(claims_before).alias("area_start")
-    )
+    totals = {"pool": F.sum("pooled"), "claims": F.sum("claim"), "area_start": F.min(claims_before)}
 
     def shared_out(claims: Column) -> Column:
         return F.floor((claims - F.col("area_start")) / F.col("claims") * F.col("pool"))
 
     target = F.col("home_fleet") - F.col("pooled") + shared_out(F.col("claims_so_far")) - shared_out(claims_before)
     yesterday = F.coalesce(F.lag("target").over(Window.partitionBy("city_id").orderBy("plan_date")), "home_fleet")
-    allocated = lined_up.join(areas, _AREA_DAY).withColumn("target", target)
+    allocated = with_group_values(lined_up, _AREA_DAY, **totals).withColumn("target", target)
     return allocated.select(*demand.columns, "area", "target", (F.col("target") - yesterday).alias("change"))
 
 
@@ -135,7 +139,11 @@ def plan_moves(allocated: DataFrame, policy: FleetPolicy) -> DataFrame:
         first, last = F.col(side) - amounts[side] + 1, F.col(side)
         party = F.struct("city_id", "latitude", "longitude", "expected_rides", first.alias("first"), last.alias("last"))
         blocks = F.explode(F.sequence(F.floor(first / _BLOCK), F.floor(last / _BLOCK)))
-        return numbered.where(amounts[side] > 0).select("plan_date", party.alias("party"), blocks.alias("block")).withColumnRenamed("party", side)
+        return (
+            numbered.where(amounts[side] > 0)
+            .select("plan_date", party.alias("party"), blocks.alias("block"))
+            .withColumnRenamed("party", side)
+        )
 
     first, last = F.greatest("from.first", "to.first"), F.least("from.last", "to.last")
     matched = stretches("from").join(stretches("to"), ["plan_date", "block"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from kerbflow.functions.text import percent_encode
 from kerbflow.functions.times import next_day_window
 from kerbflow.operators.groups import union_all
 from kerbflow.schemas import AIRPORTS, CITY, CITY_LIST, CITY_PAGES
-from kerbflow.sources.inputs import read_table, read_tables
+from kerbflow.sources.inputs import read_table, read_tables, seed_cities
 
 PAGE_BASE = "https://pages.example.org/wiki/"
 FORECAST_HOST = "https://forecast.example.org"
@@ -39,14 +40,12 @@ ARRIVAL_PARAMETERS = (
 )
 
 
-def plan_page_requests(spark: SparkSession, data_dir: str, base_url: str = PAGE_BASE) -> DataFrame:
+def plan_page_requests(
+    spark: SparkSession, data_dir: str, base_url: str = PAGE_BASE, also_wanted: Sequence[str] = ()
+) -> DataFrame:
     """Turn the hand-kept list of wanted cities into page requests, marking those already stored or fetched."""
-    wanted, city, pages = read_tables(spark, data_dir, CITY_LIST, CITY, CITY_PAGES)
-    return page_requests(wanted, city, pages, base_url)
-
-
-def page_requests(wanted: DataFrame, city: DataFrame, pages: DataFrame, base_url: str = PAGE_BASE) -> DataFrame:
-    """One request per distinct, non-empty `city_name` of `wanted`."""
+    city_list, city, pages = read_tables(spark, data_dir, CITY_LIST, CITY, CITY_PAGES)
+    wanted = city_list.unionByName(seed_cities(spark, also_wanted))
     sources = {"listed": wanted, "stored": city, "fetched": pages.where(F.col("html").isNotNull())}
     mentions = union_all(rows.select("city_name", F.lit(seen).alias("seen")) for seen, rows in sources.items())
     name, seen = F.col("city_name"), F.col("seen")
@@ -71,7 +70,9 @@ def plan_location_requests(
     requests = [
         F.struct(
             F.lit(feed.name).alias("feed"),
-            F.concat(F.lit(f"{address}?lat="), latitude, F.lit("&lon="), longitude, F.lit(f"&{parameters}")).alias("url"),
+            F.concat(
+                F.lit(f"{address}?lat="), latitude, F.lit("&lon="), longitude, F.lit(f"&{parameters}")
+            ).alias("url"),
         )
         for feed, address, parameters in services
     ]

@@ -14,8 +14,8 @@ from kerbflow.extract.responses import AIRPORT_SEARCHES, ARRIVALS, FORECASTS, la
 from kerbflow.operators.constraints import any_null, key_counts, orphans
 from kerbflow.operators.groups import union_all
 from kerbflow.runtime import materialize
-from kerbflow.schemas import CITY, FLIGHT, STORED_TABLES, WEATHER
-from kerbflow.sources.inputs import read_table
+from kerbflow.schemas import CITY, FLIGHT, STORED_TABLES, WEATHER, Table
+from kerbflow.sources.inputs import read_table, read_tables
 from kerbflow.sources.outputs import write_output
 
 
@@ -54,15 +54,16 @@ def check_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stored rows whose city or airport does not exist."""
-    return union_all(
-        orphans(read_table(spark, data_dir, table), read_table(spark, data_dir, table.parent), table.parent.primary_key).select(
+
+    def orphaned(table: Table) -> DataFrame:
+        key = table.parent.primary_key
+        return orphans(*read_tables(spark, data_dir, table, table.parent), key).select(
             F.lit(table.name).alias("table_name"),
             F.col(table.primary_key).cast("string").alias("row_key"),
-            F.col(table.parent.primary_key).cast("string").alias("missing_key"),
+            F.col(key).cast("string").alias("missing_key"),
         )
-        for table in STORED_TABLES
-        if table.parent
-    )
+
+    return union_all(orphaned(table) for table in STORED_TABLES if table.parent)
 
 
 def quarantine_feed_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.constraints import ConstraintViolation
-from kerbflow.operators.groups import union_all
+from kerbflow.operators.groups import union_all, with_group_values
 from kerbflow.runtime import concurrently, materialize, measure
 from kerbflow.schemas import AIRPORTS, CITY, CITY_REMOVALS, FLIGHT, POPULATION, STORED_TABLES, WEATHER, Table
 from kerbflow.sources.changes import add_missing, delete, locate
@@ -61,9 +61,8 @@ def merge_cities(warehouse: Warehouse) -> Receipt:
     Where rows of a city then share a natural key, the highest id stays. Returns the rows changed per table.
     """
     warehouse.recover()
-    city = warehouse.read(CITY)
-    first_of_name = city.groupBy("city_name").agg(F.min("city_id").alias("surviving_id"))
-    survivors = materialize(city.join(first_of_name, "city_name").select("city_id", "surviving_id"))
+    namesakes = with_group_values(warehouse.read(CITY), ["city_name"], surviving_id=F.min("city_id"))
+    survivors = materialize(namesakes.select("city_id", "surviving_id"))
     merged = survivors.where(F.col("city_id") != F.col("surviving_id"))
     _, *counts = concurrently(
         warehouse.spark,
@@ -104,8 +103,8 @@ def remove_unnumbered_copies(warehouse: Warehouse) -> int:
     warehouse.recover()
     same_flight = F.struct("departure_icao", "arrival_time", "arrival_icao")
     unnumbered = warehouse.read(FLIGHT).where(F.col("flight_num").isNull()).withColumn("flight", same_flight)
-    kept = unnumbered.groupBy("flight").agg(F.min("flight_id").alias("kept_flight_id"), F.count("*").alias("rows"))
-    copies = unnumbered.join(kept.where(F.col("rows") > 1), "flight").where(F.col("flight_id") != F.col("kept_flight_id"))
+    grouped = with_group_values(unnumbered, ["flight"], kept_flight_id=F.min("flight_id"))
+    copies = grouped.where(F.col("flight_id") != F.col("kept_flight_id"))
     copies, found = measure(copies.select(*REMOVED_FLIGHTS.columns), copies=F.count("*"))
     if found["copies"]:
         add_missing(warehouse, REMOVED_FLIGHTS, copies)
@@ -130,7 +129,12 @@ def _move_dependants(warehouse: Warehouse, table: Table, survivors: DataFrame) -
 
     moves = F.col("city_id") != F.col("surviving_id")
     key = ["surviving_id", *(name for name in table.natural_key or [table.primary_key] if name != "city_id")]
-    holders = placed().dropna(subset=key).groupBy(*key).agg(F.count("*").alias("rows"), F.max(table.primary_key).alias("winner"))
+    holders = (
+        placed()
+        .dropna(subset=key)
+        .groupBy(*key)
+        .agg(F.count("*").alias("rows"), F.max(table.primary_key).alias("winner"))
+    )
     contested = materialize(holders.where(F.col("rows") > 1).drop("rows"))
     loses = (F.col(table.primary_key) != F.col("winner")).eqNullSafe(True)
 

@@ -39,7 +39,10 @@ def recreate_database(spark: SparkSession, database: str, location: str, content
         spark.catalog.createTable(f"{name}.{table.name}", f"{location}/{table.name}", "parquet", schema)
     concurrently(
         spark,
-        (partial(rows.select(*table.columns).write.insertInto, f"{name}.{table.name}") for table, rows in contents.items()),
+        (
+            partial(rows.select(*table.columns).write.insertInto, f"{name}.{table.name}")
+            for table, rows in contents.items()
+        ),
     )
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.runtime import spread
 from kerbflow.schemas import CITY, Table
@@ -21,6 +24,11 @@ def read_fetches(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spread(read_table(spark, data_dir, table), table.primary_key)
 
 
+def seed_cities(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """A list of wanted cities from names given in code or on the command line."""
+    return spark.tvf.explode(F.lit(list(names)).cast("array<string>")).toDF("city_name")
+
+
 def preview_cities(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """Show the stored cities with the lowest ids."""
     return read_table(spark, data_dir, CITY).orderBy("city_id").limit(rows)

@@ -36,7 +36,9 @@ def ingest_response_folders(spark: SparkSession, folders: Mapping[str, str], out
     `<output_dir>/responses` gets one row per response with its number of `copies`, divided by feed and fetch
     date. `<output_dir>/torn_lines` gets the unreadable lines with the names of their files.
     """
-    lines = union_all(read_response_lines(spark, folder).withColumn("feed", F.lit(feed)) for feed, folder in folders.items())
+    lines = union_all(
+        read_response_lines(spark, folder).withColumn("feed", F.lit(feed)) for feed, folder in folders.items()
+    )
     is_torn = F.col("torn_line").isNotNull()
     content = ["request_key", "fetched_at", "status", "body"]
     counted = materialize(

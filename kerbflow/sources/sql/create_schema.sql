@@ -1,10 +1,14 @@
 WITH filled AS (
     UNPIVOT (SELECT 'city' AS table_name, count(*) AS table_rows, count(COLUMNS(*)) FROM city)
     ON COLUMNS(* EXCLUDE (table_name, table_rows))
-    UNION ALL FROM (UNPIVOT (SELECT 'population' AS t, count(*) AS n, count(COLUMNS(*)) FROM population) ON COLUMNS(* EXCLUDE (t, n)))
-    UNION ALL FROM (UNPIVOT (SELECT 'airports' AS t, count(*) AS n, count(COLUMNS(*)) FROM airports) ON COLUMNS(* EXCLUDE (t, n)))
-    UNION ALL FROM (UNPIVOT (SELECT 'weather' AS t, count(*) AS n, count(COLUMNS(*)) FROM weather) ON COLUMNS(* EXCLUDE (t, n)))
-    UNION ALL FROM (UNPIVOT (SELECT 'flight' AS t, count(*) AS n, count(COLUMNS(*)) FROM flight) ON COLUMNS(* EXCLUDE (t, n)))
+    UNION ALL FROM (UNPIVOT (SELECT 'population' AS t, count(*) AS n, count(COLUMNS(*)) FROM population)
+        ON COLUMNS(* EXCLUDE (t, n)))
+    UNION ALL FROM (UNPIVOT (SELECT 'airports' AS t, count(*) AS n, count(COLUMNS(*)) FROM airports)
+        ON COLUMNS(* EXCLUDE (t, n)))
+    UNION ALL FROM (UNPIVOT (SELECT 'weather' AS t, count(*) AS n, count(COLUMNS(*)) FROM weather)
+        ON COLUMNS(* EXCLUDE (t, n)))
+    UNION ALL FROM (UNPIVOT (SELECT 'flight' AS t, count(*) AS n, count(COLUMNS(*)) FROM flight)
+        ON COLUMNS(* EXCLUDE (t, n)))
 )
 SELECT f.table_name, column_name, ordinal_position::INTEGER AS position,
        CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'

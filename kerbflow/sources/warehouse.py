@@ -81,7 +81,11 @@ class Warehouse:
         columns = _columns_on_disk(table)
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
-        return self.spark.read.schema(to_ddl(columns)).option("basePath", self.folder.path(table.folder)).parquet(*paths)
+        return (
+            self.spark.read.schema(to_ddl(columns))
+            .option("basePath", self.folder.path(table.folder))
+            .parquet(*paths)
+        )
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Write a table that does not exist yet. Only an interrupted `create` may be written over."""

@@ -76,7 +76,9 @@ def follow_failure_bursts(streams: Streams) -> StreamingQuery:
         pieces, seen = measure(_pieces(batch), first_day=F.min(F.col("first_at") - F.lit(BURST_GAP)).cast("date"))
         if seen["first_day"]:
             step = f"{FAILURE_BURSTS.name}/{number}"
-            streams.warehouse.once(step, lambda: _extend_bursts(streams.warehouse, pieces, str(seen["first_day"]), step))
+            streams.warehouse.once(
+                step, lambda: _extend_bursts(streams.warehouse, pieces, str(seen["first_day"]), step)
+            )
 
     return streams.start(FAILURE_BURSTS.name, failures, fold_in)
 

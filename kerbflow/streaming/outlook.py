@@ -14,9 +14,19 @@ from kerbflow.extract.arrivals import listings
 from kerbflow.extract.forecasts import forecast_blocks
 from kerbflow.functions.weather import is_wet
 from kerbflow.operators.groups import latest_per_key
-from kerbflow.operators.lookup import lookup
+from kerbflow.operators.joins import lookup
 from kerbflow.runtime import materialize, measure
-from kerbflow.schemas import AIRPORTS, ARRIVAL_RESPONSES, FLIGHT, FORECAST_RESPONSES, RECENCY, SOURCE, WEATHER, ByDay, Table
+from kerbflow.schemas import (
+    AIRPORTS,
+    ARRIVAL_RESPONSES,
+    FLIGHT,
+    FORECAST_RESPONSES,
+    RECENCY,
+    SOURCE,
+    WEATHER,
+    ByDay,
+    Table,
+)
 from kerbflow.sources.changes import merge
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming.runner import Streams, replay
@@ -30,7 +40,9 @@ _FORECAST = {
     "rain_prob": "double",
 }
 
-NEWEST_FORECASTS = Table("newest_forecasts", _FORECAST, natural_key=WEATHER.natural_key, layout=WEATHER.layout, tracks_source=True)
+NEWEST_FORECASTS = Table(
+    "newest_forecasts", _FORECAST, natural_key=WEATHER.natural_key, layout=WEATHER.layout, tracks_source=True
+)
 ARRIVAL_BOARD = Table("arrival_board", {**_FLIGHT, **_FORECAST}, natural_key=FLIGHT.natural_key, layout=FLIGHT.layout)
 ARRIVAL_WINDOWS = Table(
     "arrival_windows",
@@ -82,7 +94,9 @@ def follow_rain_alerts(streams: Streams) -> StreamingQuery:
     """Keep `rain_turns`: each block's first and last rain chance, by fetch time and not by landing time."""
     blocks = forecast_blocks(streams.read(FORECAST_RESPONSES)).where(F.col("rain_prob").isNotNull())
     announcement = F.struct(*RECENCY, "rain_prob")
-    ends = blocks.groupBy(*WEATHER.natural_key).agg(F.min(announcement).alias("first"), F.max(announcement).alias("last"))
+    ends = blocks.groupBy(*WEATHER.natural_key).agg(
+        F.min(announcement).alias("first"), F.max(announcement).alias("last")
+    )
     was_wet, now_wet = is_wet("first.rain_prob"), is_wet("last.rain_prob")
     turns = ends.select(
         *WEATHER.natural_key,

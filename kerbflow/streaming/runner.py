@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +19,15 @@ from kerbflow.sources.warehouse import Warehouse, partitions_of
 
 REPLAY_DELIVERIES = 3
 
+# Without a watermark state only grows, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -36,7 +46,9 @@ class Streams:
 
     def stored(self, table: Table) -> DataFrame:
         """A stored table as it is at this moment."""
-        return read_table(self.warehouse.spark, self.lookup_dir, table) if self.lookup_dir else self.warehouse.read(table)
+        return (
+            read_table(self.warehouse.spark, self.lookup_dir, table) if self.lookup_dir else self.warehouse.read(table)
+        )
 
     def read(self, table: Table) -> DataFrame:
         reader = self.warehouse.spark.readStream.schema(table.ddl)
@@ -44,12 +56,15 @@ class Streams:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(f"{self.landing_dir}/{table.folder}")
 
-    def start(self, name: str, rows: DataFrame, sink: Callable[[DataFrame, int], object], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, name: str, rows: DataFrame, sink: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Hand each batch to `sink`, which must tolerate getting the last batch again after a stop."""
         self.warehouse.recover()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(sink)
-        return writer.option("checkpointLocation", self.warehouse.folder.path(f"_checkpoints/{name}")).start()
+        with _unless_set(self.warehouse.spark, STATE_SETTINGS):
+            return writer.option("checkpointLocation", self.warehouse.folder.path(f"_checkpoints/{name}")).start()
 
     def keep(self, table: Table, aggregate: DataFrame) -> StreamingQuery:
         """Mirror a streaming aggregate in `table`, by upserting just the groups that each batch changes."""
@@ -81,6 +96,19 @@ def replay(
     return streams.warehouse
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the defaults that the session leaves open, just long enough for a starting query to copy them."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def _in_landing_order(fetches: DataFrame, id_column: str) -> list[DataFrame]:
     """All fetches, cut into equal ranges of their ids."""
     lowest, highest = (bound or 0 for bound in fetches.agg(F.min(id_column), F.max(id_column)).first())

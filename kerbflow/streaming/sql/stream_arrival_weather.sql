@@ -5,4 +5,5 @@ LEFT JOIN flatten_forecasts f ON f.city_id = a.city_id
      AND forecast_time BETWEEN arrival_time - INTERVAL 90 MINUTE AND arrival_time + INTERVAL 90 MINUTE
 QUALIFY row_number() OVER (
     PARTITION BY flight_num, arrival_time, arrival_icao
-    ORDER BY abs(epoch(arrival_time - forecast_time)), forecast_time, fetched_at DESC, response_id DESC, position DESC) = 1
+    ORDER BY abs(epoch(arrival_time - forecast_time)), forecast_time,
+             fetched_at DESC, response_id DESC, position DESC) = 1

@@ -18,7 +18,16 @@ POSITIONS = [
     (0, 0), (0, 0), (0, 0.2), (0.1, 0.1), (0, 0.44), (0, 0.8), (-0.5, -0.000001), (0, 179.9), (0, -179.9), (0, 180),
     (89.9, 0), (89.9, 180), (90, 45), (95, 0), (None, 3), (3, None),
 ]
-BROKEN_BODIES = [None, "", "<html>502</html>", '{"list": [{"dt', "[]", "{} trailing", '{"message": "quota"}', '{"items": 3}']
+BROKEN_BODIES = [
+    None,
+    "",
+    "<html>502</html>",
+    '{"list": [{"dt',
+    "[]",
+    "{} trailing",
+    '{"message": "quota"}',
+    '{"items": 3}',
+]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -27,21 +36,29 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     city_ids = [*range(1, len(POSITIONS)), 2**40]
 
     def clock() -> str:
-        return f"{pick([28, 29, 30])} {pick(['00:00', '01:30', '02:30', '07:59', '08:00', '10:30', '10:31', '20:00', '23:30'])}"
+        minute = pick(["00:00", "01:30", "02:30", "07:59", "08:00", "10:30", "10:31", "20:00", "23:30"])
+        return f"{pick([28, 29, 30])} {minute}"
 
     def fetches(keys: list, body, count: int) -> list[tuple]:
         rows = []
         for response_id in range(1, count + 1):
-            fetched = at(f"{pick([27, 28, 29])} {pick(['00:00', '09:00', '23:40'])}") + timedelta(minutes=pick([0, 0, 10, 21]))
+            fetched = at(
+                f"{pick([27, 28, 29])} {pick(['00:00', '09:00', '23:40'])}"
+            ) + timedelta(minutes=pick([0, 0, 10, 21]))
             status = pick([200] * 9 + [204, 429, 429, 502, None])
-            rows.append((response_id, pick(keys), fetched, status, pick(BROKEN_BODIES) if dice.random() < 0.15 else body()))
+            rows.append(
+                (response_id, pick(keys), fetched, status, pick(BROKEN_BODIES) if dice.random() < 0.15 else body())
+            )
         return rows + dice.sample(rows, count // 5)
 
     def forecast_block():
         time = f"{pick([28, 29, 30])} {pick(['00:00', '03:00', '09:00', '12:00', '10:00'])}"
         faults = [{"wind": None}, {"weather": []}, {"pop": "0.3"}, {"pop": True}, {"dt_txt": "2025-02-30 09:00:00"}]
         outlook = pick(["mist", "rain", None, "x" * 255, "x" * 256])
-        return {**block(time, pick([4.5, 5, -0.1, None]), pick([0, 0.49, 0.5, 1, None]), outlook), **pick([{}] * 20 + faults)}
+        return {
+            **block(time, pick([4.5, 5, -0.1, None]), pick([0, 0.49, 0.5, 1, None]), outlook),
+            **pick([{}] * 20 + faults),
+        }
 
     def listing():
         faults = [{"departure": None}, {"departure": {"airport": {}}}, {"arrival": {}}, {"number": 12}]
@@ -59,14 +76,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         times = [at("27 18:00") + timedelta(hours=3 * step) for step in range(40) if dice.random() < 0.75]
         for time in [*times, at("28 10:00"), at("29 23:59:30"), at("02 12:00")]:
             outlook = pick(["Rain", "rain ", " mist", "Clear", "", "  ", None])
-            values = pick([1.5, -3.25, 12.3, None]), pick([0.5, None]), pick([2.0, 7.7, None]), pick([0.0, 0.49, 0.5, 0.9, None])
+            values = (
+                pick([1.5, -3.25, 12.3, None]),
+                pick([0.5, None]),
+                pick([2.0, 7.7, None]),
+                pick([0.0, 0.49, 0.5, 0.9, None]),
+            )
             weather.append((3 * len(weather) + 1, city_id, time, outlook, *values))
 
     flight = []
     for flight_id in range(2, 1600, 2):
         time = at(clock()) - timedelta(days=pick([0, 0, 0, 7, 14, 21, 28, 35]), seconds=pick([0, 0, 0, 1]))
         number, origin = pick(["XX 1", "XX 2", "xx 1", "", None, None]), pick([*CODES, "N/D", "", None])
-        flight.append((flight_id, number, origin, pick([time] * 20 + [None]), pick([*CODES, *CODES[:1] * 6, None]), pick(NAMES)))
+        flight.append(
+            (flight_id, number, origin, pick([time] * 20 + [None]), pick([*CODES, *CODES[:1] * 6, None]), pick(NAMES))
+        )
 
     pages = []
     for page_id in range(1, 41):
@@ -77,26 +101,43 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         )
         name = pick([*NAMES[:4], "Newby", "Newby", " Newby", "Oster", "Pell", "N" * 101])
         pages.append((page_id, name, None, at(f"{pick([27, 28, 29])} 06:00"), pick([html] * 6 + ["", None])))
+    pages.append((41, "Quay", None, at("27 06:00"), page(geo="1.0000005; -2.0000005")))
 
     def degrees(value):
         return None if value is None else Decimal(str(value))
 
     zones = ["Europe/Paris", "America/St_Johns", "Asia/Kathmandu", "Local/Unknown", "+01:00", None]
-    sizes = [Decimal("0.00"), Decimal("0.25"), Decimal("1.50"), Decimal("3.00"), None]
+    sizes = [Decimal("0.00"), Decimal("0.25"), Decimal("1.50"), Decimal("15.05"), None]
+    years = [2015, 2022, 2024, 2026, None]
+    population = [(5 * n, pick([*city_ids[:6], 999, None]), pick(sizes), pick(years)) for n in range(60)]
+    population += [(301, 9, Decimal("1.50"), 2015), (302, 9, Decimal("15.05"), 2022)]
     return {
         "city": [
-            (city_id, NAMES[index % len(NAMES)], pick(["Veloria", "VELORIA", "Not found", None]), *map(degrees, position))
+            (
+                city_id,
+                NAMES[index % len(NAMES)],
+                pick(["Veloria", "VELORIA", "Not found", None]),
+                *map(degrees, position),
+            )
             for index, (city_id, position) in enumerate(zip(city_ids, POSITIONS))
         ],
-        "population": [(5 * n, pick([*city_ids[:6], 999, None]), pick(sizes), pick([2015, 2022, 2024, 2026, None])) for n in range(60)],
+        "population": population,
         "airports": [("AAAA", 1), ("BBBB", 1), ("CCCC", 2), ("DDDD", 4), ("EEEE", None), ("FFFF", 999), ("GGGG", 8)],
         "weather": weather,
         "flight": flight,
         "city_pages": pages + pages[:5],
-        "forecast_responses": fetches([1, 1, 2, 4, 999], lambda: forecast(*(forecast_block() for _ in range(8)), None, 3), 60),
-        "airport_responses": fetches([*city_ids, 999], lambda: search(*dice.sample([*CODES, "", None, 7, "FIVES"], pick([0, 1, 2]))), 50),
-        "arrival_responses": fetches([*CODES, "AAAA", "AAAA", "FIVES"], lambda: board(*(listing() for _ in range(8)), None), 120),
-        "city_list": [(name,) for name in [*NAMES, "Newby", "Nowhere", " Aldo", "", None]],
+        "forecast_responses": fetches(
+            [1, 1, 2, 4, 999], lambda: forecast(*(forecast_block() for _ in range(8)), None, 3), 60
+        ),
+        "airport_responses": fetches(
+            [*city_ids, 999], lambda: search(*dice.sample([*CODES, "", None, 7, "FIVES"], pick([0, 1, 2]))), 50
+        ),
+        "arrival_responses": fetches(
+            [*CODES, "AAAA", "AAAA", "FIVES"], lambda: board(*(listing() for _ in range(8)), None), 120
+        ),
+        "city_list": [
+            (name,) for name in [*NAMES, "Newby", "Nowhere", " Aldo", "bre ~*+", " Newby", "NEWBY", "", None]
+        ],
         "city_removals": [(1, at("27 01:00")), (1, at("27 01:00")), (8, None), (999, None)],
         "airport_catalogue": [
             (code, "Field", *(None if value is None else float(value) for value in pick(POSITIONS)), pick(zones))

@@ -1,15 +1,11 @@
 from __future__ import annotations
 
 import pytest
-from hypothesis import HealthCheck, settings
 
 from kerbflow.session import build_session
 from kerbflow.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import Stopped, data_root, write_inputs
-
-settings.register_profile("spark", max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-settings.load_profile("spark")
+from tests.support import Stopped, data_root, settings, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -48,13 +44,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def no_broadcast(spark):
     """Plan joins as if every table were large."""
-    yield from _with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles in several partitions, as large ones are."""
-    yield from _with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture
@@ -76,9 +74,3 @@ def stop_while_writing(monkeypatch):
         monkeypatch.setattr(Warehouse, "_overwrite", stopping)
 
     return arrange
-
-
-def _with_setting(spark, name: str, value: str):
-    spark.conf.set(name, value)
-    yield
-    spark.conf.unset(name)

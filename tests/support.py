@@ -6,7 +6,7 @@ import io
 import math
 import os
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -97,6 +97,18 @@ def distances(starts: Sequence[Sequence[float]], ends: Sequence[Sequence[float]]
     return 6371.0088 * np.arctan2(np.linalg.norm(np.cross(a, b), axis=2), (a * b).sum(axis=2))
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -18,10 +18,27 @@ def test_list_names_every_job(capsys):
 
 
 def test_run_passes_typed_options_and_saves(spark, awkward_dir, tmp_path):
-    main(["run", "plan_arrival_requests", "--data", awkward_dir, "--option", "run_date=2025-02-28", "--save", f"{tmp_path}/out"], spark)
+    main(
+        [
+            "run",
+            "plan_arrival_requests",
+            "--data",
+            awkward_dir,
+            "--option",
+            "run_date=2025-02-28",
+            "--save",
+            f"{tmp_path}/out",
+        ],
+        spark,
+    )
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/out").select("window_start"))) == {(at("01 08:00"),)}
 
 
+def test_cities_can_be_named_on_the_command_line(spark, tmp_path, capsys):
+    main(["run", "plan_page_requests", "--data", write_inputs(tmp_path), "--option", 'also_wanted=["Port Esk"]'], spark)
+    assert "https://pages.example.org/wiki/Port%20Esk" in capsys.readouterr().out
+
+
 def test_an_unknown_option_lists_the_known_ones(spark, awkward_dir):
     with pytest.raises(SystemExit, match="it has: radius_km, k"):
         main(["run", "top_airports_per_city", "--data", awkward_dir, "--option", "radius=3"], spark)

@@ -32,7 +32,10 @@ def long_tail(spark, tmp_path_factory) -> str:
     dice = random.Random(1)
     origins = ["HUBB"] * 30_000 + ["EDGE"] * 200 + ["RARE"] * 99 + [f"T{n}" for n in range(69_701)]
     dice.shuffle(origins)
-    flights = [(n, f"XX {n % 60_000}", origin, at("01 10:00") + timedelta(n % 23), "AAAA", None) for n, origin in enumerate(origins)]
+    flights = [
+        (n, f"XX {n % 60_000}", origin, at("01 10:00") + timedelta(n % 23), "AAAA", None)
+        for n, origin in enumerate(origins)
+    ]
     return write_inputs(tmp_path_factory.mktemp("long_tail"), flight=flights, airports=[("AAAA", 1)])
 
 
@@ -53,10 +56,17 @@ def test_distinct_flights(spark, request, tables):
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "long_tail"])
 def test_frequent_origins(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = dict(sql_rows(data_dir, "SELECT departure_icao, count(*) FROM flight WHERE departure_icao NOT IN ('', 'N/D') GROUP BY 1"))
+    exact = dict(
+        sql_rows(
+            data_dir, "SELECT departure_icao, count(*) FROM flight WHERE departure_icao NOT IN ('', 'N/D') GROUP BY 1"
+        )
+    )
     total, reported = sum(exact.values()), dict(rows_of(approx_frequent_origins(spark, data_dir)))
     assert all(code in reported for code, flights in exact.items() if flights >= 0.002 * total)
-    assert all(exact[code] >= 0.001 * total and abs(flights - exact[code]) <= 0.0005 * total + 1 for code, flights in reported.items())
+    assert all(
+        exact[code] >= 0.001 * total and abs(flights - exact[code]) <= 0.0005 * total + 1
+        for code, flights in reported.items()
+    )
 
 
 @BOTH
@@ -79,7 +89,9 @@ def test_weather_quantiles(spark, request, tables):
 def test_city_arrivals(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     counts = defaultdict(dict)
-    for city_id, day, n in sql_rows(data_dir, f"SELECT city_id, arrival_date, count(*) FROM ({definition('city_flights')}) GROUP BY ALL"):
+    for city_id, day, n in sql_rows(
+        data_dir, f"SELECT city_id, arrival_date, count(*) FROM ({definition('city_flights')}) GROUP BY ALL"
+    ):
         counts[city_id].update({day: n} if day else {})
     week = [max(map(max, counts.values())) - timedelta(back) for back in range(6, -1, -1)]
     expected = [
@@ -98,7 +110,9 @@ def test_city_arrivals(spark, request, tables):
 
 def test_the_test_week_is_not_learned_from(spark, tmp_path):
     times = [at("01 10:00") + timedelta(day) for day in range(28) for _ in range(2 if day < 21 else 50)]
-    data_dir = write_inputs(tmp_path, flight=[(n, None, None, time, "AAAA", None) for n, time in enumerate(times)], airports=[("AAAA", 1)])
+    data_dir = write_inputs(
+        tmp_path, flight=[(n, None, None, time, "AAAA", None) for n, time in enumerate(times)], airports=[("AAAA", 1)]
+    )
     assert rows_of(predict_city_arrivals(spark, data_dir).select("actual", "predicted")) == [(50, 2.0)] * 7
 
 
@@ -108,7 +122,8 @@ def held_out_revisions(data_dir: str, value: str, label: str) -> list[tuple]:
         f"""WITH used AS (FROM ({definition("flatten_forecasts")}) WHERE {value} IS NOT NULL)
         SELECT e.response_id, e.position, city_id, forecast_time, e.{value}, {label}
         FROM used e JOIN (
-            SELECT DISTINCT ON (city_id, forecast_time) * FROM used ORDER BY fetched_at DESC, response_id DESC, position DESC
+            SELECT DISTINCT ON (city_id, forecast_time) * FROM used
+            ORDER BY fetched_at DESC, response_id DESC, position DESC
         ) final USING (city_id, forecast_time)
         WHERE forecast_time - final.fetched_at <= INTERVAL 24 HOUR AND forecast_time - e.fetched_at > INTERVAL 24 HOUR
           AND forecast_time >= (SELECT max(fetched_at)::DATE FROM used)""",
@@ -195,8 +210,20 @@ def test_feels_like_is_the_least_squares_fit(spark, request, tables):
 def test_feels_like_needs_a_unique_fit(spark, tmp_path):
     winds = {1: lambda n: 0.1, 2: lambda n: 2.0 * n + 1, 3: lambda n: float(n * n)}
     weather = [
-        (100 * city_id + n, city_id, at("01 00:00") + timedelta(n), None, float(n), n - wind(n) if n else None, wind(n), None)
+        (
+            100 * city_id + n,
+            city_id,
+            at("01 00:00") + timedelta(n),
+            None,
+            float(n),
+            n - wind(n) if n else None,
+            wind(n),
+            None,
+        )
         for city_id, wind in winds.items()
         for n in range(12)
     ]
-    assert_same_rows(fill_feels_like(spark, write_inputs(tmp_path, weather=weather)), [(100, 1, 11, None), (200, 2, 11, None), (300, 3, 11, 0.0)])
+    assert_same_rows(
+        fill_feels_like(spark, write_inputs(tmp_path, weather=weather)),
+        [(100, 1, 11, None), (200, 2, 11, None), (300, 3, 11, 0.0)],
+    )

@@ -38,7 +38,9 @@ def test_verdicts(spark):
         (200, '\n {"\\u006cist": [null, 1, {}]}\t', "ok"),
         (200, '{"cnt": 1, "cnt": 2, "list": []}', "ok"),
     ]
-    responses = frame(spark, FORECAST_RESPONSES, [(n, 1, FETCHED, status, body) for n, (status, body, _) in enumerate(cases)])
+    responses = frame(
+        spark, FORECAST_RESPONSES, [(n, 1, FETCHED, status, body) for n, (status, body, _) in enumerate(cases)]
+    )
     judged = with_verdict(responses, FORECASTS, UNREAD_ITEM).select("response_id", "verdict")
     assert rows_of(judged) == [(n, verdict) for n, (_, _, verdict) in enumerate(cases)]
 
@@ -58,7 +60,9 @@ def test_a_faulty_block_drops_only_itself(spark):
         {"dt_txt": None},
     ]
     two_outlooks = block("28 09:00", temp=4, weather=[{"description": " Rain "}, {"description": 3}])
-    body = forecast(two_outlooks, *({**block("28 12:00"), **fault} for fault in faults), None, block("30 02:30", None, None, None))
+    body = forecast(
+        two_outlooks, *({**block("28 12:00"), **fault} for fault in faults), None, block("30 02:30", None, None, None)
+    )
     responses = frame(spark, FORECAST_RESPONSES, [(1, 1, FETCHED, 200, body)])
     assert rows_of(forecast_blocks(responses).drop("response_id", "city_id", "fetched_at")) == [
         (0, at("28 09:00"), " Rain ", 4.0, 1.25, 3.5, 0.0),
@@ -68,24 +72,51 @@ def test_a_faulty_block_drops_only_itself(spark):
 
 def test_rejects_keep_their_evidence(spark):
     faulty = block("28 09:00", wind=None)
-    responses = frame(spark, FORECAST_RESPONSES, [(1, 1, FETCHED, 200, forecast(faulty, block("28 12:00"))), (2, 1, FETCHED, 502, "<h1>")])
-    audited = rows_of(audited_blocks(responses, frame(spark, CITY, ONE_CITY)).select("response_id", "position", "reason", "raw"))
+    responses = frame(
+        spark,
+        FORECAST_RESPONSES,
+        [(1, 1, FETCHED, 200, forecast(faulty, block("28 12:00"))), (2, 1, FETCHED, 502, "<h1>")],
+    )
+    audited = rows_of(
+        audited_blocks(responses, frame(spark, CITY, ONE_CITY)).select("response_id", "position", "reason", "raw")
+    )
     assert [row[:3] for row in audited] == [(1, 0, "incomplete"), (1, 1, None), (2, None, "bad_status")]
     assert (json.loads(audited[0][3]), audited[1][3], audited[2][3]) == (faulty, None, "<h1>")
 
 
 def test_airport_codes_are_taken_as_written(spark):
-    body = json.dumps({"items": [{"icao": "AAAA"}, {"icao": ""}, {"icao": None}, {}, {"icao": 12}, {"icao": " aaaaa"}, {"icao": "AAAA"}]})
+    body = json.dumps(
+        {
+            "items": [
+                {"icao": "AAAA"},
+                {"icao": ""},
+                {"icao": None},
+                {},
+                {"icao": 12},
+                {"icao": " aaaaa"},
+                {"icao": "AAAA"},
+            ]
+        }
+    )
     responses = frame(spark, AIRPORT_RESPONSES, [(1, 1, FETCHED, 200, body), (2, 99, FETCHED, 200, body)])
     found = found_airports(responses, frame(spark, CITY, ONE_CITY)).select("position", "arrival_icao", "city_name")
     assert rows_of(found) == [(0, "AAAA", "Aldo"), (5, " aaaaa", "Aldo"), (6, "AAAA", "Aldo")]
 
 
 def test_only_an_unmentioned_origin_takes_the_default(spark):
-    departures = [{"airport": {"icao": "ORIG"}}, None, {}, {"airport": None}, {"airport": {"icao": None}}, {"airport": {"icao": 5}}]
+    departures = [
+        {"airport": {"icao": "ORIG"}},
+        None,
+        {},
+        {"airport": None},
+        {"airport": {"icao": None}},
+        {"airport": {"icao": 5}},
+    ]
     body = board(*(arrival("XX 1", "28 08:05", departure=departure) for departure in departures))
     listed = listings(frame(spark, ARRIVAL_RESPONSES, [(1, "AAAA", FETCHED, 200, body)]))
-    assert [code for _, code in rows_of(listed.select("position", "departure_icao"))] == ["ORIG", "N/D", "N/D", "N/D", None, None]
+    assert [
+        code for _, code in rows_of(listed.select("position", "departure_icao"))
+    ] == ["ORIG", "N/D", "N/D", "N/D", None, None]
 
 
 def test_arrival_times_keep_their_wall_clock(spark):

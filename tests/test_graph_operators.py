@@ -44,8 +44,18 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 
 def test_fewest_legs_and_shortest_distance_may_take_different_paths(spark):
-    lengths = {("a", "d"): 10.0, ("a", "b"): 1.0, ("b", "c"): 0.0, ("c", "b"): 0.0, ("c", "d"): 1.0, ("d", "e"): 1.0, ("z", "a"): 1.0}
-    edges = frame(spark, "source string, target string, length double", [(*edge, length) for edge, length in lengths.items()])
+    lengths = {
+        ("a", "d"): 10.0,
+        ("a", "b"): 1.0,
+        ("b", "c"): 0.0,
+        ("c", "b"): 0.0,
+        ("c", "d"): 1.0,
+        ("d", "e"): 1.0,
+        ("z", "a"): 1.0,
+    }
+    edges = frame(
+        spark, "source string, target string, length double", [(*edge, length) for edge, length in lengths.items()]
+    )
     found = shortest_paths(edges, frame(spark, "node string", [("a",)]))
     assert rows_of(found) == [("a", 0, 0.0), ("b", 1, 1.0), ("c", 2, 1.0), ("d", 1, 2.0), ("e", 2, 3.0)]
 
@@ -60,7 +70,9 @@ def test_page_rank_meets_its_tolerance_on_a_graph_that_mixes_slowly(spark):
 def test_airport_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     ends = sql_rows(data_dir, "SELECT departure_icao, arrival_icao FROM flight")
-    flown = [(source, target) for source, target in ends if source != target and not {source, target} & {None, "", "N/D"}]
+    flown = [
+        (source, target) for source, target in ends if source != target and not {source, target} & {None, "", "N/D"}
+    ]
     departures, arrivals = (Counter(side) for side in zip(*flown))
     exact = exact_rank(Counter(flown))
     ranked = rows_of(airport_rank(spark, data_dir))

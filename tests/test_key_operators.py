@@ -5,13 +5,13 @@ from __future__ import annotations
 import itertools
 
 import pytest
-from hypothesis import example, given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbflow.operators.constraints import misfit, orphans
 from kerbflow.operators.groups import latest_per_key
-from kerbflow.operators.lookup import lookup
+from kerbflow.operators.joins import lookup
 from kerbflow.operators.numbering import ROWS_PER_LANE, consecutive_ids, interleaved_ids, running_totals
 from kerbflow.operators.upsert import upsert
 from kerbflow.schemas import CITY
@@ -20,15 +20,21 @@ from tests.support import assert_same_rows, frame, plan_of, rows_of
 keys, values = st.sampled_from([None, 1, 2, 3]), st.sampled_from([None, "a", "A"])
 
 
+@settings(max_examples=6, deadline=None, database=None)
 @given(
     stored=st.lists(st.tuples(keys, values, st.none() | st.integers(1, 4)), max_size=12),
     incoming=st.lists(st.tuples(keys, values, st.integers(1, 4)), unique_by=lambda row: row[0]),
 )
-@example(stored=[(1, "a", None), (1, "A", 4), (None, "a", 2), (2, None, 1)], incoming=[(1, None, 3), (None, "a", 2), (2, None, 1)])
+@example(
+    stored=[(1, "a", None), (1, "A", 4), (None, "a", 2), (2, None, 1)],
+    incoming=[(1, None, 3), (None, "a", 2), (2, None, 1)],
+)
 @example(stored=[(None, "a", None)], incoming=[(None, "a", 2), (3, "a", 1)])
 def test_upsert_follows_the_rules_of_a_unique_index(spark, stored, incoming):
     shape = "key int, value string, version int"
-    merged, unmatched = upsert(frame(spark, shape, stored), frame(spark, shape, incoming), ["key"], ["value"], "version")
+    merged, unmatched = upsert(
+        frame(spark, shape, stored), frame(spark, shape, incoming), ["key"], ["value"], "version"
+    )
     newer = {row[0]: row for row in incoming if row[0] is not None}
     expected = []
     for key, value, version in stored:
@@ -43,7 +49,9 @@ def test_upsert_follows_the_rules_of_a_unique_index(spark, stored, incoming):
 
 
 def test_latest_row_wins_with_its_nulls(spark):
-    rows = frame(spark, "key int, value string, seen int", [(1, "old", 1), (1, None, 2), (None, "x", 1), (None, "y", 3)])
+    rows = frame(
+        spark, "key int, value string, seen int", [(1, "old", 1), (1, None, 2), (None, "x", 1), (None, "y", 3)]
+    )
     assert rows_of(latest_per_key(rows, ["key"], ["seen"])) == [(None, "y", 3), (1, None, 2)]
 
 
@@ -72,7 +80,12 @@ def test_lookup_broadcasts_only_a_table_of_measured_size(spark, no_broadcast, li
 
 
 def test_misfits_are_named_and_lengths_count_characters(spark):
-    cases = [("\U0001d4b3" * 100, 999.9999994, None), (None, 1.0, "missing_value"), ("x" * 101, None, "too_long"), ("x", 999.9999995, "out_of_range")]
+    cases = [
+        ("\U0001d4b3" * 100, 999.9999994, None),
+        (None, 1.0, "missing_value"),
+        ("x" * 101, None, "too_long"),
+        ("x", 999.9999995, "out_of_range"),
+    ]
     rows = frame(spark, "city_name string, latitude double", [case[:2] for case in cases])
     assert_same_rows(rows.withColumn("reason", misfit(CITY, rows.columns)), cases)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from kerbflow.jobs import JOBS
 from kerbflow.loads.backfill import backfill_flights, backfill_weather
 from kerbflow.loads.cities import load_population
 from kerbflow.loads.daily import run_stages
@@ -12,7 +13,6 @@ from kerbflow.loads.quarantine import quarantine_of
 from kerbflow.loads.weather import refresh_weather
 from kerbflow.operators.constraints import ConstraintViolation
 from kerbflow.schemas import AIRPORTS, ARRIVAL_RESPONSES, CITY, FLIGHT, STORED_TABLES, WEATHER
-from kerbflow.jobs import JOBS
 from kerbflow.sources.warehouse import Warehouse
 from tests.documents import arrival, block, board, forecast, page, search
 from tests.support import Stopped, at, data_files, frame, rows_of, write_inputs
@@ -22,28 +22,50 @@ from tests.support import Stopped, at, data_files, frame, rows_of, write_inputs
 def morning(spark, tmp_path_factory) -> str:
     """Two days of fetches for one stored city. The id 2 belonged to a city that has been deleted."""
     first, second = at("27 10:00"), at("28 10:00")
-    listed = (1, "AAAA", first, 200, board(arrival("XX 1", "28 08:05", "NEWO"), arrival(None, "28 09:00"), {"number": "XX 9"}))
+    listed = (
+        1,
+        "AAAA",
+        first,
+        200,
+        board(arrival("XX 1", "28 08:05", "NEWO"), arrival(None, "28 09:00"), {"number": "XX 9"}),
+    )
     return write_inputs(
         tmp_path_factory.mktemp("morning"),
         city=[(1, "Aldo", "Veloria", None, None)],
         airports=[("GONE", 1)],
         weather=[(1, 1, at("28 06:00"), "sun", 1.0, 1.0, 1.0, 0.0), (2, 1, at("28 09:00"), "sun", 1.0, 1.0, 1.0, 0.0)],
         flight=[(7, "XX 1", "OLDO", at("28 08:05"), "AAAA", "Elsewhere")],
-        city_pages=[(1, "Aldo", None, first, page()), (2, "Newby", None, first, page()), (3, "Oster", None, first, page(geo="1000; 1"))],
+        city_pages=[
+            (1, "Aldo", None, first, page()),
+            (2, "Newby", None, first, page()),
+            (3, "Oster", None, first, page(geo="1000; 1")),
+        ],
         forecast_responses=[
-            (1, 1, first, 200, forecast(block("28 09:00", 5), block("28 09:00", 6, outlook=None), block("28 12:00", 7))),
+            (
+                1,
+                1,
+                first,
+                200,
+                forecast(block("28 09:00", 5), block("28 09:00", 6, outlook=None), block("28 12:00", 7)),
+            ),
             (2, 2, first, 200, forecast(block("28 09:00"))),
             (3, 1, second, 429, "slow down"),
             (4, 1, second, 200, forecast(block("28 12:00", 8), block("29 12:00", 9))),
         ],
         airport_responses=[(1, 1, first, 200, search("AAAA", "FIVES"))],
-        arrival_responses=[listed, listed, (2, "ZZZZ", second, 200, board(arrival("XX 1", "29 08:35"), arrival(None, "29 09:00")))],
+        arrival_responses=[
+            listed,
+            listed,
+            (2, "ZZZZ", second, 200, board(arrival("XX 1", "29 08:35"), arrival(None, "29 09:00"))),
+        ],
     )
 
 
 def contents(spark, root) -> dict[str, list]:
     warehouse = Warehouse(spark, str(root))
-    return {table.name: rows_of(warehouse.read(table)) for table in (*STORED_TABLES, *map(quarantine_of, STORED_TABLES))}
+    return {
+        table.name: rows_of(warehouse.read(table)) for table in (*STORED_TABLES, *map(quarantine_of, STORED_TABLES))
+    }
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +92,8 @@ def test_the_morning_run_fills_every_table_and_quarantine(spark, unbroken_run):
         (9, None, "ORIG", at("29 09:00"), "ZZZZ", None),
         (10, "XX 1", "ORIG", at("29 08:35"), "ZZZZ", None),
     ]
-    assert {name: [(row[0], row[1], row[4]) for row in rows] for name, rows in tables.items() if "quarantine" in name} == {
+    quarantines = {name: rows for name, rows in tables.items() if "quarantine" in name}
+    assert {name: [(row[0], row[1], row[4]) for row in rows] for name, rows in quarantines.items()} == {
         "city_quarantine": [(3, None, "out_of_range")],
         "population_quarantine": [(3, None, "unknown_city")],
         "airports_quarantine": [(1, 1, "too_long")],
@@ -85,17 +108,23 @@ def test_a_finished_run_touches_no_file(spark, morning, unbroken_run):
     assert data_files(unbroken_run) == before
 
 
-def test_a_run_stopped_in_three_stages_ends_like_an_unbroken_one(spark, morning, unbroken_run, tmp_path, stop_while_writing):
+def test_a_run_stopped_in_three_stages_ends_like_an_unbroken_one(
+    spark, morning, unbroken_run, tmp_path, stop_while_writing
+):
     for table in (WEATHER, AIRPORTS, FLIGHT):
         stop_while_writing(table)
         with pytest.raises(Stopped):
             run_stages(spark, morning, str(tmp_path), "monday")
-    assert run_stages(spark, morning, str(tmp_path), "monday") == run_stages(spark, morning, str(unbroken_run), "monday")
+    assert run_stages(spark, morning, str(tmp_path), "monday") == run_stages(
+        spark, morning, str(unbroken_run), "monday"
+    )
     assert contents(spark, tmp_path) == contents(spark, unbroken_run)
 
 
 def test_daily_run_reports_what_the_single_loads_do(spark, awkward_dir):
-    loads = dict(zip(STORED_TABLES, ["load_cities", "load_population", "refresh_airports", "refresh_weather", "refresh_flights"]))
+    loads = dict(
+        zip(STORED_TABLES, ["load_cities", "load_population", "refresh_airports", "refresh_weather", "refresh_flights"])
+    )
     expected = []
     for table, load in loads.items():
         before = {row[0] for row in rows_of(spark.read.parquet(f"{awkward_dir}/{table.folder}"))}
@@ -124,7 +153,9 @@ def test_strict_mode_stops_before_any_write(spark, morning, tmp_path):
 def test_a_batch_without_arrivals_leaves_the_table_untouched(spark, morning, tmp_path):
     warehouse = Warehouse.copy_of(spark, morning, [CITY, AIRPORTS, FLIGHT], str(tmp_path))
     before = data_files(tmp_path / FLIGHT.folder)
-    responses = frame(spark, ARRIVAL_RESPONSES, [(1, "AAAA", at("27 10:00"), 200, board()), (2, "AAAA", at("27 10:00"), None, None)])
+    responses = frame(
+        spark, ARRIVAL_RESPONSES, [(1, "AAAA", at("27 10:00"), 200, board()), (2, "AAAA", at("27 10:00"), None, None)]
+    )
     receipt = merge_arrivals(warehouse, responses, warehouse.read(AIRPORTS), warehouse.read(CITY))
     assert (receipt["accepted"], receipt["failed_responses"]) == (0, 1)
     assert data_files(tmp_path / FLIGHT.folder) == before
@@ -137,7 +168,9 @@ def test_a_batch_without_arrivals_leaves_the_table_untouched(spark, morning, tmp
         (backfill_flights, FLIGHT, [(1, 1, 0, 1, 1, 2), (1, 0, 1, 0, 1, 4)]),
     ],
 )
-def test_a_stopped_backfill_resumes_with_a_true_ledger(spark, morning, unbroken_run, tmp_path, stop_while_writing, backfill, table, ledger):
+def test_a_stopped_backfill_resumes_with_a_true_ledger(
+    spark, morning, unbroken_run, tmp_path, stop_while_writing, backfill, table, ledger
+):
     stop_while_writing(table)
     with pytest.raises(Stopped):
         backfill(spark, morning, str(tmp_path))

@@ -81,7 +81,8 @@ def test_footnotes_can_be_stripped(spark):
 
 def test_rows_of_nested_tables_count_for_their_outer_row_too():
     inner = f"<table>{box_row('Mayor', ' Ann ')}</table>"
-    html = f"<table>{box_header('Outside')}</table><table class='wide infobox'><tr><td>{inner}</td></tr><tr></tr></table>"
+    outside = f"<table>{box_header('Outside')}</table>"
+    html = f"{outside}<table class='wide infobox'><tr><td>{inner}</td></tr><tr></tr></table>"
     nested, empty = {"header": None, "label": "Mayor", "cell": " Ann "}, dict.fromkeys(["header", "label", "cell"])
     assert page_texts(html)["box_rows"] == [nested, nested, empty]
 
@@ -180,7 +181,9 @@ def new_cities(data_dir, newest) -> list[tuple]:
     cities = []
     for name, (_, _, country, *position, _, _) in newest.items():
         degrees = [value and Decimal(str(value)).quantize(Decimal("1e-6"), ROUND_HALF_UP) for value in position]
-        if name not in stored and max(len(name), len(country)) <= 100 and all(abs(value or 0) < 1000 for value in degrees):
+        if name not in stored and max(len(name), len(country)) <= 100 and all(
+            abs(value or 0) < 1000 for value in degrees
+        ):
             cities.append((name, country, *degrees))
     return cities
 
@@ -191,7 +194,9 @@ def test_infobox_rows(spark, data_dir, trees):
 
 
 def test_city_geo(spark, data_dir, trees):
-    assert_same_rows(pages.city_geo(spark, data_dir), [(page_id, name, *geography(root)) for name, _, page_id, root in trees])
+    assert_same_rows(
+        pages.city_geo(spark, data_dir), [(page_id, name, *geography(root)) for name, _, page_id, root in trees]
+    )
 
 
 def test_city_population(spark, data_dir, trees):

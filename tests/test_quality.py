@@ -8,7 +8,13 @@ from decimal import Decimal
 import pytest
 
 from kerbflow.quality.checks import check_foreign_keys, check_keys, quarantine_feed_items
-from kerbflow.quality.repairs import MERGED_CITIES, REMOVED_FLIGHTS, delete_cities, merge_cities, remove_unnumbered_copies
+from kerbflow.quality.repairs import (
+    MERGED_CITIES,
+    REMOVED_FLIGHTS,
+    delete_cities,
+    merge_cities,
+    remove_unnumbered_copies,
+)
 from kerbflow.schemas import AIRPORTS, CITY, FLIGHT, POPULATION, STORED_TABLES, WEATHER
 from kerbflow.sources.warehouse import Warehouse
 from tests.documents import search
@@ -22,9 +28,21 @@ def twins(spark, tmp_path_factory) -> str:
     return write_inputs(
         tmp_path_factory.mktemp("twins"),
         city=[(1, "Aldo", "First", None, None), (2, "Aldo", "Second", None, None), (3, "aldo", None, None, None)],
-        population=[(1, 1, size, 2020), (2, 2, size, 2020), (3, 2, size, None), (4, 1, size, None), (5, 99, size, 2020), (6, 99, size, 2020)],
+        population=[
+            (1, 1, size, 2020),
+            (2, 2, size, 2020),
+            (3, 2, size, None),
+            (4, 1, size, None),
+            (5, 99, size, 2020),
+            (6, 99, size, 2020),
+        ],
         airports=[("AAAA", 1), ("BBBB", 2), ("CCCC", None)],
-        weather=[(1, 2, at("28 09:00"), *values), (2, 1, at("28 09:00"), *values), (3, 2, at("29 09:00"), *values), (4, 3, at("30 09:00"), *values)],
+        weather=[
+            (1, 2, at("28 09:00"), *values),
+            (2, 1, at("28 09:00"), *values),
+            (3, 2, at("29 09:00"), *values),
+            (4, 3, at("30 09:00"), *values),
+        ],
         flight=[
             (1, "XX 1", "BBBB", at("28 08:00"), "AAAA", "Aldo"),
             (2, None, None, None, "BBBB", "Aldo"),
@@ -52,7 +70,13 @@ def test_a_stopped_cascade_is_completed(spark, twins, stored, stop_while_writing
     with pytest.raises(Stopped):
         delete_cities(stored, doomed)
     delete_cities(stored, doomed)
-    assert [ids(stored, table) for table in STORED_TABLES] == [[1, 3], [1, 4, 5, 6], ["AAAA", "CCCC"], [2, 4], [1, 4, 5]]
+    assert [ids(stored, table) for table in STORED_TABLES] == [
+        [1, 3],
+        [1, 4, 5, 6],
+        ["AAAA", "CCCC"],
+        [2, 4],
+        [1, 4, 5],
+    ]
     assert rows_of(check_foreign_keys(spark, stored.folder.root)) == rows_of(check_foreign_keys(spark, twins))
     assert not any(delete_cities(stored, doomed).values())
 
@@ -63,7 +87,13 @@ def test_a_stopped_merge_of_cities_is_completed(stored, stop_while_writing):
         merge_cities(stored)
     merge_cities(stored)
     assert rows_of(stored.read(CITY).select("city_id", "country")) == [(1, "First"), (3, None)]
-    assert rows_of(stored.read(POPULATION).select("population_id", "city_id")) == [(2, 1), (3, 1), (4, 1), (5, 99), (6, 99)]
+    assert rows_of(stored.read(POPULATION).select("population_id", "city_id")) == [
+        (2, 1),
+        (3, 1),
+        (4, 1),
+        (5, 99),
+        (6, 99),
+    ]
     assert rows_of(stored.read(AIRPORTS)) == [("AAAA", 1), ("BBBB", 1), ("CCCC", None)]
     assert rows_of(stored.read(WEATHER).select("weather_id", "city_id")) == [(2, 1), (3, 1), (4, 3)]
     assert not any(merge_cities(stored).values())

@@ -19,7 +19,9 @@ from tests.support import at, rows_of, write_inputs
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_carrying_out_the_moves_reaches_every_target(spark, request, many_partitions, tables):
     data_dir, policy = request.getfixturevalue(tables), FleetPolicy()
-    demand = expected_demand(*read_tables(spark, data_dir, CITY, POPULATION, WEATHER), *arrival_history(spark, data_dir), policy)
+    demand = expected_demand(
+        *read_tables(spark, data_dir, CITY, POPULATION, WEATHER), *arrival_history(spark, data_dir), policy
+    )
     allocated = materialize(allocate(materialize(demand), policy))
     cities, moves = allocated.collect(), plan_moves(allocated, policy).collect()
     assert 0 < len(moves) < len(cities)

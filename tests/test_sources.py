@@ -13,7 +13,7 @@ from kerbflow.schemas import CITY, FLIGHT, STORED_TABLES
 from kerbflow.sources.archive import FLIGHT_ARCHIVE, append_day, replace_day
 from kerbflow.sources.catalog import create_schema, recreate_database
 from kerbflow.sources.inputs import read_table
-from kerbflow.sources.jdbc import Database, create_statements, publish, read_query
+from kerbflow.sources.jdbc import Database, create_statements, publish, read_query, upsert_rows
 from kerbflow.sources.landing import ingest_response_folders, read_page_folder
 from tests.support import assert_same_rows, at, data_files, frame, plan_of, rows_of, stored_rows, write_inputs
 
@@ -23,13 +23,23 @@ def test_page_files_are_read_whole(spark, tmp_path):
     for page_id, html in pages.items():
         (tmp_path / f"{page_id}.html").write_bytes(html.encode())
     (tmp_path / "notes.txt").write_text("not a page")
-    assert rows_of(read_page_folder(spark, str(tmp_path))) == [(page_id, html, len(html.encode())) for page_id, html in pages.items()]
+    assert rows_of(read_page_folder(spark, str(tmp_path))) == [
+        (page_id, html, len(html.encode())) for page_id, html in pages.items()
+    ]
 
 
 def test_response_lines_survive_and_torn_ones_are_set_aside(spark, tmp_path):
     bodies = [None, "", '{"broken": "ü\n ']
     lines = [
-        json.dumps({"response_id": n, "request_key": "7", "fetched_at": "2025-03-30 02:30:00.000001", "status": 200, "body": body})
+        json.dumps(
+            {
+                "response_id": n,
+                "request_key": "7",
+                "fetched_at": "2025-03-30 02:30:00.000001",
+                "status": 200,
+                "body": body,
+            }
+        )
         for n, body in enumerate(bodies)
     ]
     (tmp_path / "landed").mkdir()
@@ -69,7 +79,9 @@ def test_a_foreign_database_is_not_dropped(spark, tmp_path):
 @pytest.mark.parametrize("keys", [[(1, "Aldo"), (1, "Esk")], [(1, None)], [(None, "Aldo")]])
 def test_broken_keys_stop_the_setup(spark, tmp_path, keys):
     with pytest.raises(ConstraintViolation):
-        recreate_database(spark, "unsound", str(tmp_path), {CITY: frame(spark, CITY, [(*key, None, None, None) for key in keys])})
+        recreate_database(
+            spark, "unsound", str(tmp_path), {CITY: frame(spark, CITY, [(*key, None, None, None) for key in keys])}
+        )
     assert not spark.catalog.databaseExists("unsound")
 
 
@@ -78,15 +90,32 @@ def test_all_five_tables_survive_a_database_twice(spark, awkward_dir):
     for _ in range(2):
         publish(spark, database, {table: read_table(spark, awkward_dir, table) for table in STORED_TABLES})
     for table in STORED_TABLES:
-        read_back = read_query(spark, database, f"SELECT * FROM {table.name}", table.primary_key if table.generated_ids else "city_id")
+        read_back = read_query(
+            spark, database, f"SELECT * FROM {table.name}", table.primary_key if table.generated_ids else "city_id"
+        )
         assert dict(read_back.dtypes) == table.columns
         assert_same_rows(read_back, stored_rows(awkward_dir, table), tolerance=0)
 
 
+def test_upserting_replaces_by_key_and_absorbs_rows_written_twice(spark):
+    def cities(*rows):
+        return frame(spark, CITY, [(*row, None, None, None) for row in rows])
+
+    database = Database.embedded(spark)
+    publish(spark, database, {CITY: cities((1, "Aldo"), (2, "Esk"))})
+    upsert_rows(spark, database, CITY, cities((2, "Esk "), (3, "Fell"), (3, "Fell")))
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        upsert_rows(spark, database, CITY, cities((1, None)))
+    stored = read_query(spark, database, "SELECT city_id, city_name FROM city", "city_id")
+    assert rows_of(stored) == [(1, "Aldo"), (2, "Esk "), (3, "Fell")]
+
+
 def test_the_password_shows_in_no_plan_or_message(spark):
     database = Database(Database.embedded(spark).url, "planner", "made-up-secret")
     publish(spark, database, {CITY: frame(spark, CITY, [(1, "Aldo", None, None, None)])})
-    assert "made-up-secret" not in repr(database) + plan_of(read_query(spark, database, "SELECT * FROM city", "city_id"))
+    assert "made-up-secret" not in repr(database) + plan_of(
+        read_query(spark, database, "SELECT * FROM city", "city_id")
+    )
 
 
 def test_server_databases_get_length_limits():

@@ -1,4 +1,4 @@
-"""Distance searches and density clusters against brute force, with a crowded centre, copies, a pole and the date line."""
+"""Distance searches and clusters against brute force, with a crowded centre, copies, a pole and the date line."""
 
 from __future__ import annotations
 
@@ -29,7 +29,11 @@ def scatter(seed: int, count: int) -> list[tuple[float, float]]:
 
 
 def located(spark, name: str, positions: list[tuple]):
-    return frame(spark, f"{name} bigint, latitude double, longitude double", [(n, *position) for n, position in enumerate(positions)])
+    return frame(
+        spark,
+        f"{name} bigint, latitude double, longitude double",
+        [(n, *position) for n, position in enumerate(positions)],
+    )
 
 
 PROBES, POINTS = scatter(1, 300), scatter(2, 900)
@@ -75,7 +79,11 @@ def test_density_clusters(spark):
     while (cluster != (spread := np.where(near & is_core, cluster, np.inf).min(axis=1))).any():
         cluster = spread
     expected = [
-        (n, int(near[n].sum()), *(("core" if is_core[n] else "border", int(label)) if label < np.inf else ("remote", None)))
+        (
+            n,
+            int(near[n].sum()),
+            *(("core" if is_core[n] else "border", int(label)) if label < np.inf else ("remote", None)),
+        )
         for n, label in enumerate(cluster)
     ]
     assert {row[2] for row in expected} == {"core", "border", "remote"}

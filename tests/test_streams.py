@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from kerbflow.definitions import definition
 from kerbflow.extract.pages import latest_facts
+from kerbflow.loads.quarantine import quarantine_of
 from kerbflow.schemas import AIRPORT_RESPONSES, ARRIVAL_RESPONSES, CITY_PAGES, FLIGHT, FORECAST_RESPONSES, WEATHER
 from kerbflow.sources.inputs import read_table
 from kerbflow.sources.warehouse import Warehouse
-from kerbflow.loads.quarantine import quarantine_of
 from kerbflow.streaming import monitoring, outlook, tables
 from kerbflow.streaming.runner import Streams
 from tests.documents import arrival, block, board, forecast
@@ -49,7 +49,9 @@ def land(streams: Streams, table, rows) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_overlapping_deliveries_and_a_stop_change_nothing(spark, awkward_dir, streams, stop_while_writing, name):
+def test_shuffled_overlapping_deliveries_and_a_stop_change_nothing(
+    spark, awkward_dir, streams, stop_while_writing, name
+):
     follow, target = JOBS[name]
     if target.generated_ids:
         Warehouse.copy_of(spark, awkward_dir, [target], streams.warehouse.folder.root)
@@ -57,7 +59,9 @@ def test_shuffled_overlapping_deliveries_and_a_stop_change_nothing(spark, awkwar
 
     def deliver(start: float, end: float) -> None:
         for table, rows in fetches.items():
-            land(streams, table, random.Random(5).sample(rows, len(rows))[int(start * len(rows)) : int(end * len(rows))])
+            land(
+                streams, table, random.Random(5).sample(rows, len(rows))[int(start * len(rows)) : int(end * len(rows))]
+            )
 
     deliver(0, 0.4)
     follow(streams).awaitTermination()
@@ -74,7 +78,9 @@ def test_shuffled_overlapping_deliveries_and_a_stop_change_nothing(spark, awkwar
         assert_same_rows(final, latest_facts(read_table(spark, awkward_dir, CITY_PAGES)))
     elif target.generated_ids:
         assert set(early) <= set(rows_of(final.select(target.primary_key, *target.natural_key)))
-        assert_same_rows(final.drop(target.primary_key), run_sql(awkward_dir, definition(name)).drop_columns(target.primary_key))
+        assert_same_rows(
+            final.drop(target.primary_key), run_sql(awkward_dir, definition(name)).drop_columns(target.primary_key)
+        )
         rejects = rows_of(streams.warehouse.read(quarantine_of(target)).select("fetch_id", "position"))
         assert len(rejects) == len(set(rejects)) > 0
     else:
@@ -87,14 +93,20 @@ def test_a_late_failure_joins_two_bursts_across_midnight(streams):
     assert streams.warehouse.read(monitoring.FAILURE_BURSTS).count() == 2
     land(streams, ARRIVAL_RESPONSES, [(3, "AAAA", at("28 00:00"), 502, None)])
     monitoring.follow_failure_bursts(streams).awaitTermination()
-    assert rows_of(streams.warehouse.read(monitoring.FAILURE_BURSTS)) == [("AAAA", at("27 23:50"), at("28 00:10"), 3, 1)]
+    assert rows_of(streams.warehouse.read(monitoring.FAILURE_BURSTS)) == [
+        ("AAAA", at("27 23:50"), at("28 00:10"), 3, 1)
+    ]
 
 
 def test_a_running_stream_raises_and_withdraws_an_alert(streams):
     query = outlook.follow_rain_alerts(Streams(streams.landing_dir, streams.warehouse, interval="100 milliseconds"))
     try:
         for response_id, (chance, alerts) in enumerate([(0.1, []), (0.5, [("turned_wet",)]), (0.2, [])]):
-            land(streams, FORECAST_RESPONSES, [(response_id, 1, at("27 10:00"), 200, forecast(block("28 09:00", pop=chance)))])
+            land(
+                streams,
+                FORECAST_RESPONSES,
+                [(response_id, 1, at("27 10:00"), 200, forecast(block("28 09:00", pop=chance)))],
+            )
             query.processAllAvailable()
             assert rows_of(outlook.rain_alerts(streams.warehouse).select("alert")) == alerts
     finally:

@@ -21,7 +21,11 @@ EVENTS, READINGS = "event int, key int, time timestamp_ntz", "reading int, key i
 def timeline(dice: random.Random, count: int, with_nulls: bool = False) -> list[tuple]:
     """Rows on a half-hour grid over three days or a microsecond beside it. Most belong to key 1."""
     rows = [
-        (n, dice.choice([1, 1, 1, 2]), at("28 00:00") + timedelta(minutes=30 * dice.randrange(144)) + dice.choice([0, 0, 0, 1, -1]) * TICK)
+        (
+            n,
+            dice.choice([1, 1, 1, 2]),
+            at("28 00:00") + timedelta(minutes=30 * dice.randrange(144)) + dice.choice([0, 0, 0, 1, -1]) * TICK,
+        )
         for n in range(count)
     ]
     return rows + [(count, None, at("29 12:00")), (count + 1, 1, None)] * with_nulls
@@ -39,20 +43,38 @@ def sides(dice) -> tuple[list, list]:
 
 def within(event: tuple, readings: list[tuple], reach: timedelta) -> list[tuple]:
     _, key, time = event
-    return [row for row in readings if None not in (key, time, row[2]) and row[1] == key and abs(row[2] - time) <= reach]
+    return [
+        row for row in readings if None not in (key, time, row[2]) and row[1] == key and abs(row[2] - time) <= reach
+    ]
 
 
 def test_band_join(spark, sides):
     events, readings = sides
-    joined = band_join(frame(spark, EVENTS, events), frame(spark, READINGS, readings), ["key"], "time", "read_at", REACH)
-    assert_same_rows(joined.select("event", "reading"), [(event[0], row[0]) for event in events for row in within(event, readings, REACH)])
+    joined = band_join(
+        frame(spark, EVENTS, events), frame(spark, READINGS, readings), ["key"], "time", "read_at", REACH
+    )
+    assert_same_rows(
+        joined.select("event", "reading"),
+        [(event[0], row[0]) for event in events for row in within(event, readings, REACH)],
+    )
 
 
 def test_nearest_join(spark, sides):
     events, readings = sides
-    joined = nearest_join(frame(spark, EVENTS, events), frame(spark, READINGS, readings), ["key"], "time", "read_at", REACH, [F.asc("reading")])
+    joined = nearest_join(
+        frame(spark, EVENTS, events),
+        frame(spark, READINGS, readings),
+        ["key"],
+        "time",
+        "read_at",
+        REACH,
+        [F.asc("reading")],
+    )
     expected = [
-        (event[0], min(((abs(time - event[2]), time, n) for n, _, time in within(event, readings, REACH)), default=[None])[-1])
+        (
+            event[0],
+            min(((abs(time - event[2]), time, n) for n, _, time in within(event, readings, REACH)), default=[None])[-1],
+        )
         for event in events
     ]
     assert_same_rows(joined.select("event", "reading"), expected)
@@ -60,7 +82,15 @@ def test_nearest_join(spark, sides):
 
 def test_bracket_join(spark, sides):
     events, readings = sides
-    joined = bracket_join(frame(spark, EVENTS, events), frame(spark, READINGS, readings), ["key"], "time", "read_at", REACH, [F.asc("reading")])
+    joined = bracket_join(
+        frame(spark, EVENTS, events),
+        frame(spark, READINGS, readings),
+        ["key"],
+        "time",
+        "read_at",
+        REACH,
+        [F.asc("reading")],
+    )
     expected = []
     for event in events:
         near = sorted((abs(time - event[2]), n, time) for n, _, time in within(event, readings, REACH))
@@ -72,7 +102,14 @@ def test_bracket_join(spark, sides):
 
 def test_as_of_join(spark, dice):
     events, readings = timeline(dice, 300), timeline(dice, 80)
-    joined = as_of_join(frame(spark, EVENTS, events), frame(spark, READINGS, readings).toDF("reading", "key", "time"), ["key"], "time", ["reading"], "known")
+    joined = as_of_join(
+        frame(spark, EVENTS, events),
+        frame(spark, READINGS, readings).toDF("reading", "key", "time"),
+        ["key"],
+        "time",
+        ["reading"],
+        "known",
+    )
     expected = [
         (event, max(((time, n) for n, other, time in readings if other == key and time <= asked), default=[None])[-1])
         for event, key, asked in events
@@ -83,12 +120,16 @@ def test_as_of_join(spark, dice):
 def test_look_around_crosses_slices(spark, dice):
     rows = timeline(dice, 200)
     rare = F.when(F.col("event") % 9 == 0, F.col("event"))
-    result = look_around(frame(spark, EVENTS, rows), ["key"], ["time", "event"], 3 * HOUR, {"before": rare}, {"after": rare}, "place")
+    result = look_around(
+        frame(spark, EVENTS, rows), ["key"], ["time", "event"], 3 * HOUR, {"before": rare}, {"after": rare}, "place"
+    )
     expected = []
     for key in (1, 2):
         ordered = [n for _, n in sorted((time, n) for n, other, time in rows if other == key)]
         for index, n in enumerate(ordered):
-            before, after = ([m for m in side if m % 9 == 0] + [None] for side in (ordered[:index][::-1], ordered[index + 1 :]))
+            before, after = (
+                [m for m in side if m % 9 == 0] + [None] for side in (ordered[:index][::-1], ordered[index + 1 :])
+            )
             expected.append((n, before[0], after[0], index + 1))
     assert_same_rows(result.select("event", "before", "after", "place"), expected)
 
@@ -111,6 +152,13 @@ def test_runs_are_stitched_across_slices(spark, dice):
 
 
 def test_a_half_goes_to_the_earlier_grid_time(spark):
-    cases = {at("30 10:29"): "30 09:00", at("30 10:30"): "30 09:00", at("30 10:30") + TICK: "30 12:00", at("30 23:00"): "31 00:00"}
+    cases = {
+        at("30 10:29"): "30 09:00",
+        at("30 10:30"): "30 09:00",
+        at("30 10:30") + TICK: "30 12:00",
+        at("30 23:00"): "31 00:00",
+    }
     times = frame(spark, "time timestamp_ntz", [(time,) for time in cases])
-    assert rows_of(times.withColumn("grid", nearest_grid_time(F.col("time"), 3 * HOUR))) == [(time, at(grid)) for time, grid in cases.items()]
+    assert rows_of(times.withColumn("grid", nearest_grid_time(F.col("time"), 3 * HOUR))) == [
+        (time, at(grid)) for time, grid in cases.items()
+    ]

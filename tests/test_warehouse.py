@@ -11,7 +11,7 @@ from kerbflow.schemas import CITY, FLIGHT
 from kerbflow.sources.changes import delete, insert
 from kerbflow.sources.inputs import read_table
 from kerbflow.sources.warehouse import UnfinishedChange, Warehouse
-from tests.support import Stopped, data_files, frame, rows_of, at
+from tests.support import Stopped, at, data_files, frame, rows_of
 
 FLIGHTS = [
     (1, "XX 1", "ORIG", at("28 08:00"), "AAAA", "Aldo"),
@@ -73,7 +73,12 @@ def test_a_stop_while_overwriting_is_completed_by_the_next_job(spark, filled, st
     with pytest.raises(UnfinishedChange):
         reopened.read(FLIGHT)
     assert reopened.once("rename", lambda: pytest.fail("the step ran twice")) == {"rows": 2}
-    assert rows_of(reopened.read(FLIGHT).select("flight_id", "city_name")) == [(1, "Aldo"), (2, "New"), (5, "New"), (9, "Aldo")]
+    assert rows_of(reopened.read(FLIGHT).select("flight_id", "city_name")) == [
+        (1, "Aldo"),
+        (2, "New"),
+        (5, "New"),
+        (9, "Aldo"),
+    ]
 
 
 def test_delete_empties_whole_days_and_the_rows_without_a_day(spark, filled):
