@@ -30,7 +30,7 @@ def current_airports(audited: DataFrame, city: DataFrame) -> DataFrame:
 
 def replace_airports(warehouse: Warehouse, responses: DataFrame, city: DataFrame) -> Receipt:
     """Replace the rows of the airports table, and quarantine failed searches and unusable codes."""
-    warehouse.recover()
+    warehouse.recover(AIRPORTS)
     audited, found = measure(
         audited_airports(responses, city), rejected=F.count("reason"), dates=reject_dates(AIRPORTS)
     )

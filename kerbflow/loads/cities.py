@@ -24,7 +24,7 @@ def landed_facts(spark: SparkSession, data_dir: str, strip_footnotes: bool = Fal
 
 def add_cities(warehouse: Warehouse, facts: DataFrame) -> Receipt:
     """Append a city for each name of `facts` that is not stored yet, and quarantine those that do not fit."""
-    warehouse.recover()
+    warehouse.recover(CITY)
     columns = ["city_name", *CITY.value_columns]
     unseen = facts.join(warehouse.read(CITY).select("city_name").distinct(), "city_name", "left_anti")
     return _load(warehouse, CITY, unseen, misfit(CITY, columns), lambda accepted: accepted.select(*columns))
@@ -32,7 +32,7 @@ def add_cities(warehouse: Warehouse, facts: DataFrame) -> Receipt:
 
 def add_population(warehouse: Warehouse, facts: DataFrame) -> Receipt:
     """Append each name's figure to every city of that name which has none for that year yet."""
-    warehouse.recover()
+    warehouse.recover(POPULATION)
     city = warehouse.read(CITY).select("city_name", "city_id")
     recorded = warehouse.read(POPULATION).select(*POPULATION.natural_key).distinct()
     names = city.select("city_name", F.lit(True).alias("known_city")).distinct()

@@ -1,6 +1,6 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Each pass ends in a reliable checkpoint that also measures whether anything changed. No neighbour list is ever
+Each pass is saved to the shared folder, which also shows whether anything changed. No neighbour list is ever
 collected, so a hub is a hot join key, which Spark splits, and not a huge row. There is no cap on passes: every
 loop runs until its result is final.
 """
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.groups import with_group_values
-from kerbflow.operators.joins import skew_join
-from kerbflow.runtime import materialize, measure
+from kerbflow.operators.joins import broadcast_if_few, skew_join
+from kerbflow.runtime import materialize, measure, observe, tabulate
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")
     )
-    links, progress = measure(links.distinct(), moved=F.count("*"))
-    while progress["moved"]:
+    links, moved = tabulate(links.distinct()), True
+    while moved:
         lowest = links.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("lowest"))
         lifted = skew_join(links, lowest, ["lower"], "left").select(
             "node", F.coalesce("lowest", "lower").alias("lower"), F.col("lowest").isNotNull().alias("moved")
@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | handed_over).alias("moved"),
         )
         distinct = gathered.groupBy("node", "lower").agg(F.max("moved").alias("moved"))
-        links, progress = measure(distinct, moved=F.count_if("moved"))
+        observed, progress = observe(distinct, moved=F.count_if("moved"))
+        links, moved = tabulate(observed), progress.get["moved"]
     return links.select("node", F.col("lower").alias("component"))
 
 
@@ -53,7 +54,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     best, progress = measure(start, improved=F.count("*"))
     while progress["improved"]:
         offers = (
-            best.where("improved")
+            broadcast_if_few(best.where("improved"), progress["improved"])
             .join(edges, F.col("node") == F.col("source"))
             .select(
                 F.col("target").alias("node"),
@@ -92,9 +93,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     size = progress["size"]
     while size:
         jumps = 1 - progress["travelling"] / size
-        arriving = scores.join(steps, F.col("node") == F.col("source")).select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score")
-        )
+        departing = broadcast_if_few(scores, size).join(steps, F.col("node") == F.col("source"))
+        arriving = departing.select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
         staying = scores.select("node", "departs", F.col("score").alias("before"), F.lit(jumps).alias("score"))
         stepped = (
             staying.unionByName(arriving, allowMissingColumns=True)

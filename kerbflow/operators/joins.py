@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
+BROADCAST_ROWS = 500_000
 SALTS = 128
 
 
@@ -32,6 +33,11 @@ def skew_join(
     return join_on(rows, other, keys, redundant & condition, how)
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their measured `count` allows; more of them are shuffled as usual."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Inner join for stateful streams, which run without adaptive execution.
 

@@ -20,7 +20,7 @@ from kerbflow.models.arrivals import apply_arrival_model, arrival_history, fit_a
 from kerbflow.operators.groups import with_group_values
 from kerbflow.operators.numbering import running_totals
 from kerbflow.operators.spatial import grid_cell
-from kerbflow.runtime import materialize
+from kerbflow.runtime import materialize, tabulate
 from kerbflow.schemas import CITY, POPULATION, WEATHER
 from kerbflow.sources.inputs import read_tables
 
@@ -66,7 +66,7 @@ def expected_demand(
     A city that was stored several times is one place with one fleet, under its lowest id.
     """
     namesakes = with_group_values(city, ["city_name"], place=F.min(F.when(has_valid_position(), F.col("city_id"))))
-    places = materialize(namesakes.where(F.col("place").isNotNull()))
+    places = tabulate(namesakes.where(F.col("place").isNotNull()))
 
     def by_place(rows: DataFrame) -> DataFrame:
         return (

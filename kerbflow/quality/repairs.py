@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.constraints import ConstraintViolation
 from kerbflow.operators.groups import union_all, with_group_values
-from kerbflow.runtime import concurrently, materialize, measure
+from kerbflow.runtime import concurrently, tabulate
 from kerbflow.schemas import AIRPORTS, CITY, CITY_REMOVALS, FLIGHT, POPULATION, STORED_TABLES, WEATHER, Table
 from kerbflow.sources.changes import add_missing, delete, locate
 from kerbflow.sources.inputs import read_table
@@ -28,9 +28,9 @@ REMOVED_FLIGHTS = Table("removed_flights", {**FLIGHT.columns, "kept_flight_id":
 
 def delete_cities(warehouse: Warehouse, city_ids: DataFrame) -> Receipt:
     """Delete cities with their population, weather, airports and those airports' flights. Returns row counts."""
-    warehouse.recover()
-    cities = materialize(warehouse.read(CITY).select("city_id").join(city_ids.select("city_id").distinct(), "city_id"))
-    codes = materialize(warehouse.read(AIRPORTS).join(cities, "city_id").select("arrival_icao"))
+    warehouse.recover(*STORED_TABLES)
+    cities = tabulate(warehouse.read(CITY).select("city_id").join(city_ids.select("city_id").distinct(), "city_id"))
+    codes = tabulate(warehouse.read(AIRPORTS).join(cities, "city_id").select("arrival_icao"))
     keys = {FLIGHT: codes, WEATHER: cities, POPULATION: cities, AIRPORTS: cities, CITY: cities}
     deleted = {}
     for generation in ((FLIGHT, WEATHER, POPULATION), (AIRPORTS,), (CITY,)):
@@ -60,9 +60,9 @@ def merge_cities(warehouse: Warehouse) -> Receipt:
 
     Where rows of a city then share a natural key, the highest id stays. Returns the rows changed per table.
     """
-    warehouse.recover()
+    warehouse.recover(CITY, *CITY_DEPENDANTS)
     namesakes = with_group_values(warehouse.read(CITY), ["city_name"], surviving_id=F.min("city_id"))
-    survivors = materialize(namesakes.select("city_id", "surviving_id"))
+    survivors = tabulate(namesakes.select("city_id", "surviving_id"))
     merged = survivors.where(F.col("city_id") != F.col("surviving_id"))
     _, *counts = concurrently(
         warehouse.spark,
@@ -100,16 +100,13 @@ def remove_unnumbered_copies(warehouse: Warehouse) -> int:
 
     The others are first written to `removed_flights`, each with the id of the row that stands for it.
     """
-    warehouse.recover()
+    warehouse.recover(FLIGHT)
     same_flight = F.struct("departure_icao", "arrival_time", "arrival_icao")
     unnumbered = warehouse.read(FLIGHT).where(F.col("flight_num").isNull()).withColumn("flight", same_flight)
     grouped = with_group_values(unnumbered, ["flight"], kept_flight_id=F.min("flight_id"))
     copies = grouped.where(F.col("flight_id") != F.col("kept_flight_id"))
-    copies, found = measure(copies.select(*REMOVED_FLIGHTS.columns), copies=F.count("*"))
-    if found["copies"]:
-        add_missing(warehouse, REMOVED_FLIGHTS, copies)
-        delete(warehouse, FLIGHT, copies.select("flight_id"))
-    return found["copies"]
+    add_missing(warehouse, REMOVED_FLIGHTS, copies.select(*REMOVED_FLIGHTS.columns))
+    return delete(warehouse, FLIGHT, warehouse.read(REMOVED_FLIGHTS).select("flight_id"))
 
 
 def dedupe_unnumbered_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,7 +132,7 @@ def _move_dependants(warehouse: Warehouse, table: Table, survivors: DataFrame) -
         .groupBy(*key)
         .agg(F.count("*").alias("rows"), F.max(table.primary_key).alias("winner"))
     )
-    contested = materialize(holders.where(F.col("rows") > 1).drop("rows"))
+    contested = tabulate(holders.where(F.col("rows") > 1).drop("rows"))
     loses = (F.col(table.primary_key) != F.col("winner")).eqNullSafe(True)
 
     count, partitions = locate(table, placed().join(contested, key, "left").where(moves | loses))

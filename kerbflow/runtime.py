@@ -40,6 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tabulate(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as a Parquet table, so that Spark plans with its true size.
+
+    A checkpoint inherits the estimate of its plan, which for a join is the product of both sides. A fact table
+    would then be shuffled to meet a handful of keys, and in a loop of self-joins the number itself explodes.
+    """
+    path = new_workspace(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and take small aggregates of them in the same pass."""
     observed, observation = observe(rows, **metrics)

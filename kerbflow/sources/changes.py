@@ -10,23 +10,20 @@ from pyspark.sql import functions as F
 from kerbflow.operators.constraints import any_null
 from kerbflow.operators.numbering import consecutive_ids, interleaved_ids
 from kerbflow.operators.upsert import OUTCOMES, upsert
-from kerbflow.runtime import measure
 from kerbflow.schemas import SOURCE, Table
 from kerbflow.sources.warehouse import Receipt, Warehouse, partitions_of
 
 
 def insert(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
     """Append rows under the next free ids, in the order of their natural key. Returns how many there were."""
-    rows, size = measure(rows, rows_added=F.count("*"))
-    if size["rows_added"]:
-        after = warehouse.last_id(table)
-        numbered = consecutive_ids(rows, table.primary_key, table.natural_key, after)
-        warehouse.append(table, numbered, last_id=after + size["rows_added"])
-    return size["rows_added"]
+    return warehouse.append(
+        table, consecutive_ids(rows, table.primary_key, table.natural_key, warehouse.last_id(table))
+    )
 
 
 def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
     """Append the rows whose natural key is not there yet, null being equal to null. Safe to repeat."""
+    warehouse.recover(table)
     if warehouse.has(table):
         key = F.struct(*table.natural_key)
         present = warehouse.read(table, partitions).select(key.alias("_present"))

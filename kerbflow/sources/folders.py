@@ -56,6 +56,15 @@ class Folder:
         options[0] = rename.OVERWRITE
         self._context.rename(draft, target, options)
 
+    def move_into(self, source: str, target: str) -> None:
+        """Merge the tree `source` into `target`. Nothing there is replaced, and a second call moves what is left."""
+        if not self.exists(target):
+            if not self._files.rename(self._resolve(source), self._resolve(target)):
+                raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
+        elif self._files.getFileStatus(self._resolve(target)).isDirectory():
+            for child in self.children(source):
+                self.move_into(f"{source}/{child}", f"{target}/{child}")
+
     def _resolve(self, name: str):
         return self._to_path(self.path(name))
 

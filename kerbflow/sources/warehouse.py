@@ -1,13 +1,14 @@
 """The folder of Parquet tables that the loads maintain.
 
     <root>/<table>.parquet/                 plain Parquet, so the root also serves as an input folder
-    <root>/_journal/tables/<table>.json     the highest id given out, and any replacement under way
+    <root>/_journal/tables/<table>.json     the highest id given out, and any change under way
     <root>/_journal/steps/<step>.json       the receipt of each finished step
-    <root>/_staging/<random>/               the new rows of a replacement under way
+    <root>/_staging/<random>/               the new rows of a change under way
 
-Parquet cannot be overwritten atomically. A replacement therefore writes its rows to staging, notes that in the
-journal, and only then overwrites the table from staging. After a stop at any point the table is either
-untouched or can be completed from staging, which `recover` does. One writer may work on a table at a time.
+Parquet cannot be changed atomically. A change therefore writes its rows to staging, notes that in the journal, and
+only then carries them over: an append by moving the files, a replacement by overwriting from them. After a stop at
+any point the table is either untouched or can be completed from staging, which `recover` does. One writer may work
+on a table at a time.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.runtime import concurrently, new_workspace, observe
-from kerbflow.schemas import Table, to_ddl
+from kerbflow.schemas import SOURCE, Table, to_ddl
 from kerbflow.sources.folders import Folder, StagingFolder
 from kerbflow.sources.inputs import read_table
 
@@ -50,18 +51,18 @@ class Warehouse:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, tables: Sequence[Table], root: str | None = None) -> Warehouse:
-        """A warehouse in which `tables` start as those of the input folder, unless it already has them.
+        """A warehouse for writing `tables`, which start as those of the input folder unless it already has them.
 
         Without a `root` it lies in a new folder of the shared scratch space.
         """
         warehouse = cls(spark, root or new_workspace(spark, "warehouse"))
-        warehouse.recover()
-        missing = [table for table in tables if not warehouse.has(table)]
-        concurrently(spark, (partial(warehouse.create, table, read_table(spark, data_dir, table)) for table in missing))
+        warehouse.recover(*tables)
+        missing = {table: read_table(spark, data_dir, table) for table in tables if not warehouse.has(table)}
+        concurrently(spark, (partial(warehouse.create, table, rows) for table, rows in missing.items()))
         return warehouse
 
     def has(self, table: Table) -> bool:
-        return self.folder.exists(table.folder) and not self._state(table.name).get("filling")
+        return self.folder.exists(table.folder)
 
     def partitions(self, table: Table) -> list[str]:
         prefix = f"{table.layout.name}="
@@ -73,34 +74,25 @@ class Warehouse:
 
     def read_stored(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Like `read`, with the source and partition columns. Rows that are written back start from here."""
-        state = self._state(table.name)
-        if state.get("pending") or state.get("filling"):
+        if "pending" in self._state(table):
             raise UnfinishedChange(f"{table.name} is incomplete until the job that writes it has finished")
-        folders = [table.folder] if partitions is None else [self._partition(table, value) for value in partitions]
+        folders = [table.folder] if partitions is None else [_partition_folder(table, value) for value in partitions]
         paths = [self.folder.path(name) for name in folders if self.folder.exists(name)]
         columns = _columns_on_disk(table)
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
-        return (
-            self.spark.read.schema(to_ddl(columns))
-            .option("basePath", self.folder.path(table.folder))
-            .parquet(*paths)
-        )
+        reader = self.spark.read.schema(to_ddl(columns)).option("basePath", self.folder.path(table.folder))
+        return reader.parquet(*paths)
 
     def create(self, table: Table, rows: DataFrame) -> None:
-        """Write a table that does not exist yet. Only an interrupted `create` may be written over."""
+        """Write a table that does not exist yet."""
         if self.has(table):
             raise FileExistsError(self.folder.path(table.folder))
-        self._save_state(table.name, {"filling": True})
-        observed, observation = observe(_arrange(table, rows), last_id=_highest_id(table))
-        _writer(observed, _layout_name(table), "static").parquet(self.folder.path(table.folder))
-        self._save_state(table.name, {"last_id": observation.get["last_id"]})
+        self.append(table, rows)
 
-    def append(self, table: Table, rows: DataFrame, last_id: int | None = None) -> None:
-        """Add files without touching others. Without `last_id`, the next id is found by a scan when needed."""
-        if table.generated_ids:
-            self._save_state(table.name, {**self._state(table.name), "last_id": last_id})
-        _writer(_arrange(table, rows), _layout_name(table), None).parquet(self.folder.path(table.folder))
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add all of `rows` or none, without touching other files. Returns how many there were."""
+        return self._change(table, rows, "append", counts={"rows": F.count("*")})["rows"]
 
     def replace(
         self,
@@ -116,127 +108,125 @@ class Warehouse:
         Returns `notes` and the aggregates `counts` over `rows`. A `step` is recorded as finished with that
         receipt if and only if the replacement takes effect, whenever the job is stopped.
         """
-        self._complete(table.name)
-        last_id = self.last_id(table) if table.generated_ids else None
-        metrics = {**(counts or {}), "_last_id": _highest_id(table)}
-        if partitions is not None:
-            metrics["_filled"] = partitions_of(table)
-        observed, observation = observe(_balance(table, rows), **metrics)
-        staging = StagingFolder(self.folder)
-        try:
-            _as_stored(table, observed).write.parquet(self.folder.path(staging.name))
-        except Exception:
-            staging.discard()
-            raise
-        measured = observation.get
-        receipt = {**(notes or {}), **{name: measured[name] for name in counts or {}}}
-        unfilled = (self._partition(table, value) for value in partitions or () if value not in measured["_filled"])
-        pending = {
-            "staging": staging.name,
-            "target": table.folder,
-            "schema": to_ddl(_columns_on_disk(table)),
-            "layout": _layout_name(table),
-            "overwrite": "static" if partitions is None else "dynamic",
-            "emptied": [name for name in unfilled if self.folder.exists(name)],
-            "step": step,
-            "receipt": receipt,
-        }
-        ids = [value for value in (last_id, measured["_last_id"]) if value is not None]
-        self._save_state(table.name, {"last_id": max(ids, default=None), "pending": pending})
-        self._complete(table.name)
-        staging.discard()
-        return receipt
-
-    def recover(self) -> None:
-        """Complete the replacements that a stopped job left under way. Every writing job starts with this."""
-        for note in self.folder.children("_journal/tables"):
-            if staging := self._complete(note.removesuffix(".json")):
-                log.warning("completed an interrupted write; %s is no longer needed", self.folder.path(staging))
+        mode = "static" if partitions is None else "dynamic"
+        return self._change(table, rows, mode, partitions or (), counts, step, notes)
+
+    def recover(self, *tables: Table) -> None:
+        """Complete the changes that a stopped job left under way. Every job starts with this for what it writes."""
+        for table in tables:
+            state = self._state(table)
+            if "pending" in state:
+                self._complete(table, state)
+                leftover = self.folder.path(state["pending"]["staging"])
+                log.warning("completed an interrupted change of %s; %s is no longer needed", table.name, leftover)
 
     def last_id(self, table: Table) -> int:
-        """The highest id ever given out, so that the id of a deleted row is not used again."""
-        noted = self._state(table.name).get("last_id")
-        return noted if noted is not None else self.read(table).agg(F.max(table.primary_key)).first()[0] or 0
+        """The highest id ever stored, so that the id of a deleted row is not used again."""
+        noted = self._state(table).get("last_id")
+        if noted is None and self.has(table):
+            noted = self.read(table).agg(F.max(table.primary_key)).first()[0]
+        return noted or 0
 
     def receipt(self, step: str) -> Receipt | None:
         return self.folder.read_note(f"_journal/steps/{step}.json")
 
     def record(self, step: str, receipt: Receipt) -> None:
         self.folder.write_note(f"_journal/steps/{step}.json", receipt)
+        log.info("%s: %s", step, receipt)
 
     def once(self, step: str, action: Callable[[], Receipt]) -> Receipt:
         """Run `action` unless `step` has finished before, and return the step's receipt either way.
 
         An action that is not safe to repeat must pass `step` on to the `replace` that it ends with.
         """
-        self.recover()
         receipt = self.receipt(step)
         if receipt is None:
             receipt = action()
-            self.record(step, receipt)
-            log.info("%s: %s", step, receipt)
+            if self.receipt(step) is None:
+                self.record(step, receipt)
         return receipt
 
-    def _complete(self, name: str) -> str | None:
-        """Overwrite a table from its pending staging folder, if there is one, and return that folder."""
-        state = self._state(name)
-        pending = state.pop("pending", None)
-        if pending is None:
-            return None
-        self._overwrite(pending)
+    def _change(
+        self,
+        table: Table,
+        rows: DataFrame,
+        mode: str,
+        partitions: Collection[str] = (),
+        counts: Mapping[str, Column] | None = None,
+        step: str | None = None,
+        notes: Receipt | None = None,
+    ) -> Receipt:
+        """Stage `rows`, journal the change and carry it out. `mode` is 'append' or a partition overwrite mode."""
+        self.recover(table)
+        new_ids = F.max(table.primary_key if table.generated_ids else F.lit(0))
+        filled = partitions_of(table) if partitions else F.array()
+        observed, observation = observe(_arranged(table, rows), **(counts or {}), _last_id=new_ids, _filled=filled)
+        staging = StagingFolder(self.folder)
+        try:
+            folders = _layout_name(table) if mode == "append" else None
+            observed.select(*_columns_on_disk(table)).write.parquet(self.folder.path(staging.name), partitionBy=folders)
+        except Exception:
+            staging.discard()
+            raise
+
+        measured = observation.get
+        receipt = {**(notes or {}), **{name: measured[name] for name in counts or {}}}
+        emptied = sorted(set(partitions) - set(measured["_filled"]))
+        state = {
+            "last_id": max(self.last_id(table), measured["_last_id"] or 0) if table.generated_ids else None,
+            "pending": {"staging": staging.name, "mode": mode, "emptied": emptied, "step": step, "receipt": receipt},
+        }
+        adds_nothing = mode == "append" and not receipt["rows"] and self.has(table)
+        if not adds_nothing:
+            self._save_state(table, state)
+            self._complete(table, state)
+        staging.discard()
+        return receipt
+
+    def _complete(self, table: Table, state: dict[str, Any]) -> None:
+        """Carry out a journalled change. Every part of this may be repeated."""
+        pending = state["pending"]
+        if pending["mode"] == "append":
+            self.folder.move_into(pending["staging"], table.folder)
+        else:
+            self._overwrite(table, pending)
         if pending["step"]:
             self.record(pending["step"], pending["receipt"])
-        self._save_state(name, state)
-        return pending["staging"]
+        self._save_state(table, {"last_id": state["last_id"]})
 
-    def _overwrite(self, pending: dict[str, Any]) -> None:
-        staged = self.spark.read.schema(pending["schema"]).parquet(self.folder.path(pending["staging"]))
-        _writer(staged, pending["layout"], pending["overwrite"]).parquet(self.folder.path(pending["target"]))
+    def _overwrite(self, table: Table, pending: dict[str, Any]) -> None:
+        staged = self.spark.read.schema(to_ddl(_columns_on_disk(table))).parquet(self.folder.path(pending["staging"]))
+        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", pending["mode"])
+        writer.parquet(self.folder.path(table.folder), partitionBy=_layout_name(table))
         # A dynamic overwrite skips partitions that get no rows.
-        for emptied in pending["emptied"]:
-            _writer(staged.drop(pending["layout"]).limit(0), None, "static").parquet(self.folder.path(emptied))
-
-    def _state(self, name: str) -> dict[str, Any]:
-        return self.folder.read_note(f"_journal/tables/{name}.json") or {}
+        for emptied in (_partition_folder(table, value) for value in pending["emptied"]):
+            if self.folder.exists(emptied):
+                staged.drop(table.layout.name).limit(0).write.mode("overwrite").parquet(self.folder.path(emptied))
 
-    def _save_state(self, name: str, state: dict[str, Any]) -> None:
-        self.folder.write_note(f"_journal/tables/{name}.json", state)
+    def _state(self, table: Table) -> dict[str, Any]:
+        return self.folder.read_note(f"_journal/tables/{table.name}.json") or {}
 
-    @staticmethod
-    def _partition(table: Table, value: str) -> str:
-        return f"{table.folder}/{table.layout.name}={value}"
+    def _save_state(self, table: Table, state: dict[str, Any]) -> None:
+        self.folder.write_note(f"_journal/tables/{table.name}.json", state)
 
 
 def _layout_name(table: Table) -> str | None:
     return table.layout.name if table.layout else None
 
 
-def _columns_on_disk(table: Table) -> dict[str, str]:
-    return {**table.stored_columns, **({table.layout.name: table.layout.data_type} if table.layout else {})}
+def _partition_folder(table: Table, value: str) -> str:
+    return f"{table.folder}/{table.layout.name}={value}"
 
 
-def _highest_id(table: Table) -> Column:
-    return F.max(table.primary_key if table.generated_ids else F.lit(None).cast("bigint"))
+def _columns_on_disk(table: Table) -> dict[str, str]:
+    return {**table.stored_columns, **({table.layout.name: table.layout.data_type} if table.layout else {})}
 
 
-def _balance(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each partition's rows into few, evenly sized tasks; Spark splits a partition that is too large."""
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in their stored types, each partition gathered into few tasks. Spark splits one that is too large."""
+    if table.tracks_source and SOURCE not in rows.columns:
+        rows = rows.withColumn(SOURCE, F.lit(None))
+    typed = rows.withColumns({name: F.col(name).cast(kind) for name, kind in table.stored_columns.items()})
     if table.layout is None:
-        return rows.hint("rebalance")
-    return rows.withColumn(table.layout.name, table.layout.value()).hint("rebalance", table.layout.name)
-
-
-def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
-    """Exactly the columns on disk. Only the undeclared ones may be missing from `rows`."""
-    columns = _columns_on_disk(table)
-    unset = {name: F.lit(None) for name in columns if name not in table.columns and name not in rows.columns}
-    return rows.withColumns(unset).select(*(F.col(name).cast(kind) for name, kind in columns.items()))
-
-
-def _arrange(table: Table, rows: DataFrame) -> DataFrame:
-    return _as_stored(table, _balance(table, rows))
-
-
-def _writer(rows: DataFrame, layout: str | None, overwrite: str | None) -> DataFrameWriter:
-    writer = rows.write.partitionBy(layout) if layout else rows.write
-    return writer.mode("overwrite").option("partitionOverwriteMode", overwrite) if overwrite else writer.mode("append")
+        return typed.hint("rebalance")
+    return typed.withColumn(table.layout.name, table.layout.value()).hint("rebalance", table.layout.name)

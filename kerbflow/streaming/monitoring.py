@@ -80,7 +80,7 @@ def follow_failure_bursts(streams: Streams) -> StreamingQuery:
                 step, lambda: _extend_bursts(streams.warehouse, pieces, str(seen["first_day"]), step)
             )
 
-    return streams.start(FAILURE_BURSTS.name, failures, fold_in)
+    return streams.start(FAILURE_BURSTS, failures, fold_in)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

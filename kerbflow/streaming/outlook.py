@@ -73,10 +73,11 @@ def follow_arrival_weather(streams: Streams) -> StreamingQuery:
     A stream-to-stream join cannot revise a row that it has emitted. So both streams feed one sink, which stores
     the forecasts and then matches the days that either stream has touched afresh.
     """
+    streams.warehouse.recover(NEWEST_FORECASTS)
     flights = _city_flights(streams)
     blocks = forecast_blocks(streams.read(FORECAST_RESPONSES)).select(*_FORECAST, F.struct(*RECENCY).alias(SOURCE))
     news = flights.unionByName(blocks, allowMissingColumns=True)
-    return streams.start(ARRIVAL_BOARD.name, news, lambda batch, _: _update_board(streams.warehouse, batch))
+    return streams.start(ARRIVAL_BOARD, news, lambda batch, _: _update_board(streams.warehouse, batch))
 
 
 def follow_arrival_windows(streams: Streams) -> StreamingQuery:

@@ -57,14 +57,14 @@ class Streams:
         return reader.parquet(f"{self.landing_dir}/{table.folder}")
 
     def start(
-        self, name: str, rows: DataFrame, sink: Callable[[DataFrame, int], object], mode: str = "append"
+        self, table: Table, rows: DataFrame, sink: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each batch to `sink`, which must tolerate getting the last batch again after a stop."""
-        self.warehouse.recover()
+        """Hand each batch to `sink`, which writes `table` and may get the last batch again after a stop."""
+        self.warehouse.recover(table)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(sink)
         with _unless_set(self.warehouse.spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", self.warehouse.folder.path(f"_checkpoints/{name}")).start()
+            return writer.option("checkpointLocation", self.warehouse.folder.path(f"_checkpoints/{table.name}")).start()
 
     def keep(self, table: Table, aggregate: DataFrame) -> StreamingQuery:
         """Mirror a streaming aggregate in `table`, by upserting just the groups that each batch changes."""
@@ -73,7 +73,7 @@ class Streams:
             changes, seen = measure(batch, size=F.count("*"), partitions=partitions_of(table))
             merge(self.warehouse, table, changes, seen["partitions"], seen["size"])
 
-        return self.start(table.name, aggregate, upsert_changes, "update")
+        return self.start(table, aggregate, upsert_changes, "update")
 
 
 def replay(

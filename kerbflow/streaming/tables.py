@@ -48,7 +48,7 @@ def follow_forecasts(streams: Streams) -> StreamingQuery:
     def merge_batch(batch: DataFrame, _: int) -> None:
         merge_forecasts(streams.warehouse, batch, streams.stored(CITY))
 
-    return streams.start(WEATHER.name, streams.read(FORECAST_RESPONSES), merge_batch)
+    return streams.start(WEATHER, streams.read(FORECAST_RESPONSES), merge_batch)
 
 
 def follow_arrivals(streams: Streams) -> StreamingQuery:
@@ -57,7 +57,7 @@ def follow_arrivals(streams: Streams) -> StreamingQuery:
     def merge_batch(batch: DataFrame, _: int) -> None:
         merge_arrivals(streams.warehouse, batch, streams.stored(AIRPORTS), streams.stored(CITY), numbered_only=True)
 
-    return streams.start(FLIGHT.name, streams.read(ARRIVAL_RESPONSES), merge_batch)
+    return streams.start(FLIGHT, streams.read(ARRIVAL_RESPONSES), merge_batch)
 
 
 def follow_pages(streams: Streams) -> StreamingQuery:

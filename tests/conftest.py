@@ -62,13 +62,13 @@ def stop_while_writing(monkeypatch):
     def arrange(table):
         overwrite = Warehouse._overwrite
 
-        def stopping(self, pending):
-            if pending["target"] != table.folder:
-                return overwrite(self, pending)
+        def stopping(self, written, pending):
+            if written is not table:
+                return overwrite(self, written, pending)
             monkeypatch.setattr(Warehouse, "_overwrite", overwrite)
             staged = self.spark.read.parquet(self.folder.path(pending["staging"]))
             damage = staged.limit(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            damage.parquet(self.folder.path(table.folder), partitionBy=pending["layout"])
+            damage.parquet(self.folder.path(table.folder), partitionBy=table.layout and table.layout.name)
             raise Stopped
 
         monkeypatch.setattr(Warehouse, "_overwrite", stopping)

@@ -43,6 +43,11 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), expected)
 
 
+def test_a_chain_of_fifty_thousand_links_is_one_component(spark):
+    chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
+    assert rows_of(connected_components(chain).groupBy("component").count()) == [(0, 50_000)]
+
+
 def test_fewest_legs_and_shortest_distance_may_take_different_paths(spark):
     lengths = {
         ("a", "d"): 10.0,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.schemas import CITY, FLIGHT
 from kerbflow.sources.changes import delete, insert
+from kerbflow.sources.folders import Folder
 from kerbflow.sources.inputs import read_table
 from kerbflow.sources.warehouse import UnfinishedChange, Warehouse
 from tests.support import Stopped, at, data_files, frame, rows_of
@@ -72,6 +73,7 @@ def test_a_stop_while_overwriting_is_completed_by_the_next_job(spark, filled, st
     reopened = Warehouse(spark, filled.folder.root)
     with pytest.raises(UnfinishedChange):
         reopened.read(FLIGHT)
+    reopened.recover(FLIGHT)
     assert reopened.once("rename", lambda: pytest.fail("the step ran twice")) == {"rows": 2}
     assert rows_of(reopened.read(FLIGHT).select("flight_id", "city_name")) == [
         (1, "Aldo"),
@@ -81,6 +83,31 @@ def test_a_stop_while_overwriting_is_completed_by_the_next_job(spark, filled, st
     ]
 
 
+def test_a_stop_while_appending_neither_loses_nor_doubles_rows(spark, filled, monkeypatch):
+    more = [(flight_id + 10, *rest) for flight_id, *rest in FLIGHTS]
+    move_into = Folder.move_into
+
+    def stop_at_the_second_day(self, source, target):
+        if target.endswith("2025-03-30"):
+            raise Stopped
+        move_into(self, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move_into", stop_at_the_second_day)
+        filled.append(FLIGHT, frame(spark, FLIGHT, more))
+    filled.recover(FLIGHT)
+    assert rows_of(filled.read(FLIGHT)) == FLIGHTS + more
+
+
+def test_a_job_leaves_the_unfinished_change_of_another_table_to_its_writer(spark, filled, stop_while_writing):
+    stop_while_writing(FLIGHT)
+    with pytest.raises(Stopped):
+        filled.replace(FLIGHT, filled.read(FLIGHT))
+    filled.create(CITY, frame(spark, CITY, [(1, "Aldo", None, None, None)]))
+    with pytest.raises(UnfinishedChange):
+        filled.read(FLIGHT)
+
+
 def test_delete_empties_whole_days_and_the_rows_without_a_day(spark, filled):
     keys = frame(spark, "arrival_icao string", [("AAAA",)])
     assert delete(filled, FLIGHT, keys) == 3
