@@ -116,13 +116,10 @@ def aircraft_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows with one known origin and time are one aircraft. Without a known origin, each number counts by itself.
     """
-    timed = read_table(spark, data_dir, FLIGHT).where(
-        F.col("arrival_icao").isNotNull() & F.col("arrival_time").isNotNull()
-    )
+    timed = read_table(spark, data_dir, FLIGHT).dropna(subset=["arrival_icao", "arrival_time"])
     origin = F.when(is_airport_code("departure_icao"), F.col("departure_icao"))
-    aircraft = timed.groupBy(
-        "arrival_icao", "arrival_time", origin, F.when(origin.isNull(), F.col("flight_num"))
-    ).count()
+    number = F.when(origin.isNull(), F.col("flight_num"))
+    aircraft = timed.groupBy("arrival_icao", "arrival_time", origin, number).count()
     return aircraft.groupBy("arrival_icao", F.col("arrival_time").cast("date").alias("arrival_date")).agg(
         F.sum("count").alias("flight_rows"),
         F.count("*").alias("aircraft"),

@@ -15,7 +15,7 @@ from kerbflow.schemas import RECENCY, WEATHER
 from kerbflow.sources.inputs import read_table
 
 # A city's history is sorted in pieces of this length.
-SLICE = 7 * DAY
+SLICE = 2 * DAY
 
 
 def with_final_forecast(blocks: DataFrame, *values: str) -> DataFrame:

@@ -17,7 +17,8 @@ from kerbflow.analytics.flight_weather import publish_view
 from kerbflow.extract.responses import FEEDS, responses_of
 from kerbflow.jobs import JOBS, TOPICS, Job
 from kerbflow.loads.daily import STAGES, run_stages
-from kerbflow.schemas import AIRPORTS, FLIGHT, INPUT_TABLES, STORED_TABLES, WEATHER
+from kerbflow.quality.repairs import delete_cities, merge_cities, remove_unnumbered_copies
+from kerbflow.schemas import AIRPORTS, CITY_REMOVALS, FLIGHT, INPUT_TABLES, STORED_TABLES, WEATHER
 from kerbflow.session import build_session
 from kerbflow.sources.folders import Folder
 from kerbflow.sources.inputs import read_table, read_tables
@@ -100,7 +101,19 @@ def _sql(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _daily(spark: SparkSession, given: argparse.Namespace) -> None:
-    print(json.dumps(run_stages(spark, given.data, given.warehouse, given.run_id, given.stop_after), indent=2))
+    receipts = run_stages(spark, given.data, given.warehouse, given.run_id, given.stop_after, given.since)
+    print(json.dumps(receipts, indent=2))
+
+
+def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
+    warehouse, changed = Warehouse(spark, given.data), {}
+    if given.delete_cities:
+        changed["deleted"] = delete_cities(warehouse, read_table(spark, given.delete_cities, CITY_REMOVALS))
+    if given.merge_cities:
+        changed["merged"] = merge_cities(warehouse)
+    if given.dedupe_flights:
+        changed["copies_removed"] = remove_unnumbered_copies(warehouse)
+    print(json.dumps(changed, indent=2))
 
 
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -157,6 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--warehouse", required=True)
     daily.add_argument("--run-id", required=True, help="names the run, usually by its date")
     daily.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    daily.add_argument("--since", type=date.fromisoformat, help="skip what was fetched before this date")
+
+    repair = command("repair", _repair, "delete or repair rows in place", "the warehouse")
+    repair.add_argument("--delete-cities", metavar="FOLDER", help="an input folder with the table city_removals")
+    repair.add_argument("--merge-cities", action="store_true", help="keep one id per city name")
+    repair.add_argument("--dedupe-flights", action="store_true", help="remove copies of flights without a number")
 
     stream = command("stream", _stream, "keep a table current as fetches land", "the folder of landed fetches")
     stream.add_argument("name", choices=STREAMS)

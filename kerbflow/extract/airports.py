@@ -35,7 +35,7 @@ def audited_airports(responses: DataFrame, city: DataFrame) -> DataFrame:
         misfit(AIRPORTS, ["arrival_icao"]),
         F.when(~F.col("known_city"), "unknown_city"),
     )
-    listed = with_city_check(_with_code(audited_items(responses, AIRPORT_SEARCHES)), city)
+    listed = _with_code(audited_items(with_city_check(responses, city), AIRPORT_SEARCHES))
     columns = ["response_id", "position", "city_id", "fetched_at", "arrival_icao", "readable", "reason", "raw"]
     return with_reason(listed, fault).select(*columns)
 

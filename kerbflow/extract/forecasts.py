@@ -33,7 +33,7 @@ def audited_blocks(responses: DataFrame, city: DataFrame) -> DataFrame:
         misfit(WEATHER, WEATHER.value_columns),
         F.when(~F.col("known_city"), "unknown_city"),
     )
-    blocks = with_city_check(_with_block(audited_items(responses, FORECASTS)), city)
+    blocks = _with_block(audited_items(with_city_check(responses, city), FORECASTS))
     return with_reason(blocks, fault).select(*BLOCK_COLUMNS, "reason", "raw")
 
 

@@ -1,6 +1,6 @@
 """What the three JSON feeds have in common: judging a response and unpacking its list.
 
-Nothing here shuffles, so it serves batches and streams alike. Copies of a response give copies of its items.
+Unpacking does not shuffle, so it serves batches and streams alike. Copies of a response give copies of its items.
 Jobs that keep one row per key absorb those for free; the others read through `distinct_responses`.
 """
 
@@ -123,11 +123,12 @@ def audited_items(responses: DataFrame, feed: Feed) -> DataFrame:
 
     A response without elements, failed or just empty, gives one row with a null position.
     """
-    judged = with_verdict(responses, feed, "variant").withColumn(
-        "body", F.when(F.col("verdict") != "ok", F.col("body"))
+    judged = with_verdict(responses, feed, "variant")
+    evidence = F.when(F.col("verdict") != "ok", F.col("body")).alias("body")
+    outline = [name for name in judged.columns if name not in ("body", "items")]
+    elements = judged.select(*outline, evidence, "items").select(
+        *outline, "body", F.posexplode_outer("items").alias("position", "element")
     )
-    outline = ["response_id", feed.key, "fetched_at", "readable", "verdict", "body"]
-    elements = judged.select(*outline, F.posexplode_outer("items").alias("position", "element"))
     return elements.withColumn("item", F.try_variant_get("element", "$", feed.item_shape))
 
 
@@ -138,9 +139,9 @@ def with_reason(audited: DataFrame, item_fault: Column) -> DataFrame:
     return audited.withColumn("reason", reason).withColumn("raw", raw).drop("verdict", "body", "element", "item")
 
 
-def with_city_check(items: DataFrame, city: DataFrame) -> DataFrame:
+def with_city_check(responses: DataFrame, city: DataFrame) -> DataFrame:
     """Add `known_city`: whether the response was asked for a city that is stored."""
-    marked = skew_join(items, city.select("city_id", F.lit(True).alias("known_city")), ["city_id"], "left")
+    marked = skew_join(responses, city.select("city_id", F.lit(True).alias("known_city")), ["city_id"], "left")
     return marked.withColumn("known_city", F.col("known_city").isNotNull())
 
 

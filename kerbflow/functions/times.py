@@ -58,10 +58,13 @@ def nearest_grid_time(time: Column, width: timedelta) -> Column:
     return slot_start(slot(time + F.lit(width / 2 - TICK), width), width)
 
 
+def from_day(time: Column, day: date | None) -> Column:
+    """Whether `time` falls on or after `day`, written so that Parquet scans can skip by it."""
+    return time >= F.lit(day).cast("timestamp_ntz")
+
+
 def on_day(time: Column, day: date) -> Column:
-    """Whether `time` falls on `day`, written as a range so that Parquet scans can skip by it."""
-    start, end = (F.date_add(F.lit(day), days).cast("timestamp_ntz") for days in (0, 1))
-    return (time >= start) & (time < end)
+    return from_day(time, day) & (time < F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
 
 
 def week_start(time: Column) -> Column:

@@ -17,11 +17,6 @@ from kerbflow.sources.inputs import read_fetches
 from kerbflow.sources.warehouse import Receipt, Warehouse
 
 
-def landed_facts(spark: SparkSession, data_dir: str, strip_footnotes: bool = False) -> DataFrame:
-    """The newest facts per name, parsed once for both loads."""
-    return materialize(latest_facts(read_fetches(spark, data_dir, CITY_PAGES), strip_footnotes))
-
-
 def add_cities(warehouse: Warehouse, facts: DataFrame) -> Receipt:
     """Append a city for each name of `facts` that is not stored yet, and quarantine those that do not fit."""
     warehouse.recover(CITY)
@@ -53,11 +48,13 @@ def load_cities(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return warehouse.read(CITY).withColumn("is_new", F.col("city_id") > last_id)
 
 
-def load_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_population(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strip_footnotes: bool = False
+) -> DataFrame:
     """Load new cities, append each city's newest figure, and return the population table with city names."""
     warehouse = Warehouse.copy_of(spark, data_dir, [CITY, POPULATION], output_dir)
     last_id = warehouse.last_id(POPULATION)
-    facts = landed_facts(spark, data_dir)
+    facts = materialize(latest_facts(read_fetches(spark, data_dir, CITY_PAGES), strip_footnotes))
     add_cities(warehouse, facts)
     add_population(warehouse, facts)
     named = warehouse.read(POPULATION).join(warehouse.read(CITY), "city_id", "left")

@@ -2,33 +2,49 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.extract.responses import AIRPORT_SEARCHES, ARRIVALS, FORECASTS, landed_responses
+from kerbflow.extract.pages import latest_facts
 from kerbflow.loads.airports import replace_airports
-from kerbflow.loads.cities import add_cities, add_population, landed_facts
+from kerbflow.loads.cities import add_cities, add_population
 from kerbflow.loads.flights import merge_arrivals
 from kerbflow.loads.weather import merge_forecasts
 from kerbflow.operators.groups import union_all
-from kerbflow.runtime import new_workspace
-from kerbflow.schemas import AIRPORTS, CITY, STORED_TABLES, Table
-from kerbflow.sources.inputs import read_table
+from kerbflow.runtime import materialize, new_workspace
+from kerbflow.schemas import (
+    AIRPORT_RESPONSES,
+    AIRPORTS,
+    ARRIVAL_RESPONSES,
+    CITY,
+    CITY_PAGES,
+    FORECAST_RESPONSES,
+    STORED_TABLES,
+    Table,
+)
+from kerbflow.sources.inputs import read_fetches, read_table
 from kerbflow.sources.warehouse import Receipt, Warehouse
 
 STAGES = ("cities", "population", "weather", "airports", "flights")
 
 
 def run_stages(
-    spark: SparkSession, data_dir: str, output_dir: str, run_id: str, stop_after: str = STAGES[-1]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    run_id: str,
+    stop_after: str = STAGES[-1],
+    since: date | None = None,
 ) -> dict[str, Receipt]:
     """Load what has landed in `data_dir` into the warehouse at `output_dir`, and return each stage's receipt.
 
-    A table that the warehouse lacks starts as the stored table of `data_dir`. Stages that have finished under
-    this `run_id`, usually the date, are skipped, so calling again resumes a stopped run and leaves a finished
-    one alone.
+    A table that the warehouse lacks starts as the stored table of `data_dir`, or empty. Stages that have finished
+    under this `run_id`, usually the date, are skipped, so calling again resumes a stopped run and leaves a
+    finished one alone. Loading a fetch twice is harmless; `since` saves reading the older ones at all. Airport
+    searches are always read in full, because each city's latest one counts however old it is.
     """
     warehouse = Warehouse.copy_of(spark, data_dir, STORED_TABLES, output_dir)
     steps = {stage: f"daily/{run_id}/{stage}" for stage in STAGES[: STAGES.index(stop_after) + 1]}
@@ -37,33 +53,33 @@ def run_stages(
     start = warehouse.once(f"daily/{run_id}/start", lambda: {"last_city_id": warehouse.last_id(CITY)})
     city = warehouse.read(CITY).where(F.col("city_id") <= start["last_city_id"])
 
-    facts = cache(lambda: landed_facts(spark, data_dir))
-    landed = cache(lambda feed: landed_responses(spark, data_dir, feed))
+    @cache
+    def facts() -> DataFrame:
+        return materialize(latest_facts(read_fetches(spark, data_dir, CITY_PAGES, since)))
+
+    def weather() -> Receipt:
+        responses = read_fetches(spark, data_dir, FORECAST_RESPONSES, since)
+        return merge_forecasts(warehouse, responses, city, step=steps["weather"])
+
+    def flights() -> Receipt:
+        responses = read_fetches(spark, data_dir, ARRIVAL_RESPONSES, since)
+        return merge_arrivals(warehouse, responses, warehouse.read(AIRPORTS), city, step=steps["flights"])
+
     actions = {
         "cities": lambda: add_cities(warehouse, facts()),
         "population": lambda: add_population(warehouse, facts()),
-        "weather": lambda: merge_forecasts(warehouse, landed(FORECASTS), city, step=steps["weather"]),
-        "airports": lambda: replace_airports(warehouse, landed(AIRPORT_SEARCHES), city),
-        "flights": lambda: merge_arrivals(
-            warehouse, landed(ARRIVALS), warehouse.read(AIRPORTS), city, steps["flights"]
-        ),
+        "weather": weather,
+        "airports": lambda: replace_airports(warehouse, read_fetches(spark, data_dir, AIRPORT_RESPONSES), city),
+        "flights": flights,
     }
     return {stage: warehouse.once(step, actions[stage]) for stage, step in steps.items()}
 
 
 def table_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row that counts a table's rows in two states, and the primary keys that came and went."""
-    sides = (
-        rows.select(
-            table.primary_key, F.lit(int(side == "before")).alias("before"), F.lit(int(side == "after")).alias("after")
-        )
-        for side, rows in (("before", before), ("after", after))
-    )
-    per_key = (
-        union_all(sides)
-        .groupBy(table.primary_key)
-        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-    )
+    key, is_new = table.primary_key, F.col("is_new")
+    both = before.select(key, F.lit(False).alias("is_new")).union(after.select(key, F.lit(True)))
+    per_key = both.groupBy(key).agg(F.count_if(~is_new).alias("before"), F.count_if(is_new).alias("after"))
     return per_key.agg(
         F.lit(table.name).alias("table_name"),
         F.zeroifnull(F.sum("before")).alias("rows_before"),

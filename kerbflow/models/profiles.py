@@ -39,9 +39,8 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
-    laid_out = profiles.repartition(
-        seen["size"] // PROFILES_PER_PARTITION + 1, "city_id"
-    ).sortWithinPartitions("city_id")
+    partitions = seen["size"] // PROFILES_PER_PARTITION + 1
+    laid_out = profiles.repartition(partitions, "city_id").sortWithinPartitions("city_id")
     points = materialize(laid_out).withColumn("features", array_to_vector("profile"))
     for seed in itertools.count():
         model = KMeans(k=clusters, seed=seed, maxIter=500, tol=1e-6, predictionCol="cluster_id").fit(points)

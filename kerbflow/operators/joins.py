@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 << 20
 BROADCAST_ROWS = 500_000
-SALTS = 128
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], condition: Column, how: str) -> DataFrame:
@@ -38,18 +36,5 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Inner join for stateful streams, which run without adaptive execution.
-
-    The static `table` is broadcast if its measured size allows. Otherwise the join is salted.
-    """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(table), key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(replicated, [key, "_salt"]).drop("_salt")
-
-
 def _other(key: str) -> str:
     return f"_other_{key}"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.analytics.population import newest_figures
 from kerbflow.functions.geo import distance_km, has_valid_position
+from kerbflow.functions.times import from_day
 from kerbflow.models.arrivals import apply_arrival_model, arrival_history, fit_arrival_model
 from kerbflow.operators.groups import with_group_values
 from kerbflow.operators.numbering import running_totals
@@ -35,12 +36,13 @@ _BLOCK = 256
 
 @dataclass(frozen=True)
 class FleetPolicy:
-    """The operator's planning assumptions."""
+    """The planning assumptions. The tables hold no rides or vehicles, so set these from your own figures."""
 
     days_ahead: int = 3
     vehicles_per_million: int = 1_000
     smallest_fleet: int = 20
     pooled_share: float = 0.5
+    lot_size: int = 10
     daily_rides_per_million: int = 3_000
     rides_per_flight: int = 12
     assumed_rain_prob: float = 0.25
@@ -82,7 +84,7 @@ def expected_demand(
         .agg(F.sum("predicted").alias("flights"))
     )
     rain = (
-        by_place(weather.where(F.col("forecast_time") >= F.lit(first).cast("timestamp_ntz")))
+        by_place(weather.where(from_day(F.col("forecast_time"), first)))
         .groupBy("city_id", F.col("forecast_time").cast("date").alias("plan_date"))
         .agg(F.avg("rain_prob").alias("rain_prob"))
     )
@@ -106,20 +108,22 @@ def expected_demand(
 def allocate(demand: DataFrame, policy: FleetPolicy) -> DataFrame:
     """Add each city's depot `area`, its `target` fleet for the day, and the `change` from the day before.
 
-    Shares are rounded on the running total of the area, so they add up to the pool exactly.
+    The pool is counted in whole lots, since single vehicles are not worth a trip. Shares are rounded on the running
+    total of the area, so they add up to the pool exactly.
     """
     # A cube's diagonal is its side times the root of three; the rest allows for the curve of the Earth.
     area = grid_cell(policy.truck_range_km / math.sqrt(3) * 0.99)
-    pooled = F.floor(F.col("home_fleet") * policy.pooled_share)
+    pooled = F.floor(F.col("home_fleet") * policy.pooled_share / policy.lot_size)
     cities = demand.withColumns({"area": area, "pooled": pooled, "claim": F.col("expected_rides") + 1})
     lined_up = running_totals(cities, _LINE, {"claims_so_far": F.col("claim")})
     claims_before = F.col("claims_so_far") - F.col("claim")
     totals = {"pool": F.sum("pooled"), "claims": F.sum("claim"), "area_start": F.min(claims_before)}
 
     def shared_out(claims: Column) -> Column:
-        return F.floor((claims - F.col("area_start")) / F.col("claims") * F.col("pool"))
+        return F.floor((claims - F.col("area_start")) / F.col("claims") * F.col("pool") + 0.5)
 
-    target = F.col("home_fleet") - F.col("pooled") + shared_out(F.col("claims_so_far")) - shared_out(claims_before)
+    lots = shared_out(F.col("claims_so_far")) - shared_out(claims_before)
+    target = F.col("home_fleet") + (lots - F.col("pooled")) * policy.lot_size
     yesterday = F.coalesce(F.lag("target").over(Window.partitionBy("city_id").orderBy("plan_date")), "home_fleet")
     allocated = with_group_values(lined_up, _AREA_DAY, **totals).withColumn("target", target)
     return allocated.select(*demand.columns, "area", "target", (F.col("target") - yesterday).alias("change"))

@@ -66,14 +66,9 @@ def plan_location_requests(
         (FORECASTS, f"{forecast_host}/forecast", FORECAST_PARAMETERS),
         (AIRPORT_SEARCHES, f"{air_host}/airports/search/location", SEARCH_PARAMETERS),
     )
-    latitude, longitude = F.col("latitude").cast("string"), F.col("longitude").cast("string")
+    position = F.format_string("?lat=%s&lon=%s&", F.col("latitude").cast("string"), F.col("longitude").cast("string"))
     requests = [
-        F.struct(
-            F.lit(feed.name).alias("feed"),
-            F.concat(
-                F.lit(f"{address}?lat="), latitude, F.lit("&lon="), longitude, F.lit(f"&{parameters}")
-            ).alias("url"),
-        )
+        F.struct(F.lit(feed.name).alias("feed"), F.concat(F.lit(address), position, F.lit(parameters)).alias("url"))
         for feed, address, parameters in services
     ]
     return _located_cities(spark, data_dir).select("city_id", F.inline(F.array(*requests)))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.times import from_day
 from kerbflow.runtime import spread
 from kerbflow.schemas import CITY, Table
 
@@ -19,9 +21,10 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_fetches(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read landed pages or responses that are about to be parsed."""
-    return spread(read_table(spark, data_dir, table), table.primary_key)
+def read_fetches(spark: SparkSession, data_dir: str, table: Table, since: date | None = None) -> DataFrame:
+    """Read landed pages or responses that are about to be parsed: all of them, or those fetched `since` a day."""
+    fetches = read_table(spark, data_dir, table)
+    return spread(fetches.where(from_day(F.col("fetched_at"), since)) if since else fetches, table.primary_key)
 
 
 def seed_cities(spark: SparkSession, names: Sequence[str]) -> DataFrame:

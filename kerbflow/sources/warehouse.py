@@ -51,14 +51,19 @@ class Warehouse:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, tables: Sequence[Table], root: str | None = None) -> Warehouse:
-        """A warehouse for writing `tables`, which start as those of the input folder unless it already has them.
+        """A warehouse for writing `tables`. One that it lacks starts as that of the input folder, or empty.
 
         Without a `root` it lies in a new folder of the shared scratch space.
         """
         warehouse = cls(spark, root or new_workspace(spark, "warehouse"))
         warehouse.recover(*tables)
-        missing = {table: read_table(spark, data_dir, table) for table in tables if not warehouse.has(table)}
-        concurrently(spark, (partial(warehouse.create, table, rows) for table, rows in missing.items()))
+        inputs = Folder(spark, data_dir)
+
+        def start(table: Table) -> None:
+            history = read_table(spark, data_dir, table) if inputs.exists(table.folder) else warehouse.read(table)
+            warehouse.create(table, history)
+
+        concurrently(spark, (partial(start, table) for table in tables if not warehouse.has(table)))
         return warehouse
 
     def has(self, table: Table) -> bool:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbflow.extract.responses import FEEDS, HTTP_NO_CONTENT, HTTP_OK, HTTP_THROTTLED, with_document
 from kerbflow.functions.times import HOUR, slot, slot_start
 from kerbflow.operators.groups import union_all
-from kerbflow.runtime import measure
 from kerbflow.schemas import ARRIVAL_RESPONSES, ByDay, Table
 from kerbflow.sources.warehouse import Receipt, Warehouse
 from kerbflow.streaming.runner import Streams, replay
@@ -71,16 +71,7 @@ def follow_failure_bursts(streams: Streams) -> StreamingQuery:
     status = F.col("status")
     failed = streams.read(ARRIVAL_RESPONSES).where(status.isNull() | ~status.isin(HTTP_OK, HTTP_NO_CONTENT))
     failures = failed.drop("body").dropDuplicates(["response_id"])
-
-    def fold_in(batch: DataFrame, number: int) -> None:
-        pieces, seen = measure(_pieces(batch), first_day=F.min(F.col("first_at") - F.lit(BURST_GAP)).cast("date"))
-        if seen["first_day"]:
-            step = f"{FAILURE_BURSTS.name}/{number}"
-            streams.warehouse.once(
-                step, lambda: _extend_bursts(streams.warehouse, pieces, str(seen["first_day"]), step)
-            )
-
-    return streams.start(FAILURE_BURSTS, failures, fold_in)
+    return streams.accumulate(FAILURE_BURSTS, failures, _pieces, partial(_extend_bursts, streams.warehouse))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +98,9 @@ def _pieces(failures: DataFrame) -> DataFrame:
     )
 
 
-def _extend_bursts(warehouse: Warehouse, pieces: DataFrame, first_day: str, step: str) -> Receipt:
-    days = [day for day in warehouse.partitions(FAILURE_BURSTS) if day >= first_day]
+def _extend_bursts(warehouse: Warehouse, pieces: DataFrame, new_days: list[str], step: str) -> Receipt:
+    eve = date.fromisoformat(min(new_days)).toordinal() - 1
+    days = [day for day in warehouse.partitions(FAILURE_BURSTS) if date.fromisoformat(day).toordinal() >= eve]
     timeline = Window.partitionBy("arrival_icao").orderBy("first_at")
     reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     bursts = (

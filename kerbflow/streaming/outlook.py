@@ -14,8 +14,7 @@ from kerbflow.extract.arrivals import listings
 from kerbflow.extract.forecasts import forecast_blocks
 from kerbflow.functions.weather import is_wet
 from kerbflow.operators.groups import latest_per_key
-from kerbflow.operators.joins import lookup
-from kerbflow.runtime import materialize, measure
+from kerbflow.runtime import measure
 from kerbflow.schemas import (
     AIRPORTS,
     ARRIVAL_RESPONSES,
@@ -28,7 +27,7 @@ from kerbflow.schemas import (
     Table,
 )
 from kerbflow.sources.changes import merge
-from kerbflow.sources.warehouse import Warehouse
+from kerbflow.sources.warehouse import Receipt, Warehouse
 from kerbflow.streaming.runner import Streams, replay
 
 _FLIGHT = {"flight_num": "string", "arrival_time": "timestamp_ntz", "arrival_icao": "string", "city_id": "bigint"}
@@ -74,21 +73,29 @@ def follow_arrival_weather(streams: Streams) -> StreamingQuery:
     the forecasts and then matches the days that either stream has touched afresh.
     """
     streams.warehouse.recover(NEWEST_FORECASTS)
-    flights = _city_flights(streams)
     blocks = forecast_blocks(streams.read(FORECAST_RESPONSES)).select(*_FORECAST, F.struct(*RECENCY).alias(SOURCE))
-    news = flights.unionByName(blocks, allowMissingColumns=True)
-    return streams.start(ARRIVAL_BOARD, news, lambda batch, _: _update_board(streams.warehouse, batch))
+    news = _listed_flights(streams).unionByName(blocks, allowMissingColumns=True)
+    return streams.start(ARRIVAL_BOARD, news, lambda batch, _: _update_board(streams, batch))
 
 
 def follow_arrival_windows(streams: Streams) -> StreamingQuery:
-    """Keep `arrival_windows`: distinct flights per city in three-hour windows that start every hour."""
-    windows = (
-        _city_flights(streams)
-        .dropDuplicates(list(FLIGHT.natural_key))
-        .groupBy("city_id", F.window("arrival_time", "3 hours", "1 hour"))
-        .count()
-    )
-    return streams.keep(ARRIVAL_WINDOWS, windows.select("city_id", "window.*", "count").toDF(*ARRIVAL_WINDOWS.columns))
+    """Keep `arrival_windows`: distinct flights per city in three-hour windows that start every hour.
+
+    New flights are counted per airport before they meet the airports table, which a stateful stream could
+    otherwise only join by broadcasting it or by sending all of a hub's flights to one task.
+    """
+
+    def count_new(flights: DataFrame) -> DataFrame:
+        per_airport = flights.groupBy("arrival_icao", F.window("arrival_time", "3 hours", "1 hour")).count()
+        per_city = per_airport.join(served(streams.stored(AIRPORTS)), "arrival_icao")
+        return per_city.select("city_id", "window.*", "count").toDF(*ARRIVAL_WINDOWS.columns)
+
+    def add_up(counts: DataFrame, days: list[str], step: str) -> Receipt:
+        both = streams.warehouse.read(ARRIVAL_WINDOWS, days).unionByName(counts)
+        totals = both.groupBy("city_id", "window_start", "window_end").agg(F.sum("arrivals").alias("arrivals"))
+        return streams.warehouse.replace(ARRIVAL_WINDOWS, totals, days, step=step)
+
+    return streams.accumulate(ARRIVAL_WINDOWS, _listed_flights(streams).distinct(), count_new, add_up)
 
 
 def follow_rain_alerts(streams: Streams) -> StreamingQuery:
@@ -129,16 +136,15 @@ def stream_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain_alerts(replay(spark, data_dir, [FORECAST_RESPONSES], follow_rain_alerts))
 
 
-def _city_flights(streams: Streams) -> DataFrame:
-    """The listed flights that have a whole key and a city, by the airports as they are when the job starts."""
-    identified = listings(streams.read(ARRIVAL_RESPONSES)).select(*FLIGHT.natural_key).dropna()
-    return lookup(identified, materialize(served(streams.stored(AIRPORTS))), "arrival_icao")
+def _listed_flights(streams: Streams) -> DataFrame:
+    return listings(streams.read(ARRIVAL_RESPONSES)).select(*FLIGHT.natural_key).dropna()
 
 
-def _update_board(warehouse: Warehouse, batch: DataFrame) -> None:
+def _update_board(streams: Streams, batch: DataFrame) -> None:
+    warehouse = streams.warehouse
     landing, block = F.col("arrival_time"), F.col("forecast_time")
     news, seen = measure(
-        latest_per_key(batch, [*_FLIGHT, "forecast_time"], [SOURCE]),
+        latest_per_key(batch, [*FLIGHT.natural_key, *WEATHER.natural_key], [SOURCE]),
         blocks=F.count(block),
         block_days=F.collect_set(block.cast("date")),
         flight_days=F.collect_set(landing.cast("date")),
@@ -148,8 +154,9 @@ def _update_board(warehouse: Warehouse, batch: DataFrame) -> None:
     # A forecast reaches into the days on either side of its own.
     days = {*seen["flight_days"], *_with_neighbours(seen["block_days"])}
     if days:
-        on_board = warehouse.read(ARRIVAL_BOARD, _names(days)).select(*_FLIGHT)
-        flights = on_board.unionByName(news.where(landing.isNotNull()).select(*_FLIGHT)).distinct()
+        on_board = warehouse.read(ARRIVAL_BOARD, _names(days)).select(*FLIGHT.natural_key)
+        listed = on_board.unionByName(news.where(landing.isNotNull()).select(*FLIGHT.natural_key)).distinct()
+        flights = listed.join(served(streams.stored(AIRPORTS)), "arrival_icao")
         forecasts = warehouse.read(NEWEST_FORECASTS, _names(_with_neighbours(days)))
         warehouse.replace(ARRIVAL_BOARD, with_nearest_forecast(flights, forecasts), _names(days))
 

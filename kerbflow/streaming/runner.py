@@ -15,7 +15,7 @@ from kerbflow.runtime import concurrently, measure, new_workspace, spread
 from kerbflow.schemas import Table
 from kerbflow.sources.changes import merge
 from kerbflow.sources.inputs import read_table
-from kerbflow.sources.warehouse import Warehouse, partitions_of
+from kerbflow.sources.warehouse import Receipt, Warehouse, partitions_of
 
 REPLAY_DELIVERIES = 3
 
@@ -75,6 +75,27 @@ class Streams:
 
         return self.start(table, aggregate, upsert_changes, "update")
 
+    def accumulate(
+        self,
+        table: Table,
+        events: DataFrame,
+        summarize: Callable[[DataFrame], DataFrame],
+        fold_in: Callable[[DataFrame, list[str], str], Receipt],
+    ) -> StreamingQuery:
+        """Add each batch of `events` to the totals in `table` exactly once.
+
+        `summarize` turns a batch into rows of the table. `fold_in` gets those rows, their partitions and a step
+        name made from the batch's number, which it passes on to its write so that a replayed batch is skipped.
+        """
+
+        def add_batch(batch: DataFrame, number: int) -> None:
+            summary, seen = measure(summarize(batch), partitions=partitions_of(table))
+            if seen["partitions"]:
+                step = f"{table.name}/{number}"
+                self.warehouse.once(step, partial(fold_in, summary, seen["partitions"], step))
+
+        return self.start(table, events, add_batch)
+
 
 def replay(
     spark: SparkSession,

@@ -8,7 +8,9 @@ import pytest
 
 from kerbflow.cli import main
 from kerbflow.jobs import JOBS
-from tests.documents import block, forecast
+from kerbflow.schemas import STORED_TABLES
+from kerbflow.sources.jdbc import CITY_POPULATION_QUERY, Database, read_query
+from tests.documents import block, forecast, page
 from tests.support import at, rows_of, write_inputs
 
 
@@ -63,3 +65,17 @@ def test_lines_are_ingested_streamed_and_queried(spark, tmp_path, capsys):
     main(["stream", "weather", "--data", landed, "--warehouse", warehouse], spark)
     main(["sql", "--data", warehouse, "SELECT flight_num || ' meets ' || outlook FROM flight_weather"], spark)
     assert "XX 1 meets sleet" in capsys.readouterr().out
+
+
+def test_a_new_warehouse_is_loaded_from_nothing_repaired_and_published(spark, tmp_path):
+    pages = [(n, name, None, at(f"{26 + n} 06:00"), page()) for n, name in enumerate(["Old", "Aldo", "Esk"])]
+    landed = write_inputs(tmp_path / "landed", city_pages=pages, city_removals=[(1, None)])
+    for table in STORED_TABLES:
+        (tmp_path / "landed" / table.folder).unlink()
+    warehouse, database = f"{tmp_path}/warehouse", Database.embedded(spark)
+    main(["daily", "--data", landed, "--warehouse", warehouse, "--run-id", "first", "--since", "2025-03-27"], spark)
+    main(["repair", "--data", warehouse, "--delete-cities", landed, "--merge-cities", "--dedupe-flights"], spark)
+    main(["publish", "--data", warehouse, "--url", database.url], spark)
+    main(["publish", "--data", warehouse, "--url", database.url, "--since", "2025-03-27"], spark)
+    published = read_query(spark, database, CITY_POPULATION_QUERY, "city_id")
+    assert rows_of(published.select("city_id", "city_name", "timestamp_population")) == [(2, "Esk", 2022)]

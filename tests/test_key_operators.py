@@ -1,4 +1,4 @@
-"""Upserts, ids, lookups and constraints."""
+"""Upserts, ids, broadcasts and constraints."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.constraints import misfit, orphans
 from kerbflow.operators.groups import latest_per_key
-from kerbflow.operators.joins import lookup
+from kerbflow.operators.joins import BROADCAST_ROWS, broadcast_if_few
 from kerbflow.operators.numbering import ROWS_PER_LANE, consecutive_ids, interleaved_ids, running_totals
 from kerbflow.operators.upsert import upsert
 from kerbflow.schemas import CITY
@@ -71,12 +71,11 @@ def test_interleaved_ids_are_distinct_nearly_dense_and_repeatable(spark):
     assert first.exceptAll(second).isEmpty()
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(1 << 20, "BroadcastHashJoin"), (10, "_salt")])
-def test_lookup_broadcasts_only_a_table_of_measured_size(spark, no_broadcast, limit, strategy):
-    rows = frame(spark, "code string, n int", [("HUB" if n % 2 else str(n), n) for n in range(200)] + [(None, 0)])
-    joined = lookup(rows, frame(spark, "code string, city int", [("HUB", 1), ("4", 2)]), "code", limit)
-    assert strategy in plan_of(joined)
-    assert_same_rows(joined, [("4", 4, 2)] + [("HUB", n, 1) for n in range(1, 200, 2)])
+@pytest.mark.parametrize(
+    ("count", "strategy"), [(BROADCAST_ROWS, "BroadcastHashJoin"), (BROADCAST_ROWS + 1, "SortMergeJoin")]
+)
+def test_only_few_rows_are_broadcast(spark, no_broadcast, count, strategy):
+    assert strategy in plan_of(spark.range(10).join(broadcast_if_few(spark.range(count), count), "id"))
 
 
 def test_misfits_are_named_and_lengths_count_characters(spark):

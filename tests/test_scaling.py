@@ -46,7 +46,7 @@ def test_no_job_compares_all_pairs_or_funnels_into_one_task(spark, sample_dir, n
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BroadcastExchange|Python|Arrow", plan)
 
 
-@pytest.mark.parametrize("name", ["flatten_forecasts", "flatten_airports", "arrivals_in_window", "weather_change_feed"])
+@pytest.mark.parametrize("name", ["flatten_forecasts", "flatten_airports", "arrivals_in_window", "passenger_landings"])
 def test_a_body_is_parsed_once_and_failed_responses_are_not_read(spark, sample_dir, name):
     plan = plan_of(JOBS[name](spark, sample_dir))
     assert plan.count("parseJson") == 1
