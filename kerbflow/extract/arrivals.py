@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.extract.airports import ever_found
-from kerbflow.extract.responses import ARRIVALS, audited_items, distinct_responses, feed_items, with_reason
+from kerbflow.extract.responses import ARRIVALS, audited_items, distinct_responses, feed_items, with_parsed, with_reason
 from kerbflow.functions.times import LOCAL_TIME, next_day_window, parse_wall_clock
 from kerbflow.functions.variants import is_true, string_value
 from kerbflow.operators.constraints import misfit
@@ -77,13 +77,9 @@ def arrivals_for_served_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_flight(items: DataFrame) -> DataFrame:
     """Add the flight table's values. Only an origin that is not mentioned at all takes the default."""
     origin = F.col("item.departure.airport.icao")
-    return items.withColumns(
-        {
-            "flight_num": string_value(F.col("item.number")),
-            "departure_icao": F.when(origin.isNull(), UNKNOWN_ORIGIN).otherwise(string_value(origin)),
-            "arrival_time": parse_wall_clock(F.col("item.arrival.scheduledTime.local").try_cast("string"), LOCAL_TIME),
-        }
-    )
+    time = parse_wall_clock(F.col("item.arrival.scheduledTime.local").try_cast("string"), LOCAL_TIME)
+    keyed = with_parsed(items, flight_num=string_value(F.col("item.number")), arrival_time=time)
+    return keyed.withColumn("departure_icao", F.when(origin.isNull(), UNKNOWN_ORIGIN).otherwise(string_value(origin)))
 
 
 def _details() -> dict[str, Column]:

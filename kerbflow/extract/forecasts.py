@@ -11,10 +11,11 @@ from kerbflow.extract.responses import (
     distinct_responses,
     feed_items,
     with_city_check,
+    with_parsed,
     with_reason,
 )
 from kerbflow.functions.times import FORECAST_TIME, parse_wall_clock
-from kerbflow.functions.variants import is_number_or_null, is_string_or_null
+from kerbflow.functions.variants import is_number_or_null, is_string_or_null, number_value
 from kerbflow.operators.constraints import misfit
 from kerbflow.schemas import WEATHER
 
@@ -55,6 +56,6 @@ def _with_block(items: DataFrame) -> DataFrame:
     complete = F.col("forecast_time").isNotNull() & is_string_or_null(outlook)
     for value in numbers.values():
         complete &= is_number_or_null(value)
-    values = {name: value.try_cast("double") for name, value in numbers.items()}
-    typed = items.withColumns({"forecast_time": time, "outlook": outlook.try_cast("string"), **values})
+    values = {name: number_value(value) for name, value in numbers.items()}
+    typed = with_parsed(items, forecast_time=time).withColumns({"outlook": outlook.try_cast("string"), **values})
     return typed.withColumn("complete", complete.eqNullSafe(True))

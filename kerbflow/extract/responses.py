@@ -132,6 +132,11 @@ def audited_items(responses: DataFrame, feed: Feed) -> DataFrame:
     return elements.withColumn("item", F.try_variant_get("element", "$", feed.item_shape))
 
 
+def with_parsed(items: DataFrame, **values: Column) -> DataFrame:
+    """Add costly columns through a one-row explode, or every later filter on them would compute them again."""
+    return items.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+
+
 def with_reason(audited: DataFrame, item_fault: Column) -> DataFrame:
     """Add the `reason` why a row cannot be loaded, or null, and for such rows the `raw` element or body."""
     reason = F.when(F.col("verdict") != "ok", F.col("verdict")).when(F.col("position").isNotNull(), item_fault)

@@ -32,6 +32,11 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def number_value(value: Column) -> Column:
+    """A JSON number as a double; null for anything else. Going through its text is faster than a variant cast."""
+    return F.to_json(value).try_cast("double")
+
+
 def is_true(value: Column) -> Column:
     """Whether the value is JSON `true`. Never null."""
     return F.schema_of_variant(value).eqNullSafe("BOOLEAN") & value.try_cast("boolean")
@@ -44,4 +49,4 @@ def is_string_or_null(value: Column) -> Column:
 
 def is_number_or_null(value: Column) -> Column:
     """True for a JSON number or an explicit null; null for an absent key."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE", "VOID")
+    return F.left(F.schema_of_variant(value), F.lit(len("DECIMAL"))).isin("DECIMAL", "BIGINT", "DOUBLE", "VOID")

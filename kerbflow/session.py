@@ -19,6 +19,8 @@ SETTINGS = {
     # Lets the passes of a loop and the batches of a stream reuse each other's generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A batch of the default 4,096 rows would take gigabytes when bodies reach a megabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.constraints import any_null
+from kerbflow.operators.joins import BROADCAST_ROWS, broadcast_if_few
 from kerbflow.operators.numbering import consecutive_ids, interleaved_ids
 from kerbflow.operators.upsert import OUTCOMES, upsert
 from kerbflow.schemas import SOURCE, Table
@@ -60,11 +61,13 @@ def merge(
 
 def delete(warehouse: Warehouse, table: Table, keys: DataFrame) -> int:
     """Remove the rows that equal a row of `keys` in its columns. Returns how many there were."""
-    doomed = warehouse.read(table).join(keys, keys.columns, "left_semi")
-    count, partitions = locate(table, doomed)
+    size = keys.count()
+    keys = broadcast_if_few(keys, size)
+    count, partitions = locate(table, warehouse.read(table).join(keys, keys.columns, "left_semi"))
     if count:
         remaining = warehouse.read_stored(table, partitions).join(keys, keys.columns, "left_anti")
-        warehouse.replace(table, remaining, partitions)
+        rewrite = warehouse.thin_out if size <= BROADCAST_ROWS else warehouse.replace
+        rewrite(table, remaining, partitions)
     return count
 
 

@@ -1,4 +1,4 @@
-"""Small notes and existence checks on whatever file system Spark is configured for."""
+"""Small notes, listings and moves on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -58,7 +58,10 @@ class Folder:
 
     def move_into(self, source: str, target: str) -> None:
         """Merge the tree `source` into `target`. Nothing there is replaced, and a second call moves what is left."""
+        if not self.exists(source):
+            return
         if not self.exists(target):
+            self._files.mkdirs(self._resolve(target).getParent())
             if not self._files.rename(self._resolve(source), self._resolve(target)):
                 raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
         elif self._files.getFileStatus(self._resolve(target)).isDirectory():
@@ -74,7 +77,8 @@ class StagingFolder:
 
     def __init__(self, parent: Folder):
         self._parent = parent
-        self.name = f"_staging/{uuid.uuid4().hex}"
+        self.id = uuid.uuid4().hex
+        self.name = f"_staging/{self.id}"
 
     def discard(self) -> None:
         self._parent._files.delete(self._parent._resolve(self.name), True)

@@ -4,16 +4,18 @@
     <root>/_journal/tables/<table>.json     the highest id given out, and any change under way
     <root>/_journal/steps/<step>.json       the receipt of each finished step
     <root>/_staging/<random>/               the new rows of a change under way
+    <root>/_retired/<random>/               the previous version of what a change replaced
 
 Parquet cannot be changed atomically. A change therefore writes its rows to staging, notes that in the journal, and
-only then carries them over: an append by moving the files, a replacement by overwriting from them. After a stop at
-any point the table is either untouched or can be completed from staging, which `recover` does. One writer may work
-on a table at a time.
+only then swaps them in. After a stop at any point the table is either untouched or can be completed from staging,
+which `recover` does. A job deletes nothing but what it has written itself: replaced files of earlier jobs are kept
+as previous versions. One writer may work on a table at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -48,6 +50,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._writer = uuid.uuid4().hex
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, tables: Sequence[Table], root: str | None = None) -> Warehouse:
@@ -81,8 +84,7 @@ class Warehouse:
         """Like `read`, with the source and partition columns. Rows that are written back start from here."""
         if "pending" in self._state(table):
             raise UnfinishedChange(f"{table.name} is incomplete until the job that writes it has finished")
-        folders = [table.folder] if partitions is None else [_partition_folder(table, value) for value in partitions]
-        paths = [self.folder.path(name) for name in folders if self.folder.exists(name)]
+        paths = [self.folder.path(name) for name in _folders(table, partitions) if self.folder.exists(name)]
         columns = _columns_on_disk(table)
         if not paths:
             return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
@@ -97,7 +99,8 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add all of `rows` or none, without touching other files. Returns how many there were."""
-        return self._change(table, rows, "append", counts={"rows": F.count("*")})["rows"]
+        written = [] if self.has(table) else [table.folder]
+        return self._change(table, _rebalanced(table, rows), written, {"rows": F.count("*")})["rows"]
 
     def replace(
         self,
@@ -113,8 +116,11 @@ class Warehouse:
         Returns `notes` and the aggregates `counts` over `rows`. A `step` is recorded as finished with that
         receipt if and only if the replacement takes effect, whenever the job is stopped.
         """
-        mode = "static" if partitions is None else "dynamic"
-        return self._change(table, rows, mode, partitions or (), counts, step, notes)
+        return self._change(table, _rebalanced(table, rows), _folders(table, partitions), counts or {}, step, notes)
+
+    def thin_out(self, table: Table, remaining: DataFrame, partitions: Collection[str] | None) -> None:
+        """Like `replace`, without a shuffle, for stored rows that were only filtered and so keep their layout."""
+        self._change(table, remaining, _folders(table, partitions), {})
 
     def recover(self, *tables: Table) -> None:
         """Complete the changes that a stopped job left under way. Every job starts with this for what it writes."""
@@ -155,58 +161,55 @@ class Warehouse:
         self,
         table: Table,
         rows: DataFrame,
-        mode: str,
-        partitions: Collection[str] = (),
-        counts: Mapping[str, Column] | None = None,
+        folders: Sequence[str],
+        counts: Mapping[str, Column],
         step: str | None = None,
         notes: Receipt | None = None,
     ) -> Receipt:
-        """Stage `rows`, journal the change and carry it out. `mode` is 'append' or a partition overwrite mode."""
+        """Stage `rows`, journal the change, and put them into the table in the place of `folders`."""
         self.recover(table)
         new_ids = F.max(table.primary_key if table.generated_ids else F.lit(0))
-        filled = partitions_of(table) if partitions else F.array()
-        observed, observation = observe(_arranged(table, rows), **(counts or {}), _last_id=new_ids, _filled=filled)
+        observed, observation = observe(rows, **counts, _rows=F.count("*"), _last_id=new_ids)
         staging = StagingFolder(self.folder)
         try:
-            folders = _layout_name(table) if mode == "append" else None
-            observed.select(*_columns_on_disk(table)).write.parquet(self.folder.path(staging.name), partitionBy=folders)
+            writer = observed.select(*_columns_on_disk(table)).write
+            writer.parquet(self.folder.path(f"{staging.name}/new"), partitionBy=table.layout and table.layout.name)
         except Exception:
             staging.discard()
             raise
 
         measured = observation.get
-        receipt = {**(notes or {}), **{name: measured[name] for name in counts or {}}}
-        emptied = sorted(set(partitions) - set(measured["_filled"]))
-        state = {
-            "last_id": max(self.last_id(table), measured["_last_id"] or 0) if table.generated_ids else None,
-            "pending": {"staging": staging.name, "mode": mode, "emptied": emptied, "step": step, "receipt": receipt},
-        }
-        adds_nothing = mode == "append" and not receipt["rows"] and self.has(table)
-        if not adds_nothing:
+        receipt = {**(notes or {}), **{name: measured[name] for name in counts}}
+        if folders or measured["_rows"]:
+            before = self._state(table)
+            own = set(before["own_folders"]) if before.get("writer") == self._writer else set()
+            moves = {
+                name: f"{staging.name}/old/{name}" if own & {name, table.folder} else f"_retired/{staging.id}/{name}"
+                for name in folders
+                if self.folder.exists(name)
+            }
+            state = {
+                "last_id": max(self.last_id(table), measured["_last_id"] or 0) if table.generated_ids else None,
+                "writer": self._writer,
+                "own_folders": sorted(own.union(folders)),
+                "pending": {"staging": staging.name, "move_out": moves, "step": step, "receipt": receipt},
+            }
             self._save_state(table, state)
             self._complete(table, state)
         staging.discard()
         return receipt
 
     def _complete(self, table: Table, state: dict[str, Any]) -> None:
-        """Carry out a journalled change. Every part of this may be repeated."""
+        """Carry out a journalled change. It may be stopped and begun again anywhere."""
         pending = state["pending"]
-        if pending["mode"] == "append":
-            self.folder.move_into(pending["staging"], table.folder)
-        else:
-            self._overwrite(table, pending)
+        if pending["move_out"]:
+            for name, destination in pending["move_out"].items():
+                self.folder.move_into(name, destination)
+            self._save_state(table, {**state, "pending": {**pending, "move_out": {}}})
+        self.folder.move_into(f"{pending['staging']}/new", table.folder)
         if pending["step"]:
             self.record(pending["step"], pending["receipt"])
-        self._save_state(table, {"last_id": state["last_id"]})
-
-    def _overwrite(self, table: Table, pending: dict[str, Any]) -> None:
-        staged = self.spark.read.schema(to_ddl(_columns_on_disk(table))).parquet(self.folder.path(pending["staging"]))
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", pending["mode"])
-        writer.parquet(self.folder.path(table.folder), partitionBy=_layout_name(table))
-        # A dynamic overwrite skips partitions that get no rows.
-        for emptied in (_partition_folder(table, value) for value in pending["emptied"]):
-            if self.folder.exists(emptied):
-                staged.drop(table.layout.name).limit(0).write.mode("overwrite").parquet(self.folder.path(emptied))
+        self._save_state(table, {name: value for name, value in state.items() if name != "pending"})
 
     def _state(self, table: Table) -> dict[str, Any]:
         return self.folder.read_note(f"_journal/tables/{table.name}.json") or {}
@@ -215,19 +218,17 @@ class Warehouse:
         self.folder.write_note(f"_journal/tables/{table.name}.json", state)
 
 
-def _layout_name(table: Table) -> str | None:
-    return table.layout.name if table.layout else None
-
-
-def _partition_folder(table: Table, value: str) -> str:
-    return f"{table.folder}/{table.layout.name}={value}"
+def _folders(table: Table, partitions: Collection[str] | None) -> list[str]:
+    if partitions is None:
+        return [table.folder]
+    return [f"{table.folder}/{table.layout.name}={value}" for value in partitions]
 
 
 def _columns_on_disk(table: Table) -> dict[str, str]:
     return {**table.stored_columns, **({table.layout.name: table.layout.data_type} if table.layout else {})}
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
     """The rows in their stored types, each partition gathered into few tasks. Spark splits one that is too large."""
     if table.tracks_source and SOURCE not in rows.columns:
         rows = rows.withColumn(SOURCE, F.lit(None))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from kerbflow.session import build_session
+from kerbflow.sources.folders import Folder
 from kerbflow.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import Stopped, data_root, settings, write_inputs
@@ -57,20 +58,19 @@ def many_partitions(spark):
 
 @pytest.fixture
 def stop_while_writing(monkeypatch):
-    """Arrange for the next replacement of a table to stop at the worst moment, with the old rows already gone."""
+    """Arrange for the next replacement in a table to stop at the worst moment, with the old rows already gone."""
 
     def arrange(table):
-        overwrite = Warehouse._overwrite
-
-        def stopping(self, written, pending):
-            if written is not table:
-                return overwrite(self, written, pending)
-            monkeypatch.setattr(Warehouse, "_overwrite", overwrite)
-            staged = self.spark.read.parquet(self.folder.path(pending["staging"]))
-            damage = staged.limit(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            damage.parquet(self.folder.path(table.folder), partitionBy=table.layout and table.layout.name)
-            raise Stopped
-
-        monkeypatch.setattr(Warehouse, "_overwrite", stopping)
+        move_into, moved_out = Folder.move_into, []
+
+        def stopping(self, source, target):
+            if source.startswith(table.folder):
+                moved_out.append(source)
+            elif moved_out and target == table.folder:
+                monkeypatch.setattr(Folder, "move_into", move_into)
+                raise Stopped
+            move_into(self, source, target)
+
+        monkeypatch.setattr(Folder, "move_into", stopping)
 
     return arrange

@@ -55,6 +55,17 @@ def test_replacing_a_day_leaves_other_files_and_no_staging(filled):
     assert rows_of(filled.read(FLIGHT).select("flight_id")) == [(1,), (2,), (9,)]
 
 
+def test_files_of_an_earlier_job_are_kept_as_the_previous_version(spark, filled):
+    later = Warehouse(spark, filled.folder.root)
+    for name in ("First", "Second"):
+        later.replace(FLIGHT, later.read(FLIGHT, ["2025-03-30"]).withColumn("city_name", F.lit(name)), ["2025-03-30"])
+    [version] = later.folder.children("_retired")
+    assert rows_of(read_table(spark, later.folder.path(f"_retired/{version}"), FLIGHT)) == FLIGHTS[1:3]
+
+    filled.replace(FLIGHT, filled.read(FLIGHT))
+    assert len(filled.folder.children("_retired")) == 2 and not filled.folder.children("_staging")
+
+
 def test_a_failure_while_staging_changes_nothing(filled):
     before = data_files(filled.folder.root)
     with pytest.raises(Exception, match="lost"):
@@ -63,7 +74,7 @@ def test_a_failure_while_staging_changes_nothing(filled):
     assert filled.receipt("rename") is None and not filled.folder.children("_staging")
 
 
-def test_a_stop_while_overwriting_is_completed_by_the_next_job(spark, filled, stop_while_writing):
+def test_a_stop_while_swapping_is_completed_by_the_next_job(spark, filled, stop_while_writing):
     stop_while_writing(FLIGHT)
     renamed = filled.read(FLIGHT, ["2025-03-30"]).withColumn("city_name", F.lit("New"))
     with pytest.raises(Stopped):
