@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-JSON_WHITE_SPACE = " \t\r\n"
+OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def parse_sealed(text: Column) -> Column:
@@ -24,7 +24,7 @@ def parse_sealed(text: Column) -> Column:
 def is_whole_object(text: Column, sealed: Column) -> Column:
     """Whether all of `text` is one well-formed JSON object, given `sealed` from `parse_sealed`. Never null."""
     seal_reached = F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
-    return seal_reached & F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
+    return seal_reached & text.rlike(OBJECT_START)
 
 
 def string_value(value: Column) -> Column:

@@ -47,10 +47,10 @@ def run_stages(
     searches are always read in full, because each city's latest one counts however old it is.
     """
     warehouse = Warehouse.copy_of(spark, data_dir, STORED_TABLES, output_dir)
-    steps = {stage: f"daily/{run_id}/{stage}" for stage in STAGES[: STAGES.index(stop_after) + 1]}
+    run = f"daily/{run_id}"
 
     # The feeds were requested before this run. An id that it hands out now may have meant another city then.
-    start = warehouse.once(f"daily/{run_id}/start", lambda: {"last_city_id": warehouse.last_id(CITY)})
+    start = warehouse.once(f"{run}/start", lambda: {"last_city_id": warehouse.last_id(CITY)})
     city = warehouse.read(CITY).where(F.col("city_id") <= start["last_city_id"])
 
     @cache
@@ -59,11 +59,11 @@ def run_stages(
 
     def weather() -> Receipt:
         responses = read_fetches(spark, data_dir, FORECAST_RESPONSES, since)
-        return merge_forecasts(warehouse, responses, city, step=steps["weather"])
+        return merge_forecasts(warehouse, responses, city, step=f"{run}/weather/merge")
 
     def flights() -> Receipt:
         responses = read_fetches(spark, data_dir, ARRIVAL_RESPONSES, since)
-        return merge_arrivals(warehouse, responses, warehouse.read(AIRPORTS), city, step=steps["flights"])
+        return merge_arrivals(warehouse, responses, warehouse.read(AIRPORTS), city, step=f"{run}/flights/merge")
 
     actions = {
         "cities": lambda: add_cities(warehouse, facts()),
@@ -72,7 +72,7 @@ def run_stages(
         "airports": lambda: replace_airports(warehouse, read_fetches(spark, data_dir, AIRPORT_RESPONSES), city),
         "flights": flights,
     }
-    return {stage: warehouse.once(step, actions[stage]) for stage, step in steps.items()}
+    return {stage: warehouse.once(f"{run}/{stage}", actions[stage]) for stage in STAGES[: STAGES.index(stop_after) + 1]}
 
 
 def table_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -27,16 +27,17 @@ def recreate_database(spark: SparkSession, database: str, location: str, content
     """
     if spark.catalog.databaseExists(database) and spark.catalog.getDatabase(database).description != OWNER_MARK:
         raise PermissionError(f"database {database} was not created by this job")
-    if Folder(spark, location).children(""):
+    folder = Folder(spark, location)
+    if folder.children(""):
         raise FileExistsError(location)
     concurrently(spark, (partial(_require_keys, table, rows) for table, rows in contents.items()))
 
     name = _identifier(database)
     spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
-    spark.sql(f"CREATE DATABASE {name} COMMENT '{OWNER_MARK}' LOCATION :folder", {"folder": f"{location}/_database"})
+    spark.sql(f"CREATE DATABASE {name} COMMENT '{OWNER_MARK}' LOCATION :folder", {"folder": folder.path("_database")})
     for table in contents:
         schema = StructType.fromDDL(table.ddl)
-        spark.catalog.createTable(f"{name}.{table.name}", f"{location}/{table.name}", "parquet", schema)
+        spark.catalog.createTable(f"{name}.{table.name}", folder.make(table.folder), "parquet", schema)
     concurrently(
         spark,
         (

@@ -27,6 +27,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
+    def make(self, name: str) -> str:
+        """Create a subfolder and return its path."""
+        self._files.mkdirs(self._resolve(name))
+        return self.path(name)
+
     def children(self, name: str) -> list[str]:
         """The visible entries of a subfolder; none if it does not exist."""
         entries = self._files.listStatus(self._resolve(name)) if self.exists(name) else []

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from kerbflow.jobs import JOBS
 from kerbflow.session import build_session
 from kerbflow.sources.folders import Folder
 from kerbflow.sources.warehouse import Warehouse
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             # A zone whose summer time starts within the test data, so that a dependence on it shows.
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -37,6 +41,22 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def job_results(spark, data_dir, request):
+    """Futures for the jobs that the module's selected tests name. Small jobs mostly wait, so they run side by side."""
+    names = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+    )
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -8,14 +8,14 @@ from kerbflow.jobs import JOBS
 from tests.support import write_inputs
 
 # The jobs that report on tables or columns, however empty.
-FIXED_ROWS = {"create_schema": 25, "daily_run": 5, "check_keys": 11}
+FIXED_ROWS = {"create_schema": 25, "daily_run": 5, "check_keys": 11, "check_column_values": 20}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
+def data_dir(spark, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).toArrow().num_rows == FIXED_ROWS.get(name, 0)
+def test_job_runs_on_empty_tables(job_results, name):
+    assert job_results[name].result().num_rows == FIXED_ROWS.get(name, 0)

@@ -71,9 +71,7 @@ def test_page_rank_meets_its_tolerance_on_a_graph_that_mixes_slowly(spark):
     assert dict(rows_of(page_rank(edges))) == pytest.approx(exact_rank(weights), rel=1e-3)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_airport_rank(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_airport_rank(spark, data_dir):
     ends = sql_rows(data_dir, "SELECT departure_icao, arrival_icao FROM flight")
     flown = [
         (source, target) for source, target in ends if source != target and not {source, target} & {None, "", "N/D"}
@@ -86,9 +84,7 @@ def test_airport_rank(spark, request, tables):
     assert sum(row[3] for row in ranked) == pytest.approx(1, abs=1e-9)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_shortest_routes_from_hub(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_shortest_routes_from_hub(spark, data_dir):
     valid = "icao <> '' AND abs(latitude) <= 90 AND abs(longitude) <= 180"
     catalogue = sql_rows(data_dir, f"SELECT icao, latitude, longitude FROM airport_catalogue WHERE {valid}")
     nodes = {code: position for code, *position in reversed(catalogue)}

@@ -158,11 +158,6 @@ def population(root, clean=lambda text: text) -> tuple:
     return (count, size, year) if size < 10**8 else (None, None, year)
 
 
-@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def trees(data_dir) -> list[tuple]:
     """Name, fetch time, id and tree of each distinct fetched page, each name's pages oldest first."""

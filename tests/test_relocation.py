@@ -6,8 +6,6 @@ from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
-import pytest
-
 from kerbflow.models.arrivals import arrival_history
 from kerbflow.plans.relocation import FleetPolicy, allocate, expected_demand, fleet_relocation_plan, plan_moves
 from kerbflow.runtime import materialize
@@ -16,9 +14,8 @@ from kerbflow.sources.inputs import read_tables
 from tests.support import at, rows_of, write_inputs
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_carrying_out_the_moves_reaches_every_target(spark, request, many_partitions, tables):
-    data_dir, policy = request.getfixturevalue(tables), FleetPolicy()
+def test_carrying_out_the_moves_reaches_every_target(spark, data_dir, many_partitions):
+    policy = FleetPolicy()
     demand = expected_demand(
         *read_tables(spark, data_dir, CITY, POPULATION, WEATHER), *arrival_history(spark, data_dir), policy
     )
