@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.analytics.arrivals import is_airport_code
 from kerbflow.analytics.flight_weather import served
 from kerbflow.functions.times import week_start
+from kerbflow.runtime import measure
 from kerbflow.schemas import AIRPORTS, CITY, FLIGHT, WEATHER
 from kerbflow.sources.inputs import read_table, read_tables
 from kerbflow.sources.outputs import write_output
@@ -21,10 +22,9 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 MEASURES = ("temperature", "feels_like", "wind_speed")
 
 # With this many counters a count is off by less than 0.025% of all rows. Reporting from 0.15% therefore finds
-# every origin with 0.2% and none with less than 0.1%, and no more than 1,000 origins can have 0.1%.
-FREQUENT_COUNTERS = 12_000
+# every origin with 0.2% and none with less than 0.1%.
+FREQUENT_COUNTERS = 24_000
 FREQUENT_SHARE = 0.0015
-FREQUENT_CANDIDATES = 1_000
 SKETCH_MERGERS = 256
 
 
@@ -81,16 +81,13 @@ def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the origin airports behind at least 0.2% of all arrivals, with their estimated flights."""
-    origins = read_table(spark, data_dir, FLIGHT).where(is_airport_code("departure_icao")).select("departure_icao")
-    if origins.isEmpty():
-        # Spark cannot combine zero sketches.
-        return origins.withColumn("flights", F.lit(0).cast("bigint"))
-    # Task sketches are merged in two steps, so that no task has to take one from every input split.
-    partial = origins.groupBy((F.spark_partition_id() % SKETCH_MERGERS).alias("merger")).agg(
+    origins = read_table(spark, data_dir, FLIGHT).where(is_airport_code("departure_icao"))
+    # The tasks' sketches go to several mergers, so that none has to take one from every input split.
+    merged = origins.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
         F.count("*").alias("flights"),
-        F.expr(f"approx_top_k_accumulate(departure_icao, {FREQUENT_COUNTERS})").alias("sketch"),
+        F.expr(f"approx_top_k(departure_icao, {FREQUENT_COUNTERS}, {FREQUENT_COUNTERS})").alias("counters"),
     )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {FREQUENT_COUNTERS}), {FREQUENT_CANDIDATES})")
-    candidates = partial.agg(F.sum("flights").alias("total"), top.alias("top")).select("total", F.inline("top"))
-    frequent = candidates.where(F.col("count") >= FREQUENT_SHARE * F.col("total"))
-    return frequent.select(F.col("item").alias("departure_icao"), F.col("count").alias("flights"))
+    merged, seen = measure(merged, flights=F.zeroifnull(F.sum("flights")))
+    counters = merged.select(F.inline("counters")).toDF("departure_icao", "flights")
+    estimates = counters.groupBy("departure_icao").agg(F.sum("flights").alias("flights"))
+    return estimates.where(F.col("flights") >= FREQUENT_SHARE * seen["flights"])

@@ -54,7 +54,7 @@ def test_distinct_flights(spark, request, tables):
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "long_tail"])
-def test_frequent_origins(spark, request, tables):
+def test_frequent_origins(spark, request, many_partitions, tables):
     data_dir = request.getfixturevalue(tables)
     exact = dict(
         sql_rows(
