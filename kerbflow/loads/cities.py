@@ -17,15 +17,15 @@ from kerbflow.sources.inputs import read_fetches
 from kerbflow.sources.warehouse import Receipt, Warehouse
 
 
-def add_cities(warehouse: Warehouse, facts: DataFrame) -> Receipt:
+def add_cities(warehouse: Warehouse, facts: DataFrame, step: str | None = None) -> Receipt:
     """Append a city for each name of `facts` that is not stored yet, and quarantine those that do not fit."""
     warehouse.recover(CITY)
     columns = ["city_name", *CITY.value_columns]
     unseen = facts.join(warehouse.read(CITY).select("city_name").distinct(), "city_name", "left_anti")
-    return _load(warehouse, CITY, unseen, misfit(CITY, columns), lambda accepted: accepted.select(*columns))
+    return _load(warehouse, CITY, unseen, misfit(CITY, columns), lambda accepted: accepted.select(*columns), step)
 
 
-def add_population(warehouse: Warehouse, facts: DataFrame) -> Receipt:
+def add_population(warehouse: Warehouse, facts: DataFrame, step: str | None = None) -> Receipt:
     """Append each name's figure to every city of that name which has none for that year yet."""
     warehouse.recover(POPULATION)
     city = warehouse.read(CITY).select("city_name", "city_id")
@@ -37,7 +37,7 @@ def add_population(warehouse: Warehouse, facts: DataFrame) -> Receipt:
         figures = accepted.join(city, "city_name").select(*POPULATION.natural_key, "population_size")
         return figures.join(recorded, list(POPULATION.natural_key), "left_anti")
 
-    return _load(warehouse, POPULATION, facts.join(names, "city_name", "left"), fault, new_figures)
+    return _load(warehouse, POPULATION, facts.join(names, "city_name", "left"), fault, new_figures, step)
 
 
 def load_cities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,16 +63,17 @@ def load_population(
 
 
 def _load(
-    warehouse: Warehouse, table: Table, facts: DataFrame, fault: Column, to_rows: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    table: Table,
+    facts: DataFrame,
+    fault: Column,
+    to_rows: Callable[[DataFrame], DataFrame],
+    step: str | None,
 ) -> Receipt:
     """Quarantine the facts that have a `fault`, and insert the rows that the others give."""
     audited, found = measure(facts.withColumn("reason", fault), rejected=F.count("reason"), dates=reject_dates(table))
     evidence = audited.withColumns({"position": F.lit(None).cast("int"), "raw": F.to_json(F.struct(*FACTS))})
-    inserted, _ = concurrently(
-        warehouse.spark,
-        [
-            lambda: insert(warehouse, table, conform(to_rows(audited.where(~is_rejected())), table)),
-            lambda: set_aside(warehouse, table, evidence, "page_id", "city_name", found["dates"]),
-        ],
-    )
-    return {"inserted": inserted, "rejected": found["rejected"]}
+    append = partial(insert, warehouse, table, conform(to_rows(audited.where(~is_rejected())), table), step)
+    quarantine = partial(set_aside, warehouse, table, evidence, "page_id", "city_name", found["dates"])
+    receipt, _ = concurrently(warehouse.spark, [partial(warehouse.once, step, append), quarantine])
+    return {**receipt, "rejected": found["rejected"]}

@@ -66,8 +66,8 @@ def run_stages(
         return merge_arrivals(warehouse, responses, warehouse.read(AIRPORTS), city, step=f"{run}/flights/merge")
 
     actions = {
-        "cities": lambda: add_cities(warehouse, facts()),
-        "population": lambda: add_population(warehouse, facts()),
+        "cities": lambda: add_cities(warehouse, facts(), f"{run}/cities/append"),
+        "population": lambda: add_population(warehouse, facts(), f"{run}/population/append"),
         "weather": weather,
         "airports": lambda: replace_airports(warehouse, read_fetches(spark, data_dir, AIRPORT_RESPONSES), city),
         "flights": flights,

@@ -144,7 +144,7 @@ def _period_join(
     """
     first, last, own = (_divide(F.col(name) - offset, width) for name in ("_from", "_to", "_at"))
     left = events.withColumn("_at", _moment(time)).withColumn("_slot", own)
-    # Periods grow with the history, and Spark would judge them fit for broadcast by their compressed files.
+    # Periods grow with the history, and Spark would take them for small by the size of their compressed files.
     right = periods.withColumn("_slot", F.explode(F.sequence(first, last))).hint("merge")
     held = F.col("_at").between(F.col("_from"), F.col("_to"))
     return join_on(left, right, [*keys, "_slot"], held, how).drop("_slot", "_from", "_to")

@@ -36,7 +36,7 @@ def delete_cities(warehouse: Warehouse, city_ids: DataFrame) -> Receipt:
     for generation in ((FLIGHT, WEATHER, POPULATION), (AIRPORTS,), (CITY,)):
         counts = concurrently(warehouse.spark, (partial(delete, warehouse, table, keys[table]) for table in generation))
         deleted.update(zip((table.name for table in generation), counts))
-    _require_unreferenced(warehouse, keys)
+    _require_gone(warehouse, keys)
     return deleted
 
 
@@ -71,7 +71,7 @@ def merge_cities(warehouse: Warehouse) -> Receipt:
             *(partial(_move_dependants, warehouse, table, survivors) for table in CITY_DEPENDANTS),
         ],
     )
-    _require_unreferenced(warehouse, dict.fromkeys(CITY_DEPENDANTS, merged.select("city_id")))
+    _require_gone(warehouse, dict.fromkeys(CITY_DEPENDANTS, merged.select("city_id")))
     changed = {table.name: count for table, count in zip(CITY_DEPENDANTS, counts)}
     return {**changed, CITY.name: delete(warehouse, CITY, merged.select("city_id"))}
 
@@ -142,11 +142,13 @@ def _move_dependants(warehouse: Warehouse, table: Table, survivors: DataFrame) -
     return count
 
 
-def _require_unreferenced(warehouse: Warehouse, keys: Mapping[Table, DataFrame]) -> None:
+def _require_gone(warehouse: Warehouse, keys: Mapping[Table, DataFrame]) -> None:
     """Raise if a table, as written, still has a row with one of the keys given for it."""
-    remaining = union_all(
-        warehouse.read(table).join(gone, gone.columns, "left_semi").select(F.lit(table.name).alias("table_name"))
-        for table, gone in keys.items()
-    )
-    if found := dict(remaining.groupBy("table_name").count().collect()):
-        raise ConstraintViolation(f"rows still refer to removed parents: {found}")
+
+    def remaining(table: Table, gone: DataFrame) -> DataFrame:
+        present = warehouse.read(table).select(gone.columns).distinct()
+        return present.join(gone, gone.columns, "left_semi").select(F.lit(table.name).alias("table_name"))
+
+    tables = union_all(remaining(*entry) for entry in keys.items()).agg(F.collect_set("table_name")).first()[0]
+    if tables:
+        raise ConstraintViolation(f"rows of {', '.join(tables)} still refer to removed parents")

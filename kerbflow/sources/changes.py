@@ -15,11 +15,10 @@ from kerbflow.schemas import SOURCE, Table
 from kerbflow.sources.warehouse import Receipt, Warehouse, partitions_of
 
 
-def insert(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    """Append rows under the next free ids, in the order of their natural key. Returns how many there were."""
-    return warehouse.append(
-        table, consecutive_ids(rows, table.primary_key, table.natural_key, warehouse.last_id(table))
-    )
+def insert(warehouse: Warehouse, table: Table, rows: DataFrame, step: str | None = None) -> Receipt:
+    """Append rows under the next free ids, in the order of their natural key."""
+    numbered = consecutive_ids(rows, table.primary_key, table.natural_key, warehouse.last_id(table))
+    return warehouse.append(table, numbered, step)
 
 
 def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from typing import Any
 
@@ -14,12 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._to_path = self._hadoop.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._to_path(self.root).getFileSystem(configuration)
-        self._context = self._hadoop.FileContext.getFileContext(self._files.getUri(), configuration)
+        self._to_path = spark.sparkContext._gateway.jvm.org.apache.hadoop.fs.Path
+        self._files = self._to_path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -48,18 +45,19 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, note: dict[str, Any]) -> None:
-        """Write through a rename, so that a reader sees the old note or the new one and never a part."""
-        target = self._resolve(name)
-        draft = self._to_path(target.getParent(), f".{uuid.uuid4().hex}")
-        stream = self._files.create(draft)
+        """Write a new note through a rename, so that it appears whole or not at all.
+
+        A note is never replaced: where a checksum lies in a second file, that cannot be done in one step.
+        """
+        if self.exists(name):
+            raise FileExistsError(self.path(name))
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}")
+        stream = self._files.create(self._resolve(draft))
         try:
             stream.write(json.dumps(note, indent=2).encode())
         finally:
             stream.close()
-        rename = self._hadoop.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        self._context.rename(draft, target, options)
+        self.move_into(draft, name)
 
     def move_into(self, source: str, target: str) -> None:
         """Merge the tree `source` into `target`. Nothing there is replaced, and a second call moves what is left."""

@@ -1,7 +1,7 @@
 """The folder of Parquet tables that the loads maintain.
 
     <root>/<table>.parquet/                 plain Parquet, so the root also serves as an input folder
-    <root>/_journal/tables/<table>.json     the highest id given out, and any change under way
+    <root>/_journal/tables/<table>/         numbered notes; the last has the highest id and any change under way
     <root>/_journal/steps/<step>.json       the receipt of each finished step
     <root>/_staging/<random>/               the new rows of a change under way
     <root>/_retired/<random>/               the previous version of what a change replaced
@@ -51,6 +51,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._writer = uuid.uuid4().hex
+        self._last_notes: dict[str, int] = {}
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, tables: Sequence[Table], root: str | None = None) -> Warehouse:
@@ -97,10 +98,10 @@ class Warehouse:
             raise FileExistsError(self.folder.path(table.folder))
         self.append(table, rows)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add all of `rows` or none, without touching other files. Returns how many there were."""
+    def append(self, table: Table, rows: DataFrame, step: str | None = None) -> Receipt:
+        """Add all of `rows` or none, without touching other files. `step` works as in `replace`."""
         written = [] if self.has(table) else [table.folder]
-        return self._change(table, _rebalanced(table, rows), written, {"rows": F.count("*")})["rows"]
+        return self._change(table, _rebalanced(table, rows), written, {"inserted": F.count("*")}, step)
 
     def replace(
         self,
@@ -145,11 +146,14 @@ class Warehouse:
         self.folder.write_note(f"_journal/steps/{step}.json", receipt)
         log.info("%s: %s", step, receipt)
 
-    def once(self, step: str, action: Callable[[], Receipt]) -> Receipt:
+    def once(self, step: str | None, action: Callable[[], Receipt]) -> Receipt:
         """Run `action` unless `step` has finished before, and return the step's receipt either way.
 
-        An action that is not safe to repeat must pass `step` on to the `replace` that it ends with.
+        An action that is not safe to repeat must pass `step` on to the write that it ends with. Without a step
+        name the action always runs.
         """
+        if step is None:
+            return action()
         receipt = self.receipt(step)
         if receipt is None:
             receipt = action()
@@ -207,15 +211,30 @@ class Warehouse:
                 self.folder.move_into(name, destination)
             self._save_state(table, {**state, "pending": {**pending, "move_out": {}}})
         self.folder.move_into(f"{pending['staging']}/new", table.folder)
-        if pending["step"]:
+        if pending["step"] and self.receipt(pending["step"]) is None:
             self.record(pending["step"], pending["receipt"])
         self._save_state(table, {name: value for name, value in state.items() if name != "pending"})
 
     def _state(self, table: Table) -> dict[str, Any]:
-        return self.folder.read_note(f"_journal/tables/{table.name}.json") or {}
+        return self.folder.read_note(_note(table, self._last_note(table))) or {}
 
     def _save_state(self, table: Table, state: dict[str, Any]) -> None:
-        self.folder.write_note(f"_journal/tables/{table.name}.json", state)
+        self.folder.write_note(_note(table, self._last_note(table) + 1), state)
+
+    def _last_note(self, table: Table) -> int:
+        """The number of the table's last note, found in doubling strides so that a long journal is never listed."""
+        number, stride = self._last_notes.get(table.name, 0), 1
+        while stride:
+            if self.folder.exists(_note(table, number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_notes[table.name] = number
+        return number
+
+
+def _note(table: Table, number: int) -> str:
+    return f"_journal/tables/{table.name}/{number:08}.json"
 
 
 def _folders(table: Table, partitions: Collection[str] | None) -> list[str]:

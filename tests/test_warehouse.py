@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -94,6 +96,36 @@ def test_a_stop_while_swapping_is_completed_by_the_next_job(spark, filled, stop_
     ]
 
 
+def test_a_replacement_is_all_or_nothing_wherever_it_stops(spark, tmp_path, monkeypatch):
+    move_into = Folder.move_into
+    days, renamed = ["2025-03-28", "2025-03-30"], [(*row[:-1], "New") for row in FLIGHTS[:3]]
+    for stop_at in itertools.count():
+        warehouse, moves = Warehouse(spark, str(tmp_path / str(stop_at))), itertools.count()
+        warehouse.create(FLIGHT, frame(spark, FLIGHT, FLIGHTS))
+
+        def stopping(self, source, target):
+            if next(moves) == stop_at:
+                raise Stopped
+            move_into(self, source, target)
+
+        with monkeypatch.context() as patch, suppress(Stopped):
+            patch.setattr(Folder, "move_into", stopping)
+            warehouse.replace(FLIGHT, frame(spark, FLIGHT, renamed), days, step="rename")
+            break
+        reopened = Warehouse(spark, warehouse.folder.root)
+        reopened.recover(FLIGHT)
+        assert rows_of(reopened.read(FLIGHT)) == (
+            FLIGHTS if reopened.receipt("rename") is None else renamed + FLIGHTS[3:]
+        )
+    assert stop_at > 5
+
+
+def test_a_note_is_never_replaced(warehouse):
+    warehouse.record("step", {"rows": 1})
+    with pytest.raises(FileExistsError):
+        warehouse.record("step", {"rows": 2})
+
+
 def test_a_stop_while_appending_neither_loses_nor_doubles_rows(spark, filled, monkeypatch):
     more = [(flight_id + 10, *rest) for flight_id, *rest in FLIGHTS]
     move_into = Folder.move_into
