@@ -1,3 +1,4 @@
+-- The job also reports empty tables, with zeros.
 WITH checked (table_name, rule) AS (
     SELECT 'city', unnest([
         ('city_id', 'missing_value', city_id IS NULL), ('city_name', 'missing_value', city_name IS NULL),

@@ -1,4 +1,5 @@
 -- uses: flatten_forecasts, flatten_arrivals
+-- The job also reports empty tables, with zeros.
 WITH keys (table_name, key_kind, parts) AS (
     SELECT 'city', 'primary', [city_id::VARCHAR] FROM city
     UNION ALL SELECT 'population', 'primary', [population_id::VARCHAR] FROM population

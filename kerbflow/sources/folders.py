@@ -14,7 +14,7 @@ class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._to_path = spark.sparkContext._gateway.jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 

@@ -46,9 +46,9 @@ class Streams:
 
     def stored(self, table: Table) -> DataFrame:
         """A stored table as it is at this moment."""
-        return (
-            read_table(self.warehouse.spark, self.lookup_dir, table) if self.lookup_dir else self.warehouse.read(table)
-        )
+        if self.lookup_dir:
+            return read_table(self.warehouse.spark, self.lookup_dir, table)
+        return self.warehouse.read(table)
 
     def read(self, table: Table) -> DataFrame:
         reader = self.warehouse.spark.readStream.schema(table.ddl)
@@ -91,7 +91,9 @@ class Streams:
         def add_batch(batch: DataFrame, number: int) -> None:
             summary, seen = measure(summarize(batch), partitions=partitions_of(table))
             if seen["partitions"]:
-                step = f"{table.name}/{number}"
+                # The query's id lives in its checkpoint, so a stream that starts afresh has steps of its own.
+                query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+                step = f"{table.name}/{query_id}/{number}"
                 self.warehouse.once(step, partial(fold_in, summary, seen["partitions"], step))
 
         return self.start(table, events, add_batch)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
-from kerbflow.cli import main
+from kerbflow.cli import main, summary
 from kerbflow.jobs import JOBS
 from kerbflow.schemas import STORED_TABLES
 from kerbflow.sources.jdbc import CITY_POPULATION_QUERY, Database, read_query
@@ -19,6 +20,11 @@ def test_list_names_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"`{name}`: {summary(job)}" not in readme] == []
+
+
 def test_run_passes_typed_options_and_saves(spark, awkward_dir, tmp_path):
     main(
         [

@@ -98,6 +98,16 @@ def test_a_late_failure_joins_two_bursts_across_midnight(streams):
     ]
 
 
+def test_a_table_can_be_rebuilt_from_a_fresh_checkpoint(streams):
+    land(streams, ARRIVAL_RESPONSES, [(1, "AAAA", at("27 10:00"), 429, None)])
+    monitoring.follow_failure_bursts(streams).awaitTermination()
+    root = Path(streams.warehouse.folder.root)
+    for name in ("_checkpoints", monitoring.FAILURE_BURSTS.folder):
+        (root / name).rename(root / f"{name}.before")
+    monitoring.follow_failure_bursts(streams).awaitTermination()
+    assert streams.warehouse.read(monitoring.FAILURE_BURSTS).count() == 1
+
+
 def test_a_running_stream_raises_and_withdraws_an_alert(streams):
     query = outlook.follow_rain_alerts(Streams(streams.landing_dir, streams.warehouse, interval="100 milliseconds"))
     try:
