@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.llm.bpe import encode_documents, read_ranks
+from kerbflow.llm.embedding_dedup import embedding_duplicates
+from kerbflow.llm.jaccard import near_duplicates
+from kerbflow.llm.katz import fit_katz, score_texts
 from kerbflow.llm.language_id import fit_profiles, identify_language
+from kerbflow.llm.mtree import build_index, search_index
 from kerbflow.llm.packing import pack_documents
+from kerbflow.llm.quality import fit_quality, quality_score
+from kerbflow.llm.secret_model import fit_secret_model
+from kerbflow.llm.secret_scan import LEARNED, RULES, find_secrets, label_findings
 from kerbflow.llm.token_ids import ID_BYTES, tokenizer_file
 from kerbflow.llm.url_filter import judge_urls, rule_table
+from kerbflow.llm.vectors import is_finite
 from kerbflow.runtime import spread
 
 RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
@@ -24,6 +32,20 @@ URL_RULES = (
 )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.98 or more, and keep one of each group."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every twentieth id, the twenty other embeddings with the highest inner product, in steps of 1/64."""
+    steps = F.transform("embedding", lambda component: F.floor(component.cast("double") * 64))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    vectors = vectors.select("vec_id", steps.alias("embedding"))
+    found = search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    return found.withColumn("score", F.col("score").try_cast("long"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language from profiles learned on four fifths of the documents."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, folds=5)
@@ -50,6 +72,52 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a Katz bigram model learned on four fifths of the documents."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, folds=5)
+    model = fit_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.estimator.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model learned on the labels of two thirds of the documents."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, folds=3)
+    model = fit_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets in every document: counts and a digest of the rules' matches, and a list of all spans.
+
+    The span of an assignment is its whole match; `value_spans` lists the secrets alone.
+    """
+    docs = read_documents(spark, data_dir)
+    model = fit_secret_model(label_findings(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column, start: str = "start") -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at[start], at["end"])), ",")
+
+    return docs.select("doc_id", find_secrets(F.col("text"), model).alias("found")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed(of_kinds(*RULES, LEARNED)).alias("spans"),
+        listed(of_kinds(*RULES, LEARNED), "value_start").alias("value_spans"),
+    )
+
+
+def text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.9 or more on shingles of three words."""
+    return near_duplicates(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL by the crawl's rules; a URL that no rule fits is allowed."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbflow.runtime import overriding, tabulate
+
 Item = TypeVar("Item")
 
 BATCH_BYTES = 2 << 20
@@ -27,6 +29,15 @@ def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write `rows` as a table in the shared folder, and have Spark free the shuffle files behind them at once.
+
+    Spark otherwise keeps those until the next garbage collection, so the steps of a job would add up on disk.
+    """
+    with overriding(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return tabulate(rows)
+
+
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[Any]], Iterable[tuple]], ddl: str) -> DataFrame:
     """Call `transform` once per partition. It reads named tuples and yields tuples of the columns in `ddl`."""
     names, schema = rows.columns, StructType.fromDDL(ddl)
@@ -63,9 +74,10 @@ def map_groups(
 
 
 def values_of(column: pa.Array) -> Iterator[Any]:
-    """The values of an Arrow column, converted a few at a time."""
+    """The values of an Arrow column, converted a few at a time. Lists come as NumPy arrays."""
     for start in range(0, len(column), SLICE_ROWS):
-        yield from column.slice(start, SLICE_ROWS).to_pylist()
+        values = column.slice(start, SLICE_ROWS)
+        yield from values.to_numpy(zero_copy_only=False) if pa.types.is_list(column.type) else values.to_pylist()
 
 
 def chunks(items: Iterable[Item], weight: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
