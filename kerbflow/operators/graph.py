@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.groups import with_group_values
 from kerbflow.operators.joins import broadcast_if_few, skew_join
-from kerbflow.runtime import materialize, measure, observe, tabulate
+from kerbflow.runtime import materialize, measure, observe, observed_values, tabulate
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         distinct = gathered.groupBy("node", "lower").agg(F.max("moved").alias("moved"))
         observed, progress = observe(distinct, moved=F.count_if("moved"))
-        links, moved = tabulate(observed), progress.get["moved"]
+        links, moved = tabulate(observed), observed_values(progress)["moved"]
     return links.select("node", F.col("lower").alias("component"))
 
 

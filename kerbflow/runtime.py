@@ -16,13 +16,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+OBSERVATION_PATIENCE = "10 minutes"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="kerbflow-")
     if context.getCheckpointDir() is None:
@@ -55,7 +57,7 @@ def tabulate(rows: DataFrame) -> DataFrame:
 def measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and take small aggregates of them in the same pass."""
     observed, observation = observe(rows, **metrics)
-    return materialize(observed), observation.get
+    return materialize(observed), observed_values(observation)
 
 
 def observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -64,6 +66,13 @@ def observe(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observati
     return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 
 
+def observed_values(observation: Observation) -> dict[str, Any]:
+    """The aggregates of a finished action. They come as a listener event, so raise if Spark has dropped that."""
+    concurrent = observation._jvm.scala.concurrent
+    concurrent.Await.ready(observation._jo.future(), concurrent.duration.Duration.create(OBSERVATION_PATIENCE))
+    return observation.get
+
+
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large scans are left unshuffled.
 

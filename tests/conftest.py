@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             # A zone whose summer time starts within the test data, so that a dependence on it shows.
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
