@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kerbflow.extract.responses import (
     AIRPORT_SEARCHES,
     audited_items,
-    distinct_responses,
     feed_items,
     landed_responses,
     with_city_check,
@@ -35,7 +34,7 @@ def audited_airports(responses: DataFrame, city: DataFrame) -> DataFrame:
         misfit(AIRPORTS, ["arrival_icao"]),
         F.when(~F.col("known_city"), "unknown_city"),
     )
-    listed = _with_code(audited_items(with_city_check(responses, city), AIRPORT_SEARCHES))
+    listed = with_city_check(_with_code(audited_items(responses, AIRPORT_SEARCHES)), city)
     columns = ["response_id", "position", "city_id", "fetched_at", "arrival_icao", "readable", "reason", "raw"]
     return with_reason(listed, fault).select(*columns)
 
@@ -48,7 +47,7 @@ def ever_found(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def flatten_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed airport searches into one row per city, fetch and airport code."""
-    return found_airports(distinct_responses(spark, data_dir, AIRPORT_SEARCHES), read_table(spark, data_dir, CITY))
+    return ever_found(spark, data_dir, "*")
 
 
 def _with_code(items: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.extract.airports import ever_found
-from kerbflow.extract.responses import ARRIVALS, audited_items, distinct_responses, feed_items, with_parsed, with_reason
+from kerbflow.extract.responses import ARRIVALS, audited_items, feed_items, landed_responses, with_parsed, with_reason
 from kerbflow.functions.times import LOCAL_TIME, next_day_window, parse_wall_clock
 from kerbflow.functions.variants import is_true, string_value
 from kerbflow.operators.constraints import misfit
@@ -58,7 +58,7 @@ def audited_listings(responses: DataFrame, numbered_only: bool = False) -> DataF
 
 def flatten_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed arrival responses into one typed row per listed flight."""
-    return listings(distinct_responses(spark, data_dir, ARRIVALS))
+    return listings(landed_responses(spark, data_dir, ARRIVALS)).distinct()
 
 
 def arrivals_in_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kerbflow.extract.responses import (
     FORECASTS,
     audited_items,
-    distinct_responses,
     feed_items,
+    landed_responses,
     with_city_check,
     with_parsed,
     with_reason,
@@ -27,20 +27,26 @@ def forecast_blocks(responses: DataFrame) -> DataFrame:
     return _with_block(feed_items(responses, FORECASTS)).where("complete").select(*BLOCK_COLUMNS)
 
 
-def audited_blocks(responses: DataFrame, city: DataFrame) -> DataFrame:
-    """Every block and every failed response, with the `reason` that keeps it out of the weather table, if any."""
-    fault = F.coalesce(
-        F.when(~F.col("complete"), "incomplete"),
-        misfit(WEATHER, WEATHER.value_columns),
-        F.when(~F.col("known_city"), "unknown_city"),
+def audited_blocks(responses: DataFrame, city: DataFrame, verbatim: bool = False) -> DataFrame:
+    """Every block and every failed response, with the `reason` that keeps it out of the weather table, if any.
+
+    The city is checked last, on the typed rows. So the `raw` evidence of a sound block of an unknown city is its
+    parsed values, unless `verbatim` asks to carry every block's JSON through that join.
+    """
+    fault = F.coalesce(F.when(~F.col("complete"), "incomplete"), misfit(WEATHER, WEATHER.value_columns))
+    blocks = _with_block(audited_items(responses, FORECASTS)).withColumn("original", F.col("element"))
+    evidence = F.col("original") if verbatim else F.struct("forecast_time", *WEATHER.value_columns)
+    stranger = F.col("reason").isNull() & F.col("position").isNotNull() & ~F.col("known_city")
+    return with_city_check(with_reason(blocks, fault), city).select(
+        *BLOCK_COLUMNS,
+        F.when(stranger, "unknown_city").otherwise(F.col("reason")).alias("reason"),
+        F.when(stranger, F.to_json(evidence)).otherwise(F.col("raw")).alias("raw"),
     )
-    blocks = _with_block(audited_items(with_city_check(responses, city), FORECASTS))
-    return with_reason(blocks, fault).select(*BLOCK_COLUMNS, "reason", "raw")
 
 
 def flatten_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed forecast responses into one typed row per city, fetch and three-hour block."""
-    return forecast_blocks(distinct_responses(spark, data_dir, FORECASTS))
+    return forecast_blocks(landed_responses(spark, data_dir, FORECASTS)).distinct()
 
 
 def _with_block(items: DataFrame) -> DataFrame:

@@ -84,12 +84,20 @@ class Page:
             elif tag and tag not in VOID_TAGS:
                 current = Element(tag, attributes, current, len(self.texts))
                 self.elements.append(current)
-                open_tags[tag] += 1
+                if attributes.endswith("/") and _closes_itself(attributes):
+                    current.end, current = current.start, current.parent
+                else:
+                    open_tags[tag] += 1
 
     def text(self, element: Element | None) -> str | None:
         return element and "".join(self.texts[element.start : element.end])
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag's final slash stands alone, and is not the end of an unquoted attribute value."""
+    return not any(value.endswith("/") for _, value in ATTRIBUTE.findall(attributes)[-1:]) or attributes[-2].isspace()
+
+
 def page_texts(html: str) -> dict:
     """The fields of `PAGE_TEXTS` for one page."""
     page = Page(html)

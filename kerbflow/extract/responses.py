@@ -1,7 +1,8 @@
 """What the three JSON feeds have in common: judging a response and unpacking its list.
 
 Unpacking does not shuffle, so it serves batches and streams alike. Copies of a response give copies of its items.
-Jobs that keep one row per key absorb those for free; the others read through `distinct_responses`.
+Jobs that keep one row per key absorb those for free; the others drop them from the typed rows, so that no raw
+body is ever shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ HTTP_OK = 200
 HTTP_NO_CONTENT = 204
 HTTP_THROTTLED = 429
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -74,11 +77,6 @@ def landed_responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFram
     return read_fetches(spark, data_dir, feed.table)
 
 
-def distinct_responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The feed's responses with status 200, each once."""
-    return landed_responses(spark, data_dir, feed).where(F.col("status") == HTTP_OK).dropDuplicates(["response_id"])
-
-
 def responses_of(landing: DataFrame, feed: Feed) -> DataFrame:
     """One feed's part of the landing table that holds all three, in the shape of the feed's own table."""
     key = F.col("request_key").cast(feed.table.columns[feed.key])
@@ -88,7 +86,9 @@ def responses_of(landing: DataFrame, feed: Feed) -> DataFrame:
 def with_document(responses: DataFrame) -> DataFrame:
     """Add the parsed `document`, and `readable`: status 200 with one well-formed JSON object as the body."""
     # JSON allows a key to repeat. Without this Spark calls such a body malformed; with it the last value counts.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark reads it only when the plan runs, so it has to stay set. A caller's own choice is left as it is.
+    settings = responses.sparkSession.conf
+    settings.set(REPEATED_KEYS, settings.get(REPEATED_KEYS, "true"))
     body = F.col("body")
     parsed = responses.withColumn("document", F.when(F.col("status") == HTTP_OK, parse_sealed(body)))
     return parsed.withColumn("readable", is_whole_object(body, F.col("document")))
@@ -144,21 +144,21 @@ def with_reason(audited: DataFrame, item_fault: Column) -> DataFrame:
     return audited.withColumn("reason", reason).withColumn("raw", raw).drop("verdict", "body", "element", "item")
 
 
-def with_city_check(responses: DataFrame, city: DataFrame) -> DataFrame:
-    """Add `known_city`: whether the response was asked for a city that is stored."""
-    marked = skew_join(responses, city.select("city_id", F.lit(True).alias("known_city")), ["city_id"], "left")
+def with_city_check(items: DataFrame, city: DataFrame) -> DataFrame:
+    """Add `known_city`: whether the item was asked for a city that is stored."""
+    marked = skew_join(items, city.select("city_id", F.lit(True).alias("known_city")), ["city_id"], "left")
     return marked.withColumn("known_city", F.col("known_city").isNotNull())
 
 
 def route_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort every landed response into usable or rejected, with the reason.
 
-    The responses are written with their bodies to `route=usable` and `route=rejected` in one pass.
+    The responses are written with their bodies to `route=usable` and `route=rejected` in one pass without a
+    shuffle, so a response that landed twice is there twice, as in the landing table. The result lists it once.
     """
 
     def routed(feed: Feed) -> DataFrame:
-        responses = landed_responses(spark, data_dir, feed).dropDuplicates(["response_id"])
-        return with_verdict(responses, feed, UNREAD_ITEM).select(
+        return with_verdict(landed_responses(spark, data_dir, feed), feed, UNREAD_ITEM).select(
             F.lit(feed.name).alias("feed"),
             "response_id",
             F.col(feed.key).cast("string").alias("request_key"),
@@ -171,4 +171,4 @@ def route_responses(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
 
     written = write_output(union_all(map(routed, FEEDS)), output_dir, "routed_responses", partition_by="route")
-    return written.drop("body", "route")
+    return written.drop("body", "route").distinct()

@@ -73,7 +73,7 @@ def quarantine_feed_items(spark: SparkSession, data_dir: str, output_dir: str |
     """
     city = read_table(spark, data_dir, CITY)
     audited = {
-        FORECASTS: audited_blocks(landed_responses(spark, data_dir, FORECASTS), city),
+        FORECASTS: audited_blocks(landed_responses(spark, data_dir, FORECASTS), city, verbatim=True),
         AIRPORT_SEARCHES: audited_airports(landed_responses(spark, data_dir, AIRPORT_SEARCHES), city),
         ARRIVALS: audited_listings(landed_responses(spark, data_dir, ARRIVALS)),
     }
@@ -87,10 +87,12 @@ def quarantine_feed_items(spark: SparkSession, data_dir: str, output_dir: str |
 def _tally(name: str, kind: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A row for each repeated key value, one for all sound keys and one for all keys that hold a null."""
     has_null = any_null(key)
-    repeated_value = F.when(~has_null & (F.col("holders") > 1), F.to_json(F.struct(*key)))
+    repeated_value = F.when(~has_null & (F.col("holders") > 1), F.struct(*key))
+    as_text = F.to_json("key_value", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return (
         key_counts(rows, key)
         .groupBy(has_null.alias("has_null"), repeated_value.alias("key_value"))
         .agg(F.sum("holders").alias("holders"))
+        .withColumn("key_value", as_text)
         .select(F.lit(name).alias("table_name"), F.lit(kind).alias("key_kind"), "*")
     )

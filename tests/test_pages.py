@@ -41,6 +41,8 @@ CASES = {
     "typographic minus": (page(geo="−1.5; 1"), NOWHERE),
     "nested spans": (page(geo="<span>-1.5</span>;&#160;<span>+2</span>"), {"latitude": -1.5, "longitude": 2.0}),
     "look-alikes": (f"<!-- {page('X', '1;1')} --><script>'{page('X', '1;1')}'</script>{page()}", {}),
+    "self-closing span": ('<span class="geo"/>1; 2</span>' + page(), NOWHERE),
+    "slash that ends a value": ("<span class=geo id=a/>1; 2</span>" + page(), {"latitude": 1.0, "longitude": 2.0}),
     "similar class": ('<span class="geo-dec">1; 1</span>' + page(), {}),
     "upper case": (re.sub(r"</?\w+", lambda tag: tag[0].upper(), page()).replace('"', "'"), {}),
     "unknown marked section": ("<![odd[ x ]]></b><br><img alt='a > b'>" + page(), {}),

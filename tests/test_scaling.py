@@ -8,12 +8,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.extract.forecasts import audited_blocks
+from kerbflow.extract.responses import FORECASTS, landed_responses
 from kerbflow.functions.times import HOUR
 from kerbflow.jobs import JOBS
+from kerbflow.loads.feeds import settle
 from kerbflow.operators.groups import with_group_values
 from kerbflow.operators.joins import skew_join
 from kerbflow.operators.temporal import nearest_join
-from kerbflow.runtime import shared_folder
+from kerbflow.runtime import observe, observed_values, shared_folder
+from kerbflow.schemas import CITY, WEATHER
+from kerbflow.sources.inputs import read_table
 from tests.support import frame, plan_of, rows_of, settings
 
 JOINING_JOBS = [
@@ -53,6 +58,24 @@ def test_a_body_is_parsed_once_and_failed_responses_are_not_read(spark, sample_d
     assert "EqualTo(status,200)" in plan
 
 
+def test_no_body_is_sorted_or_shuffled(spark, sample_dir, no_broadcast):
+    # With enough splits, as on a large input, the scan is not spread over the cores first.
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        responses, city = landed_responses(spark, sample_dir, FORECASTS), read_table(spark, sample_dir, CITY)
+        flattened = [JOBS[f"flatten_{feed}"](spark, sample_dir) for feed in ("forecasts", "airports", "arrivals")]
+        for rows in (*flattened, settle(audited_blocks(responses, city), WEATHER)):
+            moved = re.findall(r"\) (?:Exchange|Sort)\nInput (.*)", plan_of(rows))
+            assert moved and not re.search("body|document|items|element|original", "".join(moved))
+
+
+def test_a_lost_observation_raises_instead_of_hanging(spark, monkeypatch):
+    monkeypatch.setattr("kerbflow.runtime.OBSERVATION_PATIENCE", "10 milliseconds")
+    rows, observation = observe(spark.range(3), rows=F.count("*"))
+    with pytest.raises(Exception, match="timed out"):
+        observed_values(observation)
+    rows.collect()
+
+
 def test_only_the_needed_columns_are_read(spark, sample_dir):
     plan = plan_of(JOBS["wet_arrival_share"](spark, sample_dir))
     assert "struct<arrival_time:timestamp_ntz,arrival_icao:string>" in plan
