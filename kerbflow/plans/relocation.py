@@ -1,42 +1,32 @@
 """Which vehicles to move where, so that they stand where predicted arrivals and weather will need them.
 
-Each city has a home fleet in proportion to its population. Cities in one depot area pool a part of it, and each
-day the pool is shared out by expected rides. The day's surpluses are then matched with its shortfalls. Vehicles
-are neither made nor lost, and no move leaves the area or exceeds a truck's range.
+Each city has a home fleet in proportion to its population, and lends a part of it to any city within a truck's range
+that expects more rides per vehicle. A day's moves turn yesterday's loans into today's. Vehicles are neither made nor
+lost, and none is ever further than one trip from home.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.population import newest_figures
-from kerbflow.functions.geo import distance_km, has_valid_position
+from kerbflow.functions.geo import has_valid_position
 from kerbflow.functions.times import from_day
 from kerbflow.models.arrivals import apply_arrival_model, arrival_history, fit_arrival_model
 from kerbflow.operators.groups import with_group_values
-from kerbflow.operators.numbering import running_totals
-from kerbflow.operators.spatial import grid_cell
+from kerbflow.operators.spatial import within_radius
 from kerbflow.runtime import materialize, tabulate
 from kerbflow.schemas import CITY, POPULATION, WEATHER
 from kerbflow.sources.inputs import read_tables
 
-_AREA_DAY = ["plan_date", "area"]
-
-# Cities of an area are lined up from south to north, so that neighbours in the line tend to be close.
-_LINE = [*_AREA_DAY, "latitude", "city_id"]
-
-# Stretches of the numbered vehicles are joined in blocks of this many.
-_BLOCK = 256
-
 
 @dataclass(frozen=True)
 class FleetPolicy:
-    """The planning assumptions. The tables hold no rides or vehicles, so set these from your own figures."""
+    """The planning assumptions. Set them from your own figures."""
 
     days_ahead: int = 3
     vehicles_per_million: int = 1_000
@@ -57,7 +47,7 @@ def fleet_relocation_plan(spark: SparkSession, data_dir: str, policy: FleetPolic
     city, population, weather = read_tables(spark, data_dir, CITY, POPULATION, WEATHER)
     days, last_day = arrival_history(spark, data_dir)
     demand = expected_demand(city, population, weather, days, last_day, policy)
-    return plan_moves(allocate(materialize(demand), policy), policy)
+    return plan_moves(lend(materialize(demand), policy), policy)
 
 
 def expected_demand(
@@ -105,60 +95,62 @@ def expected_demand(
     )
 
 
-def allocate(demand: DataFrame, policy: FleetPolicy) -> DataFrame:
-    """Add each city's depot `area`, its `target` fleet for the day, and the `change` from the day before.
+def lend(demand: DataFrame, policy: FleetPolicy) -> DataFrame:
+    """For each day, `lender` and `borrower` within a truck's range: their distance and the vehicles `lent`.
 
-    The pool is counted in whole lots, since single vehicles are not worth a trip. Shares are rounded on the running
-    total of the area, so they add up to the pool exactly.
+    Where all cities are in range of each other, the loans share their pooled vehicles out in proportion to expected
+    rides. Elsewhere a pair's exchange is scaled by the busier of their two surroundings, so that nobody lends more
+    than its pool, and cities that are equally well off exchange nothing. Loans are whole lots, since single vehicles
+    are not worth a trip, rounded on the lender's running total from its nearest neighbour outwards.
     """
-    # A cube's diagonal is its side times the root of three; the rest allows for the curve of the Earth.
-    area = grid_cell(policy.truck_range_km / math.sqrt(3) * 0.99)
-    pooled = F.floor(F.col("home_fleet") * policy.pooled_share / policy.lot_size)
-    cities = demand.withColumns({"area": area, "pooled": pooled, "claim": F.col("expected_rides") + 1})
-    lined_up = running_totals(cities, _LINE, {"claims_so_far": F.col("claim")})
-    claims_before = F.col("claims_so_far") - F.col("claim")
-    totals = {"pool": F.sum("pooled"), "claims": F.sum("claim"), "area_start": F.min(claims_before)}
+    places = demand.select("city_id", "latitude", "longitude").distinct()
+    sides = (places.withColumnRenamed("city_id", f"{side}_id") for side in ("lender", "borrower"))
+    neighbours = within_radius(*sides, policy.truck_range_km).select("lender_id", "borrower_id", "distance_km")
 
-    def shared_out(claims: Column) -> Column:
-        return F.floor((claims - F.col("area_start")) / F.col("claims") * F.col("pool") + 0.5)
+    def party(side: str) -> DataFrame:
+        pooled = F.floor(F.col("home_fleet") * policy.pooled_share / policy.lot_size).alias("pooled")
+        facts = F.struct("city_id", "expected_rides", pooled, (F.col("expected_rides") + 1).alias("claim"))
+        return demand.select("plan_date", F.col("city_id").alias(f"{side}_id"), facts.alias(side))
 
-    lots = shared_out(F.col("claims_so_far")) - shared_out(claims_before)
-    target = F.col("home_fleet") + (lots - F.col("pooled")) * policy.lot_size
-    yesterday = F.coalesce(F.lag("target").over(Window.partitionBy("city_id").orderBy("plan_date")), "home_fleet")
-    allocated = with_group_values(lined_up, _AREA_DAY, **totals).withColumn("target", target)
-    return allocated.select(*demand.columns, "area", "target", (F.col("target") - yesterday).alias("change"))
-
-
-def plan_moves(allocated: DataFrame, policy: FleetPolicy) -> DataFrame:
-    """Match the cities that give vehicles up with those that take them.
+    pairs = materialize(
+        neighbours.join(party("lender"), "lender_id").join(party("borrower"), ["plan_date", "borrower_id"])
+    )
+    surroundings = pairs.groupBy("plan_date", "lender_id").agg(F.sum("borrower.claim"))
+    for side in ("lender", "borrower"):
+        pairs = pairs.join(surroundings.toDF("plan_date", f"{side}_id", f"around_{side}"), ["plan_date", f"{side}_id"])
+
+    imbalance = F.col("lender.pooled") * F.col("borrower.claim") - F.col("borrower.pooled") * F.col("lender.claim")
+    lots = F.greatest(imbalance, F.lit(0)) / F.greatest("around_lender", "around_borrower")
+    outwards = Window.partitionBy("plan_date", "lender_id").orderBy("distance_km", "borrower_id")
+    lent = (F.col("so_far") - F.lag("so_far", default=0).over(outwards)) * policy.lot_size
+    return (
+        pairs.where(F.col("lender_id") != F.col("borrower_id"))
+        .withColumn("so_far", F.floor(F.sum(lots).over(outwards) + 0.5))
+        .select("plan_date", "lender", "borrower", "distance_km", lent.alias("lent"))
+    )
 
-    Spare vehicles and open places are both numbered along the line of cities, and vehicle `n` goes to place `n`.
-    Every area balances, so the two counts agree at each area's end, and `k` cities need fewer than `k` moves.
-    """
-    change = F.col("change")
-    amounts = {"from": F.greatest(-change, F.lit(0)), "to": F.greatest(change, F.lit(0))}
-    numbered = running_totals(materialize(allocated.where(change != 0)), _LINE, amounts)
-
-    def stretches(side: str) -> DataFrame:
-        first, last = F.col(side) - amounts[side] + 1, F.col(side)
-        party = F.struct("city_id", "latitude", "longitude", "expected_rides", first.alias("first"), last.alias("last"))
-        blocks = F.explode(F.sequence(F.floor(first / _BLOCK), F.floor(last / _BLOCK)))
-        return (
-            numbered.where(amounts[side] > 0)
-            .select("plan_date", party.alias("party"), blocks.alias("block"))
-            .withColumnRenamed("party", side)
-        )
 
-    first, last = F.greatest("from.first", "to.first"), F.least("from.last", "to.last")
-    matched = stretches("from").join(stretches("to"), ["plan_date", "block"])
-    moves = matched.where((first <= last) & (F.floor(first / _BLOCK) == F.col("block"))).select(
+def plan_moves(loans: DataFrame, policy: FleetPolicy) -> DataFrame:
+    """One move per pair of cities and day on which the balance of their loans changes."""
+    lender, borrower = F.col("lender"), F.col("borrower")
+    balances = loans.groupBy(
+        "plan_date", F.least(lender, borrower).alias("first"), F.greatest(lender, borrower).alias("second")
+    ).agg(
+        F.sum(F.when(lender < borrower, F.col("lent")).otherwise(-F.col("lent"))).alias("balance"),
+        F.min("distance_km").alias("distance_km"),
+    )
+    day_by_day = Window.partitionBy("first.city_id", "second.city_id").orderBy("plan_date")
+    changes = balances.withColumn("change", F.col("balance") - F.lag("balance", default=0).over(day_by_day))
+    origin = F.when(F.col("change") > 0, F.col("first")).otherwise(F.col("second"))
+    destination = F.when(F.col("change") > 0, F.col("second")).otherwise(F.col("first"))
+    moves = changes.where(F.col("change") != 0).select(
         "plan_date",
-        F.col("from.city_id").alias("from_city_id"),
-        F.col("to.city_id").alias("to_city_id"),
-        (last - first + 1).alias("vehicles"),
-        distance_km("from.latitude", "from.longitude", "to.latitude", "to.longitude").alias("distance_km"),
-        F.col("from.expected_rides").alias("from_expected_rides"),
-        F.col("to.expected_rides").alias("to_expected_rides"),
+        origin["city_id"].alias("from_city_id"),
+        destination["city_id"].alias("to_city_id"),
+        F.abs("change").alias("vehicles"),
+        "distance_km",
+        origin["expected_rides"].alias("from_expected_rides"),
+        destination["expected_rides"].alias("to_expected_rides"),
     )
     rideable = (F.col("distance_km") <= policy.riding_range_km) & (F.col("vehicles") <= policy.most_rider_moves)
     return moves.withColumns(

@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from kerbflow.models.arrivals import arrival_history
-from kerbflow.plans.relocation import FleetPolicy, allocate, expected_demand, fleet_relocation_plan, plan_moves
+from kerbflow.plans.relocation import FleetPolicy, expected_demand, fleet_relocation_plan, lend, plan_moves
 from kerbflow.runtime import materialize
 from kerbflow.schemas import CITY, POPULATION, WEATHER
 from kerbflow.sources.inputs import read_tables
-from tests.support import at, rows_of, write_inputs
+from tests.support import at, frame, rows_of, write_inputs
 
 
 def test_carrying_out_the_moves_reaches_every_target(spark, data_dir, many_partitions):
@@ -19,17 +19,34 @@ def test_carrying_out_the_moves_reaches_every_target(spark, data_dir, many_parti
     demand = expected_demand(
         *read_tables(spark, data_dir, CITY, POPULATION, WEATHER), *arrival_history(spark, data_dir), policy
     )
-    allocated = materialize(allocate(materialize(demand), policy))
-    cities, moves = allocated.collect(), plan_moves(allocated, policy).collect()
-    assert 0 < len(moves) < len(cities)
+    demand = materialize(demand)
+    loans = materialize(lend(demand, policy))
+    home, lent = {row.city_id: row.home_fleet for row in demand.collect()}, loans.collect()
+    moves, fleet = plan_moves(loans, policy).collect(), Counter(home)
+    assert moves
 
-    fleet = Counter({row.city_id: row.home_fleet for row in cities})
-    for day in sorted({row.plan_date for row in cities}):
+    for day in sorted({loan.plan_date for loan in lent}):
         for move in (move for move in moves if move.plan_date == day):
             assert 0 < move.vehicles <= fleet[move.from_city_id] and move.distance_km <= policy.truck_range_km
             assert move.method == "rider_incentive" or move.truck_loads * policy.truck_capacity >= move.vehicles
             fleet.update({move.from_city_id: -move.vehicles, move.to_city_id: move.vehicles})
-        assert dict(fleet) == {row.city_id: row.target for row in cities if row.plan_date == day}
+        targets = Counter(home)
+        for loan in (loan for loan in lent if loan.plan_date == day):
+            targets.update({loan.lender.city_id: -loan.lent, loan.borrower.city_id: loan.lent})
+        assert fleet == targets and fleet.total() == sum(home.values())
+        assert all(fleet[city_id] >= size * (1 - policy.pooled_share) for city_id, size in home.items())
+
+
+def test_any_two_cities_in_range_trade_and_equally_served_ones_do_not(spark):
+    # The first three pairs straddle the equator, the date line and the pole, which are walls of every grid.
+    pairs = [((-0.02, 0), (0.025, 0)), ((10, 179.99), (10, -179.9)), ((89.5, 0), (89.5, 180)), ((40, 5), (41.34, 5))]
+    too_far = ((20, 50), (21.36, 50))
+    places = [(*place, 400 * index) for pair in (*pairs, too_far) for index, place in enumerate(pair)]
+    places += [(-30 + step, 90, 100) for step in range(3)]
+    rows = [(n, date(2025, 3, 28), float(lat), float(lon), 200, rides) for n, (lat, lon, rides) in enumerate(places)]
+    shape = "city_id long, plan_date date, latitude double, longitude double, home_fleet long, expected_rides long"
+    moves = plan_moves(lend(frame(spark, shape, rows), FleetPolicy()), FleetPolicy())
+    assert rows_of(moves.select("from_city_id", "to_city_id", "vehicles")) == [(n, n + 1, 100) for n in (0, 2, 4, 6)]
 
 
 def test_vehicles_leave_the_rain_for_the_visitors(spark, tmp_path):
