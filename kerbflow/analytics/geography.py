@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.extract.airports import ever_found
 from kerbflow.functions.geo import has_valid_position
 from kerbflow.operators.density import density_clusters
-from kerbflow.operators.groups import top_per_key
-from kerbflow.operators.spatial import nearest, within_radius
-from kerbflow.runtime import materialize
+from kerbflow.operators.groups import top_per_key, with_group_values
+from kerbflow.operators.spatial import nearest, nearest_few, within_radius
+from kerbflow.runtime import concurrently, materialize, tabulate
 from kerbflow.schemas import AIRPORT_CATALOGUE, CITY, FLIGHT
 from kerbflow.sources.inputs import read_table, read_tables
 
@@ -30,17 +32,35 @@ def located_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airports_within_radius(spark: SparkSession, data_dir: str, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
     """Find all catalogue airports within the radius of each city, each code at its nearest position."""
-    pairs = within_radius(located_cities(spark, data_dir), located_airports(spark, data_dir), radius_km)
-    return pairs.groupBy("city_id", "icao").agg(F.min("distance_km").alias("distance_km"))
+    return _closest_positions(located_cities(spark, data_dir), located_airports(spark, data_dir), radius_km)
 
 
 def top_airports_per_city(
     spark: SparkSession, data_dir: str, radius_km: float = SEARCH_RADIUS_KM, k: int = SEARCH_LIMIT
 ) -> DataFrame:
-    """Answer the airport search for all cities at once: the nearest airports within the radius, in order."""
-    pairs = materialize(airports_within_radius(spark, data_dir, radius_km))
-    in_reach = pairs.groupBy("city_id").agg(F.count("*").alias("airports_in_reach"))
-    top = top_per_key(pairs, ["city_id"], ["distance_km", "icao"], k, "distance_rank")
+    """Answer the airport search for all cities at once: the nearest airports within the radius, in order.
+
+    In a crowded area the airports beyond a city's nearest are counted in groups. A code with several positions could
+    be counted twice that way, so those few are paired with their cities one by one.
+    """
+    cities, position = located_cities(spark, data_dir), ["latitude", "longitude"]
+    airports = tabulate(with_group_values(located_airports(spark, data_dir), ["icao"], positions=F.count("*")))
+    placed_once, scattered = (airports.where(rule).drop("positions") for rule in ("positions = 1", "positions > 1"))
+
+    # Of many codes at one spot only the first k can be listed. The last of them is counted for the rest as well.
+    crowds = placed_once.groupBy(*position).count()
+    weight = F.when(F.col("place") == k, F.col("count") - k + 1).otherwise(1).alias("codes")
+    points = top_per_key(placed_once, position, ["icao"], k, "place").join(crowds, position)
+    near, paired = concurrently(
+        spark,
+        [
+            partial(nearest_few, cities, points.select(*position, "icao", weight), radius_km, k, "codes"),
+            partial(_closest_positions, cities, scattered, radius_km),
+        ],
+    )
+    reached = materialize(near.drop(*position).unionByName(paired.withColumn("codes", F.lit(1))))
+    in_reach = reached.groupBy("city_id").agg(F.sum("codes").alias("airports_in_reach"))
+    top = top_per_key(reached.dropna(subset="icao"), ["city_id"], ["distance_km", "icao"], k, "distance_rank")
     return top.join(in_reach, "city_id").select("city_id", "distance_rank", "icao", "distance_km", "airports_in_reach")
 
 
@@ -78,3 +98,8 @@ def truck_service_zones(spark: SparkSession, data_dir: str, radius_km: float = 3
     """Find dense groups of cities that one relocation truck depot could serve."""
     zones = density_clusters(located_cities(spark, data_dir), "city_id", radius_km, min_cities)
     return zones.withColumnRenamed("cluster", "zone_id")
+
+
+def _closest_positions(cities: DataFrame, airports: DataFrame, radius_km: float) -> DataFrame:
+    pairs = within_radius(cities, airports, radius_km)
+    return pairs.groupBy("city_id", "icao").agg(F.min("distance_km").alias("distance_km"))

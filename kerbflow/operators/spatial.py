@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import chord, distance_km, unit_vector
@@ -90,6 +90,27 @@ def nearest(probes: DataFrame, points: DataFrame, by: Sequence[str] = ()) -> Dat
     return search.pairs().groupBy(*probes.columns).agg(best).select(*probes.columns, "_best.*")
 
 
+def nearest_few(probes: DataFrame, points: DataFrame, radius_km: float, k: int, weight: str) -> DataFrame:
+    """List each probe's nearest points within `radius_km`, and only weigh the others.
+
+    As in `within_radius`, a row is a probe with a point and `distance_km`, and these include the nearest points up
+    to a total `weight` of `k`. Points further out may instead come as a group, of which only the weight is not null.
+    """
+    per_probe = Window.partitionBy(*probes.columns)
+    enough = F.when(F.sum(weight).over(per_probe.orderBy("_far")) >= k, F.col("_far"))
+    further_out = F.col("_near") > F.min("_enough").over(per_probe) + MARGIN
+    whole = (further_out & (F.col("_far") <= chord(radius_km) - MARGIN)).eqNullSafe(True)
+    search, capacity, found = _Search.within(probes, points, (), radius_km), CELL_CAPACITY, []
+    while search.split_crowded(capacity):
+        capacity = 2 * k
+        parts = search.parts_in_reach({weight: F.sum}).withColumn("_enough", enough)
+        parts = materialize(parts.withColumn("_whole", whole))
+        found.append(parts.where("_whole").select(*probes.columns, weight))
+        search.descend(parts.where(~F.col("_whole")))
+    listed = search.pairs().where(F.col("distance_km") <= radius_km)
+    return listed.unionByName(union_all(found), allowMissingColumns=True) if found else listed
+
+
 def grid_cell(side_km: float) -> Column:
     """A number for the cube of that side which holds the row's position."""
     side = chord(side_km)
@@ -142,7 +163,7 @@ class _Search:
         return True
 
     def parts_in_reach(self, summaries: Folds | None = None) -> DataFrame:
-        """Each probe with the parts that it reaches, their summaries, and the distance to their `_far` corner."""
+        """Each probe with the parts that it reaches, their summaries, and how `_near` and `_far` their boxes lie."""
         parts = self._placed.groupBy(*self._cell, *(f"_part_{axis}" for axis in _AXES)).agg(
             *(F.min(f"_point_{axis}").alias(f"_low_{axis}") for axis in _AXES),
             *(F.max(f"_point_{axis}").alias(f"_high_{axis}") for axis in _AXES),
@@ -155,7 +176,8 @@ class _Search:
         near = _length([F.greatest(below, above, F.lit(0.0)) for below, above in sides])
         far = _length([F.least(below, above) for below, above in sides])
         box = [f"_{end}_{axis}" for end in ("low", "high") for axis in _AXES]
-        return self._asking.join(parts, self._cell).where(near <= F.col("_reach")).withColumn("_far", far).drop(*box)
+        reached = self._asking.join(parts, self._cell).where(near <= F.col("_reach"))
+        return reached.withColumns({"_near": near, "_far": far}).drop(*box)
 
     def shorten_reach(self, certain: DataFrame) -> None:
         """Let each probe look no further than its distance `_certain`."""

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.demand import best_targets
+from kerbflow.analytics.geography import top_airports_per_city
+from kerbflow.definitions import definition
 from kerbflow.operators.density import density_clusters
-from kerbflow.operators.spatial import cover_radius, nearest, within_radius
-from tests.support import assert_same_rows, distances, frame, rows_of
+from kerbflow.operators.spatial import cover_radius, nearest, nearest_few, within_radius
+from tests.support import assert_same_rows, distances, frame, rows_of, run_sql, write_inputs
 
 
 def scatter(seed: int, count: int) -> list[tuple[float, float]]:
@@ -104,3 +107,23 @@ def test_best_targets_skip_namesakes_in_a_crowded_place(spark):
             target = min(better)[1]
             expected.append((n, day, dry[n], target, dry[target], float(apart[target])))
     assert_same_rows(found, expected, 1e-6)
+
+
+def test_the_top_airports_of_crowded_places_equal_all_pairs(spark, tmp_path):
+    codes = [f"A{number % 1150}" for number in range(1200)]
+    data_dir = write_inputs(
+        tmp_path,
+        city=[(n, "Aldo", None, *(Decimal(f"{degrees:.6f}") for degrees in place)) for n, place in enumerate(PROBES)],
+        airport_catalogue=[(code, None, *place, None) for code, place in zip(codes, scatter(3, 1200))],
+    )
+    expected = run_sql(data_dir, definition("top_airports_per_city"))
+    assert_same_rows(top_airports_per_city(spark, data_dir), expected, 1e-6)
+
+
+def test_a_metropolis_is_weighed_and_not_listed(spark):
+    dice = random.Random(0)
+    places = [(dice.uniform(48, 48.2), dice.uniform(11, 11.3)) for _ in range(3300)]
+    points = located(spark, "point", places[300:]).withColumn("weight", F.lit(1))
+    found = nearest_few(located(spark, "probe", places[:300]), points, 50, 10, "weight")
+    rows, weight = found.agg(F.count("*"), F.sum("weight")).first()
+    assert weight == 300 * 3000 and rows < 0.15 * weight
