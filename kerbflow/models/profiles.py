@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import itertools
+import json
+import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.arrivals import count_timed_per_city
-from kerbflow.runtime import materialize, measure
+from kerbflow.runtime import materialize
 from kerbflow.sources.outputs import write_output
 
 HOURS = range(24)
 MIN_ARRIVALS = 100
-PROFILES_PER_PARTITION = 20_000
+
+# The clusters have settled once no centre moves further than this in a pass.
+SETTLED = 1e-5
+
+Centres = list[list[float]]
 
 
 def hourly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,23 +33,21 @@ def hourly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.where(F.col("arrivals") >= MIN_ARRIVALS).select("city_id", "arrivals", profile.alias("profile"))
 
 
-def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
+def assign_clusters(profiles: DataFrame, clusters: int, most_passes: int = 300) -> DataFrame:
     """Add a `cluster_id` by k-means. No cluster is empty unless there are too few distinct profiles.
 
-    MLlib's random start depends on how rows are partitioned, so they are first laid out in a way that depends
-    on the data alone. The same input then gives the same clusters on any Spark cluster.
+    The start is drawn by hashing the cities' ids, and means are summed in decimals. So the same rows give the same
+    clusters however many they are and however they are partitioned. Raises if `most_passes` do not settle them.
     """
-    profiles, seen = measure(profiles, size=F.count("*"))
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
-    if clusters < 2:
-        return profiles.withColumn("cluster_id", F.lit(0))
-    partitions = seen["size"] // PROFILES_PER_PARTITION + 1
-    laid_out = profiles.repartition(partitions, "city_id").sortWithinPartitions("city_id")
-    points = materialize(laid_out).withColumn("features", array_to_vector("profile"))
-    for seed in itertools.count():
-        model = KMeans(k=clusters, seed=seed, maxIter=500, tol=1e-6, predictionCol="cluster_id").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model.transform(points).drop("features")
+    profiles, centres = materialize(profiles), []
+    for _ in range(most_passes):
+        while len(centres) < clusters and (drawn := _draw_centre(profiles, centres)):
+            centres.append(drawn)
+        assigned = profiles.withColumn("cluster_id", _nearest(centres)["cluster_id"])
+        before, centres = centres, _means(assigned)
+        if len(before) == len(centres) and all(math.dist(*pair) <= SETTLED for pair in zip(before, centres)):
+            return assigned
+    raise ArithmeticError(f"the clusters have not settled after {most_passes} passes")
 
 
 def cluster_city_profiles(
@@ -57,3 +59,28 @@ def cluster_city_profiles(
     centres = assigned.groupBy("cluster_id").agg(F.count("*").alias("cities"), centre.alias("centre"))
     write_output(centres, output_dir, "cluster_centres")
     return assigned
+
+
+def _nearest(centres: Centres) -> Column:
+    """The squared distance from a row's profile to the nearest centre, and that centre's `cluster_id`."""
+
+    def distance(centre: Column, index: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
+        total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        return F.struct(total.alias("squared"), index.alias("cluster_id"))
+
+    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance))
+
+
+def _draw_centre(profiles: DataFrame, centres: Centres) -> list[float] | None:
+    """As in k-means++, a profile with a chance in proportion to its squared distance from all centres, if any."""
+    weight = F.coalesce(_nearest(centres)["squared"], F.lit(1.0))
+    uniform = (F.pmod(F.xxhash64("city_id", F.lit(len(centres))), F.lit(2**40)) + 1) / 2**40
+    ticket = F.struct(-F.log(uniform) / weight, "city_id")
+    return profiles.where(weight > 0).agg(F.min_by("profile", ticket)).first()[0]
+
+
+def _means(assigned: DataFrame) -> Centres:
+    shares = assigned.select("cluster_id", F.posexplode("profile").alias("hour", "share"))
+    means = sorted(shares.groupBy("cluster_id", "hour").agg(F.avg(F.col("share").cast("decimal(18,15)"))).collect())
+    return [[float(mean) for *_, mean in hours] for _, hours in itertools.groupby(means, lambda row: row.cluster_id)]
