@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.analytics.flight_weather import served
+from kerbflow.analytics.listings import flight_standing
 from kerbflow.analytics.population import newest_figures
 from kerbflow.functions.times import HOUR, TICK, week_start
 from kerbflow.operators.groups import top_per_key
@@ -114,16 +115,26 @@ def peak_arrival_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the aircraft behind each airport's daily flight rows, since a codeshare is stored once per number.
 
-    Rows with one known origin and time are one aircraft. Without a known origin, each number counts by itself.
+    Rows with one known origin and time are one aircraft. Without a known origin, each number counts by itself. Rows
+    that a rescheduling has superseded are no aircraft. Those that `flight_standing` cannot decide are counted as
+    aircraft, and also as `undecided_rows`.
     """
-    timed = read_table(spark, data_dir, FLIGHT).dropna(subset=["arrival_icao", "arrival_time"])
+    timed = flight_standing(spark, data_dir).dropna(subset=["arrival_icao", "arrival_time"])
     origin = F.when(is_airport_code("departure_icao"), F.col("departure_icao"))
     number = F.when(origin.isNull(), F.col("flight_num"))
-    aircraft = timed.groupBy("arrival_icao", "arrival_time", origin, number).count()
-    return aircraft.groupBy("arrival_icao", F.col("arrival_time").cast("date").alias("arrival_date")).agg(
-        F.sum("count").alias("flight_rows"),
-        F.count("*").alias("aircraft"),
-        F.count_if(F.col("count") > 1).alias("listed_repeatedly"),
+    counts = {
+        "flight_rows": F.count("*"),
+        "superseded_rows": F.count_if(F.col("standing") == "superseded"),
+        "undecided_rows": F.count_if(F.col("standing") == "undecided"),
+    }
+    landings = timed.groupBy("arrival_icao", "arrival_time", origin, number).agg(
+        *(count.alias(name) for name, count in counts.items())
+    )
+    valid_rows = F.col("flight_rows") - F.col("superseded_rows")
+    return landings.groupBy("arrival_icao", F.col("arrival_time").cast("date").alias("arrival_date")).agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.count_if(valid_rows > 0).alias("aircraft"),
+        F.count_if(valid_rows > 1).alias("listed_repeatedly"),
     )
 
 

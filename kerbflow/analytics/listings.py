@@ -5,11 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.extract.arrivals import CANCELLED, DAILY_FLIGHT, daily_listings, latest_listings
+from kerbflow.extract.arrivals import CANCELLED, DAILY_FLIGHT, daily_listings, latest_listings, listings
 from kerbflow.extract.responses import ARRIVALS, landed_responses
 from kerbflow.functions.times import MINUTE, seconds_between
+from kerbflow.operators.joins import skew_join
 from kerbflow.operators.sequences import look_around
 from kerbflow.runtime import materialize
+from kerbflow.schemas import FLIGHT, SOURCE
+from kerbflow.sources.folders import Folder
+from kerbflow.sources.inputs import read_table
+
+# A long board comes in several responses, so listings this close together may belong to one reading of it.
+ONE_READING = 15 * MINUTE
+
+
+def flight_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored flights with their `standing` among the rows of the same number, airport and day.
+
+    The evidence is when a row's time was last listed, by its stored source or by a landed board; ids say nothing.
+    A row is 'current' if it has the day's only time or is among those listed last, as both of a flight that lands
+    twice are. It is 'superseded' if a clearly later board lists another time, and otherwise 'undecided'. Where one
+    time replaced it, `current` holds that row's `arrival_time` and `flight_id`.
+    """
+    key, time, listed_at = list(FLIGHT.natural_key), F.col("arrival_time"), F.col("listed_at")
+    flights = read_table(spark, data_dir, FLIGHT, with_source=True).withColumns(
+        {"arrival_date": time.cast("date"), "listed_at": F.col(SOURCE)["fetched_at"]}
+    )
+    if Folder(spark, data_dir).exists(ARRIVALS.table.folder):
+        boards = listings(landed_responses(spark, data_dir, ARRIVALS))
+        landed = materialize(boards.groupBy(*key).agg(F.max("fetched_at").alias("landed_at")))
+        flights = flights.join(landed, key, "left").withColumn("listed_at", F.greatest(listed_at, "landed_at"))
+
+    days = flights.groupBy(*DAILY_FLIGHT).agg(
+        (F.min(time) < F.max(time)).alias("contested"),
+        F.max(F.struct(listed_at, time, "flight_id")).alias("newest"),
+        F.max_by(time, F.struct(listed_at, F.col("arrival_date").cast("timestamp_ntz") - time)).alias("newest_from"),
+    )
+    last_listed = F.col("newest.listed_at")
+    outdated = last_listed.isNotNull() & (listed_at.isNull() | (listed_at < last_listed - F.lit(ONE_READING)))
+    standing = F.when(F.col("contested").isNull() | (listed_at == last_listed), "current").when(outdated, "superseded")
+    current = F.when(outdated & (F.col("newest_from") == F.col("newest.arrival_time")), F.col("newest"))
+    return skew_join(flights, days.where("contested"), DAILY_FLIGHT, "left").select(
+        *FLIGHT.columns, standing.otherwise("undecided").alias("standing"), current.alias("current")
+    )
 
 
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbflow.analytics.listings import flight_standing
 from kerbflow.analytics.population import yearly_figures
 from kerbflow.functions.times import slot, slot_start
 from kerbflow.functions.weather import BLOCK
 from kerbflow.operators.groups import union_all, with_group_values
-from kerbflow.operators.joins import skew_join
 from kerbflow.schemas import AIRPORTS, CITY, CITY_LIST, FLIGHT, POPULATION, STORED_TABLES, WEATHER, Table
 from kerbflow.sources.inputs import read_table, read_tables
 
@@ -94,18 +94,10 @@ def implausible_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def superseded_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find flight rows left behind by a rescheduling: the same number lands there that day under a later id."""
-    numbered = read_table(spark, data_dir, FLIGHT).withColumn("arrival_date", F.col("arrival_time").cast("date"))
-    daily_flight = ["flight_num", "arrival_icao", "arrival_date"]
-    current = numbered.groupBy(*daily_flight).agg(
-        F.count("*").alias("rows"),
-        F.max("flight_id").alias("current_flight_id"),
-        F.max_by("arrival_time", "flight_id").alias("current_arrival_time"),
-    )
-    moved = skew_join(numbered, current.where(F.col("rows") > 1), daily_flight)
-    return moved.where(F.col("arrival_time") != F.col("current_arrival_time")).select(
-        "flight_id", "flight_num", "arrival_icao", "arrival_time", "current_flight_id", "current_arrival_time"
-    )
+    """Find flight rows that a later board has moved to another time, and those for which no board can tell."""
+    doubtful = flight_standing(spark, data_dir).where(F.col("standing") != "current")
+    current = (F.col("current")[name].alias(f"current_{name}") for name in ("flight_id", "arrival_time"))
+    return doubtful.select("flight_id", "flight_num", "arrival_icao", "arrival_time", "standing", *current)
 
 
 def stale_flight_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
-SELECT flight_id, flight_num, arrival_icao, arrival_time,
-       first(flight_id) OVER newest_first AS current_flight_id,
-       first(arrival_time) OVER newest_first AS current_arrival_time
-FROM flight WHERE flight_num IS NOT NULL AND arrival_icao IS NOT NULL
-WINDOW newest_first AS (PARTITION BY flight_num, arrival_icao, arrival_time::DATE ORDER BY flight_id DESC)
-QUALIFY arrival_time <> current_arrival_time
+-- uses: flight_standing
+WITH replacements AS (
+    SELECT flight_num, arrival_icao, arrival_time::DATE AS arrival_date, 'superseded' AS standing,
+           max(flight_id) AS current_flight_id, max(arrival_time) AS current_arrival_time
+    FROM flight_standing f WHERE f.standing = 'current' GROUP BY 1, 2, 3 HAVING count(DISTINCT arrival_time) = 1
+)
+SELECT flight_id, flight_num, arrival_icao, arrival_time, standing, current_flight_id, current_arrival_time
+FROM (SELECT *, arrival_time::DATE AS arrival_date FROM flight_standing WHERE standing <> 'current')
+LEFT JOIN replacements USING (flight_num, arrival_icao, arrival_date, standing)
