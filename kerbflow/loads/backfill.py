@@ -1,6 +1,8 @@
 """Catching up missed days of a feed, one fetch date at a time, with a ledger of what each day did.
 
-A day that has finished is never loaded again, so a stopped backfill resumes at its first unfinished day.
+A day is finished for as long as no further response lands for it, so a stopped backfill resumes at its first
+unfinished day. A day with a late response is merged again; the stored sources keep what it has loaded before from
+being added twice or from undoing a later day.
 """
 
 from __future__ import annotations
@@ -47,16 +49,7 @@ def backfill_flights(spark: SparkSession, data_dir: str, output_dir: str | None
     days = _replay(
         warehouse, data_dir, ARRIVALS, FLIGHT, lambda day, step: merge_arrivals(warehouse, day, airports, city, step)
     )
-    entries = [
-        {
-            **day,
-            "inserted": day["inserted"] - day["inserted_without_key"],
-            "matched": (day["accepted"] - day["without_key"]) - (day["inserted"] - day["inserted_without_key"]),
-            "unnumbered": day["inserted_without_key"],
-        }
-        for day in days
-    ]
-    return _write_ledger(warehouse, FLIGHT_LEDGER, entries)
+    return _write_ledger(warehouse, FLIGHT_LEDGER, days)
 
 
 def _replay(
@@ -68,18 +61,36 @@ def _replay(
     entries: list[Receipt] = []
     table_rows = None
     for run_date, fetched in sorted(calendar.collect()):
-        step = f"backfill/{table.name}/{run_date}"
-        entry = warehouse.receipt(f"{step}/ledger")
+        steps = f"backfill/{table.name}/{run_date}"
+        entry = warehouse.receipt(f"{steps}/ledger/{fetched}")
         if entry is None:
             day = spread(responses.where(on_day(F.col("fetched_at"), run_date)), "response_id")
-            receipt = merge_day(day, f"{step}/merge")
-            table_rows = warehouse.read(table).count() if table_rows is None else table_rows + receipt["inserted"]
-            entry = {**receipt, "run_date": run_date.isoformat(), "responses": fetched, "table_rows": table_rows}
-            warehouse.record(f"{step}/ledger", entry)
+            recount = table_rows is None or warehouse.receipt(f"{steps}/merge/{fetched}") is not None
+            receipt = merge_day(day, f"{steps}/merge/{fetched}")
+            table_rows = warehouse.read(table).count() if recount else table_rows + receipt["inserted"]
+            counts = _day_counts(receipt, warehouse.receipts(f"{steps}/merge"))
+            entry = {**counts, "run_date": run_date.isoformat(), "responses": fetched, "table_rows": table_rows}
+            warehouse.record(f"{steps}/ledger/{fetched}", entry)
         entries.append(entry)
     return entries
 
 
+def _day_counts(latest: Receipt, merges: list[Receipt]) -> Receipt:
+    """What all `merges` of one day have done together. A key that the day inserted does not also count as changed."""
+    inserted, without_key, changed = (
+        sum(receipt[name] for receipt in merges) for name in ("inserted", "inserted_without_key", "changed")
+    )
+    matched = (latest["accepted"] - latest["without_key"]) - (inserted - without_key)
+    return {
+        "rejected": latest["rejected"],
+        "inserted": inserted - without_key,
+        "unnumbered": without_key,
+        "matched": matched,
+        "changed": min(changed, matched),
+        "unchanged": matched - min(changed, matched),
+    }
+
+
 def _write_ledger(warehouse: Warehouse, ledger: Table, entries: list[Receipt]) -> DataFrame:
     rows = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{ledger.ddl}>>")
     warehouse.replace(ledger, warehouse.spark.tvf.inline(rows))

@@ -16,7 +16,6 @@ from kerbflow.operators.groups import latest_per_key
 from kerbflow.runtime import measure
 from kerbflow.schemas import AIRPORTS, RECENCY, WEATHER
 from kerbflow.sources.inputs import read_table
-from kerbflow.sources.outputs import output_path
 
 FEATURES = ("airline", "wind_speed", "rain_prob", "no_forecast")
 
@@ -57,6 +56,7 @@ def predict_cancellations(spark: SparkSession, data_dir: str, output_dir: str |
         LogisticRegression(regParam=1 / max(seen["size"], 1), standardization=False, tol=1e-4),
         examples.where(~is_test).withColumn("label", F.col("is_cancelled")),
         [0.0, 1.0],
-        output_path(spark, output_dir, "cancellation_model"),
+        output_dir,
+        "cancellation_model",
     )
     return model.transform(examples.where(is_test)).select(*DAILY_FLIGHT, "is_cancelled", positive_probability())

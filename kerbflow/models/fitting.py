@@ -9,11 +9,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.sources.outputs import save_output
+
 
 def fit_and_store(
-    features: Transformer, learner: Estimator, examples: DataFrame, neutral_labels: Sequence[float], path: str
+    features: Transformer,
+    learner: Estimator,
+    examples: DataFrame,
+    neutral_labels: Sequence[float],
+    output_dir: str | None,
+    name: str,
 ) -> PipelineModel:
-    """Fit on the column `label` of `examples`, save the model at `path`, and return it as loaded from there.
+    """Fit on the column `label` of `examples`, save the model as the output `name`, and return it as loaded from there.
 
     One example with all-zero features is added for each of `neutral_labels`. Like Laplace smoothing, that keeps
     the fit defined while there is no history or only one outcome, and is negligible afterwards.
@@ -21,8 +28,8 @@ def fit_and_store(
     examples = examples.select(*features.getInputCols(), F.col("label").cast("double"))
     zeros = (F.lit(0).cast(field.dataType).alias(field.name) for field in examples.drop("label").schema)
     neutral = examples.sparkSession.tvf.explode(F.lit(list(neutral_labels))).select(*zeros, F.col("col").alias("label"))
-    Pipeline(stages=[features, learner]).fit(examples.unionByName(neutral)).save(path)
-    return PipelineModel.load(path)
+    model = Pipeline(stages=[features, learner]).fit(examples.unionByName(neutral))
+    return PipelineModel.load(save_output(examples.sparkSession, output_dir, name, model.save))
 
 
 def positive_probability() -> Column:

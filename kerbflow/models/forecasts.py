@@ -14,7 +14,6 @@ from kerbflow.functions.times import DAY, days_between
 from kerbflow.functions.weather import is_wet
 from kerbflow.models.fitting import fit_and_store, positive_probability
 from kerbflow.runtime import materialize, measure
-from kerbflow.sources.outputs import output_path
 
 BLOCK_KEY = ("response_id", "position", "city_id", "forecast_time")
 
@@ -48,7 +47,8 @@ def correct_temperature_forecasts(spark: SparkSession, data_dir: str, output_dir
         LinearRegression(fitIntercept=False, solver="normal", regParam=1e-6),
         examples.where(~F.col("is_test")).withColumn("label", F.col("final") - F.col("temperature")),
         [0.0],
-        output_path(spark, output_dir, "temperature_bias_model"),
+        output_dir,
+        "temperature_bias_model",
     )
     return model.transform(examples.where("is_test")).select(
         *BLOCK_KEY,
@@ -74,7 +74,8 @@ def predict_wet_blocks(spark: SparkSession, data_dir: str, output_dir: str | Non
         LogisticRegression(regParam=1e-3, tol=1e-4),
         examples.where(~F.col("is_test")).withColumn("label", F.col("is_wet")),
         [0.0, 1.0],
-        output_path(spark, output_dir, "wet_block_model"),
+        output_dir,
+        "wet_block_model",
     )
     return model.transform(examples.where("is_test")).select(*BLOCK_KEY, "rain_prob", "is_wet", positive_probability())
 

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from kerbflow.runtime import materialize
 
-ROWS_PER_LANE = 100_000
-
 
 def running_totals(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
     """Add, for each named amount, its sum over all rows up to and including this one in `order`.
@@ -35,20 +33,6 @@ def consecutive_ids(rows: DataFrame, id_column: str, order: Sequence[str], after
     return running_totals(rows, order, {id_column: F.lit(1)}).withColumn(id_column, F.col(id_column) + after)
 
 
-def interleaved_ids(rows: DataFrame, id_column: str, order: Sequence[str], after: int, expected_rows: int) -> DataFrame:
-    """Give distinct, repeatable ids above `after` in a single pass, at the price of a few gaps.
-
-    Rows are hashed into lanes of about equal size, and lane `i` of `n` hands out `i`, `i + n`, `i + 2n` and so on.
-    """
-    lanes = expected_rows // ROWS_PER_LANE + 1
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*order)).cast("bigint") - 1
-    return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*order), F.lit(lanes)))
-        .withColumn(id_column, place * lanes + F.col("_lane") + (after + 1))
-        .drop("_lane")
-    )
-
-
 def _starts(sums: Mapping[int, int]) -> Column:
     """An array literal that holds, for each range, the sum of the ranges before it."""
     starts = [0]

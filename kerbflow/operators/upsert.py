@@ -1,33 +1,36 @@
-"""Keyed merge of incoming rows into stored rows."""
+"""The three parts of a keyed merge of incoming rows into stored rows.
+
+`incoming` holds at most one row per key. A key that holds a null matches nothing, as in a unique index, but such a
+row is recognised by its `version` if it has been merged before. One-sided joins stand in for a full outer join,
+because Spark can split their skewed partitions, and can leave the stored side unshuffled when the batch is small.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.constraints import any_null
 
-OUTCOMES = ("kept", "unchanged", "changed", "inserted")
+
+def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str], version: str | None = None) -> DataFrame:
+    """The `rows` that one of `others` stands for."""
+    return _compare(rows, others, _identity(keys, version), "left_semi")
 
 
-def upsert(
-    stored: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-    version: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Return the stored rows after the merge, and the incoming rows that match none of them.
+def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], version: str | None = None) -> DataFrame:
+    """The `rows` that none of `others` stands for."""
+    return _compare(rows, others, _identity(keys, version), "left_anti")
 
-    `incoming` holds at most one row per key. It overwrites `values`, nulls included, in every stored row with
-    that key, unless the stored row has a greater `version`. A key that holds a null matches nothing, as in a
-    unique index, but such a row is dropped if one with its `version` is stored: it has been merged before. Both
-    results carry an `outcome`, one of `OUTCOMES`.
 
-    A left join and an anti join stand in for one full outer join, because Spark can split their skewed
-    partitions, and can leave the stored side unshuffled when the batch turns out to be small.
+def overwrite(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], values: Sequence[str], version: str | None = None
+) -> DataFrame:
+    """The stored rows with the incoming `values`, nulls included, and an `outcome`: kept, unchanged or changed.
+
+    A stored row is kept if no incoming row has its key, or if its own `version` is greater.
     """
     overwritten = [*values, version] if version else list(values)
     joined = stored.join(incoming.select(*keys, F.struct(*overwritten).alias("_new")), list(keys), "left")
@@ -37,15 +40,19 @@ def upsert(
     if version:
         applies &= F.col(version).isNull() | (new[version] >= F.col(version))
     same = F.struct(*values).eqNullSafe(F.struct(*(new[name].alias(name) for name in values)))
-    merged = joined.withColumns(
+    return joined.withColumns(
         {
             "outcome": F.when(~applies, "kept").when(same, "unchanged").otherwise("changed"),
             **{name: F.when(applies, new[name]).otherwise(F.col(name)) for name in overwritten},
         }
-    )
-    identity = F.when(~any_null(keys), F.struct(*keys))
+    ).drop("_new")
+
+
+def _identity(keys: Sequence[str], version: str | None) -> Column:
     if version:
-        identity = F.struct(*keys, F.when(any_null(keys), F.col(version)).alias(version))
-    present = stored.select(identity.alias("_present")).distinct()
-    unmatched = incoming.join(present, identity == F.col("_present"), "left_anti")
-    return merged.drop("_new"), unmatched.select(*keys, *overwritten, F.lit("inserted").alias("outcome"))
+        return F.struct(*keys, F.when(any_null(keys), F.col(version)).alias(version))
+    return F.when(~any_null(keys), F.struct(*keys))
+
+
+def _compare(rows: DataFrame, others: DataFrame, identity: Column, how: str) -> DataFrame:
+    return rows.join(others.select(identity.alias("_other")), identity == F.col("_other"), how)

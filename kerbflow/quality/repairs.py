@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from kerbflow.operators.constraints import ConstraintViolation
 from kerbflow.operators.groups import union_all, with_group_values
 from kerbflow.runtime import concurrently, tabulate
-from kerbflow.schemas import AIRPORTS, CITY, CITY_REMOVALS, FLIGHT, POPULATION, STORED_TABLES, WEATHER, Table
+from kerbflow.schemas import (
+    AIRPORTS,
+    CITY,
+    CITY_REMOVALS,
+    FLIGHT,
+    POPULATION,
+    REMOVED_FLIGHTS,
+    STORED_TABLES,
+    WEATHER,
+    Table,
+)
 from kerbflow.sources.changes import add_missing, delete, locate
 from kerbflow.sources.inputs import read_table
 from kerbflow.sources.warehouse import Receipt, Warehouse
@@ -23,7 +33,6 @@ from kerbflow.sources.warehouse import Receipt, Warehouse
 CITY_DEPENDANTS = (POPULATION, AIRPORTS, WEATHER)
 
 MERGED_CITIES = Table("merged_cities", {"city_id": "bigint", "surviving_id": "bigint"}, natural_key=("city_id",))
-REMOVED_FLIGHTS = Table("removed_flights", {**FLIGHT.columns, "kept_flight_id": "bigint"}, natural_key=("flight_id",))
 
 
 def delete_cities(warehouse: Warehouse, city_ids: DataFrame) -> Receipt:
@@ -102,10 +111,10 @@ def remove_unnumbered_copies(warehouse: Warehouse) -> int:
     """
     warehouse.recover(FLIGHT)
     same_flight = F.struct("departure_icao", "arrival_time", "arrival_icao")
-    unnumbered = warehouse.read(FLIGHT).where(F.col("flight_num").isNull()).withColumn("flight", same_flight)
+    unnumbered = warehouse.read_stored(FLIGHT).where(F.col("flight_num").isNull()).withColumn("flight", same_flight)
     grouped = with_group_values(unnumbered, ["flight"], kept_flight_id=F.min("flight_id"))
     copies = grouped.where(F.col("flight_id") != F.col("kept_flight_id"))
-    add_missing(warehouse, REMOVED_FLIGHTS, copies.select(*REMOVED_FLIGHTS.columns))
+    add_missing(warehouse, REMOVED_FLIGHTS, copies.select(*REMOVED_FLIGHTS.stored_columns))
     return delete(warehouse, FLIGHT, warehouse.read(REMOVED_FLIGHTS).select("flight_id"))
 
 

@@ -28,22 +28,12 @@ class ByDay:
         return F.col(self.column).cast("date")
 
 
-@dataclass(frozen=True)
-class ByHash:
-    """A fixed number of folders, for keys that hold no time."""
-
-    column: str
-    buckets: int
-    name = "bucket"
-    data_type = "int"
-
-    def value(self) -> Column:
-        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast("int")
-
-
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A declared table. A foreign key is the column named like the primary key of `parent`."""
+    """A declared table. A foreign key is the column named like the primary key of `parent`.
+
+    Within a folder of the `layout`, each file holds one range of the `clustering` columns.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -53,7 +43,8 @@ class Table:
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     parent: Table | None = None
-    layout: ByDay | ByHash | None = None
+    layout: ByDay | None = None
+    clustering: tuple[str, ...] = ()
     tracks_source: bool = False
 
     @property
@@ -136,6 +127,7 @@ WEATHER = Table(
     max_lengths={"outlook": 255},
     parent=CITY,
     layout=ByDay("forecast_time", "forecast_date"),
+    clustering=("city_id", "forecast_time"),
     tracks_source=True,
 )
 
@@ -156,12 +148,18 @@ FLIGHT = Table(
     max_lengths={"flight_num": 25, "departure_icao": 4, "arrival_icao": 4, "city_name": 100},
     parent=AIRPORTS,
     layout=ByDay("arrival_time", "arrival_date"),
+    clustering=("arrival_icao", "arrival_time"),
     tracks_source=True,
 )
 
 # Parents come before their dependants.
 STORED_TABLES = (CITY, POPULATION, AIRPORTS, WEATHER, FLIGHT)
 
+# The copies of unnumbered flights that a repair has removed. Their sources keep a later load from adding them again.
+REMOVED_FLIGHTS = Table(
+    "removed_flights", {**FLIGHT.columns, "kept_flight_id": "bigint"}, natural_key=("flight_id",), tracks_source=True
+)
+
 # What departure_icao holds when the feed names no origin.
 UNKNOWN_ORIGIN = "N/D"
 
@@ -191,6 +189,20 @@ AIRPORT_CATALOGUE = Table(
     {"icao": "string", "airport_name": "string", "latitude": "double", "longitude": "double", "time_zone": "string"},
 )
 
+# The operator's daily counts. Of several reports for a city and day, the one with the highest id counts.
+FLEET_REPORTS = Table(
+    "fleet_reports",
+    {
+        "report_id": "bigint",
+        "city_id": "bigint",
+        "report_date": "date",
+        "vehicles": "int",
+        "requests": "int",
+        "rides": "int",
+    },
+    primary_key="report_id",
+)
+
 INPUT_TABLES = (
     *STORED_TABLES,
     CITY_PAGES,
@@ -200,4 +212,5 @@ INPUT_TABLES = (
     CITY_LIST,
     CITY_REMOVALS,
     AIRPORT_CATALOGUE,
+    FLEET_REPORTS,
 )

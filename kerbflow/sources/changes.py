@@ -1,4 +1,4 @@
-"""Insert, merge and delete on warehouse tables. Each reads and rewrites only the partitions it touches."""
+"""Insert, merge and delete on warehouse tables. Each rewrites only the files or partitions it touches."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.constraints import any_null
 from kerbflow.operators.joins import BROADCAST_ROWS, broadcast_if_few
-from kerbflow.operators.numbering import consecutive_ids, interleaved_ids
-from kerbflow.operators.upsert import OUTCOMES, upsert
+from kerbflow.operators.numbering import consecutive_ids
+from kerbflow.operators.upsert import matched, overwrite, unmatched
+from kerbflow.runtime import measure
 from kerbflow.schemas import SOURCE, Table
-from kerbflow.sources.warehouse import Receipt, Warehouse, partitions_of
+from kerbflow.sources.warehouse import FILE, Receipt, Warehouse, partitions_of
 
 
 def insert(warehouse: Warehouse, table: Table, rows: DataFrame, step: str | None = None) -> Receipt:
@@ -35,27 +36,35 @@ def merge(
     warehouse: Warehouse,
     table: Table,
     incoming: DataFrame,
-    partitions: Collection[str],
+    partitions: Collection[str] | None,
     size: int,
     step: str | None = None,
     notes: Receipt | None = None,
 ) -> Receipt:
-    """Upsert `size` materialized rows, one per natural key, that fall in `partitions`.
+    """Upsert up to `size` materialized rows, one per natural key, that fall in `partitions`.
 
-    Matched rows keep their ids and new rows get fresh ones. The receipt counts the rows of the rewritten
-    partitions by outcome. Nothing is written for an empty batch.
+    Only the keys of those partitions are read, and only the files that hold an incoming key are rewritten. Matched
+    rows keep their ids, and new rows get the next ones in key order. The receipt counts the rows by outcome.
+    Nothing is written for an empty batch.
     """
-    counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES}
+    counts = {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ("unchanged", "changed", "inserted")}
     counts["inserted_without_key"] = F.count_if((F.col("outcome") == "inserted") & any_null(table.natural_key))
     if not size:
         return {**(notes or {}), **dict.fromkeys(counts, 0)}
-    version = SOURCE if table.tracks_source else None
-    stored = warehouse.read_stored(table, partitions).select(*table.stored_columns)
-    merged, unmatched = upsert(stored, incoming, table.natural_key, table.value_columns, version)
+    keys, version = table.natural_key, SOURCE if table.tracks_source else None
+    identity = [*keys, version] if version else keys
+    incoming = incoming.select(*identity, *table.value_columns)
+
+    hits = matched(warehouse.read_located(table, partitions), broadcast_if_few(incoming, size), keys, version)
+    hits, found = measure(hits.select(*identity, FILE), size=F.count("*"), files=F.collect_set(FILE))
+    new = unmatched(incoming, broadcast_if_few(hits, found["size"]), keys, version)
     if table.generated_ids:
-        order = [*table.natural_key, version] if version else table.natural_key
-        unmatched = interleaved_ids(unmatched, table.primary_key, order, warehouse.last_id(table), size)
-    return warehouse.replace(table, merged.unionByName(unmatched), partitions, counts, step, notes)
+        new = consecutive_ids(new, table.primary_key, identity, warehouse.last_id(table))
+
+    touched = warehouse.read_files(table, found["files"])
+    rows = overwrite(touched, broadcast_if_few(incoming, size), keys, table.value_columns, version)
+    rows = rows.unionByName(new.withColumn("outcome", F.lit("inserted")))
+    return warehouse.replace_files(table, rows, found["files"], counts, step, notes)
 
 
 def delete(warehouse: Warehouse, table: Table, keys: DataFrame) -> int:
@@ -72,7 +81,5 @@ def delete(warehouse: Warehouse, table: Table, keys: DataFrame) -> int:
 
 def locate(table: Table, rows: DataFrame) -> tuple[int, list[str] | None]:
     """How many `rows` there are, and which partitions of `table` they fall in if it has any."""
-    if table.layout is None:
-        return rows.count(), None
     count, partitions = rows.agg(F.count("*"), partitions_of(table)).first()
     return count, partitions

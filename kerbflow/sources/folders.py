@@ -9,6 +9,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# New files wait under STAGING until they are complete, and the files that they replace are kept under RETIRED.
+STAGING, RETIRED = "_staging", "_retired"
+
+# Marks a folder as written by a job of this library, which may therefore replace it.
+OWNER_NOTE = "_kerbflow.json"
+
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
@@ -35,6 +41,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(child for child in names if not child.startswith("."))
 
+    def data_files(self, name: str) -> list[str]:
+        """The data files of a table that Spark has written to a subfolder, relative to that subfolder."""
+        entries = [child for child in self.children(name) if not child.startswith("_")]
+        nested = (f"{child}/{file}" for child in entries if "=" in child for file in self.data_files(f"{name}/{child}"))
+        return [*(child for child in entries if "=" not in child), *nested]
+
     def read_note(self, name: str) -> dict[str, Any] | None:
         if not self.exists(name):
             return None
@@ -75,13 +87,12 @@ class Folder:
         return self._to_path(self.path(name))
 
 
-class StagingFolder:
-    """A subfolder with a fresh random name. It is the only kind of path that this library deletes."""
+class FreshFolder:
+    """A subfolder of `area` with a new random name. It is the only kind of path that this library deletes."""
 
-    def __init__(self, parent: Folder):
+    def __init__(self, parent: Folder, area: str):
         self._parent = parent
-        self.id = uuid.uuid4().hex
-        self.name = f"_staging/{self.id}"
+        self.name = f"{area}/{uuid.uuid4().hex}"
 
     def discard(self) -> None:
         self._parent._files.delete(self._parent._resolve(self.name), True)

@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import from_day
 from kerbflow.runtime import spread
-from kerbflow.schemas import CITY, Table
+from kerbflow.schemas import CITY, Table, to_ddl
+from kerbflow.sources.folders import Folder
+from kerbflow.sources.journal import Journal
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.folder}").select(*table.columns)
+def read_table(spark: SparkSession, data_dir: str, table: Table, with_source: bool = False) -> DataFrame:
+    """The declared columns, and on request each row's `source`, which only a warehouse knows.
+
+    Raises `UnfinishedChange` instead of reading part of a warehouse table whose files are being swapped.
+    """
+    Journal(Folder(spark, data_dir)).require_whole(table)
+    columns = table.stored_columns if with_source else table.columns
+    return spark.read.schema(to_ddl(columns)).parquet(f"{data_dir}/{table.folder}").select(*columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

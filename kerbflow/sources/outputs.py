@@ -2,18 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.runtime import new_workspace
+from kerbflow.sources.folders import OWNER_NOTE, RETIRED, STAGING, Folder, FreshFolder
+
 
+def save_output(spark: SparkSession, output_dir: str | None, name: str, write: Callable[[str], None]) -> str:
+    """Have `write` fill the output `name` in `output_dir`, or else in the shared scratch space. Returns its path.
 
-def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where the output `name` goes: into `output_dir`, or else into a new folder of the shared scratch space."""
-    return f"{output_dir or new_workspace(spark, 'output')}/{name}"
+    The output of an earlier run is replaced once the new one is complete, and kept under `_retired`. Anything else
+    of that name is refused.
+    """
+    if output_dir is None:
+        path = f"{new_workspace(spark, 'output')}/{name}"
+        write(path)
+        return path
+    folder = Folder(spark, output_dir)
+    if folder.exists(name) and not folder.exists(f"{name}/{OWNER_NOTE}"):
+        raise FileExistsError(f"{folder.path(name)} was not written by this job")
+    staging = FreshFolder(folder, STAGING)
+    try:
+        write(folder.path(staging.name))
+        folder.write_note(f"{staging.name}/{OWNER_NOTE}", {"output": name})
+        folder.move_into(name, f"{FreshFolder(folder, RETIRED).name}/{name}")
+        folder.move_into(staging.name, name)
+    finally:
+        staging.discard()
+    return folder.path(name)
 
 
 def write_output(rows: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write `rows` as a new Parquet table and return it as read back. An existing output is never replaced."""
-    path = output_path(rows.sparkSession, output_dir, name)
-    rows.write.parquet(path, partitionBy=partition_by)
+    """Write `rows` as a Parquet table by `save_output`, and return it as read back."""
+    path = save_output(rows.sparkSession, output_dir, name, partial(rows.write.parquet, partitionBy=partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -18,15 +18,17 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
+from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.runtime import concurrently, new_workspace, observe
+from kerbflow.runtime import concurrently, new_workspace, observe, observed_values
 from kerbflow.schemas import SOURCE, Table, to_ddl
-from kerbflow.sources.folders import Folder, StagingFolder
+from kerbflow.sources.folders import RETIRED, STAGING, Folder, FreshFolder
 from kerbflow.sources.inputs import read_table
+from kerbflow.sources.journal import Journal, last_number
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +37,15 @@ Receipt = dict[str, Any]
 # The folder name under which Spark files rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-
-class UnfinishedChange(RuntimeError):
-    """A table is being written, or its writer stopped halfway and has not been run again."""
+# The column that names a row's file, relative to the root.
+FILE = "_file"
 
 
 def partitions_of(table: Table, where: Column | None = None) -> Column:
-    """An aggregate that names the partitions which rows fall in: at most one per date or hash bucket."""
-    name = F.coalesce(table.layout.value().cast("string"), F.lit(NULL_PARTITION))
+    """An aggregate that names the partitions which rows fall in, one per date. Null for a table without any."""
+    if table.layout is None:
+        return F.first(F.lit(None).cast("array<string>"))
+    name = _partition_name(table.layout.value())
     return F.collect_set(name if where is None else F.when(where, name))
 
 
@@ -51,7 +54,9 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self._writer = uuid.uuid4().hex
-        self._last_notes: dict[str, int] = {}
+        self._journal = Journal(self.folder)
+        # Per table, the folders and files that hold nothing but what this object has written.
+        self._own_paths: dict[str, set[str]] = {}
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, tables: Sequence[Table], root: str | None = None) -> Warehouse:
@@ -64,7 +69,8 @@ class Warehouse:
         inputs = Folder(spark, data_dir)
 
         def start(table: Table) -> None:
-            history = read_table(spark, data_dir, table) if inputs.exists(table.folder) else warehouse.read(table)
+            stored = inputs.exists(table.folder)
+            history = read_table(spark, data_dir, table, with_source=True) if stored else warehouse.read(table)
             warehouse.create(table, history)
 
         concurrently(spark, (partial(start, table) for table in tables if not warehouse.has(table)))
@@ -83,14 +89,15 @@ class Warehouse:
 
     def read_stored(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Like `read`, with the source and partition columns. Rows that are written back start from here."""
-        if "pending" in self._state(table):
-            raise UnfinishedChange(f"{table.name} is incomplete until the job that writes it has finished")
-        paths = [self.folder.path(name) for name in _folders(table, partitions) if self.folder.exists(name)]
-        columns = _columns_on_disk(table)
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
-        reader = self.spark.read.schema(to_ddl(columns)).option("basePath", self.folder.path(table.folder))
-        return reader.parquet(*paths)
+        return self._scan(table, _folders(table, partitions)).drop(FILE)
+
+    def read_located(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read_stored`, with the `FILE` that holds each row."""
+        return self._scan(table, _folders(table, partitions))
+
+    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
+        """The stored columns of just the given values of `FILE`."""
+        return self._scan(table, files).select(*table.stored_columns)
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Write a table that does not exist yet."""
@@ -101,7 +108,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, step: str | None = None) -> Receipt:
         """Add all of `rows` or none, without touching other files. `step` works as in `replace`."""
         written = [] if self.has(table) else [table.folder]
-        return self._change(table, _rebalanced(table, rows), written, {"inserted": F.count("*")}, step)
+        return self._change(table, _arranged(table, rows), written, {"inserted": F.count("*")}, step)
 
     def replace(
         self,
@@ -117,7 +124,19 @@ class Warehouse:
         Returns `notes` and the aggregates `counts` over `rows`. A `step` is recorded as finished with that
         receipt if and only if the replacement takes effect, whenever the job is stopped.
         """
-        return self._change(table, _rebalanced(table, rows), _folders(table, partitions), counts or {}, step, notes)
+        return self._change(table, _arranged(table, rows), _folders(table, partitions), counts or {}, step, notes)
+
+    def replace_files(
+        self,
+        table: Table,
+        rows: DataFrame,
+        files: Sequence[str],
+        counts: Mapping[str, Column],
+        step: str | None = None,
+        notes: Receipt | None = None,
+    ) -> Receipt:
+        """Like `replace`, for some values of `FILE`. `rows` may fall into any partition."""
+        return self._change(table, _arranged(table, rows), files, counts, step, notes, single_files=True)
 
     def thin_out(self, table: Table, remaining: DataFrame, partitions: Collection[str] | None) -> None:
         """Like `replace`, without a shuffle, for stored rows that were only filtered and so keep their layout."""
@@ -126,15 +145,14 @@ class Warehouse:
     def recover(self, *tables: Table) -> None:
         """Complete the changes that a stopped job left under way. Every job starts with this for what it writes."""
         for table in tables:
-            state = self._state(table)
+            state = self._journal.state(table)
             if "pending" in state:
                 self._complete(table, state)
-                leftover = self.folder.path(state["pending"]["staging"])
-                log.warning("completed an interrupted change of %s; %s is no longer needed", table.name, leftover)
+                log.warning("completed an interrupted change of %s", table.name)
 
     def last_id(self, table: Table) -> int:
         """The highest id ever stored, so that the id of a deleted row is not used again."""
-        noted = self._state(table).get("last_id")
+        noted = self._journal.state(table).get("last_id")
         if noted is None and self.has(table):
             noted = self.read(table).agg(F.max(table.primary_key)).first()[0]
         return noted or 0
@@ -142,6 +160,16 @@ class Warehouse:
     def receipt(self, step: str) -> Receipt | None:
         return self.folder.read_note(f"_journal/steps/{step}.json")
 
+    def receipts(self, steps: str) -> list[Receipt]:
+        """The receipts of all steps named `<steps>/<anything>`."""
+        folder = f"_journal/steps/{steps}"
+        return [self.folder.read_note(f"{folder}/{name}") for name in self.folder.children(folder)]
+
+    def unfinished_run(self, job: str) -> str:
+        """The step name of a job's next run, or of the stopped one: the first in its series without a receipt."""
+        finished = last_number(lambda number: self.receipt(f"{job}/{number}") is not None)
+        return f"{job}/{finished + 1}"
+
     def record(self, step: str, receipt: Receipt) -> None:
         self.folder.write_note(f"_journal/steps/{step}.json", receipt)
         log.info("%s: %s", step, receipt)
@@ -165,41 +193,48 @@ class Warehouse:
         self,
         table: Table,
         rows: DataFrame,
-        folders: Sequence[str],
+        replaced: Sequence[str],
         counts: Mapping[str, Column],
         step: str | None = None,
         notes: Receipt | None = None,
+        single_files: bool = False,
     ) -> Receipt:
-        """Stage `rows`, journal the change, and put them into the table in the place of `folders`."""
+        """Stage `rows`, journal the change, and put them in the place of the `replaced` folders or single files."""
         self.recover(table)
         new_ids = F.max(table.primary_key if table.generated_ids else F.lit(0))
         observed, observation = observe(rows, **counts, _rows=F.count("*"), _last_id=new_ids)
-        staging = StagingFolder(self.folder)
+        staging, superseded = FreshFolder(self.folder, STAGING), FreshFolder(self.folder, RETIRED)
         try:
             writer = observed.select(*_columns_on_disk(table)).write
             writer.parquet(self.folder.path(f"{staging.name}/new"), partitionBy=table.layout and table.layout.name)
+            measured = observed_values(observation)
         except Exception:
             staging.discard()
             raise
 
-        measured = observation.get
         receipt = {**(notes or {}), **{name: measured[name] for name in counts}}
-        if folders or measured["_rows"]:
-            before = self._state(table)
-            own = set(before["own_folders"]) if before.get("writer") == self._writer else set()
+        if replaced or measured["_rows"]:
+            before = self._journal.state(table)
+            own = self._own_paths.get(table.name, set()) if before.get("writer") == self._writer else set()
+            previous = FreshFolder(self.folder, RETIRED)
             moves = {
-                name: f"{staging.name}/old/{name}" if own & {name, table.folder} else f"_retired/{staging.id}/{name}"
-                for name in folders
+                name: f"{(superseded if own & {name, dirname(name), table.folder} else previous).name}/{name}"
+                for name in replaced
                 if self.folder.exists(name)
             }
             state = {
                 "last_id": max(self.last_id(table), measured["_last_id"] or 0) if table.generated_ids else None,
                 "writer": self._writer,
-                "own_folders": sorted(own.union(folders)),
                 "pending": {"staging": staging.name, "move_out": moves, "step": step, "receipt": receipt},
             }
-            self._save_state(table, state)
+            if single_files:
+                written = (f"{table.folder}/{name}" for name in self.folder.data_files(f"{staging.name}/new"))
+                self._own_paths[table.name] = own.difference(replaced).union(written)
+            else:
+                self._own_paths[table.name] = own.union(replaced)
+            self._journal.save(table, state)
             self._complete(table, state)
+            superseded.discard()
         staging.discard()
         return receipt
 
@@ -209,32 +244,28 @@ class Warehouse:
         if pending["move_out"]:
             for name, destination in pending["move_out"].items():
                 self.folder.move_into(name, destination)
-            self._save_state(table, {**state, "pending": {**pending, "move_out": {}}})
+            self._journal.save(table, {**state, "pending": {**pending, "move_out": {}}})
         self.folder.move_into(f"{pending['staging']}/new", table.folder)
         if pending["step"] and self.receipt(pending["step"]) is None:
             self.record(pending["step"], pending["receipt"])
-        self._save_state(table, {name: value for name, value in state.items() if name != "pending"})
-
-    def _state(self, table: Table) -> dict[str, Any]:
-        return self.folder.read_note(_note(table, self._last_note(table))) or {}
+        self._journal.save(table, {name: value for name, value in state.items() if name != "pending"})
 
-    def _save_state(self, table: Table, state: dict[str, Any]) -> None:
-        self.folder.write_note(_note(table, self._last_note(table) + 1), state)
-
-    def _last_note(self, table: Table) -> int:
-        """The number of the table's last note, found in doubling strides so that a long journal is never listed."""
-        number, stride = self._last_notes.get(table.name, 0), 1
-        while stride:
-            if self.folder.exists(_note(table, number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        self._last_notes[table.name] = number
-        return number
+    def _scan(self, table: Table, names: Sequence[str]) -> DataFrame:
+        self._journal.require_whole(table)
+        paths = [self.folder.path(name) for name in names if self.folder.exists(name)]
+        columns = _columns_on_disk(table)
+        if not paths:
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in {**columns, FILE: "string"}.items())
+            return self.spark.range(0).select(*nulls)
+        folder = F.lit(table.folder)
+        if table.layout:
+            folder = F.concat(F.lit(f"{table.folder}/{table.layout.name}="), _partition_name(F.col(table.layout.name)))
+        reader = self.spark.read.schema(to_ddl(columns)).option("basePath", self.folder.path(table.folder))
+        return reader.parquet(*paths).withColumn(FILE, F.concat_ws("/", folder, "_metadata.file_name"))
 
 
-def _note(table: Table, number: int) -> str:
-    return f"_journal/tables/{table.name}/{number:08}.json"
+def _partition_name(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
 
 
 def _folders(table: Table, partitions: Collection[str] | None) -> list[str]:
@@ -247,11 +278,13 @@ def _columns_on_disk(table: Table) -> dict[str, str]:
     return {**table.stored_columns, **({table.layout.name: table.layout.data_type} if table.layout else {})}
 
 
-def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows in their stored types, each partition gathered into few tasks. Spark splits one that is too large."""
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in their stored types, each partition gathered into few tasks. One that is too large is split."""
     if table.tracks_source and SOURCE not in rows.columns:
         rows = rows.withColumn(SOURCE, F.lit(None))
-    typed = rows.withColumns({name: F.col(name).cast(kind) for name, kind in table.stored_columns.items()})
-    if table.layout is None:
-        return typed.hint("rebalance")
-    return typed.withColumn(table.layout.name, table.layout.value()).hint("rebalance", table.layout.name)
+    rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in table.stored_columns.items()})
+    partition = {table.layout.name: table.layout.value()} if table.layout else {}
+    rows = rows.withColumns(partition)
+    if table.clustering:
+        return rows.repartitionByRange(*partition, *table.clustering)
+    return rows.hint("rebalance", *partition)

@@ -13,8 +13,9 @@ from kerbflow.analytics.flight_weather import served, with_nearest_forecast
 from kerbflow.extract.arrivals import listings
 from kerbflow.extract.forecasts import forecast_blocks
 from kerbflow.functions.weather import is_wet
-from kerbflow.operators.groups import latest_per_key
-from kerbflow.runtime import measure
+from kerbflow.operators.groups import latest_per_key, union_all
+from kerbflow.operators.joins import broadcast_if_few
+from kerbflow.runtime import materialize, measure
 from kerbflow.schemas import (
     AIRPORTS,
     ARRIVAL_RESPONSES,
@@ -40,9 +41,20 @@ _FORECAST = {
 }
 
 NEWEST_FORECASTS = Table(
-    "newest_forecasts", _FORECAST, natural_key=WEATHER.natural_key, layout=WEATHER.layout, tracks_source=True
+    "newest_forecasts",
+    _FORECAST,
+    natural_key=WEATHER.natural_key,
+    layout=WEATHER.layout,
+    clustering=WEATHER.clustering,
+    tracks_source=True,
+)
+ARRIVAL_BOARD = Table(
+    "arrival_board",
+    {**_FLIGHT, **_FORECAST},
+    natural_key=FLIGHT.natural_key,
+    layout=FLIGHT.layout,
+    clustering=("city_id", "arrival_time"),
 )
-ARRIVAL_BOARD = Table("arrival_board", {**_FLIGHT, **_FORECAST}, natural_key=FLIGHT.natural_key, layout=FLIGHT.layout)
 ARRIVAL_WINDOWS = Table(
     "arrival_windows",
     {"city_id": "bigint", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz", "arrivals": "bigint"},
@@ -63,6 +75,7 @@ RAIN_TURNS = Table(
     },
     natural_key=WEATHER.natural_key,
     layout=WEATHER.layout,
+    clustering=WEATHER.clustering,
 )
 
 
@@ -70,7 +83,7 @@ def follow_arrival_weather(streams: Streams) -> StreamingQuery:
     """Keep `arrival_board`: every listed flight with the newest version of its closest forecast.
 
     A stream-to-stream join cannot revise a row that it has emitted. So both streams feed one sink, which stores
-    the forecasts and then matches the days that either stream has touched afresh.
+    the forecasts and then matches the new flights, and those of the cities and days with a new forecast.
     """
     streams.warehouse.recover(NEWEST_FORECASTS)
     blocks = forecast_blocks(streams.read(FORECAST_RESPONSES)).select(*_FORECAST, F.struct(*RECENCY).alias(SOURCE))
@@ -154,11 +167,18 @@ def _update_board(streams: Streams, batch: DataFrame) -> None:
     # A forecast reaches into the days on either side of its own.
     days = {*seen["flight_days"], *_with_neighbours(seen["block_days"])}
     if days:
-        on_board = warehouse.read(ARRIVAL_BOARD, _names(days)).select(*FLIGHT.natural_key)
-        listed = on_board.unionByName(news.where(landing.isNotNull()).select(*FLIGHT.natural_key)).distinct()
-        flights = listed.join(served(streams.stored(AIRPORTS)), "arrival_icao")
-        forecasts = warehouse.read(NEWEST_FORECASTS, _names(_with_neighbours(days)))
-        warehouse.replace(ARRIVAL_BOARD, with_nearest_forecast(flights, forecasts), _names(days))
+        revised = broadcast_if_few(news.where(block.isNotNull()).select("city_id").distinct(), seen["blocks"])
+        on_board = warehouse.read(ARRIVAL_BOARD, _names(days)).join(revised, "city_id", "left_semi")
+        listed = union_all(rows.select(*FLIGHT.natural_key) for rows in (on_board, news.where(landing.isNotNull())))
+        flights, touched = measure(
+            listed.distinct().join(served(streams.stored(AIRPORTS)), "arrival_icao"),
+            size=F.count("*"),
+            days=F.collect_set(landing.cast("date")),
+        )
+        cities = broadcast_if_few(flights.select("city_id").distinct(), touched["size"])
+        forecasts = warehouse.read(NEWEST_FORECASTS, _names(_with_neighbours(touched["days"])))
+        matches = materialize(with_nearest_forecast(flights, forecasts.join(cities, "city_id", "left_semi")))
+        merge(warehouse, ARRIVAL_BOARD, matches, _names(touched["days"]), touched["size"])
 
 
 def _with_neighbours(days: Iterable[date]) -> set[date]:

@@ -12,17 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbflow.extract.pages import latest_facts
 from kerbflow.loads.flights import merge_arrivals
 from kerbflow.loads.weather import merge_forecasts
-from kerbflow.schemas import (
-    AIRPORTS,
-    ARRIVAL_RESPONSES,
-    CITY,
-    CITY_PAGES,
-    FLIGHT,
-    FORECAST_RESPONSES,
-    WEATHER,
-    ByHash,
-    Table,
-)
+from kerbflow.schemas import AIRPORTS, ARRIVAL_RESPONSES, CITY, CITY_PAGES, FLIGHT, FORECAST_RESPONSES, WEATHER, Table
 from kerbflow.streaming.runner import Streams, replay
 
 CITY_FACTS = Table(
@@ -38,7 +28,7 @@ CITY_FACTS = Table(
         "timestamp_population": "int",
     },
     natural_key=("city_name",),
-    layout=ByHash("city_name", 16),
+    clustering=("city_name",),
 )
 
 

@@ -143,4 +143,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (code, "Field", *(None if value is None else float(value) for value in pick(POSITIONS)), pick(zones))
             for code in [*CODES, *CODES, "", None, *(f"Z{n:03}" for n in range(30))]
         ],
+        "fleet_reports": [
+            (
+                3 * n,
+                pick([1, 2, 12, 999]),
+                at("30 00:00").date() - timedelta(dice.randrange(45)),
+                pick([20] * 9 + [0, -1, None]),
+                pick([0, 30, 45, 60, 90, 2**31 - 1, -5, None]),
+                pick([10, None]),
+            )
+            for n in range(300)
+        ],
     }

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from kerbflow.operators.constraints import misfit, orphans
 from kerbflow.operators.groups import latest_per_key
 from kerbflow.operators.joins import BROADCAST_ROWS, broadcast_if_few
-from kerbflow.operators.numbering import ROWS_PER_LANE, consecutive_ids, interleaved_ids, running_totals
-from kerbflow.operators.upsert import upsert
+from kerbflow.operators.numbering import consecutive_ids, running_totals
+from kerbflow.operators.upsert import matched, overwrite, unmatched
 from kerbflow.schemas import CITY
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -32,9 +32,9 @@ keys, values = st.sampled_from([None, 1, 2, 3]), st.sampled_from([None, "a", "A"
 @example(stored=[(None, "a", None)], incoming=[(None, "a", 2), (3, "a", 1)])
 def test_upsert_follows_the_rules_of_a_unique_index(spark, stored, incoming):
     shape = "key int, value string, version int"
-    merged, unmatched = upsert(
-        frame(spark, shape, stored), frame(spark, shape, incoming), ["key"], ["value"], "version"
-    )
+    old, new = frame(spark, shape, stored), frame(spark, shape, incoming)
+    merged = overwrite(old, new, ["key"], ["value"], "version")
+    inserted = unmatched(new, matched(old, new, ["key"], "version"), ["key"], "version")
     newer = {row[0]: row for row in incoming if row[0] is not None}
     expected = []
     for key, value, version in stored:
@@ -45,7 +45,7 @@ def test_upsert_follows_the_rules_of_a_unique_index(spark, stored, incoming):
     for key, value, version in incoming:
         if not any(key == row[0] and (key is not None or version == row[2]) for row in stored):
             expected.append((key, value, version, "inserted"))
-    assert_same_rows(merged.unionByName(unmatched), expected)
+    assert_same_rows(merged.unionByName(inserted.withColumn("outcome", F.lit("inserted"))), expected)
 
 
 def test_latest_row_wins_with_its_nulls(spark):
@@ -63,14 +63,6 @@ def test_ids_and_totals_do_not_depend_on_partitioning(spark, many_partitions, pa
     assert rows_of(totals) == list(enumerate(itertools.accumulate(range(3000))))
 
 
-def test_interleaved_ids_are_distinct_nearly_dense_and_repeatable(spark):
-    size = 3 * ROWS_PER_LANE
-    first, second = (interleaved_ids(spark.range(size).repartition(n).toDF("n"), "id", ["n"], 50, size) for n in (2, 5))
-    distinct, lowest, highest = first.agg(F.count_distinct("id"), F.min("id"), F.max("id")).first()
-    assert (distinct, lowest) == (size, 51) and highest < 1.05 * size
-    assert first.exceptAll(second).isEmpty()
-
-
 @pytest.mark.parametrize(
     ("count", "strategy"), [(BROADCAST_ROWS, "BroadcastHashJoin"), (BROADCAST_ROWS + 1, "SortMergeJoin")]
 )

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
+from kerbflow.analytics.arrivals import aircraft_landings
+from kerbflow.cli import main
 from kerbflow.jobs import JOBS
 from kerbflow.loads.backfill import backfill_flights, backfill_weather
 from kerbflow.loads.cities import load_population
@@ -12,10 +17,14 @@ from kerbflow.loads.flights import merge_arrivals, refresh_flights
 from kerbflow.loads.quarantine import quarantine_of
 from kerbflow.loads.weather import refresh_weather
 from kerbflow.operators.constraints import ConstraintViolation
-from kerbflow.schemas import AIRPORTS, ARRIVAL_RESPONSES, CITY, FLIGHT, STORED_TABLES, WEATHER
+from kerbflow.quality.audits import superseded_flights
+from kerbflow.quality.repairs import remove_unnumbered_copies
+from kerbflow.schemas import AIRPORTS, ARRIVAL_RESPONSES, CITY, FLIGHT, FORECAST_RESPONSES, STORED_TABLES, WEATHER
+from kerbflow.sources.jdbc import Database
+from kerbflow.sources.journal import UnfinishedChange
 from kerbflow.sources.warehouse import Warehouse
 from tests.documents import arrival, block, board, forecast, page, search
-from tests.support import Stopped, at, data_files, frame, rows_of, write_inputs
+from tests.support import Stopped, arrow_table, at, data_files, frame, rows_of, stored_rows, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -178,3 +187,114 @@ def test_a_stopped_backfill_resumes_with_a_true_ledger(
         assert [row[1:] for row in rows_of(backfill(spark, morning, str(tmp_path)))] == ledger
     final, at_once = (Warehouse(spark, str(root)).read(table).drop("city_name") for root in (tmp_path, unbroken_run))
     assert rows_of(final) == rows_of(at_once)
+
+
+def with_responses(morning, folder, table, rows) -> str:
+    """A copy of the morning's inputs with other rows in one landing table."""
+    shutil.copytree(morning, folder)
+    pq.write_table(arrow_table(table.ddl, rows), folder / table.folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("load", "table", "actions"),
+    [
+        (refresh_weather, WEATHER, ["kept", "updated", "inserted", "inserted"]),
+        (refresh_flights, FLIGHT, ["updated", "inserted", "inserted", "inserted"]),
+    ],
+)
+def test_actions_are_true_after_a_stop_and_on_the_next_day(
+    spark, morning, unbroken_run, tmp_path, stop_while_writing, load, table, actions
+):
+    root = tmp_path / "warehouse"
+    stop_while_writing(table)
+    with pytest.raises(Stopped):
+        load(spark, morning, str(root))
+    unbroken = rows_of(Warehouse(spark, str(unbroken_run)).read(table))
+    assert rows_of(load(spark, morning, str(root))) == [(*row, action) for row, action in zip(unbroken, actions)]
+    assert not data_files(root / "_staging")
+
+    landing, response = {
+        WEATHER: (FORECAST_RESPONSES, (9, 1, at("29 06:00"), 200, forecast(block("29 12:00"), block("30 12:00")))),
+        FLIGHT: (
+            ARRIVAL_RESPONSES,
+            (9, "ZZZZ", at("29 06:00"), 200, board(arrival("XX 1", "29 08:35"), arrival("XX 1", "30 08:35"))),
+        ),
+    }[table]
+    next_day = load(spark, with_responses(morning, tmp_path / "next", landing, [response]), str(root))
+    assert [row[-1] for row in rows_of(next_day)] == ["kept", "kept", "kept", "updated", "inserted"]
+
+
+def test_no_command_reads_a_half_swapped_table(spark, morning, tmp_path, stop_while_writing):
+    warehouse = Warehouse.copy_of(spark, morning, STORED_TABLES, str(tmp_path))
+    stop_while_writing(FLIGHT)
+    with pytest.raises(Stopped):
+        warehouse.replace(FLIGHT, warehouse.read(FLIGHT), ["2025-03-28"])
+    url = Database.embedded(spark).url
+    for command in (["run", "nearest_weather"], ["sql", "FROM flight SELECT *"], ["publish", "--url", url]):
+        with pytest.raises(UnfinishedChange):
+            main([*command, "--data", str(tmp_path)], spark)
+
+
+@pytest.mark.parametrize(
+    ("backfill", "load", "table", "landing", "late", "first_day"),
+    [
+        (
+            backfill_weather,
+            refresh_weather,
+            WEATHER,
+            FORECAST_RESPONSES,
+            (9, 1, at("27 11:00"), 200, forecast(block("28 12:00", -1), block("28 15:00"))),
+            (3, 2, 1, 0, 5),
+        ),
+        (
+            backfill_flights,
+            refresh_flights,
+            FLIGHT,
+            ARRIVAL_RESPONSES,
+            (9, "AAAA", at("27 11:00"), 200, board(arrival(None, "28 10:00"), arrival("XX 2", "28 10:00"))),
+            (2, 1, 1, 1, 2, 6),
+        ),
+    ],
+)
+def test_a_fetch_that_lands_for_a_finished_day_is_loaded_once(
+    spark, morning, tmp_path, backfill, load, table, landing, late, first_day
+):
+    root = str(tmp_path / "warehouse")
+    backfill(spark, morning, root)
+    later = with_responses(morning, tmp_path / "later", landing, [*stored_rows(morning, landing), late])
+    for _ in range(2):
+        assert rows_of(backfill(spark, later, root))[0][1:] == first_day
+    compared = [name for name in table.columns if name not in (table.primary_key, "city_name")]
+    assert rows_of(Warehouse(spark, root).read(table).select(compared)) == rows_of(load(spark, later).select(compared))
+
+
+def test_a_load_does_not_bring_back_the_copies_that_a_repair_removed(spark, warehouse):
+    twice = [(n, "AAAA", at("27 10:00"), 200, board(arrival(None, "28 09:00"))) for n in (1, 2)]
+    for expected_rows in (2, 1):
+        merge_arrivals(warehouse, frame(spark, ARRIVAL_RESPONSES, twice), *map(warehouse.read, (AIRPORTS, CITY)))
+        assert warehouse.read(FLIGHT).count() == expected_rows
+        remove_unnumbered_copies(warehouse)
+
+
+def test_a_rescheduling_is_told_by_the_boards_and_not_by_the_ids(spark, tmp_path):
+    twice_a_day = [arrival("TWICE", "28 08:00"), arrival("TWICE", "28 18:00")]
+    boards = [
+        board(arrival("EARLIER", "28 10:00"), arrival("LATER", "28 11:00"), *twice_a_day),
+        board(arrival("EARLIER", "28 09:00"), arrival("LATER", "28 12:00"), *twice_a_day),
+    ]
+    landed = write_inputs(
+        tmp_path / "landed",
+        flight=[(hour, "UNLISTED", "ORIG", at(f"28 {hour}:00"), "AAAA", None) for hour in (14, 15)],
+        arrival_responses=[(n, "AAAA", at(f"27 1{n}:00"), 200, body) for n, body in enumerate(boards)],
+    )
+    root = str(tmp_path / "warehouse")
+    refresh_flights(spark, landed, root)
+    found = superseded_flights(spark, root).select("flight_num", "arrival_time", "standing", "current_arrival_time")
+    assert rows_of(found) == [
+        ("EARLIER", at("28 10:00"), "superseded", at("28 09:00")),
+        ("LATER", at("28 11:00"), "superseded", at("28 12:00")),
+        ("UNLISTED", at("28 14:00"), "undecided", None),
+        ("UNLISTED", at("28 15:00"), "undecided", None),
+    ]
+    assert [row[2:] for row in rows_of(aircraft_landings(spark, root))] == [(8, 2, 2, 6, 0)]

@@ -8,14 +8,8 @@ from decimal import Decimal
 import pytest
 
 from kerbflow.quality.checks import check_foreign_keys, check_keys, quarantine_feed_items
-from kerbflow.quality.repairs import (
-    MERGED_CITIES,
-    REMOVED_FLIGHTS,
-    delete_cities,
-    merge_cities,
-    remove_unnumbered_copies,
-)
-from kerbflow.schemas import AIRPORTS, CITY, FLIGHT, POPULATION, STORED_TABLES, WEATHER
+from kerbflow.quality.repairs import MERGED_CITIES, delete_cities, merge_cities, remove_unnumbered_copies
+from kerbflow.schemas import AIRPORTS, CITY, FLIGHT, POPULATION, REMOVED_FLIGHTS, STORED_TABLES, WEATHER
 from kerbflow.sources.warehouse import Warehouse
 from tests.documents import search
 from tests.support import Stopped, at, data_files, frame, rows_of, write_inputs
@@ -119,6 +113,13 @@ def test_repeated_keys_are_written_with_their_counts(spark, twins, tmp_path):
     ]
 
 
+def test_keys_a_microsecond_apart_are_counted_apart(spark, tmp_path):
+    weather = [(n, 1, at(f"28 09:00:00.00000{n % 2}"), *(None,) * 5) for n in range(4)]
+    checks = check_keys(spark, write_inputs(tmp_path / "in", weather=weather), str(tmp_path))
+    assert ("weather", "natural", 4, 0, 2, 2) in rows_of(checks)
+    assert spark.read.parquet(str(tmp_path / "repeated_keys")).distinct().count() == 2
+
+
 def test_faulty_items_are_written_with_their_json(spark, twins, tmp_path):
     quarantine_feed_items(spark, twins, str(tmp_path))
     [(*item, raw)] = rows_of(spark.read.parquet(str(tmp_path / "feed_quarantine")))

@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.schemas import CITY, FLIGHT
-from kerbflow.sources.changes import delete, insert
+from kerbflow.schemas import CITY, FLIGHT, SOURCE, SOURCE_TYPE, WEATHER
+from kerbflow.sources.changes import delete, insert, merge
 from kerbflow.sources.folders import Folder
 from kerbflow.sources.inputs import read_table
-from kerbflow.sources.warehouse import UnfinishedChange, Warehouse
+from kerbflow.sources.journal import UnfinishedChange
+from kerbflow.sources.warehouse import Warehouse
 from tests.support import Stopped, at, data_files, frame, rows_of
 
 FLIGHTS = [
@@ -81,7 +82,8 @@ def test_a_stop_while_swapping_is_completed_by_the_next_job(spark, filled, stop_
     renamed = filled.read(FLIGHT, ["2025-03-30"]).withColumn("city_name", F.lit("New"))
     with pytest.raises(Stopped):
         filled.replace(FLIGHT, renamed, ["2025-03-30"], {"rows": F.count("*")}, "rename")
-    assert read_table(spark, filled.folder.root, FLIGHT).count() < len(FLIGHTS)
+    with pytest.raises(UnfinishedChange):
+        read_table(spark, filled.folder.root, FLIGHT)
 
     reopened = Warehouse(spark, filled.folder.root)
     with pytest.raises(UnfinishedChange):
@@ -117,6 +119,7 @@ def test_a_replacement_is_all_or_nothing_wherever_it_stops(spark, tmp_path, monk
         assert rows_of(reopened.read(FLIGHT)) == (
             FLIGHTS if reopened.receipt("rename") is None else renamed + FLIGHTS[3:]
         )
+        assert reopened.receipt("rename") is None or not data_files(reopened.folder.path("_staging"))
     assert stop_at > 5
 
 
@@ -173,3 +176,37 @@ def test_the_id_of_a_deleted_row_is_not_given_again(spark, warehouse):
 def test_a_table_written_by_another_tool_is_scanned_for_its_last_id(spark, warehouse):
     frame(spark, CITY, [(41, "Aldo", None, None, None)]).write.parquet(str(Path(warehouse.folder.root, CITY.folder)))
     assert warehouse.last_id(CITY) == 41
+
+
+def merge_noon(warehouse: Warehouse, cities: range, temperature: float = 1.0):
+    """Merge one forecast for each of the cities."""
+    noon = F.lit("2025-03-28 12:00:00").cast("timestamp_ntz")
+    rows = warehouse.spark.range(cities.start, cities.stop).toDF("city_id").repartition(3)
+    values = {name: F.lit(temperature).cast(WEATHER.columns[name]) for name in WEATHER.value_columns}
+    source = F.struct(noon, "city_id", F.lit(0)).cast(SOURCE_TYPE)
+    incoming = rows.withColumns({"forecast_time": noon, SOURCE: source, **values})
+    return merge(warehouse, WEATHER, incoming, ["2025-03-28"], len(cities))
+
+
+@pytest.mark.parametrize("size", [10, 250_000])
+def test_new_rows_are_numbered_in_key_order_at_every_size(warehouse, many_partitions, size):
+    merge_noon(warehouse, range(1, 4))
+    assert merge_noon(warehouse, range(1, size + 1))["inserted"] == size - 3
+    assert warehouse.read(WEATHER).where("weather_id = city_id").count() == size
+
+
+def test_a_batch_for_one_city_rewrites_one_file_of_its_day(spark, warehouse, many_partitions):
+    merge_noon(warehouse, range(1, 5000))
+    folder, later = warehouse.folder.path(WEATHER.folder), Warehouse(spark, warehouse.folder.root)
+    before = data_files(folder)
+    for temperature in (2.0, 3.0):
+        assert merge_noon(later, range(77, 78), temperature)["changed"] == 1
+    assert len(before) == 8 and len(before.items() - data_files(folder).items()) == 1
+    assert len(data_files(warehouse.folder.path("_retired"))) == 1
+    assert rows_of(later.read(WEATHER).groupBy("temperature").count()) == [(1.0, 4998), (3.0, 1)]
+
+
+def test_a_copy_of_a_warehouse_remembers_the_sources(spark, warehouse):
+    merge_noon(warehouse, range(1, 3))
+    copy = Warehouse.copy_of(spark, warehouse.folder.root, [WEATHER])
+    assert rows_of(copy.read_stored(WEATHER).select("source.response_id")) == [(1,), (2,)]
