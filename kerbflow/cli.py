@@ -17,6 +17,7 @@ from kerbflow.analytics.flight_weather import publish_view
 from kerbflow.extract.responses import FEEDS, responses_of
 from kerbflow.jobs import JOBS, TOPICS, Job
 from kerbflow.loads.daily import STAGES, run_stages
+from kerbflow.loads.database import import_tables, merge_feeds_into
 from kerbflow.quality.repairs import delete_cities, merge_cities, remove_unnumbered_copies
 from kerbflow.schemas import AIRPORTS, CITY_REMOVALS, FLIGHT, INPUT_TABLES, STORED_TABLES, WEATHER
 from kerbflow.session import build_session
@@ -128,7 +129,7 @@ def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
-    database = Database(given.url, given.user, os.environ.get(PASSWORD_VARIABLE), given.connections)
+    database = _database(given)
     contents = {table: read_table(spark, given.data, table) for table in STORED_TABLES}
     if given.since is None:
         return publish(spark, database, contents)
@@ -137,6 +138,19 @@ def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
         upsert_rows(spark, database, table, recent)
 
 
+def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
+    batches = merge_feeds_into(spark, _database(given), given.data, given.quarantine)
+    print(json.dumps({batch.table.name: batch.counts for batch in batches}, indent=2))
+
+
+def _import(spark: SparkSession, given: argparse.Namespace) -> None:
+    import_tables(spark, _database(given), given.data)
+
+
+def _database(given: argparse.Namespace) -> Database:
+    return Database(given.url, given.user, os.environ.get(PASSWORD_VARIABLE), given.connections)
+
+
 def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
     if given.save:
         result.write.format(given.format).option("header", True).save(given.save)
@@ -187,9 +201,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--output", required=True, help="a new folder for the landing table and the torn lines")
     ingest.add_argument("--deliver-to", help="also append the responses to this folder of landed fetches")
 
-    export = command("publish", _publish, f"copy the five tables to a database; reads ${PASSWORD_VARIABLE}")
-    export.add_argument("--url", required=True, help="a JDBC URL without credentials")
-    export.add_argument("--user")
+    export = command("publish", _publish, "copy the five tables to a database, ids included")
     export.add_argument("--since", type=date.fromisoformat, help="keep the tables and upsert from this date on")
-    export.add_argument("--connections", type=int, default=8)
+    merge = command("merge", _merge, "merge the feeds into a database by natural key", "the folder of landed fetches")
+    merge.add_argument("--quarantine", required=True, help="the folder for what cannot be loaded")
+    take_over = command("import", _import, "take the five tables over from a database", "the warehouse to write")
+    for with_database in (export, merge, take_over):
+        with_database.add_argument("--url", required=True, help="a JDBC URL without credentials")
+        with_database.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
+        with_database.add_argument("--connections", type=int, default=8)
     return parser

@@ -12,8 +12,8 @@ from kerbflow.extract import pages, responses
 from kerbflow.extract import airports as airport_feed
 from kerbflow.extract import arrivals as arrival_feed
 from kerbflow.extract import forecasts as forecast_feed
-from kerbflow.loads import airports, backfill, cities, daily, flights, weather
-from kerbflow.models import cancellations, feels_like, forecasts, profiles
+from kerbflow.loads import airports, backfill, cities, daily, database, flights, live_view, weather
+from kerbflow.models import cancellations, feels_like, forecasts, profiles, rides
 from kerbflow.models import arrivals as arrival_model
 from kerbflow.plans import relocation, requests
 from kerbflow.quality import audits, checks, repairs
@@ -57,7 +57,10 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "Publish": (
         inputs.preview_cities,
         catalog.create_schema,
+        live_view.lasting_weather_view,
         jdbc.database_round_trip,
+        database.database_upsert,
+        database.database_import,
         archive.archive_flights_by_day,
     ),
     "Check and repair": (
@@ -121,6 +124,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     ),
     "Models": (
         arrival_model.predict_city_arrivals,
+        rides.predict_ride_demand,
         forecasts.correct_temperature_forecasts,
         forecasts.predict_wet_blocks,
         cancellations.predict_cancellations,

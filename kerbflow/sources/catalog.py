@@ -9,42 +9,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbflow.analytics.flight_weather import REACH, VIEW
 from kerbflow.operators.constraints import ConstraintViolation, any_null
 from kerbflow.operators.groups import union_all
-from kerbflow.runtime import concurrently, new_workspace
-from kerbflow.schemas import STORED_TABLES, Table
-from kerbflow.sources.folders import Folder
+from kerbflow.runtime import concurrently, materialize, new_workspace
+from kerbflow.schemas import AIRPORTS, FLIGHT, STORED_TABLES, WEATHER, Table
+from kerbflow.sources.folders import OWNER_NOTE, RETIRED, Folder, FreshFolder
 from kerbflow.sources.inputs import read_table
+from kerbflow.sources.warehouse import Warehouse
 
 OWNER_MARK = "Created by kerbflow"
 
+# A forecast is filed under the one or two half days that it reaches into, so the band is an equi-join.
+FLIGHT_WEATHER_SQL = """
+SELECT f.flight_id, w.weather_id, w.city_id, f.flight_num, f.arrival_icao, f.arrival_time, w.forecast_time,
+       CAST(f.arrival_time - w.forecast_time AS BIGINT) AS gap_seconds,
+       w.outlook, w.temperature, w.feels_like, w.wind_speed, w.rain_prob
+FROM {database}.flight f
+JOIN {database}.airports a ON a.arrival_icao = f.arrival_icao
+JOIN (
+    SELECT *, explode(sequence(
+        2 * unix_date(CAST(forecast_time - {reach} AS DATE)) + hour(forecast_time - {reach}) DIV 12,
+        2 * unix_date(CAST(forecast_time + {reach} AS DATE)) + hour(forecast_time + {reach}) DIV 12
+    )) AS half_day
+    FROM {database}.weather
+) w ON w.city_id = a.city_id
+   AND w.half_day = 2 * unix_date(CAST(f.arrival_time AS DATE)) + hour(f.arrival_time) DIV 12
+   AND f.arrival_time BETWEEN w.forecast_time - {reach} AND w.forecast_time + {reach}
+"""
+
 
 def recreate_database(spark: SparkSession, database: str, location: str, contents: Mapping[Table, DataFrame]) -> None:
-    """Drop `database`, create it again with its tables in the unused folder `location`, and fill them.
+    """Drop `database`, and create it again with the given rows and the view of flights and their weather.
 
-    The rows are checked before anything is dropped. A database that this function did not create is refused.
-    The tables are external, so dropping them leaves their files alone.
+    The tables are those of a new warehouse at `location`, so later sessions see whatever the loads write there.
+    The rows are checked before anything is dropped. A database or a folder that this function did not create is
+    refused, and what an earlier run left in the folder is set aside under `_retired`.
     """
     if spark.catalog.databaseExists(database) and spark.catalog.getDatabase(database).description != OWNER_MARK:
         raise PermissionError(f"database {database} was not created by this job")
     folder = Folder(spark, location)
-    if folder.children(""):
+    if folder.children("") and not folder.exists(OWNER_NOTE):
         raise FileExistsError(location)
     concurrently(spark, (partial(_require_keys, table, rows) for table, rows in contents.items()))
 
     name = _identifier(database)
+    if folder.exists(OWNER_NOTE):
+        # The rows may come from the very files that are about to be set aside.
+        contents = dict(zip(contents, concurrently(spark, (partial(materialize, rows) for rows in contents.values()))))
+        retired = FreshFolder(folder, RETIRED)
+        for child in set(folder.children("")) - {OWNER_NOTE, RETIRED}:
+            folder.move_into(child, f"{retired.name}/{child}")
+    else:
+        folder.write_note(OWNER_NOTE, {"database": database})
     spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
     spark.sql(f"CREATE DATABASE {name} COMMENT '{OWNER_MARK}' LOCATION :folder", {"folder": folder.path("_database")})
-    for table in contents:
-        schema = StructType.fromDDL(table.ddl)
-        spark.catalog.createTable(f"{name}.{table.name}", folder.make(table.folder), "parquet", schema)
-    concurrently(
-        spark,
-        (
-            partial(rows.select(*table.columns).write.insertInto, f"{name}.{table.name}")
-            for table, rows in contents.items()
-        ),
-    )
+    warehouse = Warehouse(spark, location)
+
+    def create(table: Table) -> None:
+        warehouse.create(table, contents[table])
+        # Looking into every subfolder spares the catalog a list of partitions that each load would have to update.
+        path, schema = folder.path(table.folder), StructType.fromDDL(table.ddl)
+        spark.catalog.createTable(f"{name}.{table.name}", path, "parquet", schema, recursiveFileLookup="true")
+
+    concurrently(spark, (partial(create, table) for table in contents))
+    if {FLIGHT, AIRPORTS, WEATHER} <= contents.keys():
+        pairing = FLIGHT_WEATHER_SQL.format(database=name, reach=f"INTERVAL {REACH.seconds} SECONDS")
+        spark.sql(f"CREATE VIEW {name}.{VIEW} AS {pairing}")
+
+
+def read_view(spark: SparkSession, database: str) -> DataFrame:
+    """The stored view of flights and their weather, over the tables' files as they are now."""
+    name = _identifier(database)
+    for table in (FLIGHT, AIRPORTS, WEATHER):
+        spark.catalog.refreshTable(f"{name}.{table.name}")
+    return spark.sql(f"SELECT * FROM {name}.{VIEW}")
 
 
 def describe_table(spark: SparkSession, database: str, table: Table) -> DataFrame:

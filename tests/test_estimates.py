@@ -16,6 +16,7 @@ from kerbflow.models.cancellations import predict_cancellations
 from kerbflow.models.feels_like import fill_feels_like
 from kerbflow.models.forecasts import correct_temperature_forecasts, predict_wet_blocks
 from kerbflow.models.profiles import assign_clusters, cluster_city_profiles, hourly_profiles
+from kerbflow.models.rides import predict_ride_demand
 from kerbflow.schemas import WEATHER
 from tests.support import assert_same_rows, at, frame, rows_of, sql_rows, stored_rows, write_inputs
 
@@ -191,6 +192,22 @@ def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, distinct):
     assert rows_of(assigned.select("cluster_id").distinct()) == [(number,) for number in range(distinct)]
 
 
+def test_clusters_that_have_not_settled_raise(spark):
+    profiles = frame(spark, "city_id bigint, profile array<double>", [(n, [n / 40]) for n in range(40)])
+    with pytest.raises(ArithmeticError, match="not settled"):
+        assign_clusters(profiles, 3, most_passes=1)
+
+
+@BOTH
+def test_ride_demand_is_predicted_for_the_last_reported_week(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = rows_of(predict_ride_demand(spark, data_dir))
+    assert_same_rows([row[:-1] for row in rows], sql_rows(data_dir, definition("ride_test_week")))
+    requests, baseline, predicted = columns(rows, 3, 4, 5)
+    assert len(rows) and np.isfinite(predicted).all() and (predicted >= 0).all()
+    assert len(rows) < 300 or np.abs(predicted - requests).mean() <= 0.4 * np.abs(baseline - requests).mean()
+
+
 @BOTH
 def test_feels_like_is_the_least_squares_fit(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -7,15 +7,18 @@ from datetime import date
 
 import pytest
 
+from kerbflow.definitions import definition
 from kerbflow.extract.responses import FORECASTS, responses_of, route_responses
+from kerbflow.jobs import JOBS
+from kerbflow.loads.live_view import lasting_weather_view
 from kerbflow.operators.constraints import ConstraintViolation
 from kerbflow.schemas import CITY, FLIGHT, STORED_TABLES
 from kerbflow.sources.archive import FLIGHT_ARCHIVE, append_day, replace_day
 from kerbflow.sources.catalog import create_schema, recreate_database
 from kerbflow.sources.inputs import read_table
-from kerbflow.sources.jdbc import Database, create_statements, publish, read_query, upsert_rows
+from kerbflow.sources.jdbc import Database, create_statements, publish, read_query, read_rows, upsert_rows
 from kerbflow.sources.landing import ingest_response_folders, read_page_folder
-from tests.support import assert_same_rows, at, data_files, frame, plan_of, rows_of, stored_rows, write_inputs
+from tests.support import assert_same_rows, at, data_files, frame, plan_of, rows_of, run_sql, stored_rows, write_inputs
 
 
 def test_page_files_are_read_whole(spark, tmp_path):
@@ -70,6 +73,33 @@ def test_the_database_is_recreated_without_deleting_earlier_files(spark, awkward
     assert data_files(tmp_path / "first") == files
 
 
+@pytest.mark.parametrize("name", ["create_schema", "city_block_demand", "correct_temperature_forecasts"])
+def test_a_second_run_replaces_the_output_of_the_first(spark, awkward_dir, tmp_path, name):
+    first = rows_of(JOBS[name](spark, awkward_dir, str(tmp_path)))
+    files = data_files(tmp_path)
+    assert_same_rows(JOBS[name](spark, awkward_dir, str(tmp_path)), first)
+    assert not files.keys() & data_files(tmp_path).keys() and not data_files(tmp_path / "_staging")
+    assert len(data_files(tmp_path / "_retired")) == len(files)
+
+
+@pytest.mark.parametrize("name", ["create_schema", "city_block_demand"])
+def test_a_foreign_folder_is_not_replaced(spark, awkward_dir, tmp_path, name):
+    (tmp_path / name).mkdir()
+    with pytest.raises(FileExistsError):
+        JOBS[name](spark, awkward_dir, str(tmp_path))
+
+
+def test_the_stored_view_shows_the_refreshed_tables_to_a_new_session(spark, awkward_dir, tmp_path):
+    view = lasting_weather_view(spark, awkward_dir, str(tmp_path / "database"))
+    refreshed = {table.name: rows_of(read_table(spark, str(tmp_path / "database"), table)) for table in STORED_TABLES}
+    expected = run_sql(write_inputs(tmp_path / "refreshed", **refreshed), definition("flight_weather_view"))
+    assert len(refreshed["flight"]) == run_sql(awkward_dir, definition("refresh_flights")).num_rows
+    assert len(refreshed["weather"]) == run_sql(awkward_dir, definition("refresh_weather")).num_rows
+    assert view.sparkSession is not spark and view.columns == expected.schema.names and expected.num_rows
+    assert "NestedLoop" not in plan_of(view)
+    assert_same_rows(view, expected)
+
+
 def test_a_foreign_database_is_not_dropped(spark, tmp_path):
     spark.sql("CREATE DATABASE accounting")
     with pytest.raises(PermissionError):
@@ -90,9 +120,7 @@ def test_all_five_tables_survive_a_database_twice(spark, awkward_dir):
     for _ in range(2):
         publish(spark, database, {table: read_table(spark, awkward_dir, table) for table in STORED_TABLES})
     for table in STORED_TABLES:
-        read_back = read_query(
-            spark, database, f"SELECT * FROM {table.name}", table.primary_key if table.generated_ids else "city_id"
-        )
+        read_back = read_rows(spark, database, table)
         assert dict(read_back.dtypes) == table.columns
         assert_same_rows(read_back, stored_rows(awkward_dir, table), tolerance=0)
 
