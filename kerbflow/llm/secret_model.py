@@ -12,9 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm import convnet
 from kerbflow.llm.arrays import logistic
-from kerbflow.llm.convnet import Example, Network
+from kerbflow.llm.convnet import Example, Network, log_odds, new_network, train
 from kerbflow.llm.tasks import chunks, map_rows, store
 
 # The alphabets in which keys are usually written: hexadecimal, Base32, Base62 and both forms of Base64.
@@ -41,7 +40,7 @@ class SecretModel(NamedTuple):
     thresholds: dict[bool, float]
 
     def probabilities(self, examples: Sequence[Example]) -> np.ndarray:
-        return logistic(self.slope * _log_odds(self.network, examples) + self.offset)
+        return logistic(self.slope * _highest_log_odds(self.network, examples) + self.offset)
 
 
 def is_assigned(example: Example) -> bool:
@@ -75,7 +74,7 @@ def fit_secret_model(
     if not secrets or not harmless:
         return None
     batches = _batches(secrets, harmless, steps, Random(seed))
-    network = convnet.train(convnet.new_network(np.random.default_rng(seed)), batches)
+    network = train(new_network(np.random.default_rng(seed)), batches)
     return _calibrate(network, distinct.where(held_out), recall)
 
 
@@ -110,7 +109,7 @@ def _random_name(random: Random, words: Sequence[str]) -> str:
     return random.choice(["", "_", "-", "/"]).join(random.sample(parts, len(parts)))
 
 
-def _log_odds(network: Network, examples: Sequence[Example]) -> np.ndarray:
+def _highest_log_odds(network: Network, examples: Sequence[Example]) -> np.ndarray:
     """A long value is read whole, in windows of which the most suspicious counts."""
     windows = (
         (index, example._replace(value=example.value[max(0, end - WINDOW_CHARACTERS) : end]))
@@ -120,7 +119,7 @@ def _log_odds(network: Network, examples: Sequence[Example]) -> np.ndarray:
     highest = np.full(len(examples), -np.inf)
     for batch in chunks(windows, lambda window: 16 + sum(map(len, window[1])), BATCH_CHARACTERS):
         owners, pieces = zip(*batch)
-        np.maximum.at(highest, list(owners), convnet.log_odds(network, pieces))
+        np.maximum.at(highest, list(owners), log_odds(network, pieces))
     return highest.clip(-LARGEST_LOG_ODDS, LARGEST_LOG_ODDS)
 
 
@@ -128,7 +127,7 @@ def _calibrate(network: Network, held_out: DataFrame, recall: float) -> SecretMo
     def score(rows):
         for batch in chunks(rows, lambda row: 64 + len(row.value), BATCH_CHARACTERS):
             examples = [Example(row.before, row.value, row.after) for row in batch]
-            levels = np.floor(_log_odds(network, examples) * STEPS_PER_LOG_ODDS) / STEPS_PER_LOG_ODDS
+            levels = np.floor(_highest_log_odds(network, examples) * STEPS_PER_LOG_ODDS) / STEPS_PER_LOG_ODDS
             yield from zip(levels, map(is_assigned, examples), (row.secret for row in batch))
 
     scored = map_rows(held_out, score, "level double, assigned boolean, secret boolean")
