@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import struct
 from collections.abc import Mapping
 from functools import lru_cache
 from pathlib import Path
@@ -24,12 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.tasks import map_rows, texts_of
-from kerbflow.llm.token_ids import ID_TYPE, WordCache
+from kerbflow.llm.token_ids import ID_TYPE, SPLIT_PATTERN, encode_by_word
 
 Tokens = tuple[int, ...]
 
-# Contractions, words, numbers, other signs and white space: no token reaches over two matches.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES, LEAF_TOKENS = 4, 1024
 CACHE_ENTRIES, CACHED_LENGTH = 1 << 17, 32
 
@@ -58,10 +57,8 @@ def encode_documents(
 
     def encode(rows):
         codec = TreeCodec(ranks)
-        cache = WordCache(codec.encode_text)
-        for row in rows:
-            ids = cache.encode(row.text)
-            yield (row.id, ids, codec.decode(np.frombuffer(ids, ID_TYPE))) if round_trip else (row.id, ids)
+        for doc_id, ids in encode_by_word(rows, lambda words: map(codec.encode_text, words)):
+            yield (doc_id, ids, codec.decode(np.frombuffer(ids, ID_TYPE))) if round_trip else (doc_id, ids)
 
     ddl = f"`{id_column}` long, ids binary" + (", decoded binary" if round_trip else "")
     return map_rows(texts_of(docs, id_column, text_column), encode, ddl)
@@ -92,12 +89,12 @@ class TreeCodec:
         self._encode_short = lru_cache(CACHE_ENTRIES)(self.encode)
         self._recode_short = lru_cache(CACHE_ENTRIES)(self._recode)
 
-    def encode_text(self, text: str) -> list[int]:
+    def encode_text(self, text: str) -> bytes:
         ids: list[int] = []
         for match in map(str.encode, self._split(text)):
             whole = self._ranks.get(match)
             ids += self.encode(match) if whole is None else (whole,)
-        return ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, data: bytes) -> Tokens:
         if len(data) <= LEAF_BYTES:

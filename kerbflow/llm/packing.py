@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbflow.llm.tasks import chunks, map_rows, texts_of
-from kerbflow.llm.token_ids import ID_BYTES, WordCache, id_bytes
+from kerbflow.llm.token_ids import ID_BYTES, ID_TYPE, encode_by_word
+from kerbflow.llm.word_tokenizer import WordTokenizer, byte_level_definition
 
 PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 
@@ -66,12 +66,11 @@ def pack_documents(
     """
     if min(packing.capacity, packing.smallest_gap, packing.pool_tokens) < 1 or packing.attention_weight < 0:
         raise ValueError(f"sizes must be positive and the weight must not be negative: {packing}")
-    definition = _byte_level_definition(tokenizer_path)
+    definition = byte_level_definition(tokenizer_path)
 
     def pack(rows):
-        tokenizer, end = Tokenizer.from_str(definition), id_bytes([end_id])
-        cache = WordCache(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
-        encoded = ((row.id, cache.encode(row.text) + end) for row in rows)
+        end = np.array([end_id], ID_TYPE).tobytes()
+        encoded = ((doc_id, ids + end) for doc_id, ids in encode_by_word(rows, WordTokenizer(definition).encode))
         sequence_id = TaskContext.get().partitionId() << 32
         for pool in chunks(encoded, lambda doc: len(doc[1]) // ID_BYTES, packing.pool_tokens):
             lengths = [len(ids) // ID_BYTES for _, ids in pool]
@@ -132,15 +131,3 @@ def _fill_gaps(sequences: list[list[Piece]], pieces: list[Piece], packing: Packi
             start, length = start + taken, length - taken
             if -negated_room - taken >= packing.smallest_gap:
                 heapq.heappush(gaps, (negated_room + taken, index))
-
-
-def _byte_level_definition(path: str | Path) -> str:
-    """The tokenizer file's content, if its tokenizer is one that may be applied word by word."""
-    tokenizer = Tokenizer.from_file(str(path))
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if tokenizer.normalizer is not None or not plain:
-        raise ValueError(f"{path} must hold a byte-level tokenizer without a normalizer or a prefix space")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer.to_str()

@@ -1,19 +1,24 @@
-"""Token ids as bytes, and a cache that spares a byte-level tokenizer the words it has already seen."""
+"""Token ids as bytes, and a way to spare a byte-level tokenizer the words that it has already seen."""
 
 from __future__ import annotations
 
 import os
-import re
-import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+
+from kerbflow.llm.arrays import sorted_distinct
+from kerbflow.llm.tasks import chunks
 
 # Columns of token ids are binary: little-endian unsigned 32-bit integers, as a trainer maps them into memory.
 ID_TYPE, ID_BYTES = "<u4", 4
-
-# The characters with the Unicode property White_Space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# Contractions, words, numbers, other signs and white space: no token reaches over two matches.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CHUNK_CHARACTERS, CACHE_BYTES = 3 << 20, 96 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -21,28 +26,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def id_bytes(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
+def encode_by_word(
+    rows: Iterable[Any], encode_words: Callable[[Sequence[str]], Iterable[bytes]]
+) -> Iterator[tuple[int | None, bytes]]:
+    """The `id` of each row and the token ids of its `text`, asking `encode_words` only for words that are new.
 
-class WordCache(dict):
-    """Encodes texts word by word, where a word takes the white space before it along.
-
-    The usual byte-level split pattern never matches across the place where white space follows another character,
-    and never looks back. So the ids of a text are those of its words. The cache starts afresh when it is full.
+    The split pattern never looks back, and never matches across the place where white space follows another
+    character. So a text may be cut there, and its ids are those of the parts. The cache of words starts afresh when
+    it is full.
     """
-
-    def __init__(self, encode_word: Callable[[str], Sequence[int]], words: int = 500_000, longest: int = 48):
-        super().__init__()
-        self._encode_word, self._words, self._longest = encode_word, words, longest
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORD.findall(text)))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = id_bytes(self._encode_word(word))
-        if len(word) <= self._longest:
-            if len(self) >= self._words:
-                self.clear()
-            self[word] = ids
-        return ids
+    cache, cached_bytes = {}, 0
+    for chunk in chunks(rows, lambda row: len(row.text) + 64, CHUNK_CHARACTERS):
+        words, borders = _cut_into_words([row.text.encode() for row in chunk])
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if cached_bytes > CACHE_BYTES:
+            cache, cached_bytes = {}, 0
+        new = [word for word in distinct if word not in cache]
+        cache.update(zip(new, encode_words(new), strict=True))
+        cached_bytes += 128 * len(new) + 3 * sum(map(len, new))
+        _, offsets, ids = pa.array(list(map(cache.get, distinct)), pa.large_binary()).take(words.indices).buffers()
+        for row, (start, end) in zip(chunk, pairwise(np.frombuffer(offsets, np.int64)[borders].tolist())):
+            yield row.id, ids[start:end].to_pybytes()
+
+
+def _cut_into_words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts, each with the space before it, and the positions at which the texts begin and end."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    borders = np.cumsum([0, *map(len, texts)], dtype=np.int64)
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    last, lead = data[spaces - 1], data[spaces - 2]
+    # Neither visible ASCII nor a two-byte character from U+00C0 on is white space. Other cuts are simply not made.
+    safe = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    offsets = sorted_distinct(np.concatenate([spaces[safe], borders]))
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(offsets, borders)

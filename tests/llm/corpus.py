@@ -23,6 +23,9 @@ SYLLABLES = {
     "east": "ст но ра ко ли ва пр ен ть ов де жи".split(),
 }
 
+# Made up to stress the split pattern: every kind of white space next to letters, signs and contractions.
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0", "  ", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", *"aé漢1!'", "'s", "'ll", " the"]
+
 LONG_TEXT = " ".join(f"w{number % 9973}x{number % 101}" for number in range(150_000))
 ODD_TEXTS = [None, "", " \t\r\n", "a", "12 345", "naïve İzmir 漢字 \U0001f600\x00", "same text", "same text", LONG_TEXT]
 
@@ -34,6 +37,12 @@ def prose(random: Random, words: int, language: str = "north") -> str:
     return " ".join(sentences)
 
 
+def tricky_texts(count: int) -> list[str]:
+    random = Random(0)
+    runs = [" " + "a" * 30_001, "=" * 20_000, " " * 5_000, "\n" * 3_001, "ab" * 9_999, "9" * 10_000, "漢字" * 3_000]
+    return [*runs, "one <|endoftext|> two", *("".join(random.choices(FRAGMENTS, k=30)) for _ in range(count))]
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
