@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.extract.arrivals import CANCELLED, DAILY_FLIGHT, daily_listings, latest_listings, listings
 from kerbflow.extract.responses import ARRIVALS, landed_responses
 from kerbflow.functions.times import MINUTE, seconds_between
 from kerbflow.operators.joins import skew_join
-from kerbflow.operators.sequences import look_around
 from kerbflow.runtime import materialize
 from kerbflow.schemas import FLIGHT, SOURCE
 from kerbflow.sources.folders import Folder
@@ -58,9 +57,9 @@ def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max_by("arrival_time", "position").alias("new_time"))
     )
     old, new = F.col("old_time"), F.col("new_time")
-    compared = look_around(
-        materialize(per_fetch), DAILY_FLIGHT, ["fetched_at", "response_id"], MINUTE, {"old_time": new}
-    )
+    # A window holds one row per fetch of one flight on one day.
+    fetch_order = Window.partitionBy(*DAILY_FLIGHT).orderBy("fetched_at", "response_id")
+    compared = per_fetch.withColumn("old_time", F.lag(new).over(fetch_order))
     shift = seconds_between(old, new).alias("shift_seconds")
     return compared.where(old != new).select(*DAILY_FLIGHT, "response_id", "fetched_at", old, new, shift)
 
