@@ -1,41 +1,30 @@
-"""Ids and running totals over a whole table, without sorting it in one task."""
+"""Ids over a whole table, without sorting it in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.runtime import materialize
+from kerbflow.runtime import measure
 
-
-def running_totals(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
-    """Add, for each named amount, its sum over all rows up to and including this one in `order`.
-
-    The rows are cut into sorted ranges. Each range sums its own rows and starts from the total of the ranges
-    before it. Range borders come from a sample, so the cut is materialized before it is read twice.
-    """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    # One row per shuffle partition, whatever the size of the data.
-    sums = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    per_range = sorted(sums.collect())
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {
-        name: _starts({row["_range"]: row[name] for row in per_range})[F.col("_range")] + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    return ranged.withColumns(totals).drop("_range")
+# Spark's increasing id holds a row's place within its partition in this many bits, and the partition above them.
+PLACE_BITS = 33
 
 
 def consecutive_ids(rows: DataFrame, id_column: str, order: Sequence[str], after: int) -> DataFrame:
-    """Number the rows `after + 1`, `after + 2` and so on in `order`, however they are partitioned."""
-    return running_totals(rows, order, {id_column: F.lit(1)}).withColumn(id_column, F.col(id_column) + after)
+    """Number the rows `after + 1`, `after + 2` and so on in `order`, however they are partitioned.
 
-
-def _starts(sums: Mapping[int, int]) -> Column:
-    """An array literal that holds, for each range, the sum of the ranges before it."""
-    starts = [0]
-    for index in range(max(sums, default=0)):
-        starts.append(starts[-1] + (sums.get(index) or 0))
-    return F.from_json(F.lit(str(starts)), "array<bigint>")
+    The rows are cut into sorted ranges. Each range numbers its own rows and starts from the size of the ranges before
+    it. Range borders come from a sample, so the cut is materialized before it is read twice.
+    """
+    own_range, place = F.shiftright("_mark", PLACE_BITS).cast("int"), F.col("_mark") % 2**PLACE_BITS
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marked, seen = measure(ordered.withColumn("_mark", F.monotonically_increasing_id()), last_range=F.max(own_range))
+    # One row per shuffle partition, whatever the size of the data. No range starts from the size of the last.
+    sizes = dict(marked.groupBy(own_range).count().collect()) if seen["last_range"] else {}
+    starts = accumulate((sizes.get(index, 0) for index in range(seen["last_range"] or 0)), initial=after + 1)
+    first_ids = F.from_json(F.lit(str(list(starts))), "array<bigint>")
+    return marked.withColumn(id_column, first_ids[own_range] + place).drop("_mark")

@@ -33,7 +33,7 @@ def archive_flights_by_day(spark: SparkSession, data_dir: str, output_dir: str |
     flight = read_table(spark, data_dir, FLIGHT)
     arrival_date = FLIGHT_ARCHIVE.layout.value()
     newest = flight.agg(F.max(arrival_date)).first()[0]
-    warehouse.create(FLIGHT_ARCHIVE, flight.where(arrival_date.isNull() | (arrival_date < F.lit(newest))))
+    warehouse.replace(FLIGHT_ARCHIVE, flight.where(arrival_date.isNull() | (arrival_date < F.lit(newest))))
     if newest is not None:
         append_day(warehouse, flight, newest)
         replace_day(warehouse, flight, newest)

@@ -12,6 +12,7 @@ from kerbflow.operators.groups import union_all
 from kerbflow.runtime import concurrently, materialize
 
 RESPONSE_LINE = "response_id bigint, request_key string, fetched_at timestamp_ntz, status int, body string"
+RESPONSES_PER_FILE = 20_000
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,15 +42,19 @@ def ingest_response_folders(spark: SparkSession, folders: Mapping[str, str], out
     )
     is_torn = F.col("torn_line").isNotNull()
     content = ["request_key", "fetched_at", "status", "body"]
+    # One shuffle both brings copies together and gathers the rows of an output file.
+    run = F.when(is_torn, F.xxhash64("file_name")).otherwise(F.floor(F.col("response_id") / RESPONSES_PER_FILE))
+    places = {"feed": F.col("feed"), "fetch_date": F.col("fetched_at").cast("date"), "run": run}
     counted = materialize(
-        lines.groupBy("feed", "response_id", "torn_line", F.when(is_torn, F.col("file_name")).alias("file_name")).agg(
-            *(F.first(name).alias(name) for name in content), F.count("*").alias("copies")
-        )
+        lines.withColumns({**places, "file_name": F.when(is_torn, F.col("file_name"))})
+        .repartition(*places)
+        .groupBy(*places, "response_id", "torn_line", "file_name")
+        .agg(*(F.first(name).alias(name) for name in content), F.count("*").alias("copies"))
     )
     columns = ["feed", "response_id", *content, "copies"]
-    responses = counted.where(~is_torn).select(*columns, F.col("fetched_at").cast("date").alias("fetch_date"))
+    responses = counted.where(~is_torn).select(*columns, "fetch_date")
     torn = counted.where(is_torn).select("feed", "file_name", "torn_line", "copies")
-    by_day = responses.hint("rebalance", "feed", "fetch_date").write.partitionBy("feed", "fetch_date")
+    by_day = responses.write.partitionBy("feed", "fetch_date")
     concurrently(
         spark,
         [partial(by_day.parquet, f"{output_dir}/responses"), partial(torn.write.parquet, f"{output_dir}/torn_lines")],

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbflow.operators.constraints import misfit, orphans
 from kerbflow.operators.groups import latest_per_key
 from kerbflow.operators.joins import BROADCAST_ROWS, broadcast_if_few
-from kerbflow.operators.numbering import consecutive_ids, running_totals
+from kerbflow.operators.numbering import consecutive_ids
 from kerbflow.operators.upsert import matched, overwrite, unmatched
 from kerbflow.schemas import CITY
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -56,11 +54,9 @@ def test_latest_row_wins_with_its_nulls(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_ids_and_totals_do_not_depend_on_partitioning(spark, many_partitions, partitions):
+def test_ids_do_not_depend_on_partitioning(spark, many_partitions, partitions):
     rows = spark.range(3000).select((F.col("id") * 7919 % 3000).alias("n")).repartition(partitions)
     assert rows_of(consecutive_ids(rows, "id", ["n"], after=2**40)) == [(n, 2**40 + n + 1) for n in range(3000)]
-    totals = running_totals(rows, ["n"], {"total": F.col("n")})
-    assert rows_of(totals) == list(enumerate(itertools.accumulate(range(3000))))
 
 
 @pytest.mark.parametrize(
