@@ -81,7 +81,7 @@ def embedding_duplicates(
     summaries = map_groups(
         tiles, ["space", "cell", *TILE], lambda tile: _join_tile(list(tile), threshold), LINK_COLUMNS, order=["id"]
     )
-    grouped = with_components(rows.select("id", "fingerprint"), distinct, summaries)
+    grouped = with_components(rows.select("id", "fingerprint"), distinct, store(summaries))
     return grouped.select(F.col("id").alias(id_column), "n_links", "component_id", "kept")
 
 

@@ -7,6 +7,7 @@
 3. An anchor's documents are cut into size bands, of which only neighbours can link, and those into tiles.
 4. In a tile, the differing bits of two bitmaps bound the overlap from above. Only documents with a partner that
    passes this bound have their sorted shingle arrays made, shipped and intersected.
+5. Documents that are already connected are not compared again, so a large group of near copies costs linear work.
 
 Shingles are compared as 64-bit hashes.
 """
@@ -15,8 +16,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
+from itertools import compress
 from typing import Any
 
 import numpy as np
@@ -29,6 +32,7 @@ from kerbflow.llm.tasks import chunks, map_groups, map_rows, store, texts_of
 from kerbflow.llm.tiles import (
     LINK_COLUMNS,
     TILE,
+    components_of,
     facing_sides,
     into_tiles,
     representatives,
@@ -37,9 +41,11 @@ from kerbflow.llm.tiles import (
 )
 from kerbflow.operators.joins import broadcast_if_few, skew_join
 
-CELL = ("anchor", "band")
+CELL = ("anchor", "band", "part")
 COUNTERS, COUNTER_STRIPES = 1 << 20, 256
 BLOCK_SHINGLES = 1 << 21
+# Up to this many blocks, pairing them all copies a member no more often than two passes over the cell would.
+CROWDED_BLOCKS = 4
 SCRATCH_VALUES = 1 << 20
 
 
@@ -47,15 +53,17 @@ def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     block_rows: int = 512,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of at least `threshold`.
 
-    Returns per row its id, `n_shingles`, `component_id` (the lowest id reachable by links), `n_links` (other rows
-    linked directly) and `kept` (whether the component's id is its own). The threshold is compared in integers, so a
-    tie with it links. A tile holds up to about twice `block_rows` documents; that does not change the result.
+    Returns per row its id, `n_shingles`, `component_id` (the lowest id reachable by links) and `kept` (whether that
+    is its own). `count_links` adds `n_links`, the other rows linked directly, at the price of verifying every pair
+    of a group. The threshold is compared in integers, so a tie with it links. A tile holds up to about twice
+    `block_rows` documents; that does not change the result.
 
     A text is read whole, with A to Z lower-cased. One with fewer words than a shingle is a single shingle; a null,
     empty or blank one has none and links with nothing. A repeated row is a copy like any other. Rows without an id
@@ -67,35 +75,18 @@ def near_duplicates(
     texts = texts_of(docs, id_column, text_column).where(F.col("id").isNotNull())
     signatures = store(_signatures(texts, shingle_words, least))
     distinct = representatives(signatures, "size", "bitmap", "rarest")
-    bitmaps = distinct.select("id", "copies", "bitmap")
-
-    def tiles_of(members: DataFrame) -> DataFrame:
-        weight = F.least(F.greatest("size", F.lit(BLOCK_SHINGLES // block_rows)), F.lit(BLOCK_SHINGLES))
-        members = members.withColumn("resident", F.col("band") == _band(least))
-        return into_tiles(members, CELL, weight, BLOCK_SHINGLES).join(bitmaps, "id")
-
-    banded = store(_anchors(distinct)).withColumn("band", F.explode(F.array(_band(least), _band(least) + 1)))
-    passed = map_groups(
-        tiles_of(banded),
-        [*CELL, *TILE],
-        lambda tile: _screen_tile(list(tile), least),
-        "id long, size long, band long, anchor long",
+    members = (
+        store(_anchors(distinct, least))
+        .withColumn("band", F.explode(F.array(_band(least), _band(least) + 1)))
+        .withColumns({"resident": F.col("band") == _band(least), "part": F.lit(0)})
     )
-    # A document has no more anchors than rare shingles, so this list is shorter than its text.
-    suspects = store(passed.groupBy("id", "size", "band").agg(F.collect_set("anchor").alias("anchors")))
-
-    wanted = texts.join(broadcast_if_few(suspects.select("id"), suspects.count()), "id", "left_semi")
-    arrays = map_rows(
-        wanted,
-        lambda rows: ((row.id, _shingles(row.text, shingle_words).tobytes()) for row in rows),
-        "id long, shingles binary",
-    ).dropDuplicates(["id"])
-    tiles = tiles_of(suspects.withColumn("anchor", F.explode("anchors"))).join(arrays, "id")
-    summaries = map_groups(tiles, [*CELL, *TILE], lambda tile: _verify_tile(list(tile), least), LINK_COLUMNS, ["id"])
+    weight = F.least(F.greatest("size", F.lit(BLOCK_SHINGLES // block_rows)), F.lit(BLOCK_SHINGLES))
+    join = partial(_join_cells, texts, distinct, weight, shingle_words, least, count_links)
+    summaries = join(members) if count_links else _connect(members, weight, join)
 
     grouped = with_components(signatures.select("id", "size", "fingerprint"), distinct, summaries)
-    size = F.col("size").alias("n_shingles")
-    return grouped.select(F.col("id").alias(id_column), size, "component_id", "n_links", "kept")
+    size, links = F.col("size").alias("n_shingles"), ["n_links"] if count_links else []
+    return grouped.select(F.col("id").alias(id_column), size, "component_id", *links, "kept")
 
 
 def drop_near_duplicates(
@@ -176,16 +167,25 @@ def _signatures(texts: DataFrame, words: int, least: Fraction) -> DataFrame:
     return map_rows(texts, sign, "id long, size long, fingerprint binary, bitmap binary, rarest array<long>")
 
 
-def _anchors(distinct: DataFrame) -> DataFrame:
-    """For each document, the lowest id behind every rare shingle that it shares."""
+def _anchors(distinct: DataFrame, least: Fraction) -> DataFrame:
+    """For each document, the lowest id behind every rare shingle that it may share with one of a similar size.
+
+    The holders' size bands are noted as bits. That rules out most shingles that are shared by chance, of which a
+    larger corpus has ever more.
+    """
+
+    def bit(shift: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(_band(least) + shift, F.lit(64)).cast("int"))
+
     postings = distinct.select(F.explode("rarest").alias("shingle"), "id", "size")
     shared = (
         postings.groupBy("shingle")
-        .agg(F.min("id").alias("anchor"), F.count("*").alias("holders"))
+        .agg(F.min("id").alias("anchor"), F.count("*").alias("holders"), F.bit_or(bit(0)).alias("bands"))
         .where(F.col("holders") > 1)
-        .drop("holders")
     )
-    return skew_join(postings, shared, ["shingle"]).select("anchor", "id", "size").distinct()
+    in_next_band = F.col("bands").bitwiseAND(bit(-1).bitwiseOR(bit(1))) != 0
+    has_company = in_next_band | (F.col("holders") > F.bit_count("bands"))
+    return skew_join(postings, shared, ["shingle"], condition=has_company).select("anchor", "id", "size").distinct()
 
 
 def _band(least: Fraction) -> Column:
@@ -193,9 +193,63 @@ def _band(least: Fraction) -> Column:
     return F.floor(F.log("size") / (1e-6 - math.log(least)))
 
 
-def _screen_tile(tile: Sequence[Any], least: Fraction) -> Iterator[tuple[int, int, int, int]]:
-    for place in _possible_links(tile, least).any(axis=1).nonzero()[0]:
-        yield tile[place].id, tile[place].size, tile[place].band, tile[place].anchor
+def _connect(members: DataFrame, weight: Column, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Link summaries that give the exact components, without pairing up all blocks of a crowded cell.
+
+    Its members are first dealt twice into parts of one block, whose overlap connects any dense group. The cell's
+    largest component then needs no further comparison within itself, so its members only visit the rest.
+    """
+    blocks = F.when(F.max("resident"), F.ceil(F.sum(weight) / BLOCK_SHINGLES)).alias("blocks")
+    crowded = store(members.groupBy(*CELL).agg(blocks).where(F.col("blocks") > CROWDED_BLOCKS))
+    if crowded.isEmpty():
+        return join(members)
+
+    sized = store(skew_join(members, crowded, CELL, "left"))
+    deals = (F.zeroifnull(F.pmod(F.xxhash64("id", F.lit(deal)), 2 * F.col("blocks"))) for deal in (1, 2))
+    first = join(sized.withColumn("part", F.explode(F.array_distinct(F.array(*deals)))))
+
+    labelled = sized.dropna(subset="blocks").join(components_of(first), "id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+    sizes = labelled.groupBy(*CELL, "component").count()
+    largest = sizes.groupBy(*CELL).agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    rest = skew_join(labelled, largest, CELL).withColumn("resident", F.col("component") != F.col("largest"))
+    return first.unionByName(join(store(rest)))
+
+
+def _join_cells(
+    texts: DataFrame,
+    distinct: DataFrame,
+    weight: Column,
+    words: int,
+    least: Fraction,
+    count_links: bool,
+    members: DataFrame,
+) -> DataFrame:
+    """The stored link summaries of all cells: screened by bitmaps first, and then verified on shingle arrays."""
+
+    def tiles_of(rows: DataFrame) -> DataFrame:
+        return into_tiles(rows, CELL, weight, BLOCK_SHINGLES).join(distinct.select("id", "copies", "bitmap"), "id")
+
+    def screen(tile):
+        tile = list(tile)
+        passing = compress(tile, _possible_links(tile, least).any(axis=1))
+        return ((row.id, row.size, row.band, row.anchor, row.part, row.resident) for row in passing)
+
+    def make_arrays(rows):
+        return ((row.id, _shingles(row.text, words).tobytes()) for row in rows)
+
+    def verify(tile):
+        return _verify_tile(list(tile), least, count_links)
+
+    ddl = "id long, size long, band long, anchor long, part long, resident boolean"
+    passed = map_groups(tiles_of(members), [*CELL, *TILE], screen, ddl).groupBy("id", "size", "band")
+    # A document has no more anchors than rare shingles, so this list is bounded by its text.
+    suspects = store(passed.agg(F.collect_set(F.struct("anchor", "part", "resident")).alias("cells")))
+
+    wanted = texts.join(broadcast_if_few(suspects.select("id"), suspects.count()), "id", "left_semi")
+    arrays = map_rows(wanted, make_arrays, "id long, shingles binary").dropDuplicates(["id"])
+    tiles = tiles_of(suspects.select("id", "size", "band", F.col("cells.anchor").alias("anchors"), F.inline("cells")))
+    return store(map_groups(tiles.join(arrays, "id"), [*CELL, *TILE], verify, LINK_COLUMNS, order=["id"]))
 
 
 def _possible_links(tile: Sequence[Any], least: Fraction) -> np.ndarray:
@@ -222,27 +276,39 @@ def _possible_links(tile: Sequence[Any], least: Fraction) -> np.ndarray:
     return possible | possible.T
 
 
-def _verify_tile(tile: Sequence[Any], least: Fraction) -> Iterator[tuple[int, int, int]]:
-    linked = np.triu(_possible_links(tile, least))
-    # A pair that shares several anchors is verified and counted at the lowest of them.
+def _verify_tile(tile: Sequence[Any], least: Fraction, count_links: bool) -> Iterator[tuple[int, int, int]]:
+    possible = _possible_links(tile, least)
+    # A pair that shares several anchors is left to the lowest of them.
     met_before = defaultdict(list)
     for place, member in enumerate(tile):
         for anchor in member.anchors[member.anchors < member.anchor]:
             met_before[anchor].append(place)
     for places in met_before.values():
-        linked[np.ix_(places, places)] = False
+        possible[np.ix_(places, places)] = False
 
     sets = [np.frombuffer(member.shingles, np.int64) for member in tile]
-    for place in np.flatnonzero(linked.any(axis=1)):
-        own = sets[place]
-        for partners in chunks(np.flatnonzero(linked[place]).tolist(), lambda other: len(sets[other]), SCRATCH_VALUES):
-            theirs = np.concatenate([sets[other] for other in partners])
-            sizes = np.array([len(sets[other]) for other in partners])
-            found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            overlaps = np.add.reduceat(found, sizes.cumsum() - sizes, dtype=np.int64)
-            linked[place, partners] = _reaches(overlaps, len(own) + sizes, least)
+    linked, pending = np.zeros_like(possible), possible.any(axis=1)
+    for start in np.flatnonzero(pending):
+        reached = [start] if pending[start] else []
+        for place in reached:
+            pending[place] = False
+            partners = list(_similar(sets, place, np.flatnonzero(possible[place] & pending).tolist(), least))
+            linked[place, partners] = True
+            if not count_links:
+                pending[partners] = False
+                reached += partners
     return summarize_links(tile, linked | linked.T)
 
 
+def _similar(sets: Sequence[np.ndarray], place: int, candidates: list[int], least: Fraction) -> Iterator[int]:
+    """The candidates whose sorted arrays intersect that at `place` enough."""
+    own = sets[place]
+    for some in chunks(candidates, lambda other: len(sets[other]), SCRATCH_VALUES):
+        theirs, sizes = np.concatenate([sets[other] for other in some]), np.array([len(sets[other]) for other in some])
+        found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        overlaps = np.add.reduceat(found, sizes.cumsum() - sizes, dtype=np.int64)
+        yield from compress(some, _reaches(overlaps, len(own) + sizes, least))
+
+
 def _reaches(overlap: np.ndarray, total_size: np.ndarray, least: Fraction) -> np.ndarray:
     return overlap * least.denominator >= (total_size - overlap) * least.numerator

@@ -63,8 +63,7 @@ WITH RECURSIVE split AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * overlap >= 90 * (x.size + y.size - overlap)
 ), reached AS ({_REACHED})
-SELECT doc_id, coalesce(size, 0) AS n_shingles, least(doc_id, lowest) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links, doc_id = component_id AS kept
+SELECT doc_id, coalesce(size, 0) AS n_shingles, least(doc_id, lowest) AS component_id, doc_id = component_id AS kept
 FROM documents LEFT JOIN sizes USING (doc_id)
 LEFT JOIN (SELECT a AS doc_id, min(b) AS lowest FROM reached GROUP BY a) USING (doc_id)
 """

@@ -13,35 +13,40 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.tasks import store
+from kerbflow.llm.tasks import chunks, map_rows, store
 from kerbflow.operators.graph import connected_components
 from kerbflow.operators.joins import skew_join
 
 TILE = ("low_block", "high_block")
 LINK_COLUMNS = "id long, links long, lowest long"
+LINKS_PER_TASK = 500_000
 
 
 def into_tiles(members: DataFrame, cell: Sequence[str], weight: Column, block_weight: int) -> DataFrame:
-    """Deal each cell's members into blocks of about `block_weight`, and copy them so that any two meet in one tile.
+    """Deal each cell's members into blocks of about `block_weight`, and pair the blocks up into tiles.
 
-    A member has an `id` and is `resident` in its cell or only visits it. Two visitors are never compared, so cells
-    without a resident are left out, as are cells of one. `members` is read twice.
+    A member has an `id` and is `resident` in its cell or only visits it. A resident meets every other member in
+    exactly one tile. Two visitors need not meet, so in a large cell they get blocks of their own that face only
+    those of the residents. Cells without a resident are left out, as are cells of one. `members` is read twice.
     """
-    cells = (
-        members.groupBy(*cell)
-        .agg(
-            F.ceil(F.sum(weight) / block_weight).alias("blocks"),
-            (F.max("resident") & (F.count("*") > 1)).alias("has_pairs"),
-        )
-        .where("has_pairs")
-        .drop("has_pairs")
+    resident, home_blocks, guest_blocks = F.col("resident"), F.col("home_blocks"), F.col("guest_blocks")
+
+    def blocks_for(kind: Column) -> Column:
+        return F.ceil(F.sum(F.when(kind, weight).otherwise(0)) / block_weight)
+
+    cells = members.groupBy(*cell).agg(
+        F.when(F.count("*") > 1, blocks_for(resident)).alias("home_blocks"),
+        F.when(F.sum(weight) > block_weight, blocks_for(~resident)).otherwise(0).alias("guest_blocks"),
     )
+    at_home, lot = resident | (guest_blocks == 0), F.xxhash64("id")
+    block = F.when(at_home, F.pmod(lot, home_blocks)).otherwise(home_blocks + F.pmod(lot, guest_blocks))
+    faced_blocks = F.when(at_home, home_blocks + guest_blocks).otherwise(home_blocks)
     return (
-        skew_join(members, cells, cell)
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        skew_join(members, cells.where(home_blocks > 0), cell)
+        .withColumn("block", block)
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), faced_blocks - 1)))
         .withColumns({"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")})
-        .drop("blocks", "facing")
+        .drop("home_blocks", "guest_blocks", "facing")
     )
 
 
@@ -81,14 +86,23 @@ def representatives(rows: DataFrame, *carried: str) -> DataFrame:
     return store(groups.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *shared))
 
 
+def components_of(summaries: DataFrame) -> DataFrame:
+    """From stored link summaries, each `id` that reaches a lower one, with the lowest as its `component`.
+
+    Tasks first flatten the links that they read, a bounded number at a time. That shortens the chains, and so saves
+    passes over the whole graph.
+    """
+    links = summaries.where(F.col("id") != F.col("lowest")).select("id", "lowest")
+    stars = map_rows(links.coalesce(links.count() // LINKS_PER_TASK + 1), _flatten, "a long, b long")
+    return connected_components(stars).withColumnRenamed("node", "id")
+
+
 def with_components(rows: DataFrame, distinct: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add `n_links`, `component_id` and `kept` to all `rows`, from the link summaries of their representatives."""
-    summaries = store(summaries)
-    components = connected_components(summaries.select(F.col("id").alias("a"), F.col("lowest").alias("b")))
+    """Add `n_links`, `component_id` and `kept` to all `rows`, from their representatives' stored summaries."""
     outcomes = (
         distinct.select("id", "fingerprint", (F.col("copies") - 1).alias("links"), F.col("id").alias("component"))
         .unionByName(summaries.select("id", "links"), allowMissingColumns=True)
-        .unionByName(components.withColumnRenamed("node", "id"), allowMissingColumns=True)
+        .unionByName(components_of(summaries), allowMissingColumns=True)
         .groupBy("id")
         .agg(
             F.collect_list("fingerprint").alias("fingerprints"),
@@ -102,3 +116,22 @@ def with_components(rows: DataFrame, distinct: DataFrame, summaries: DataFrame)
         .withColumns({"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")})
         .withColumn("kept", F.col("id") == F.col("component_id"))
     )
+
+
+def _flatten(links: Iterator[Any]) -> Iterator[tuple[int, int]]:
+    """Links with the same components, in which every node points at the lowest that its chunk leads it to."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for chunk in chunks(links, lambda _: 1, LINKS_PER_TASK):
+        parents.clear()
+        for link in chunk:
+            low, high = sorted(map(root, link))
+            if low != high:
+                parents[high] = low
+        yield from ((node, root(node)) for node in list(parents))
