@@ -231,9 +231,7 @@ def _join_cells(
         return into_tiles(rows, CELL, weight, BLOCK_SHINGLES).join(distinct.select("id", "copies", "bitmap"), "id")
 
     def screen(tile):
-        tile = list(tile)
-        passing = compress(tile, _possible_links(tile, least).any(axis=1))
-        return ((row.id, row.size, row.band, row.anchor, row.part, row.resident) for row in passing)
+        return _screen_tile(list(tile), least)
 
     def make_arrays(rows):
         return ((row.id, _shingles(row.text, words).tobytes()) for row in rows)
@@ -242,16 +240,29 @@ def _join_cells(
         return _verify_tile(list(tile), least, count_links)
 
     ddl = "id long, size long, band long, anchor long, part long, resident boolean"
-    passed = map_groups(tiles_of(members), [*CELL, *TILE], screen, ddl).groupBy("id", "size", "band")
+    passed = map_groups(tiles_of(members), [*CELL, *TILE], screen, ddl, order=["id"]).groupBy("id", "size", "band")
     # A document has no more anchors than rare shingles, so this list is bounded by its text.
     suspects = store(passed.agg(F.collect_set(F.struct("anchor", "part", "resident")).alias("cells")))
 
     wanted = texts.join(broadcast_if_few(suspects.select("id"), suspects.count()), "id", "left_semi")
     arrays = map_rows(wanted, make_arrays, "id long, shingles binary").dropDuplicates(["id"])
-    tiles = tiles_of(suspects.select("id", "size", "band", F.col("cells.anchor").alias("anchors"), F.inline("cells")))
+    all_cells = (F.col("cells")[name].alias(f"{name}s") for name in ("anchor", "part", "resident"))
+    tiles = tiles_of(suspects.select("id", "size", "band", *all_cells, F.inline("cells")))
     return store(map_groups(tiles.join(arrays, "id"), [*CELL, *TILE], verify, LINK_COLUMNS, order=["id"]))
 
 
+def _screen_tile(tile: Sequence[Any], least: Fraction) -> Iterator[tuple]:
+    """The members with a possible link, each with the cell in which to verify it.
+
+    Two near copies also meet at every stranger with whom they share a rare shingle. So the groups within a whole
+    cell move to their own lowest id, where those repeats fall together.
+    """
+    members = {member.id: member for member in tile}
+    for doc_id, _, lowest in summarize_links(tile, _possible_links(tile, least)):
+        row = members[doc_id]
+        yield doc_id, row.size, row.band, lowest if row.whole_cell else row.anchor, row.part, row.resident
+
+
 def _possible_links(tile: Sequence[Any], least: Fraction) -> np.ndarray:
     """A symmetric matrix of the pairs that their sizes and bitmaps cannot rule out.
 
@@ -278,13 +289,15 @@ def _possible_links(tile: Sequence[Any], least: Fraction) -> np.ndarray:
 
 def _verify_tile(tile: Sequence[Any], least: Fraction, count_links: bool) -> Iterator[tuple[int, int, int]]:
     possible = _possible_links(tile, least)
-    # A pair that shares several anchors is left to the lowest of them.
-    met_before = defaultdict(list)
+    # A pair that meets in several cells is left to the lowest of them.
+    lower_cells = defaultdict(list)
     for place, member in enumerate(tile):
-        for anchor in member.anchors[member.anchors < member.anchor]:
-            met_before[anchor].append(place)
-    for places in met_before.values():
-        possible[np.ix_(places, places)] = False
+        for *cell, resident in zip(member.anchors, member.parts, member.residents):
+            if cell < [member.anchor, member.part]:
+                lower_cells[tuple(cell)].append((place, resident))
+    for present in lower_cells.values():
+        everyone, residents = [place for place, _ in present], [place for place, resident in present if resident]
+        possible[np.ix_(residents, everyone)] = possible[np.ix_(everyone, residents)] = False
 
     sets = [np.frombuffer(member.shingles, np.int64) for member in tile]
     linked, pending = np.zeros_like(possible), possible.any(axis=1)

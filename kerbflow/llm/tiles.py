@@ -43,7 +43,7 @@ def into_tiles(members: DataFrame, cell: Sequence[str], weight: Column, block_we
     faced_blocks = F.when(at_home, home_blocks + guest_blocks).otherwise(home_blocks)
     return (
         skew_join(members, cells.where(home_blocks > 0), cell)
-        .withColumn("block", block)
+        .withColumns({"block": block, "whole_cell": home_blocks + guest_blocks == 1})
         .withColumn("facing", F.explode(F.sequence(F.lit(0), faced_blocks - 1)))
         .withColumns({"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")})
         .drop("home_blocks", "guest_blocks", "facing")
