@@ -111,12 +111,19 @@ def replay(
     The fetches are delivered again in a few parts, in the order of their ids, which is the order in which they
     first landed. The job is started for each part and resumes from its checkpoint, as under a scheduler.
     """
-    streams = Streams(new_workspace(spark, "landing"), Warehouse.copy_of(spark, data_dir, stored), lookup_dir=data_dir)
+    landing_dir = new_workspace(spark, "landing")
     parts = {table: _in_landing_order(read_table(spark, data_dir, table), table.primary_key) for table in landed}
-    for delivery in range(REPLAY_DELIVERIES):
-        concurrently(spark, (partial(_deliver, parts[table][delivery], table, streams.landing_dir) for table in landed))
+
+    def deliveries(number: int) -> list[Callable[[], None]]:
+        return [partial(_deliver, parts[table][number], table, landing_dir) for table in landed]
+
+    warehouse, *_ = concurrently(spark, [partial(Warehouse.copy_of, spark, data_dir, stored), *deliveries(0)])
+    streams = Streams(landing_dir, warehouse, lookup_dir=data_dir)
+    job(streams).awaitTermination()
+    for number in range(1, REPLAY_DELIVERIES):
+        concurrently(spark, deliveries(number))
         job(streams).awaitTermination()
-    return streams.warehouse
+    return warehouse
 
 
 @contextmanager
