@@ -49,7 +49,7 @@ def judge_urls(
     if default not in VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError("the default must be allow or block, and a hash prefix 1 to 7 bytes long")
     rules = rules.select("verdict", _lower(F.col("host")).alias("host"), "path").dropna().distinct()
-    shapes, rule_bytes = _survey(rules)
+    shapes, rule_bytes = _shapes_and_size(rules)
 
     rule = F.concat("host", "path")
     precedence = F.struct(F.length(rule), F.length("host"), "verdict", rule.alias("rule"))
@@ -74,7 +74,7 @@ def judge_urls(
     )
 
 
-def _survey(rules: DataFrame) -> tuple[Column, int]:
+def _shapes_and_size(rules: DataFrame) -> tuple[Column, int]:
     """The distinct shapes of the rules, which `LONGEST_RULE` bounds, and the bytes that the rules take in a join."""
     length = F.length("host") + F.length("path")
     sound = (

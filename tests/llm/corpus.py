@@ -1,4 +1,4 @@
-"""Small corpora and plain reference computations. All texts are made up for the tests."""
+"""Small corpora and a brute-force grouping. All texts are made up for the tests."""
 
 from __future__ import annotations
 
