@@ -31,6 +31,7 @@ Tokens = tuple[int, ...]
 
 LEAF_BYTES, LEAF_TOKENS = 4, 1024
 CACHE_ENTRIES, CACHED_LENGTH = 1 << 17, 32
+WORD_CACHE_BYTES = 96 << 20
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -57,7 +58,7 @@ def encode_documents(
 
     def encode(rows):
         codec = TreeCodec(ranks)
-        for doc_id, ids in encode_by_word(rows, lambda words: map(codec.encode_text, words)):
+        for doc_id, ids in encode_by_word(rows, lambda words: map(codec.encode_text, words), WORD_CACHE_BYTES):
             yield (doc_id, ids, codec.decode(np.frombuffer(ids, ID_TYPE))) if round_trip else (doc_id, ids)
 
     ddl = f"`{id_column}` long, ids binary" + (", decoded binary" if round_trip else "")

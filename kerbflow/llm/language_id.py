@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import run_starts, sum_by_key
-from kerbflow.llm.tasks import chunks, map_rows, values_of
+from kerbflow.llm.tasks import chunks, map_rows, releasing, values_of
 from kerbflow.operators.groups import top_per_key
 
 UNDETERMINED = "und"
 CODE_BITS = 21
-CHUNK_CHARACTERS = 4 << 20
+CHUNK_CHARACTERS = 2 << 20
 
 
 class Profiles(NamedTuple):
@@ -89,7 +89,7 @@ def identify_language(text: Column, profiles: Profiles, document_grams: int = 40
     @F.arrow_udf("language string, score double")
     def nearest_profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         letters, top = _letter_table(), min(document_grams, profiles.size)
-        for texts in batches:
+        for texts in releasing(batches):
             counted = (_count_grams(value or "", letters) for value in values_of(texts))
             yield pa.array([_nearest(grams, counts, profiles, top) for grams, counts in counted], result)
 

@@ -22,6 +22,7 @@ from kerbflow.llm.tasks import chunks, map_rows, texts_of
 from kerbflow.llm.token_ids import ID_BYTES, ID_TYPE, encode_by_word
 from kerbflow.llm.word_tokenizer import WordTokenizer, byte_level_definition
 
+WORD_CACHE_BYTES = 32 << 20
 PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 
 
@@ -70,7 +71,8 @@ def pack_documents(
 
     def pack(rows):
         end = np.array([end_id], ID_TYPE).tobytes()
-        encoded = ((doc_id, ids + end) for doc_id, ids in encode_by_word(rows, WordTokenizer(definition).encode))
+        tokenized = encode_by_word(rows, WordTokenizer(definition).encode, WORD_CACHE_BYTES)
+        encoded = ((doc_id, ids + end) for doc_id, ids in tokenized)
         sequence_id = TaskContext.get().partitionId() << 32
         for pool in chunks(encoded, lambda doc: len(doc[1]) // ID_BYTES, packing.pool_tokens):
             lengths = [len(ids) // ID_BYTES for _, ids in pool]

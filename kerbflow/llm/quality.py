@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.additive import AdditiveModel, Boosting, fit_additive
 from kerbflow.llm.arrays import extend_hashes, run_starts, sorted_distinct, word_hashes
-from kerbflow.llm.tasks import map_rows, texts_of, values_of
+from kerbflow.llm.tasks import map_rows, releasing, texts_of, values_of
 from kerbflow.operators.joins import broadcast_if_few
 
 PROSE_MARKS = ".,;:?'\"()-"
@@ -122,7 +122,7 @@ def quality_score(text: Column, model: AdditiveModel) -> Column:
 
     @F.arrow_udf("double")
     def additive_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             shapes = np.array([text_shape(value or "") for value in values_of(texts)], float)
             yield pa.array(model.probability(shapes.reshape(-1, len(TextShape._fields))))
 

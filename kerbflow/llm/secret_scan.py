@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 
 from kerbflow.llm.convnet import Example
 from kerbflow.llm.secret_model import SecretModel, is_assigned
-from kerbflow.llm.tasks import values_of
+from kerbflow.llm.tasks import releasing, values_of
 
 # Each rule's pattern, whose only group is the secret itself, and the fewest characters that it must have.
 RULES = {
@@ -93,7 +93,7 @@ def _per_suspicious_text(text: Column, function: Callable[[str], Any], otherwise
 
     @F.arrow_udf(ddl)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             suspicious = pc.match_substring_regex(texts, _SUSPICIOUS).fill_null(False)
             results = map(function, values_of(texts.filter(suspicious)))
             yield pa.array([next(results) if flag else otherwise for flag in suspicious.to_pylist()], result_type)

@@ -38,6 +38,12 @@ def store(rows: DataFrame) -> DataFrame:
         return tabulate(rows)
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """Rows that come in the same partitions on every read. A plain scan does; an adaptive plan is stored first."""
+    is_adaptive = rows._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan"
+    return store(rows) if is_adaptive else rows
+
+
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[Any]], Iterable[tuple]], ddl: str) -> DataFrame:
     """Call `transform` once per partition. It reads named tuples and yields tuples of the columns in `ddl`."""
     names, schema = rows.columns, StructType.fromDDL(ddl)
@@ -45,7 +51,7 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[Any]], Iterable[tupl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_type = namedtuple("Row", names)
-        incoming = (row for batch in batches for row in map(row_type, *map(values_of, batch.columns)))
+        incoming = (row for batch in releasing(batches) for row in map(row_type, *map(values_of, batch.columns)))
         for results in chunks(transform(incoming), _row_bytes, BATCH_BYTES):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*results), arrow_schema)]
             yield pa.record_batch(columns, schema=arrow_schema)
@@ -73,6 +79,17 @@ def map_groups(
     return map_rows(rows.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, ddl)
 
 
+def releasing(batches: Iterable[Item]) -> Iterator[Item]:
+    """Hand freed memory back to the system before each batch.
+
+    Workers are reused, and Arrow and NumPy each keep what they once needed, so the peaks of a job's stages add up.
+    """
+    for batch in batches:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        yield batch
+
+
 def values_of(column: pa.Array) -> Iterator[Any]:
     """The values of an Arrow column, converted a few at a time. Lists come as NumPy arrays."""
     for start in range(0, len(column), SLICE_ROWS):

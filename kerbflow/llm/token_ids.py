@@ -18,7 +18,7 @@ from kerbflow.llm.tasks import chunks
 ID_TYPE, ID_BYTES = "<u4", 4
 # Contractions, words, numbers, other signs and white space: no token reaches over two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_CHARACTERS, CACHE_BYTES = 3 << 20, 96 << 20
+CHUNK_CHARACTERS = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -27,19 +27,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def encode_by_word(
-    rows: Iterable[Any], encode_words: Callable[[Sequence[str]], Iterable[bytes]]
+    rows: Iterable[Any], encode_words: Callable[[Sequence[str]], Iterable[bytes]], cache_bytes: int
 ) -> Iterator[tuple[int | None, bytes]]:
     """The `id` of each row and the token ids of its `text`, asking `encode_words` only for words that are new.
 
     The split pattern never looks back, and never matches across the place where white space follows another
     character. So a text may be cut there, and its ids are those of the parts. The cache of words starts afresh when
-    it is full.
+    it has outgrown `cache_bytes`.
     """
     cache, cached_bytes = {}, 0
     for chunk in chunks(rows, lambda row: len(row.text) + 64, CHUNK_CHARACTERS):
         words, borders = _cut_into_words([row.text.encode() for row in chunk])
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if cached_bytes > CACHE_BYTES:
+        if cached_bytes > cache_bytes:
             cache, cached_bytes = {}, 0
         new = [word for word in distinct if word not in cache]
         cache.update(zip(new, encode_words(new), strict=True))
