@@ -15,7 +15,7 @@ once the answers are back.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +37,7 @@ from kerbflow.llm.sharded import (
     unpack,
     unpack_slice,
 )
-from kerbflow.llm.tasks import chunks, map_groups, map_rows, texts_of
+from kerbflow.llm.tasks import chunks, map_groups, map_rows, repeatable, texts_of
 
 # The marks around a text. The start is only ever a context; the end is a token.
 START, END = np.array([[8], [16]], np.uint64)
@@ -45,6 +45,7 @@ START, END = np.array([[8], [16]], np.uint64)
 ORDER_BITS = np.uint64(7)
 # Added to every context's count, so that some mass is left even if all its continuations are too frequent to discount.
 RESERVE = 0.01
+PART_TOKENS = 1 << 16
 SCORE_COLUMNS = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -85,6 +86,13 @@ class Block(NamedTuple):
     def starts(self) -> np.ndarray:
         return self.lengths.cumsum() - self.lengths
 
+    def parts(self) -> Iterator[Block]:
+        """Runs of whole documents that are small enough to be evaluated with little scratch memory."""
+        starts = self.starts
+        for first, last in pairwise([*run_starts(starts // PART_TOKENS), len(starts)]):
+            lengths = self.lengths[first:last]
+            yield Block(self.ids[first:last], lengths, self.words[starts[first] :][: lengths.sum()])
+
     def grams(self, order: int) -> Iterator[np.ndarray]:
         """For each order from 1, the key of the n-gram that ends at every position."""
         keys, starts = self.words, self.starts
@@ -125,7 +133,7 @@ def fit_katz(
     """
     if not 1 <= order <= ORDER_BITS:
         raise ValueError(f"the order must be from 1 to {ORDER_BITS}")
-    texts = texts_of(docs.select(F.col(text_column).alias("text"), F.lit(0).alias("id")), "id", "text")
+    texts = repeatable(texts_of(docs.select(F.col(text_column).alias("text"), F.lit(0).alias("id")), "id", "text"))
     shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes + 1
 
     def count(rows):
@@ -138,7 +146,11 @@ def fit_katz(
     estimator = _good_turing(counts, order, largest_discounted)
 
     def context_masses(block, keys, found):
-        freed, covered = _context_masses(block, keys, found[0].view(np.int64), estimator)
+        index, (freed, covered) = pd.Index(keys), np.zeros((2, len(keys)))
+        for part in block.parts():
+            for places, to_freed, to_covered in _context_masses(part, index, found[0].view(np.int64), estimator):
+                np.add.at(freed, places, to_freed)
+                np.add.at(covered, places, to_covered)
         contexts = freed > 0
         return slices(shards, keys[contexts], freed[contexts], covered[contexts])
 
@@ -159,16 +171,19 @@ def score_texts(
     estimator = model.estimator
 
     def score(block, keys, found):
-        return _score_block(block, keys, found[0].view(np.int64), found[1].view(np.float64), estimator)
+        index, counts, weights = pd.Index(keys), found[0].view(np.int64), found[1].view(np.float64)
+        # A context that was never seen has no stored weight and passes the lower order on as it is.
+        weights[weights == 0] = 1
+        return (row for part in block.parts() for row in _score_block(part, index, counts, weights, estimator))
 
-    texts, ddl = texts_of(docs, id_column, text_column), f"`{id_column}` long, {SCORE_COLUMNS}"
+    texts, ddl = repeatable(texts_of(docs, id_column, text_column)), f"`{id_column}` long, {SCORE_COLUMNS}"
     return _with_answers(texts, [model.counts, model.weights], model.shards, estimator.order, block_tokens, score, ddl)
 
 
 def _score_block(
-    block: Block, keys: np.ndarray, counts: np.ndarray, weights: np.ndarray, estimator: Estimator
+    block: Block, keys: pd.Index, counts: np.ndarray, weights: np.ndarray, estimator: Estimator
 ) -> Iterable[tuple]:
-    starts, levels = block.starts, map(pd.Index(keys).get_indexer, block.grams(estimator.order))
+    starts, levels = block.starts, map(keys.get_indexer, block.grams(estimator.order))
 
     def per_document(values: np.ndarray) -> list:
         values[starts] = 0
@@ -179,8 +194,6 @@ def _score_block(
     known = per_document((seen > 0).astype(np.int64))
     base = per_document(np.log10((seen + 0.5) / (estimator.tokens + 0.5 * (estimator.vocabulary + 1))))
     probability = np.where(seen > 0, estimator.seen(1, seen, estimator.tokens), estimator.unknown_word)
-    # A context that was never seen has no stored weight and passes the lower order on as it is.
-    weights = np.where(weights > 0, weights, 1.0)
     for order, longer in enumerate(levels, start=2):
         contexts, seen, places = np.roll(places, 1), counts[longer], longer
         probability = np.where(seen > 0, estimator.seen(order, seen, counts[contexts]), weights[contexts] * probability)
@@ -188,14 +201,13 @@ def _score_block(
 
 
 def _context_masses(
-    block: Block, keys: np.ndarray, counts: np.ndarray, estimator: Estimator
-) -> tuple[np.ndarray, np.ndarray]:
-    """A training block's share, per context, of the freed mass and of the lower order's mass on its seen words.
+    block: Block, keys: pd.Index, counts: np.ndarray, estimator: Estimator
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per order, each training token's context and its share of two sums: the freed mass and the lower order's mass.
 
     Both are sums over distinct n-grams. An n-gram seen `c` times adds a `c`-th of its term wherever it occurs.
     """
-    levels = map(pd.Index(keys).get_indexer, block.grams(estimator.order))
-    freed, covered = np.zeros((2, len(keys)))
+    levels = map(keys.get_indexer, block.grams(estimator.order))
     is_token = np.ones(len(block.words), bool)
     is_token[block.starts] = False
     places = next(levels)
@@ -204,10 +216,8 @@ def _context_masses(
         contexts, seen, places = np.roll(places, 1), counts[longer], longer
         totals = counts[contexts]
         share = (estimator.discount(order, seen) / seen + RESERVE / totals) / (totals + RESERVE)
-        freed += np.bincount(contexts, share * is_token, len(keys))
-        covered += np.bincount(contexts, lower / seen * is_token, len(keys))
+        yield contexts, share * is_token, lower / seen * is_token
         lower = estimator.seen(order, seen, totals)
-    return freed, covered
 
 
 def _backoff_weight(freed: np.ndarray, covered: np.ndarray) -> np.ndarray:
@@ -267,6 +277,7 @@ def _with_answers(
     The texts are read twice, for the requests and for the blocks, which is cheaper than storing them. A block's
     name is a digest of its place and content, so answers can never reach a block that did not ask for them.
     """
+    width = len(tables)
 
     def named_blocks(rows):
         for number, block in enumerate(_blocks(rows, block_tokens)):
@@ -285,7 +296,8 @@ def _with_answers(
         if parts[0].shard >= 0 or not answers:
             raise RuntimeError("the documents changed between two reads; write them to a table first")
         block = Block.from_payloads(*(part.payload for part in parts))
-        return finish(block, block.distinct_grams(order), joined_answers(answers))
+        keys = block.distinct_grams(order)
+        return finish(block, keys, joined_answers(answers, width, len(keys)))
 
     ordered = texts.sortWithinPartitions(F.xxhash64("id", "text"))
     answers = look_up(map_rows(ordered, ask, MESSAGE_COLUMNS), tables)

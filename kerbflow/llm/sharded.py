@@ -8,6 +8,7 @@ documents however frequent it is, so shards stay even.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import zstandard
@@ -22,9 +23,12 @@ MESSAGE_COLUMNS = f"block binary, {SLICE_COLUMNS}"
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress equally long columns of 8-byte numbers. Bytes of the same significance are put side by side."""
-    planes = (np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns)
-    return bytes([len(columns)]) + zstandard.compress(b"".join(planes), 1)
+    """Compress equally long columns of 8-byte numbers. Bytes of the same significance are coded together."""
+    compressor, parts = zstandard.ZstdCompressor(level=1).compressobj(8 * sum(map(len, columns))), []
+    for column in columns:
+        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T:
+            parts += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([bytes([len(columns)]), *parts, compressor.flush()])
 
 
 def unpack(payload: bytes) -> np.ndarray:
@@ -54,21 +58,23 @@ def summed_table(parts: DataFrame, value_type: type, finish: Callable[..., np.nd
 
 
 def look_up(requests: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
-    """Answer each slice of keys with a packed column of values per table; a missing key has all bits zero."""
+    """Answer each slice of keys with the values that each table holds for them. `joined_answers` reads that."""
     width = len(tables)
 
     def answer(rows):
-        stored = {}
+        stored = [np.empty((2, 0), np.uint64)] * width
         for row in rows:
             keys, *values = unpack_slice(row.payload)
             if row.table < width:
                 stored[row.table] = keys, *values
                 continue
-            found = np.zeros((width, len(keys)), np.uint64)
-            for table, (known, known_values) in stored.items():
-                places = np.searchsorted(known, keys).clip(max=len(known) - 1)
-                found[table] = np.where(known[places] == keys, known_values[places], 0)
-            yield row.block, row.shard, pack(*found)
+            parts = []
+            for known, known_values in stored:
+                places = np.searchsorted(known, keys)
+                held = known.take(places, mode="clip") == keys if len(known) else np.zeros(len(keys), bool)
+                parts += [zstandard.compress(np.packbits(held), 1), pack(known_values[places[held]])]
+            header = np.array([len(keys), *map(len, parts)], np.int64)
+            yield row.block, row.shard, b"".join([header.tobytes(), *parts])
 
     rows = requests.withColumn("table", F.lit(width))
     for index, table in enumerate(tables):
@@ -76,9 +82,20 @@ def look_up(requests: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
     return map_groups(rows, ["shard"], answer, MESSAGE_COLUMNS, order=["table"])
 
 
-def joined_answers(payloads: Iterable[bytes]) -> np.ndarray:
-    """The answers to one block's requests, taken in shard order: a row of values per table."""
-    return np.concatenate([unpack(payload) for payload in payloads], axis=1)
+def joined_answers(payloads: Iterable[bytes], tables: int, keys: int) -> np.ndarray:
+    """The answers to one block's requests, taken in shard order: a row of values per table, zero where it has none."""
+    found, done = np.zeros((tables, keys), np.uint64), 0
+    for payload in payloads:
+        header = np.frombuffer(payload, np.int64, 1 + 2 * tables)
+        asked, *sizes = header.tolist()
+        parts = (payload[start:end] for start, end in pairwise(accumulate(sizes, initial=header.nbytes)))
+        for values in found[:, done : done + asked]:
+            held = np.unpackbits(np.frombuffer(zstandard.decompress(next(parts)), np.uint8), count=asked)
+            values[held.view(bool)] = unpack(next(parts))[0]
+        done += asked
+    if done != keys:
+        raise RuntimeError(f"asked for {keys} keys, and got {done} answers")
+    return found
 
 
 def unpack_slice(payload: bytes) -> tuple[np.ndarray, ...]:
