@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import slot
+from kerbflow.operators.joins import broadcast_if_few
+
+# A key with no more rows than this is quickly sorted in one task.
+CROWDED_ROWS = 100_000
 
 
 def look_around(
@@ -29,7 +33,8 @@ def look_around(
 
     `previous` and `following` name expressions whose nearest non-null value on that side is wanted, and
     `position` names the row's place from 1. `order` starts with a time; neither it nor the keys may be null.
-    `rows` is read twice, so materialize it if it is costly.
+    Only crowded keys are sliced and summarized; the others take one plain window, with the same result. `rows` is
+    read more than once, so materialize it if it is costly.
     """
     rank = F.struct(*order)
     summaries, carried, results = [], [], {}
@@ -46,9 +51,10 @@ def look_around(
         place = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
         results[position] = F.coalesce(F.col(position), F.lit(0)) + place
 
-    sliced = rows.withColumn("_slice", slot(F.col(order[0]), slice_width))
-    from_other_slices = sliced.groupBy(*keys, "_slice").agg(*summaries).select(*keys, "_slice", *carried)
-    return sliced.join(from_other_slices, [*keys, "_slice"]).withColumns(results).drop("_slice")
+    sliced = _slice_crowded_keys(rows.dropna(subset=[*keys, order[0]]), keys, slot(F.col(order[0]), slice_width))
+    per_slice = sliced.where(F.col("_slice").isNotNull()).groupBy(*keys, "_slice").agg(*summaries)
+    from_other_slices = per_slice.select(*keys, "_slice", *carried)
+    return sliced.join(from_other_slices, [*keys, "_slice"], "left").withColumns(results).drop("_slice")
 
 
 def runs(
@@ -99,5 +105,15 @@ def runs(
     return stitched.groupBy(*keys, "_slice", "_run").agg(*combined).drop("_slice", "_run")
 
 
+def _slice_crowded_keys(rows: DataFrame, keys: Sequence[str], time_slice: Column) -> DataFrame:
+    """Add the `_slice` of each row whose key is crowded, and null for all others."""
+    crowded = rows.groupBy(*keys).agg((F.count("*") > CROWDED_ROWS).alias("_crowded")).where("_crowded")
+    size = crowded.count()
+    if not size:
+        return rows.withColumn("_slice", F.lit(None).cast("long"))
+    marked = rows.join(broadcast_if_few(crowded, size), list(keys), "left")
+    return marked.withColumn("_slice", F.when(F.col("_crowded"), time_slice)).drop("_crowded")
+
+
 def _before(timeline: WindowSpec) -> WindowSpec:
     return timeline.rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.times import HOUR, TICK, nearest_grid_time
 from kerbflow.operators.sequences import look_around, runs
 from kerbflow.operators.temporal import as_of_join, band_join, bracket_join, nearest_join
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, plan_of, rows_of
 
 REACH = timedelta(minutes=90)
 EVENTS, READINGS = "event int, key int, time timestamp_ntz", "reading int, key int, read_at timestamp_ntz"
@@ -100,7 +100,9 @@ def test_bracket_join(spark, sides):
     assert_same_rows(joined.select("event", F.col("before.reading").alias("before"), "after.reading"), expected)
 
 
-def test_as_of_join(spark, dice):
+@pytest.mark.parametrize("crowded_rows", [0, 1000])
+def test_as_of_join(spark, dice, monkeypatch, crowded_rows):
+    monkeypatch.setattr("kerbflow.operators.sequences.CROWDED_ROWS", crowded_rows)
     events, readings = timeline(dice, 300), timeline(dice, 80)
     joined = as_of_join(
         frame(spark, EVENTS, events),
@@ -117,14 +119,16 @@ def test_as_of_join(spark, dice):
     assert_same_rows(joined.select("event", "known.reading"), expected)
 
 
-def test_look_around_crosses_slices(spark, dice):
-    rows = timeline(dice, 200)
+@pytest.mark.parametrize("crowded_rows", [0, 20, 1000])
+def test_look_around_crosses_slices(spark, dice, monkeypatch, crowded_rows):
+    monkeypatch.setattr("kerbflow.operators.sequences.CROWDED_ROWS", crowded_rows)
+    rows = [*timeline(dice, 200), *((200 + n, 3, time) for n, _, time in timeline(dice, 20))]
     rare = F.when(F.col("event") % 9 == 0, F.col("event"))
     result = look_around(
         frame(spark, EVENTS, rows), ["key"], ["time", "event"], 3 * HOUR, {"before": rare}, {"after": rare}, "place"
     )
     expected = []
-    for key in (1, 2):
+    for key in (1, 2, 3):
         ordered = [n for _, n in sorted((time, n) for n, other, time in rows if other == key)]
         for index, n in enumerate(ordered):
             before, after = (
@@ -134,6 +138,12 @@ def test_look_around_crosses_slices(spark, dice):
     assert_same_rows(result.select("event", "before", "after", "place"), expected)
 
 
+def test_look_around_shuffles_once_where_no_key_is_crowded(spark, dice):
+    rows = frame(spark, EVENTS, timeline(dice, 50))
+    plan = plan_of(look_around(rows, ["key"], ["time", "event"], HOUR, {"before": F.col("event")}, position="place"))
+    assert plan.count(") Exchange") == 1 and "Join" not in plan
+
+
 def test_runs_are_stitched_across_slices(spark, dice):
     moments = sorted({(key, time) for _, key, time in timeline(dice, 400)})
     rows = [(key, time, time, 1, dice.choice([True] * 12 + [False, None])) for key, time in moments]
