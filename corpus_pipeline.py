@@ -17,9 +17,8 @@ from kerbflow.llm.quality import fit_quality, quality_score
 from kerbflow.llm.queries import TOKENIZER_FILE, read_corpus_table
 from kerbflow.llm.secret_model import fit_secret_model
 from kerbflow.llm.secret_scan import label_findings, redact_secrets
-from kerbflow.llm.tasks import store
+from kerbflow.llm.tasks import portioned, store
 from kerbflow.llm.token_ids import tokenizer_file
-from kerbflow.runtime import spread
 
 LEAST_QUALITY = 0.5
 LEAST_LANGUAGE_SCORE = 0.3
@@ -27,7 +26,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned on the table `labels` rejects. Null scores as empty; with no labels all stay."""
-    docs = spread(docs, "doc_id")
+    docs = portioned(docs)
     model = fit_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(F.col("text"), model) >= LEAST_QUALITY)
 
@@ -37,18 +36,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document's own `lang` may be null or wrong. If no document names a language, none can be recognised.
     """
-    docs = spread(docs, "doc_id")
+    docs = portioned(docs)
     return docs.where(identify_language(F.col("text"), fit_profiles(docs))["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id, once, of each group linked by a similarity of 0.8 or more on shingles of five words."""
-    return drop_near_duplicates(spread(docs, "doc_id"), shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(portioned(docs), shingle_words=5, threshold=0.8)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a placeholder and correct `n_chars`. Other rows, null texts included, stay as is."""
-    docs = spread(docs, "doc_id")
+    docs = portioned(docs)
     redacted = redact_secrets(F.col("text"), fit_secret_model(label_findings(docs)))
     length = F.when(redacted != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))
     return docs.withColumns({"text": redacted, "n_chars": length})
@@ -56,7 +55,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all rows into sequences of 1,024 tokens: one row per piece, with its token `ids` and their checksum."""
-    pieces = pack_documents(spread(docs, "doc_id"), tokenizer_file(TOKENIZER_FILE))
+    pieces = pack_documents(portioned(docs), tokenizer_file(TOKENIZER_FILE))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

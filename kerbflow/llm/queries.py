@@ -15,10 +15,10 @@ from kerbflow.llm.packing import pack_documents
 from kerbflow.llm.quality import fit_quality, quality_score
 from kerbflow.llm.secret_model import fit_secret_model
 from kerbflow.llm.secret_scan import LEARNED, RULES, find_secrets, label_findings
+from kerbflow.llm.tasks import portioned
 from kerbflow.llm.token_ids import ID_BYTES, tokenizer_file
 from kerbflow.llm.url_filter import judge_urls, rule_table
 from kerbflow.llm.vectors import is_finite
-from kerbflow.runtime import spread
 
 RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
@@ -128,7 +128,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+    return portioned(read_corpus_table(spark, data_dir, "documents"))
 
 
 def in_fold(fold: int, folds: int) -> Column:

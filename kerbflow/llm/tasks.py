@@ -15,14 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbflow.runtime import overriding, tabulate
+from kerbflow.runtime import overriding, spread, tabulate
 
 Item = TypeVar("Item")
 
 BATCH_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_ROWS = 256
 
 
+def portioned(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """A scan of documents that reaches Python on every core, and `BATCH_BYTES` at a time.
+
+    By default a batch holds thousands of whole texts, of which the JVM and the worker each keep copies outside the
+    heap. Spark reads the limit only when a plan runs, so it has to stay set. A caller's own choice is left as it is.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    return spread(docs, id_column)
+
+
 def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only the `id` and the `text` of each document; a null text becomes an empty one."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.llm import tiles
 from kerbflow.llm.sharded import pack, slices, unpack, unpack_slice
-from kerbflow.llm.tasks import chunks
+from kerbflow.llm.tasks import BATCH_BYTES, BATCH_SETTING, chunks, portioned
 from tests.llm.corpus import link_all_pairs
 
 
@@ -37,6 +39,23 @@ def test_slices_are_even_and_hold_every_key_and_value_exactly():
     assert unpack(pack(np.empty(0))).shape == (1, 0)
 
 
+@pytest.mark.parametrize("own_limit", [None, 1 << 18])
+def test_texts_reach_python_in_small_batches(spark, own_limit):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(BATCH_SETTING, own_limit)
+    cores, text_bytes = session.sparkContext.defaultParallelism, 50_000
+    texts = F.repeat(F.lit("x"), text_bytes).alias("text")
+    docs = portioned(session.range(0, 200 * cores, 1, cores).select(F.col("id").alias("doc_id"), texts))
+
+    def weigh(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    per_column = F.arrow_udf(lambda column: pa.array([column.nbytes] * len(column)), "long")
+    for sizes in (docs.mapInArrow(weigh, "size long"), docs.select(per_column("text").alias("size"))):
+        assert sizes.agg(F.max("size")).first()[0] < (own_limit or BATCH_BYTES) + 2 * text_bytes
+
+
 def test_chunks_lose_nothing_and_let_a_heavy_item_through():
     assert list(chunks([1, 2, 50, 3, 1], lambda item: item, 4)) == [[1, 2, 50], [3, 1]]
     assert list(chunks([], len, 4)) == []
