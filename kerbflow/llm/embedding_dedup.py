@@ -4,22 +4,25 @@ On unit vectors a cosine threshold is a Euclidean radius. Each vector is residen
 The straight path between two residents of different cells crosses the border halfway between their pivots, so by
 the triangle inequality their two distances to that border add up to no more than their distance to each other. One
 of them is therefore within half the radius of the border, and it is enough that such vectors visit the other cell.
-Cells then join independently, in tiles of a bounded size.
+
+Each label is divided by pivots sampled from its own vectors, and a cell that is still crowded is divided again.
+Cells then join independently, in tiles of a bounded size. No pivot can divide a group of near copies, but the
+vectors within half the radius of their pivot, its core, all link with each other and are counted without comparison.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from typing import Any
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, groupby, islice
+from operator import attrgetter
+from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.tasks import chunks, map_groups, map_rows, store
+from kerbflow.llm.tasks import chunks, map_groups, store
 from kerbflow.llm.tiles import (
     LINK_COLUMNS,
     TILE,
@@ -30,10 +33,26 @@ from kerbflow.llm.tiles import (
     with_components,
 )
 from kerbflow.llm.vectors import is_finite
-from kerbflow.operators.groups import with_group_values
+from kerbflow.operators.groups import union_all, with_group_values
+from kerbflow.operators.joins import skew_join
 
 FEWEST_PIVOTS = 4
+# A cell is divided in parts that each get all its pivots, and this many vectors for every pivot.
+PART_ROWS_PER_PIVOT = 64
 ROUNDING_SLACK = 1e-6
+SCRATCH_VALUES = 1 << 20
+RESIDENT = -1
+# Members travel without their vectors, and find them again by these columns even if an id is used twice.
+KEY = ["id", "digest"]
+
+
+class Division(NamedTuple):
+    radius: float
+    cell_rows: int
+    max_pivots: int
+
+    def pivots_for(self, size: Column) -> Column:
+        return F.least(F.greatest(F.ceil(size / self.cell_rows), F.lit(FEWEST_PIVOTS)), F.lit(self.max_pivots))
 
 
 def embedding_duplicates(
@@ -49,15 +68,15 @@ def embedding_duplicates(
     """Link vectors of equal label whose cosine, in double precision, is at least `threshold`.
 
     Returns per row its id, `n_links` (other rows linked directly), `component_id` (the lowest id reachable by links)
-    and `kept` (whether that is its own). A label gets a pivot per `cell_rows` vectors, up to `max_pivots`; larger
-    cells are cut into blocks of `block_rows`. None of the three changes the result.
+    and `kept` (whether that is its own). A division takes a pivot per `cell_rows` vectors, up to `max_pivots`; cells
+    that stay large are cut into blocks of `block_rows`. None of the three changes the result.
 
     A vector that is null, empty, zero, or has a null or non-finite component or a null label links with nothing,
     and vectors of different lengths never link. A repeated row is a copy like any other. Rows without an id are left
     out, and an empty table gives no rows. With `label_column=None` all vectors are compared.
     """
-    if not -1 <= threshold <= 1:
-        raise ValueError("the threshold is a cosine, from -1 to 1")
+    if not -1 <= threshold <= 1 or min(cell_rows, max_pivots, block_rows) < 1:
+        raise ValueError("the threshold is a cosine, from -1 to 1, and sizes must be positive")
     label = F.col(label_column) if label_column else F.lit("")
     vector = F.col(vector_column).cast("array<double>")
     usable = label.isNotNull() & is_finite(vector) & F.exists(vector, lambda component: component != 0)
@@ -65,79 +84,155 @@ def embedding_duplicates(
     fingerprint = F.struct(F.xxhash64(space, vector).alias("high"), F.xxhash64(vector, space).alias("low"))
     rows = vectors.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"),
-        space.alias("space"),
+        space.alias("cell"),
         vector.alias("vector"),
         F.when(usable, fingerprint).alias("fingerprint"),
     )
-    distinct = representatives(rows, "space", "vector")
-
-    placed = store(_place(distinct, math.sqrt(2 - 2 * threshold), cell_rows, max_pivots))
-    members = (
-        placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
-        .withColumn("resident", F.col("cell") == F.col("home"))
-        .withColumn("visits", F.when(F.col("resident"), F.col("visits")))
+    distinct = representatives(rows, "cell", "vector").withColumn("digest", F.col("fingerprint.high"))
+
+    members = _members(distinct, Division(math.sqrt(2 - 2 * threshold), cell_rows, max_pivots), block_rows)
+    tiles = into_tiles(members.drop("core_copies", "core_first"), ["cell"], F.lit(1), block_rows)
+    compared = map_groups(
+        tiles.join(distinct.select(*KEY, "vector"), KEY),
+        ["cell", *TILE],
+        lambda tile: _join_tile(list(tile), threshold),
+        LINK_COLUMNS,
+        order=["id"],
     )
-    tiles = into_tiles(members, ["space", "cell"], F.lit(1), block_rows)
-    summaries = map_groups(
-        tiles, ["space", "cell", *TILE], lambda tile: _join_tile(list(tile), threshold), LINK_COLUMNS, order=["id"]
+    counted = members.where("core").select(
+        "id", (F.col("core_copies") - F.col("copies")).alias("links"), F.col("core_first").alias("lowest")
     )
-    grouped = with_components(rows.select("id", "fingerprint"), distinct, store(summaries))
+    grouped = with_components(rows.select("id", "fingerprint"), distinct, store(compared.unionByName(counted)))
     return grouped.select(F.col("id").alias(id_column), "n_links", "component_id", "kept")
 
 
-def _place(distinct: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> DataFrame:
-    """Each vector scaled to `unit` length, with the cell that is its `home` and the cells that it `visits`."""
-    sample = [_unit(np.array(row.vector)) for row in distinct.orderBy("fingerprint").limit(max_pivots).collect()]
+def _members(distinct: DataFrame, division: Division, block_rows: int) -> DataFrame:
+    """The members of all cells that are not worth dividing further, without their vectors.
+
+    Two members of the core need not meet, nor need two that came as visitors in the same division. Everybody
+    outside the cell's largest such class counts as `resident`.
+    """
+    size, extent = F.col("size"), {"size": F.count("*"), "first": F.min("id")}
+    nowhere = F.array().cast("array<long>")
+    pending = with_group_values(distinct, ["cell"], **extent).withColumns({"homes": nowhere, "ceded": nowhere})
+    settled = []
+    for depth in count(1):
+        classes = [F.col("core"), *(F.col("homes")[level] != RESIDENT for level in range(depth))]
+        placed = _divide(pending, division)
+        cells = placed.groupBy("cell", "parent_size").agg(
+            *(aggregate.alias(name) for name, aggregate in extent.items()),
+            F.array(*map(F.count_if, classes)).alias("class_sizes"),
+            F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
+            F.min(F.when(F.col("core"), F.col("id"))).alias("core_first"),
+        )
+        largest = F.array_max("class_sizes")
+        cells = store(cells.withColumn("crowded", _worth_dividing(size - largest, division, block_rows)))
+        members = skew_join(placed.drop("parent_size"), cells, ["cell"])
+        resident = ~F.element_at(F.array(*classes), F.array_position("class_sizes", largest).cast("int"))
+        final = members.where(~F.col("crowded")).withColumn("resident", resident)
+        settled.append(final.drop(*extent, "parent_size", "class_sizes", "crowded"))
+        if cells.where("crowded").isEmpty():
+            return union_all(settled)
+        pending = members.where("crowded").join(distinct.select(*KEY, "vector"), KEY)
+
+
+def _worth_dividing(residents: Column, division: Division, block_rows: int) -> Column:
+    """Whether another division should copy a cell's members less often than tiles would, and halve its pairs.
+
+    It is expected to make as many copies as the last one. That must have halved the cell, so dividing comes to an end.
+    """
+    size = F.col("size")
+    copies = F.try_divide(size, residents)
+    pays = (copies < residents / block_rows) & (2 * copies * copies < division.pivots_for(size))
+    return pays.eqNullSafe(True) & (2 * size <= F.col("parent_size"))
+
+
+def _divide(members: DataFrame, division: Division) -> DataFrame:
+    """Deal the members of each cell into smaller cells, one row for each that they live in or visit.
+
+    Per division so far, `homes` names the pivot that a visitor came from. `ceded` lists the pivots below its own that
+    a resident visits: it meets their residents there. Pivots of different divisions have different numbers.
+    """
+    size, home = F.col("size"), F.col("home")
+    wanted = division.pivots_for(size)
+    parts = F.ceil(size / (PART_ROWS_PER_PIVOT * wanted))
+    drawn = (F.pmod(F.xxhash64("id", "cell"), size) < wanted) | (F.col("id") == F.col("first"))
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+    sample = members.where(drawn).select("cell", "id", "vector", every_part, F.lit(False).alias("to_place"))
+    carried = ["cell", *KEY, "copies", "size", "homes", "ceded"]
+    own_part = F.pmod(F.xxhash64("id"), parts).alias("part")
+    dealt = members.select(*carried, "vector", own_part, F.lit(True).alias("to_place"))
 
     def place(rows):
-        layout = lru_cache(2)(lambda dimension: _layout(sample, dimension))
-        for chunk in chunks(rows, lambda row: len(row.vector) + row.pivots, 1 << 20):
-            alike = defaultdict(list)
-            for row in chunk:
-                alike[len(row.vector), row.pivots].append(row)
-            for (dimension, count), batch in alike.items():
-                pivots, spacing = layout(dimension)
-                units = _unit(np.stack([row.vector for row in batch]))
-                homes, visits = _cells(units, pivots[:count], spacing[:count, :count], radius)
-                for row, unit, home, visited in zip(batch, units, homes, visits):
-                    yield row.id, row.copies, row.space, unit.tobytes(), home, np.flatnonzero(visited)
-
-    wanted = F.least(F.greatest(F.ceil(F.count("*") / cell_rows), F.lit(FEWEST_PIVOTS)), F.lit(len(sample)))
-    sized = with_group_values(distinct.drop("fingerprint"), ["space"], pivots=wanted)
-    return map_rows(sized, place, "id long, copies long, space string, unit binary, home long, visits array<long>")
-
-
-def _layout(sample: Sequence[np.ndarray], dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pivots, and the distances between them. Any points will do, so those of another length are resized."""
-    pivots = np.stack([np.resize(pivot, dimension) for pivot in sample])
+        runs, kept = (run for _, run in groupby(rows, attrgetter("to_place"))), attrgetter(*carried)
+        pivots, spacing = _layout(_units(islice(next(runs), division.max_pivots)), division.radius)
+        for batch in chunks(next(runs, ()), lambda row: len(row.vector) + len(pivots), SCRATCH_VALUES):
+            offset = len(batch[0].homes) * division.max_pivots
+            for row, nearest, visited, central in zip(batch, *_cells(_units(batch), pivots, spacing, division.radius)):
+                yield *kept(row), offset + nearest, offset + np.flatnonzero(visited), central
+
+    ddl = (
+        "cell string, id long, digest long, copies long, parent_size long, homes array<long>, ceded array<long>, "
+        "home long, visits array<long>, central boolean"
+    )
+    rows = dealt.unionByName(sample, allowMissingColumns=True)
+    placed = store(map_groups(rows, ["cell", "part"], place, ddl, order=["to_place", "id"]))
+    at_home, lower = F.col("pivot") == home, F.filter("visits", lambda pivot: pivot < home)
+    moved = {
+        "cell": F.concat_ws("/", "pivot", "cell"),
+        "homes": F.array_append("homes", F.when(at_home, RESIDENT).otherwise(home)),
+        "ceded": F.when(at_home, F.concat("ceded", lower)).otherwise(F.col("ceded")),
+    }
+    return (
+        placed.withColumn("pivot", F.explode(F.array_append("visits", home)))
+        .withColumns(moved)
+        .withColumn("core", F.col("central") & (F.array_max("homes") == RESIDENT))
+        .drop("pivot", "home", "visits", "central")
+    )
+
+
+def _layout(sample: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pivots, and the distances between them.
+
+    Sampled points within twice the radius are merged into their mean, so that no border cuts a group of near copies.
+    """
+    free, means = np.ones(len(sample), bool), []
+    for place, close in enumerate(sample @ sample.T >= 1 - 2 * radius**2 - ROUNDING_SLACK):
+        if free[place]:
+            means.append(sample[close & free].mean(axis=0))
+            free &= ~close
+    pivots = np.stack(means)
     squares = (pivots**2).sum(axis=1)
     return pivots, np.sqrt((squares[:, None] + squares - 2 * pivots @ pivots.T).clip(min=0))
 
 
-def _cells(units: np.ndarray, pivots: np.ndarray, spacing: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest pivot, and a mask of the other cells whose border is within half the radius."""
+def _cells(units: np.ndarray, pivots: np.ndarray, spacing: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
+    """Each vector's nearest pivot, and whether each other cell's border and that pivot are within half the radius."""
     nearness = units @ pivots.T - (pivots**2).sum(axis=1) / 2
-    homes = nearness.argmax(axis=1)
+    homes, greatest = nearness.argmax(axis=1), nearness.max(axis=1)
     # The difference in nearness is the distance to the border times the distance between the two pivots.
-    visits = nearness.max(axis=1, keepdims=True) - nearness <= spacing[homes] * radius / 2 + ROUNDING_SLACK
+    visits = greatest[:, None] - nearness <= spacing[homes] * radius / 2 + ROUNDING_SLACK
     visits[np.arange(len(units)), homes] = False
-    return homes, visits
+    return homes, visits, 1 - 2 * greatest <= (radius / 2) ** 2 - ROUNDING_SLACK
 
 
 def _join_tile(tile: Sequence[Any], threshold: float) -> Iterator[tuple[int, int, int]]:
-    units = np.frombuffer(b"".join(member.unit for member in tile)).reshape(len(tile), -1)
-    homes = np.array([member.home for member in tile])
-    linked = np.zeros((len(tile), len(tile)), bool)
+    units, linked = _units(tile), np.zeros((len(tile), len(tile)), bool)
     for residents, others in facing_sides(tile):
         linked[np.ix_(residents, others)] = units[residents] @ units[others].T >= threshold
     np.fill_diagonal(linked, False)
-    # Two vectors that visit each other's cells meet twice; the lower cell counts their link.
+    linked |= linked.T
+    # A link is left to another cell if, in any division, both came as visitors or they also meet in a lower cell.
+    homes, in_core = np.stack([member.homes for member in tile]), np.array([member.core for member in tile])
+    visiting = homes != RESIDENT
     for place in np.flatnonzero(linked.any(axis=1)):
-        visits = tile[place].visits
-        linked[place, np.isin(homes, visits[visits < tile[place].home])] = False
-    return summarize_links(tile, linked | linked.T)
+        elsewhere = visiting & visiting[place] | np.isin(homes, tile[place].ceded)
+        linked[place, elsewhere.any(axis=1) | in_core & in_core[place]] = False
+    return summarize_links(tile, linked & linked.T)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=-1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
+def _units(rows: Iterable[Any]) -> np.ndarray:
+    """The rows' vectors, scaled to length 1."""
+    vectors = np.stack([row.vector for row in rows])
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -6,8 +6,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from kerbflow.llm.embedding_dedup import _cells, _layout, _unit, embedding_duplicates
+from kerbflow.llm.embedding_dedup import _cells, _layout, embedding_duplicates
+from kerbflow.llm.tiles import into_tiles
 from tests.llm.corpus import link_all_pairs, with_clashes
 from tests.support import frame, rows_of
 
@@ -22,6 +24,19 @@ def brute_force(rows, threshold):
     return rows_of((row[0], links, lowest, row[0] == lowest) for row, (links, lowest) in zip(rows, found))
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """The rows that each join has dealt into tiles."""
+    tiles = []
+
+    def recording(*arguments):
+        tiles.append(into_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr("kerbflow.llm.embedding_dedup.into_tiles", recording)
+    return tiles
+
+
 @pytest.mark.parametrize(("dimension", "cell_rows", "block_rows"), [(3, 6, 2048), (5, 100, 25)])
 def test_links_across_cells_and_tiles_are_each_counted_once(spark, dimension, cell_rows, block_rows):
     random = np.random.default_rng(dimension)
@@ -34,13 +49,35 @@ def test_links_across_cells_and_tiles_are_each_counted_once(spark, dimension, ce
     assert rows_of(found) == brute_force(rows, 0.98)
 
 
+def test_crowded_cells_are_divided_again_without_losing_or_repeating_a_link(spark, tiled):
+    random = np.random.default_rng(0)
+    groups = [centre + random.normal(scale=0.02, size=(60, 3)) for centre in random.normal(size=(5, 3))]
+    vectors = np.concatenate([random.normal(size=(1200, 3)), *groups, groups[0][:20]])
+    rows = [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(random.permutation(vectors))]
+    found = embedding_duplicates(frame(spark, SHAPE, rows), 0.998, cell_rows=4, max_pivots=8, block_rows=8)
+    assert rows_of(found) == brute_force(rows, 0.998)
+    depth, in_cores, dealt = tiled[0].agg(F.max(F.size("homes")), F.count_if("core"), F.count("*")).first()
+    assert depth >= 3 and in_cores > 0 and dealt < 12 * len(rows)
+
+
+def test_a_large_group_of_near_copies_is_counted_in_linear_work(spark, tiled):
+    random = np.random.default_rng(0)
+    vectors = [*(1 + random.normal(scale=0.03, size=(3000, 32))), *random.normal(size=(1000, 32))]
+    rows = [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(vectors)]
+    found = embedding_duplicates(frame(spark, SHAPE, rows), cell_rows=16, block_rows=32)
+    alone = [(vec_id, 0, vec_id, True) for vec_id in range(3000, 4000)]
+    assert rows_of(found) == [*((vec_id, 2999, 0, vec_id == 0) for vec_id in range(3000)), *alone]
+    pairing_all_blocks = 3000 * 3000 / 32
+    assert tiled[0].count() < pairing_all_blocks / 10
+
+
 def test_odd_vectors_link_with_nothing_and_ties_link(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable * 2, start=100)]
-    rows += [(1, [1.0, 0.0], None), (2, [1.0, 0.0], None), (3, [1.0, 0.0, 0.0], 1), (None, [1.0, 0.0], 1)]
+    rows += [(1, [1.0, 0.0], None), (2, [1.0, 0.0], None), (3, [1.0, 0.0, 0.0], 1), (3, [1.0], 1), (None, [1.0, 0.0], 1)]
     rows += [(4, [1e300, 0.0], 1), (5, [3.0, 4.0], 1), (5, [3.0, 4.0], 1), (6, [0.0, 1e-300], 1)]
     found = embedding_duplicates(with_clashes(frame(spark, SHAPE, rows)), threshold=0.6)
-    alone = [(vec_id, 0, vec_id, True) for vec_id in (1, 2, 3, *range(100, 112))]
+    alone = [(vec_id, 0, vec_id, True) for vec_id in (1, 2, 3, 3, *range(100, 112))]
     assert rows_of(found) == rows_of([*alone, (4, 2, 4, True), (5, 3, 4, False), (5, 3, 4, False), (6, 2, 4, False)])
 
 
@@ -49,6 +86,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_a_vector_visits_few_cells():
-    units = _unit(np.random.default_rng(0).normal(size=(2000, 8)))
-    _, visits = _cells(units, *_layout(units[:100], 8), radius=0.2)
+    vectors = np.random.default_rng(0).normal(size=(2000, 8))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    _, visits, _ = _cells(units, *_layout(units[:100], radius=0.2), radius=0.2)
     assert 0 < visits.mean() < 0.03
