@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import xxhash
 
+LONGEST_BULK_WORD = 32
+_EIGHT_SPACES = np.frombuffer(b" " * 8, "<u8")
+_FIRST_BYTES = np.array([256**length - 1 for length in range(9)], np.uint64)
+
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
@@ -32,6 +39,30 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def bulk_word_hashes(texts: Sequence[str]) -> list[np.ndarray]:
+    """Like `word_hashes` for each of many texts, but with other hashes: all words are read eight bytes at a time."""
+    encoded = [text.encode() for text in texts]
+    data = b" ".join([b"", *encoded, b" " * 8]).lower()
+    codes, eights = np.frombuffer(data, np.uint8), np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    lengths = ends - starts
+
+    def piece(words: np.ndarray | slice, offset: int) -> np.ndarray:
+        # No word holds a space, so after this exchange a zero byte can only mean that the word has ended.
+        exchanged = eights[starts[words] + offset] ^ _EIGHT_SPACES
+        return exchanged & _FIRST_BYTES.take(lengths[words] - offset, mode="clip")
+
+    hashes = extend_hashes(np.ones(1, np.uint64), piece(slice(None), 0))
+    for offset in range(8, LONGEST_BULK_WORD, 8):
+        longer = np.flatnonzero(lengths > offset)
+        hashes[longer] = extend_hashes(hashes[longer], piece(longer, offset))
+    for word in np.flatnonzero(lengths > LONGEST_BULK_WORD):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    borders = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded)]))
+    return [hashes[first:last] for first, last in pairwise(borders.tolist())]
+
+
 def extend_hashes(beginnings: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences, from the hashes of all but their last word and of that word."""
     # The multipliers and shifts are those of the SplitMix64 generator.

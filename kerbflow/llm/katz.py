@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.arrays import extend_hashes, run_starts, sorted_distinct, word_hashes
+from kerbflow.llm.arrays import bulk_word_hashes, extend_hashes, run_starts, sorted_distinct
 from kerbflow.llm.sharded import (
     MESSAGE_COLUMNS,
     SLICE_COLUMNS,
@@ -45,7 +45,7 @@ START, END = np.array([[8], [16]], np.uint64)
 ORDER_BITS = np.uint64(7)
 # Added to every context's count, so that some mass is left even if all its continuations are too frequent to discount.
 RESERVE = 0.01
-PART_TOKENS = 1 << 16
+PART_TOKENS, PART_CHARACTERS = 1 << 16, 1 << 17
 SCORE_COLUMNS = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -102,7 +102,8 @@ class Block(NamedTuple):
             yield keys
 
     def distinct_grams(self, order: int) -> np.ndarray:
-        return np.sort(np.concatenate([sorted_distinct(keys) for keys in self.grams(order)]))
+        # A stable sort only has to merge the sorted runs.
+        return np.sort(np.concatenate([sorted_distinct(keys) for keys in self.grams(order)]), kind="stable")
 
     def payloads(self) -> tuple[bytes, bytes, bytes]:
         ids = np.array([(doc_id or 0, doc_id is not None) for doc_id in self.ids], np.int64)
@@ -254,7 +255,11 @@ def _good_turing(counts: DataFrame, order: int, largest: int) -> Estimator:
 
 
 def _blocks(rows: Iterable, block_tokens: int) -> Iterator[Block]:
-    documents = ((row.id, word_hashes(row.text)) for row in rows)
+    documents = (
+        (row.id, words)
+        for part in chunks(rows, lambda row: len(row.text) + 64, PART_CHARACTERS)
+        for row, words in zip(part, bulk_word_hashes([row.text for row in part]))
+    )
     for chunk in chunks(documents, lambda document: len(document[1]) + 16, block_tokens):
         lengths = np.array([len(words) + 2 for _, words in chunk])
         marked = np.concatenate([part for _, words in chunk for part in (START, words, END)])

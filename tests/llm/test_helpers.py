@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.llm import tiles
+from kerbflow.llm.arrays import bulk_word_hashes
 from kerbflow.llm.sharded import pack, slices, unpack, unpack_slice
 from kerbflow.llm.tasks import BATCH_BYTES, BATCH_SETTING, chunks, portioned
-from tests.llm.corpus import link_all_pairs
+from tests.llm.corpus import ODD_TEXTS, link_all_pairs, tricky_texts
 
 
 @pytest.mark.parametrize("links_per_task", [7, 1000])
@@ -56,6 +57,18 @@ def test_texts_reach_python_in_small_batches(spark, own_limit):
         assert sizes.agg(F.max("size")).first()[0] < (own_limit or BATCH_BYTES) + 2 * text_bytes
 
 
+def test_words_hashed_in_bulk_are_equal_exactly_if_their_hashes_are():
+    endings = " ".join("a" * size + last for size in range(40) for last in ("", "A", "b", "\x00", "\x1f", "É", "é"))
+    texts = [text or "" for text in (*ODD_TEXTS, *tricky_texts(300), endings, "", "last")]
+    pairs = {
+        pair
+        for text, hashes in zip(texts, bulk_word_hashes(texts), strict=True)
+        for pair in zip(text.encode().lower().split(), hashes.tolist(), strict=True)
+    }
+    assert len(pairs) == len({word for word, _ in pairs}) == len({hashed for _, hashed in pairs})
+    assert bulk_word_hashes([]) == []
+
+
 def test_chunks_lose_nothing_and_let_a_heavy_item_through():
     assert list(chunks([1, 2, 50, 3, 1], lambda item: item, 4)) == [[1, 2, 50], [3, 1]]
     assert list(chunks([], len, 4)) == []
