@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import chord, distance_km, unit_vector
 from kerbflow.operators.groups import union_all
-from kerbflow.operators.joins import skew_join
+from kerbflow.operators.joins import broadcast_if_few, skew_join
 from kerbflow.runtime import materialize, measure
 
 # A cube with more points than this is split into this many parts along each axis.
 CELL_CAPACITY = 128
 SPLIT = 4
 
+# The column that names a pair's tile, and about how many pairs one tile and one task compare.
+TILE = "_tile"
+TILE_PAIRS = 1_000_000
+TASK_PAIRS = 4_000_000
+
 # Rounding allowance on the unit sphere, a fraction of a millimetre.
 MARGIN = 1e-11
 
@@ -34,9 +39,17 @@ _AXES = ("x", "y", "z")
 _POSITION = ("latitude", "longitude")
 
 
-def within_radius(probes: DataFrame, points: DataFrame, radius_km: float, by: Sequence[str] = ()) -> DataFrame:
-    """One row per probe and point at most `radius_km` apart, with the columns of both and `distance_km`."""
+def within_radius(
+    probes: DataFrame, points: DataFrame, radius_km: float, by: Sequence[str] = (), tiled: bool = False
+) -> DataFrame:
+    """One row per probe and point at most `radius_km` apart, with the columns of both and `distance_km`.
+
+    Pairs grow with the square of the density. If they are `tiled`, all pairs of a point share a value of the further
+    column `TILE` and arise in one task, so a grouping or window that includes `TILE` reduces them without a shuffle.
+    """
     search = _Search.within(probes, points, by, radius_km)
+    if tiled:
+        return search.tiled_pairs().where(F.col("distance_km") <= radius_km)
     while search.split_crowded():
         search.descend(materialize(search.parts_in_reach()))
     return search.pairs().where(F.col("distance_km") <= radius_km)
@@ -195,11 +208,31 @@ class _Search:
         """The probes with the single points that they reach, from all levels."""
         return union_all([*self._compared, self._compare(self._placed)])
 
+    def tiled_pairs(self) -> DataFrame:
+        """Like `pairs` on the top level, partitioned by `TILE`: a share of a cube's points with all of its probes."""
+        held = self._placed.groupBy(*self._cell).agg(F.count("*").alias("_points"))
+        asked = self._asking.groupBy(*self._cell).agg(F.count("*").alias("_probes"))
+        pairs = F.col("_points") * F.col("_probes")
+        cubes, found = measure(held.join(asked, self._cell), cubes=F.count("*"), pairs=F.zeroifnull(F.sum(pairs)))
+        shares = F.least(F.ceil(pairs / TILE_PAIRS), "_points").alias("_shares")
+        cubes = broadcast_if_few(cubes.select(*self._cell, shares), found["cubes"])
+        tasks = max(found["pairs"] // TASK_PAIRS, cubes.sparkSession.sparkContext.defaultParallelism)
+
+        def dealt(rows: DataFrame, share: Column) -> DataFrame:
+            shared = rows.join(cubes, self._cell).withColumn("_share", share)
+            return shared.select(*rows.columns, F.struct(*self._cell, "_share").alias(TILE)).repartition(tasks, TILE)
+
+        points = dealt(self._placed, F.pmod(F.xxhash64(*self._placed.columns), F.col("_shares")))
+        probes = dealt(self._asking, F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+        return self._in_reach(points.drop(*self._cell).join(probes.hint("merge"), TILE), TILE)
+
     def _compare(self, placed: DataFrame) -> DataFrame:
+        return self._in_reach(skew_join(self._asking, placed, self._cell))
+
+    def _in_reach(self, candidates: DataFrame, *further: str) -> DataFrame:
         apart = _length([F.col(f"_probe_{axis}") - F.col(f"_point_{axis}") for axis in _AXES])
         distance = distance_km(*_POSITION, "_point_latitude", "_point_longitude").alias("distance_km")
-        reached = skew_join(self._asking, placed, self._cell).where(apart <= F.col("_reach"))
-        return reached.select(*self._probe, *self._payload, distance)
+        return candidates.where(apart <= F.col("_reach")).select(*self._probe, *self._payload, distance, *further)
 
     def _cube(self, prefix: str) -> dict[str, Column]:
         return {f"{prefix}_{axis}": F.floor(F.col(f"_point_{axis}") / self._side) for axis in _AXES}

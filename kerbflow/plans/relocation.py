@@ -18,7 +18,7 @@ from kerbflow.functions.geo import has_valid_position
 from kerbflow.functions.times import from_day
 from kerbflow.models.arrivals import apply_arrival_model, arrival_history, fit_arrival_model
 from kerbflow.operators.groups import with_group_values
-from kerbflow.operators.spatial import within_radius
+from kerbflow.operators.spatial import TILE, within_radius
 from kerbflow.runtime import materialize, tabulate
 from kerbflow.schemas import CITY, POPULATION, WEATHER
 from kerbflow.sources.inputs import read_tables
@@ -102,31 +102,48 @@ def lend(demand: DataFrame, policy: FleetPolicy) -> DataFrame:
     rides. Elsewhere a pair's exchange is scaled by the busier of their two surroundings, so that nobody lends more
     than its pool, and cities that are equally well off exchange nothing. Loans are whole lots, since single vehicles
     are not worth a trip, rounded on the lender's running total from its nearest neighbour outwards.
+
+    A pair is listed on every day if it has a loan on any. So the result is bounded by the number of lots, and the far
+    more numerous pairs of mere neighbours never leave the task that finds them.
     """
-    places = demand.select("city_id", "latitude", "longitude").distinct()
-    sides = (places.withColumnRenamed("city_id", f"{side}_id") for side in ("lender", "borrower"))
-    neighbours = within_radius(*sides, policy.truck_range_km).select("lender_id", "borrower_id", "distance_km")
+    pooled = F.floor(F.col("home_fleet") * policy.pooled_share / policy.lot_size).alias("pooled")
+    facts = F.struct("city_id", "expected_rides", pooled, (F.col("expected_rides") + 1).alias("claim"))
+
+    def neighbours(cities: DataFrame, *carried: str) -> DataFrame:
+        def located(side: str) -> DataFrame:
+            further = (F.col(name).alias(f"{name}_{side}") for name in carried)
+            return cities.select("plan_date", "latitude", "longitude", facts.alias(side), *further)
+
+        pairs = within_radius(located("borrower"), located("lender"), policy.truck_range_km, ["plan_date"], tiled=True)
+        return pairs.withColumns({f"{side}_id": F.col(side)["city_id"] for side in ("lender", "borrower")})
 
     def party(side: str) -> DataFrame:
-        pooled = F.floor(F.col("home_fleet") * policy.pooled_share / policy.lot_size).alias("pooled")
-        facts = F.struct("city_id", "expected_rides", pooled, (F.col("expected_rides") + 1).alias("claim"))
-        return demand.select("plan_date", F.col("city_id").alias(f"{side}_id"), facts.alias(side))
+        return demand.select("plan_date", F.col("city_id").alias(f"{side}_id"), facts.alias(side)).distinct()
 
-    pairs = materialize(
-        neighbours.join(party("lender"), "lender_id").join(party("borrower"), ["plan_date", "borrower_id"])
+    surroundings = (
+        neighbours(demand)
+        .groupBy(TILE, "plan_date", F.col("lender_id").alias("city_id"))
+        .agg(F.sum("borrower.claim").alias("around"))
     )
-    surroundings = pairs.groupBy("plan_date", "lender_id").agg(F.sum("borrower.claim"))
-    for side in ("lender", "borrower"):
-        pairs = pairs.join(surroundings.toDF("plan_date", f"{side}_id", f"around_{side}"), ["plan_date", f"{side}_id"])
+    pairs = neighbours(materialize(demand.join(surroundings.drop(TILE), ["plan_date", "city_id"])), "around")
 
     imbalance = F.col("lender.pooled") * F.col("borrower.claim") - F.col("borrower.pooled") * F.col("lender.claim")
-    lots = F.greatest(imbalance, F.lit(0)) / F.greatest("around_lender", "around_borrower")
-    outwards = Window.partitionBy("plan_date", "lender_id").orderBy("distance_km", "borrower_id")
+    lots = imbalance / F.greatest("around_lender", "around_borrower")
+    outwards = Window.partitionBy("lender_id", "plan_date", TILE).orderBy("distance_km", "borrower_id")
     lent = (F.col("so_far") - F.lag("so_far", default=0).over(outwards)) * policy.lot_size
-    return (
-        pairs.where(F.col("lender_id") != F.col("borrower_id"))
+    loans = (
+        pairs.where((F.col("lender_id") != F.col("borrower_id")) & (imbalance > 0))
         .withColumn("so_far", F.floor(F.sum(lots).over(outwards) + 0.5))
-        .select("plan_date", "lender", "borrower", "distance_km", lent.alias("lent"))
+        .withColumn("lent", lent)
+        .where(F.col("lent") != 0)
+        .groupBy("lender_id", "borrower_id", "distance_km", TILE)
+        .agg(F.map_from_entries(F.collect_list(F.struct("plan_date", "lent"))).alias("by_day"))
+    )
+    on_the_day = F.zeroifnull(F.try_element_at("by_day", "plan_date")).alias("lent")
+    return (
+        loans.join(party("lender"), "lender_id")
+        .join(party("borrower"), ["plan_date", "borrower_id"])
+        .select("plan_date", "lender", "borrower", "distance_km", on_the_day)
     )
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
 from kerbflow.models.arrivals import arrival_history
+from kerbflow.operators.spatial import TILE, within_radius
 from kerbflow.plans.relocation import FleetPolicy, expected_demand, fleet_relocation_plan, lend, plan_moves
 from kerbflow.runtime import materialize
 from kerbflow.schemas import CITY, POPULATION, WEATHER
 from kerbflow.sources.inputs import read_tables
-from tests.support import at, frame, rows_of, write_inputs
+from tests.support import at, frame, plan_of, rows_of, write_inputs
 
 
 def test_carrying_out_the_moves_reaches_every_target(spark, data_dir, many_partitions):
@@ -66,3 +68,28 @@ def test_vehicles_leave_the_rain_for_the_visitors(spark, tmp_path):
     assert rows_of(plan.select("plan_date", "from_city_id", "to_city_id", "vehicles", "method", "truck_loads")) == [
         (date(2025, 3, 28), 1, 2, 100, "truck", 3)
     ]
+
+
+def test_neighbours_that_never_trade_are_neither_listed_nor_shuffled(spark, no_broadcast):
+    # Of sixty neighbours only the first has a lot to spare, and only the last needs it, on the first day.
+    first, second = date(2025, 3, 28), date(2025, 3, 29)
+    rows = [(n, first, 50 + n / 100, 10.0, 20 * (n == 0), 9000 * (n == 59)) for n in range(60)]
+    rows += [(n, second, 50 + n / 100, 10.0, 20 * (n == 0), 9000 * (n == 0)) for n in range(60)]
+    shape = "city_id long, plan_date date, latitude double, longitude double, home_fleet long, expected_rides long"
+    loans = lend(frame(spark, shape, rows), FleetPolicy())
+    assert rows_of(loans.select("plan_date", "lent")) == [(first, 10), (second, 0)]
+    moves = plan_moves(loans, FleetPolicy()).select("plan_date", "from_city_id", "to_city_id", "vehicles")
+    assert rows_of(moves) == [(first, 0, 59, 10), (second, 59, 0, 10)]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(loans))
+    assert shuffled and all("by_day" in columns for columns in shuffled if "distance_km" in columns)
+
+
+def test_a_crowd_is_dealt_into_tiles_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr("kerbflow.operators.spatial.TILE_PAIRS", 200)
+    rows = [(n, (None, 1, 2)[n % 3], 50 + n % 10 / 5, 10 + n // 10 / 5) for n in (*range(100), 7)]
+    places = frame(spark, "id long, day int, latitude double, longitude double", rows)
+    search = places.withColumnRenamed("id", "probe"), places.withColumnRenamed("id", "point"), 100.0, ["day"]
+    tiled = rows_of(within_radius(*search, tiled=True).select("probe", "point", "distance_km", f"{TILE}.*"))
+    assert [row[:3] for row in tiled] == rows_of(within_radius(*search).select("probe", "point", "distance_km"))
+    tiles = {(row[1], row[3:]) for row in tiled}
+    assert len(tiles) == len(dict(tiles)) and max(Counter(dict(tiles).values()).values()) < 20
