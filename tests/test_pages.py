@@ -8,10 +8,12 @@ from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
 from xml.dom import minidom
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.extract import pages
-from kerbflow.extract.markup import page_texts
+from kerbflow.extract.markup import page_texts, scan_markup
 from kerbflow.loads.cities import load_cities, load_population
 from kerbflow.schemas import CITY, CITY_PAGES, POPULATION
 from kerbflow.streaming.tables import stream_city_facts
@@ -243,3 +245,19 @@ def test_load_population(spark, data_dir, newest, new_cities):
     expected = [(row_id, city_id, names.get(city_id), size, year, False) for row_id, city_id, size, year in stored]
     expected += [(row_id, *row, True) for row_id, row in enumerate(added, start=stored[-1][0] + 1)]
     assert_same_rows(load_population(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("own_limit", [None, 1 << 18])
+def test_pages_reach_python_in_small_batches(spark, own_limit):
+    session, page_bytes = spark.newSession(), 5_000
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    html = F.rpad(F.format_string('<span class="geo">%d</span>', "id"), page_bytes, " ")
+    fetched = session.range(0, 2_000, 1, 1).withColumn("html", html)
+    assert rows_of(scan_markup(fetched).select("id", "geo_text")) == [(n, str(n)) for n in range(2_000)]
+
+    def weigh(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    largest = fetched.mapInArrow(weigh, "size long").agg(F.max("size")).first()[0]
+    assert largest < (own_limit or 2 << 20) + 2 * page_bytes
