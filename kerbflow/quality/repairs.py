@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.constraints import ConstraintViolation
@@ -111,11 +111,11 @@ def remove_unnumbered_copies(warehouse: Warehouse) -> int:
     """
     warehouse.recover(FLIGHT)
     same_flight = F.struct("departure_icao", "arrival_time", "arrival_icao")
-    unnumbered = warehouse.read_stored(FLIGHT).where(F.col("flight_num").isNull()).withColumn("flight", same_flight)
+    unnumbered = warehouse.read_stored(FLIGHT).where(_is_unnumbered()).withColumn("flight", same_flight)
     grouped = with_group_values(unnumbered, ["flight"], kept_flight_id=F.min("flight_id"))
     copies = grouped.where(F.col("flight_id") != F.col("kept_flight_id"))
     add_missing(warehouse, REMOVED_FLIGHTS, copies.select(*REMOVED_FLIGHTS.stored_columns))
-    return delete(warehouse, FLIGHT, warehouse.read(REMOVED_FLIGHTS).select("flight_id"))
+    return delete(warehouse, FLIGHT, warehouse.read(REMOVED_FLIGHTS).select("flight_id"), among=_is_unnumbered())
 
 
 def dedupe_unnumbered_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,10 +123,16 @@ def dedupe_unnumbered_flights(spark: SparkSession, data_dir: str, output_dir: st
     warehouse = Warehouse.copy_of(spark, data_dir, [FLIGHT], output_dir)
     remove_unnumbered_copies(warehouse)
     removed = warehouse.read(REMOVED_FLIGHTS).groupBy(F.col("kept_flight_id").alias("flight_id")).count()
-    repaired = warehouse.read(FLIGHT).join(removed, "flight_id", "left")
+    flight = warehouse.read(FLIGHT)
+    counted = flight.where(_is_unnumbered()).join(removed, "flight_id", "left")
+    repaired = flight.where(~_is_unnumbered()).unionByName(counted, allowMissingColumns=True)
     return repaired.select(*FLIGHT.columns, (F.zeroifnull("count") + 1).alias("copies"))
 
 
+def _is_unnumbered() -> Column:
+    return F.col("flight_num").isNull()
+
+
 def _move_dependants(warehouse: Warehouse, table: Table, survivors: DataFrame) -> int:
     """Point a table's rows at the surviving cities and drop those that lose their natural key to a higher id."""
 

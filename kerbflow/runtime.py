@@ -7,10 +7,11 @@ a retry and never a result.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 OBSERVATION_PATIENCE = "10 minutes"
 
+# About how many narrow rows one task should sort, and how much Parquet holds that many.
+ROWS_PER_TASK = 1_000_000
+SPLIT_BYTES = 8 << 20
+
+# Per session, how many `small_splits` blocks are open, and what restores its setting after the last.
+_split_users: dict[SparkSession, tuple[int, ExitStack]] = {}
+_split_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -82,6 +91,12 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(cores, by) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks should sort that many rows, or None if the session's shuffle partitions are enough."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor() as pool:
@@ -100,3 +115,25 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Scan files `SPLIT_BYTES` at a time, for tasks that sort what they read. Blocks of several threads may overlap.
+
+    Rows take over ten times more room in memory than in Parquet, so a split of the default size needs gigabytes.
+    """
+    with _split_lock:
+        users, restore = _split_users.get(spark, (0, ExitStack()))
+        if not users:
+            restore.enter_context(overriding(spark, {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}))
+        _split_users[spark] = users + 1, restore
+    try:
+        yield
+    finally:
+        with _split_lock:
+            users, restore = _split_users.pop(spark)
+            if users > 1:
+                _split_users[spark] = users - 1, restore
+            else:
+                restore.close()

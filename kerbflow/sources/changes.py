@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.constraints import any_null
-from kerbflow.operators.joins import BROADCAST_ROWS, broadcast_if_few
+from kerbflow.operators.joins import BROADCAST_ROWS, broadcast_if_few, join_on
 from kerbflow.operators.numbering import consecutive_ids
 from kerbflow.operators.upsert import matched, overwrite, unmatched
 from kerbflow.runtime import measure
@@ -64,18 +64,24 @@ def merge(
     touched = warehouse.read_files(table, found["files"])
     rows = overwrite(touched, broadcast_if_few(incoming, size), keys, table.value_columns, version)
     rows = rows.unionByName(new.withColumn("outcome", F.lit("inserted")))
-    return warehouse.replace_files(table, rows, found["files"], counts, step, notes)
+    return warehouse.replace_files(table, rows, found["files"], counts, step, notes, touched.count() + size)
 
 
-def delete(warehouse: Warehouse, table: Table, keys: DataFrame) -> int:
-    """Remove the rows that equal a row of `keys` in its columns. Returns how many there were."""
-    size = keys.count()
+def delete(warehouse: Warehouse, table: Table, keys: DataFrame, among: Column | bool = True) -> int:
+    """Remove the rows that equal a row of `keys` in its columns. Returns how many there were.
+
+    Only rows that meet the condition `among` are looked up, so the others are never shuffled to meet the keys.
+    """
+    size, among = keys.count(), F.lit(among).eqNullSafe(True)
     keys = broadcast_if_few(keys, size)
-    count, partitions = locate(table, warehouse.read(table).join(keys, keys.columns, "left_semi"))
+    count, partitions = locate(table, warehouse.read(table).where(among).join(keys, keys.columns, "left_semi"))
     if count:
-        remaining = warehouse.read_stored(table, partitions).join(keys, keys.columns, "left_anti")
-        rewrite = warehouse.thin_out if size <= BROADCAST_ROWS else warehouse.replace
-        rewrite(table, remaining, partitions)
+        stored = warehouse.read_stored(table, partitions)
+        if size <= BROADCAST_ROWS:
+            warehouse.thin_out(table, join_on(stored, keys, keys.columns, among, "left_anti"), partitions)
+        else:
+            spared = stored.where(among).join(keys, keys.columns, "left_anti")
+            warehouse.replace(table, stored.where(~among).unionByName(spared), partitions)
     return count
 
 

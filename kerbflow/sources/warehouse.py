@@ -24,7 +24,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.runtime import concurrently, new_workspace, observe, observed_values
+from kerbflow.runtime import concurrently, new_workspace, observe, observed_values, small_splits, tasks_for
 from kerbflow.schemas import SOURCE, Table, to_ddl
 from kerbflow.sources.folders import RETIRED, STAGING, Folder, FreshFolder
 from kerbflow.sources.inputs import read_table
@@ -134,13 +134,15 @@ class Warehouse:
         counts: Mapping[str, Column],
         step: str | None = None,
         notes: Receipt | None = None,
+        size: int | None = None,
     ) -> Receipt:
-        """Like `replace`, for some values of `FILE`. `rows` may fall into any partition."""
-        return self._change(table, _arranged(table, rows), files, counts, step, notes, single_files=True)
+        """Like `replace`, for some values of `FILE`. The at most `size` `rows` may fall into any partition."""
+        return self._change(table, _arranged(table, rows, size), files, counts, step, notes, single_files=True)
 
     def thin_out(self, table: Table, remaining: DataFrame, partitions: Collection[str] | None) -> None:
         """Like `replace`, without a shuffle, for stored rows that were only filtered and so keep their layout."""
-        self._change(table, remaining, _folders(table, partitions), {})
+        with small_splits(self.spark):
+            self._change(table, remaining, _folders(table, partitions), {})
 
     def recover(self, *tables: Table) -> None:
         """Complete the changes that a stopped job left under way. Every job starts with this for what it writes."""
@@ -278,13 +280,18 @@ def _columns_on_disk(table: Table) -> dict[str, str]:
     return {**table.stored_columns, **({table.layout.name: table.layout.data_type} if table.layout else {})}
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows in their stored types, each partition gathered into few tasks. One that is too large is split."""
+def _arranged(table: Table, rows: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows in their stored types, each partition gathered into few tasks. One that is too large is split.
+
+    A task sorts what it writes, so the tasks grow in number with the rows, which are counted if `size` is not given.
+    """
     if table.tracks_source and SOURCE not in rows.columns:
         rows = rows.withColumn(SOURCE, F.lit(None))
     rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in table.stored_columns.items()})
     partition = {table.layout.name: table.layout.value()} if table.layout else {}
     rows = rows.withColumns(partition)
     if table.clustering:
-        return rows.repartitionByRange(*partition, *table.clustering)
+        order = (*partition, *table.clustering)
+        tasks = tasks_for(rows.sparkSession, rows.count() if size is None else size)
+        return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
     return rows.hint("rebalance", *partition)

@@ -82,6 +82,11 @@ def test_only_the_needed_columns_are_read(spark, sample_dir):
     assert "outlook" not in plan
 
 
+def test_only_unnumbered_flights_are_joined_with_their_copies(spark, awkward_dir, no_broadcast):
+    plan = plan_of(JOBS["dedupe_unnumbered_flights"](spark, awkward_dir))
+    assert "IsNull(flight_num)" in plan and plan.index("Union") < plan.index("Join")
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(JOBS["top_origins_per_city"](spark, sample_dir)))
 

@@ -9,13 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.runtime import SPLIT_BYTES, small_splits
 from kerbflow.schemas import CITY, FLIGHT, SOURCE, SOURCE_TYPE, WEATHER
 from kerbflow.sources.changes import delete, insert, merge
 from kerbflow.sources.folders import Folder
 from kerbflow.sources.inputs import read_table
 from kerbflow.sources.journal import UnfinishedChange
-from kerbflow.sources.warehouse import Warehouse
-from tests.support import Stopped, at, data_files, frame, rows_of
+from kerbflow.sources.warehouse import FILE, Warehouse
+from tests.support import Stopped, at, data_files, frame, rows_of, settings
 
 FLIGHTS = [
     (1, "XX 1", "ORIG", at("28 08:00"), "AAAA", "Aldo"),
@@ -210,3 +211,39 @@ def test_a_copy_of_a_warehouse_remembers_the_sources(spark, warehouse):
     merge_noon(warehouse, range(1, 3))
     copy = Warehouse.copy_of(spark, warehouse.folder.root, [WEATHER])
     assert rows_of(copy.read_stored(WEATHER).select("source.response_id")) == [(1,), (2,)]
+
+
+def many_flights(spark, size: int, day: str = "0"):
+    """Flights to as many airports in four partitions, each `day` days after the first of March."""
+    time = F.expr(f"timestampadd(DAY, {day}, TIMESTAMP_NTZ '2025-03-01 12:00:00')")
+    given = {"flight_id": F.col("id"), "arrival_time": time, "arrival_icao": F.col("id")}
+    columns = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in FLIGHT.columns.items())
+    return spark.range(0, size, 1, 4).select(*columns)
+
+
+def file_sizes(warehouse: Warehouse) -> list[int]:
+    return [size for _, size in rows_of(warehouse.read_located(FLIGHT).groupBy(FILE).count())]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_the_rows_that_a_task_writes_do_not_grow_with_the_table(spark, warehouse, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("kerbflow.runtime.ROWS_PER_TASK", 100)
+    monkeypatch.setattr("kerbflow.runtime.SPLIT_BYTES", 1 << 20)
+    monkeypatch.setattr("kerbflow.sources.changes.BROADCAST_ROWS", broadcast_rows)
+    warehouse.create(FLIGHT, many_flights(spark, 3000))
+    assert max(file_sizes(warehouse)) < 200
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        among = F.when(F.col("flight_id") < 8, F.col("flight_id") < 5)
+        assert delete(warehouse, FLIGHT, spark.range(10).toDF("flight_id"), among) == 5
+    assert max(file_sizes(warehouse)) < 200
+    assert rows_of(warehouse.read(FLIGHT).select("flight_id")) == [(n,) for n in range(5, 3000)]
+
+
+def test_splits_stay_small_until_the_last_of_overlapping_writes_ends(spark):
+    name, first, second = "spark.sql.files.maxPartitionBytes", small_splits(spark), small_splits(spark)
+    with settings(spark, {name: "1g"}):
+        first.__enter__()
+        with second:
+            first.__exit__(None, None, None)
+            assert spark.conf.get(name) == str(SPLIT_BYTES)
+        assert spark.conf.get(name) == "1g"
