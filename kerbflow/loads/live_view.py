@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.loads.flights import refresh_flights
 from kerbflow.loads.weather import refresh_weather
-from kerbflow.runtime import concurrently, new_workspace
-from kerbflow.schemas import STORED_TABLES
+from kerbflow.runtime import concurrently, new_workspace, tasks_for
+from kerbflow.schemas import FLIGHT, STORED_TABLES, WEATHER
 from kerbflow.sources.catalog import read_view, recreate_database
 from kerbflow.sources.inputs import read_table
 
@@ -21,4 +21,9 @@ def lasting_weather_view(
     location = output_dir or new_workspace(spark, "database")
     recreate_database(spark, database, location, {table: read_table(spark, data_dir, table) for table in STORED_TABLES})
     concurrently(spark, (partial(load, spark, data_dir, location) for load in (refresh_weather, refresh_flights)))
-    return read_view(spark.newSession(), database)
+
+    # The view's join sorts both tables, and would spill them if they were cut into too few partitions.
+    reader = spark.newSession()
+    if tasks := tasks_for(reader, sum(read_table(spark, location, table).count() for table in (FLIGHT, WEATHER))):
+        reader.conf.set("spark.sql.shuffle.partitions", tasks)
+    return read_view(reader, database)

@@ -20,7 +20,7 @@ from kerbflow.sources.warehouse import Warehouse
 
 OWNER_MARK = "Created by kerbflow"
 
-# A forecast is filed under the one or two half days that it reaches into, so the band is an equi-join.
+# A forecast is filed under the one or two days that it reaches into, so the band is an equi-join.
 FLIGHT_WEATHER_SQL = """
 SELECT f.flight_id, w.weather_id, w.city_id, f.flight_num, f.arrival_icao, f.arrival_time, w.forecast_time,
        CAST(f.arrival_time - w.forecast_time AS BIGINT) AS gap_seconds,
@@ -29,12 +29,11 @@ FROM {database}.flight f
 JOIN {database}.airports a ON a.arrival_icao = f.arrival_icao
 JOIN (
     SELECT *, explode(sequence(
-        2 * unix_date(CAST(forecast_time - {reach} AS DATE)) + hour(forecast_time - {reach}) DIV 12,
-        2 * unix_date(CAST(forecast_time + {reach} AS DATE)) + hour(forecast_time + {reach}) DIV 12
-    )) AS half_day
+        unix_date(CAST(forecast_time - {reach} AS DATE)), unix_date(CAST(forecast_time + {reach} AS DATE))
+    )) AS day
     FROM {database}.weather
 ) w ON w.city_id = a.city_id
-   AND w.half_day = 2 * unix_date(CAST(f.arrival_time AS DATE)) + hour(f.arrival_time) DIV 12
+   AND w.day = unix_date(CAST(f.arrival_time AS DATE))
    AND f.arrival_time BETWEEN w.forecast_time - {reach} AND w.forecast_time + {reach}
 """
 
@@ -114,12 +113,16 @@ def create_schema(
 
 
 def _require_keys(table: Table, rows: DataFrame) -> None:
-    per_key = rows.groupBy(table.primary_key).agg(
-        F.count("*").alias("holders"), F.max(any_null([table.primary_key, *table.required])).alias("incomplete")
-    )
-    broken = per_key.where((F.col("holders") > 1) | F.col("incomplete")).count()
+    """Raise unless the keys are distinct and complete. Ids are shuffled as bits, 64 neighbours to a word."""
+    key = F.col(table.primary_key)
+    word, bit = key, F.lit(1)
+    if table.generated_ids:
+        word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({table.primary_key} & 63))")
+    sound = F.bit_count(F.bit_or(F.when(~any_null([table.primary_key, *table.required]), bit)))
+    per_word = rows.groupBy(word).agg((F.count("*") - F.zeroifnull(sound)).alias("broken"))
+    broken = per_word.agg(F.sum("broken")).first()[0]
     if broken:
-        raise ConstraintViolation(f"{table.name}: {broken} primary keys are repeated or lack a required value")
+        raise ConstraintViolation(f"{table.name}: {broken} rows repeat a primary key or lack a required value")
 
 
 def _identifier(name: str) -> str:

@@ -21,10 +21,10 @@ from functools import partial
 from posixpath import dirname
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.runtime import concurrently, new_workspace, observe, observed_values, small_splits, tasks_for
+from kerbflow.runtime import ROWS_PER_TASK, concurrently, new_workspace, observe, observed_values, small_splits, tasks_for
 from kerbflow.schemas import SOURCE, Table, to_ddl
 from kerbflow.sources.folders import RETIRED, STAGING, Folder, FreshFolder
 from kerbflow.sources.inputs import read_table
@@ -40,6 +40,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The column that names a row's file, relative to the root.
 FILE = "_file"
 
+# A new table is shuffled if its files would otherwise hold fewer rows than this on average.
+SMALL_FILE_ROWS = 10_000
+
 
 def partitions_of(table: Table, where: Column | None = None) -> Column:
     """An aggregate that names the partitions which rows fall in, one per date. Null for a table without any."""
@@ -100,10 +103,12 @@ class Warehouse:
         return self._scan(table, files).select(*table.stored_columns)
 
     def create(self, table: Table, rows: DataFrame) -> None:
-        """Write a table that does not exist yet."""
+        """Write a table that does not exist yet. A history that comes grouped by date is filed without a shuffle."""
+        self.recover(table)
         if self.has(table):
             raise FileExistsError(self.folder.path(table.folder))
-        self.append(table, rows)
+        with small_splits(self.spark):
+            self._change(table, _filed(table, rows), [table.folder], {"inserted": F.count("*")})
 
     def append(self, table: Table, rows: DataFrame, step: str | None = None) -> Receipt:
         """Add all of `rows` or none, without touching other files. `step` works as in `replace`."""
@@ -207,7 +212,7 @@ class Warehouse:
         observed, observation = observe(rows, **counts, _rows=F.count("*"), _last_id=new_ids)
         staging, superseded = FreshFolder(self.folder, STAGING), FreshFolder(self.folder, RETIRED)
         try:
-            writer = observed.select(*_columns_on_disk(table)).write
+            writer = observed.select(*_columns_on_disk(table)).write.option("compression", "zstd")
             writer.parquet(self.folder.path(f"{staging.name}/new"), partitionBy=table.layout and table.layout.name)
             measured = observed_values(observation)
         except Exception:
@@ -280,18 +285,39 @@ def _columns_on_disk(table: Table) -> dict[str, str]:
     return {**table.stored_columns, **({table.layout.name: table.layout.data_type} if table.layout else {})}
 
 
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in their stored types, with their partition column."""
+    if table.tracks_source and SOURCE not in rows.columns:
+        rows = rows.withColumn(SOURCE, F.lit(None))
+    rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in table.stored_columns.items()})
+    return rows.withColumn(table.layout.name, table.layout.value()) if table.layout else rows
+
+
 def _arranged(table: Table, rows: DataFrame, size: int | None = None) -> DataFrame:
     """The rows in their stored types, each partition gathered into few tasks. One that is too large is split.
 
     A task sorts what it writes, so the tasks grow in number with the rows, which are counted if `size` is not given.
     """
-    if table.tracks_source and SOURCE not in rows.columns:
-        rows = rows.withColumn(SOURCE, F.lit(None))
-    rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in table.stored_columns.items()})
-    partition = {table.layout.name: table.layout.value()} if table.layout else {}
-    rows = rows.withColumns(partition)
+    rows, partition = _as_stored(table, rows), [table.layout.name] if table.layout else []
     if table.clustering:
         order = (*partition, *table.clustering)
         tasks = tasks_for(rows.sparkSession, rows.count() if size is None else size)
         return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
     return rows.hint("rebalance", *partition)
+
+
+def _filed(table: Table, rows: DataFrame) -> DataFrame:
+    """Like `_arranged`, but the rows stay in their tasks if a count shows that they lie well enough.
+
+    For that no task may hold too many, a task holds at most half of the dates on average, and files come out large.
+    """
+    if not (table.layout and table.clustering):
+        return _arranged(table, rows)
+    placed = rows.select(F.spark_partition_id().alias("task"), table.layout.value().alias("day"))
+    pieces = placed.groupBy("task", "day").count().withColumn("held", F.sum("count").over(Window.partitionBy("task")))
+    size, largest, files, scattered_files = pieces.agg(
+        F.zeroifnull(F.sum("count")), F.max("held"), F.count("*"), F.count_distinct("task") * F.count_distinct("day")
+    ).first()
+    if size and largest <= 4 * ROWS_PER_TASK and files <= min(scattered_files / 2, size / SMALL_FILE_ROWS):
+        return _as_stored(table, rows).sortWithinPartitions(table.layout.name, *table.clustering)
+    return _arranged(table, rows, size)

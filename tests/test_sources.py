@@ -100,6 +100,13 @@ def test_the_stored_view_shows_the_refreshed_tables_to_a_new_session(spark, awkw
     assert_same_rows(view, expected)
 
 
+def test_ids_that_share_a_word_or_a_bit_are_told_apart(spark, tmp_path):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**32, 2**63 - 1]
+    cities = frame(spark, CITY, [(city_id, "Aldo", None, None, None) for city_id in (*ids, -1, -1, 63)])
+    with pytest.raises(ConstraintViolation, match="city: 3 rows"):
+        recreate_database(spark, "unsound", str(tmp_path), {CITY: cities})
+
+
 def test_a_foreign_database_is_not_dropped(spark, tmp_path):
     spark.sql("CREATE DATABASE accounting")
     with pytest.raises(PermissionError):

@@ -247,3 +247,13 @@ def test_splits_stay_small_until_the_last_of_overlapping_writes_ends(spark):
             first.__exit__(None, None, None)
             assert spark.conf.get(name) == str(SPLIT_BYTES)
         assert spark.conf.get(name) == "1g"
+
+
+@pytest.mark.parametrize("day, files", [("id DIV 60000", 4), ("id % 20", 20)])
+def test_a_history_is_shuffled_only_if_its_dates_are_scattered(spark, warehouse, day, files):
+    history = many_flights(spark, 120_000, day)
+    # With these settings a shuffle ends in one task, which writes one file per date.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        warehouse.create(FLIGHT, history)
+    assert file_sizes(warehouse) == [120_000 // files] * files
+    assert warehouse.read(FLIGHT).exceptAll(history).isEmpty() and warehouse.last_id(FLIGHT) == 119_999
